@@ -1,0 +1,38 @@
+"""Intermediate results, kept in shared storage so that they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        single_machine = context.master == "local" or context.master.startswith("local[")
+        if not configured and not single_machine:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="threatloom-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder under `spark.checkpoint.dir`."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and cut their lineage. Partitions and row order stay as they are."""
+    _scratch_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now into a Parquet table.
+
+    Cheaper than `checkpoint` when later steps each want a few of the columns or rows.
+    """
+    folder = scratch_folder(rows.sparkSession, "spool")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
