@@ -10,13 +10,11 @@ from pyspark.sql.types import DecimalType
 
 from threatloom.schemas import DOUBLE, LONG, TIMESTAMP
 
-_MANTISSA = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
-_NUMBER = rf"^ *+{_MANTISSA}(?:[eE][+-]?[0-9]++)? *+\z"
-# A decimal cast expands the exponent, so a huge one would exhaust the task.
-_MODEST_NUMBER = rf"^ *+{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})? *+\z"
+_NUMBER = r"^ *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _SHORT_INTEGER = r"^[0-9]{1,18}\z"
+_NOT_ZERO = r"^[^1-9eE]*+[1-9]"
 # Digits too far apart to belong to a 64-bit integer.
-_TOO_PRECISE = r"^[^1-9eE]*+[1-9][0-9.]{19,}[1-9]"
+_TOO_PRECISE = _NOT_ZERO + "[0-9.]{19,}[1-9]"
 
 # Holds every 64-bit integer, with as many decimal places again.
 _EXACT = DecimalType(38, 19)
@@ -39,7 +37,10 @@ def real_number(cell: Column) -> Column:
 
 
 def _exact_number(cell: Column) -> Column:
-    return F.when(_shaped(cell, _MODEST_NUMBER), cell.try_cast(_EXACT))
+    """A number to 19 places. Its size is tested first, since the cast would expand any exponent."""
+    size = F.abs(cell.try_cast(DOUBLE))
+    exact = F.when(size < 1e-19, 0).when(size < 1e19, cell.try_cast(_EXACT))
+    return F.when(_shaped(cell, _NUMBER), exact)
 
 
 def _short_integer(cell: Column) -> Column:
@@ -48,11 +49,13 @@ def _short_integer(cell: Column) -> Column:
 
 def whole_number(cell: Column) -> Column:
     """A number without a fraction (`443`, `443.0`, `2.5e3`) that fits in 64 bits."""
-    exact = cell.try_cast(_EXACT)
-    whole = exact.try_cast(LONG)
-    nothing_lost = (exact % 1 == 0) & (whole == cell.try_cast(DOUBLE)) & ~_shaped(cell, _TOO_PRECISE)
-    written_out = F.when(_shaped(cell, _MODEST_NUMBER), F.when(nothing_lost, whole))
-    return F.coalesce(_short_integer(cell), written_out)
+
+    def is_whole(exact: Column) -> Column:
+        rounded_away = _shaped(cell, _TOO_PRECISE) | ((exact == 0) & _shaped(cell, _NOT_ZERO))
+        return (exact % 1 == 0) & ~rounded_away
+
+    written_out = F.get(F.filter(F.array(_exact_number(cell)), is_whole), 0)
+    return F.coalesce(_short_integer(cell), written_out.try_cast(LONG))
 
 
 def truncated_number(cell: Column) -> Column:
@@ -62,9 +65,9 @@ def truncated_number(cell: Column) -> Column:
 
 def truncated_sum(first: Column, second: Column) -> Column:
     """The exact sum of two cells, cut toward zero. Bad cells, and a sum beyond 64 bits, are 0."""
-    zero = F.lit(0)
-    exact = F.try_add(F.coalesce(_exact_number(first), zero), F.coalesce(_exact_number(second), zero))
-    return F.coalesce(_short_integer(first) + _short_integer(second), exact.try_cast(LONG), zero)
+    exact = F.try_add(*(F.coalesce(_exact_number(cell), F.lit(0)) for cell in (first, second)))
+    plain = _short_integer(first) + _short_integer(second)
+    return F.coalesce(plain, exact.try_cast(LONG), F.lit(0))
 
 
 def iso_time(cell: Column) -> Column:

@@ -1,13 +1,21 @@
-"""Reading chosen keys from text that must be exactly one strict JSON object."""
+"""Reading chosen keys from text that must be exactly one strict JSON object.
+
+`from_json` alone cannot do this: it ignores whatever follows the first value, and it turns numbers
+and objects into text, as if they had been strings. So every string in the text first gets a mark
+after its opening quote. Values then show whether they were strings. And an unmarked key, which no
+text can bring along, can stand behind the object to prove that the parser got to the end.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType
 
 from threatloom.schemas import STRING, schema_of
 
+_MARK = "_"
+_STRING = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,27 +23,27 @@ _STRICT = {
 }
 
 
-def parse_sealed(text: Column, keys: Iterable[str]) -> Column:
-    """Parse `text` between two seals; `sealed_object` unwraps the result.
-
-    Spark's parser stops after the first value and ignores whatever follows. So the text is put in
-    the middle of an array whose other elements hold its own hash. Both seals come back in their
-    places only if the text was a single value, and no text can forge them.
-    """
-    seal = F.concat(F.lit('{"_seal":"'), F.md5(text), F.lit('"}'))
-    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    item = schema_of(_seal=STRING, **dict.fromkeys(keys, VariantType()))
+def parse(text: Column, keys: Iterable[str]) -> Column:
+    """The raw outcome of parsing `text`, for `the_object` to judge."""
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
+    item = schema_of(end=STRING, **{_MARK + key: STRING for key in keys})
     return F.from_json(wrapped, schema_of(items=ArrayType(item), malformed=STRING), _STRICT)
 
 
-def sealed_object(parsed: Column, text: Column) -> Column:
-    """A struct with a variant per key (null if absent), or null if `text` was anything else."""
+def the_object(parsed: Column) -> Column:
+    """The object from `parse`, or null if the text was anything else."""
     items = parsed["items"]
-    seals = items["_seal"]
-    intact = (F.get(seals, 0) == F.md5(text)) & (F.get(seals, 2) == F.get(seals, 0))
-    return F.when(F.isnull(parsed["malformed"]) & (F.size(items) == 3) & intact, F.get(items, 1))
+    complete = F.isnull(parsed["malformed"]) & F.isnotnull(F.get(items, 1)["end"])
+    return F.when(complete, F.get(items, 0))
+
+
+def string_at(json_object: Column, key: str) -> Column:
+    """The value of a key if it is a string, or else null. Of a repeated key, the last counts."""
+    value = json_object[_MARK + key]
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2)))
 
 
-def string_value(value: Column) -> Column:
-    """The text of a variant that is a JSON string; null for numbers, objects and the like."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast(STRING))
+def has_key(text: Column, key: str) -> Column:
+    """Whether the text of an object has this top-level key, even with a null value."""
+    return F.array_contains(F.json_object_keys(text), key)

@@ -55,17 +55,17 @@ def matches(line: Column, pattern: str) -> Column:
     return F.rlike(line, F.lit(_FLAGS + pattern))
 
 
-def captures(line: Column, pattern: str, groups: Sequence[int | None]) -> Column:
-    """Several groups of the leftmost match in a single line of text, as an array.
+def captures(line: Column, pattern: str, groups: Sequence[str], wanted: Sequence[str]) -> Column:
+    """The `wanted` groups of a match at the start of a single line of text, as an array.
 
-    `regexp_extract` would run the pattern once per group. Here one run rewrites the line to its
-    groups, separated by line feeds. An element is empty text if its group is None, took no part
-    in the match, or if nothing matched.
+    `groups` names the pattern's groups in order; alternatives may share a name. `regexp_extract`
+    would run the pattern once per group. Here one run rewrites the line to the wanted groups,
+    separated by line feeds. A group that took no part in a match gives empty text.
     """
-    skip = "" if pattern.startswith("^") else ".*?"
-    whole_line = f"{_FLAGS}^(?:{skip}(?:{pattern}))?.*"
-    template = "\n".join("" if group is None else f"${group}" for group in groups)
-    return F.split(F.regexp_replace(line, whole_line, template), "\n", len(groups))
+    numbered = list(enumerate(groups, 1))
+    template = "\n".join("".join(f"${n}" for n, g in numbered if g == name) for name in wanted)
+    rewritten = F.regexp_replace(line, f"{_FLAGS}^(?:{pattern})?.*", template)
+    return F.split(rewritten, "\n", len(wanted))
 
 
 def split_csv(line: Column) -> Column:

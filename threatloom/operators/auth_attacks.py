@@ -12,7 +12,7 @@ from threatloom.operators.frames import union_all, with_totals
 from threatloom.operators.joins import join_facts
 from threatloom.operators.ordering import top
 from threatloom.operators.trailing import preceding_count, trailing_count, trailing_count_where
-from threatloom.sources.scratch import checkpoint, spool
+from threatloom.scratch import checkpoint, spool
 
 # A login is suspect once its address has failed this often.
 SUSPECT_LOGIN_FAILURES = 3
@@ -136,11 +136,12 @@ def top_offending_ips(parsed: DataFrame, limit: int = 10) -> DataFrame:
 def privilege_escalations(parsed: DataFrame, night_only: bool = False) -> DataFrame:
     """Every use of sudo and su in time order, marking those at night."""
     uses = parsed.where(is_privilege_op()).select(
-        *("line_id", "timestamp", "host", "process", "kind", "user", "target_user", "command"),
+        "line_id", "timestamp", "host", "process", "kind", "user", "target_user", "command",
         clock.is_night(F.col("timestamp")).alias("is_night"),
     )
     # Sorting samples its input first, which would parse the log a second time.
-    return checkpoint(uses.where("is_night") if night_only else uses).orderBy("timestamp", "line_id")
+    shown = checkpoint(uses.where("is_night") if night_only else uses)
+    return shown.orderBy("timestamp", "line_id")
 
 
 def summarize(parsed: DataFrame) -> DataFrame:

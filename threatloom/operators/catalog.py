@@ -4,6 +4,7 @@ A rule is a Spark SQL query over `events` whose first column holds event ids. An
 catalogue freely, so any text may turn up, and one bad rule must not cost the others their hits.
 """
 
+import json
 import logging
 import re
 import uuid
@@ -18,17 +19,21 @@ from pyspark.sql import functions as F
 
 from threatloom.functions.columns import evaluated_once
 from threatloom.operators.default_rules import CROSS_SOURCE_RULE, cross_source_events
-from threatloom.operators.frames import empty_frame, literal_frame, union_all
-from threatloom.schemas import INT, LONG, STRING, schema_of
-from threatloom.sources.scratch import checkpoint
+from threatloom.operators.frames import empty_frame, union_all
+from threatloom.schemas import LONG, schema_of
+from threatloom.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 _FIRST_HITS = schema_of(event_id=LONG, rule_id=LONG)
-_RULE_LABELS = schema_of(rule_id=LONG, rule_name=STRING, severity=INT)
 
 _PLAIN_FILTER = re.compile(r"select\s+id\s+from\s+events\s+where\s(?!.*\bfrom\b)(.*)", re.I | re.S)
 
+# A query can run outside code through TRANSFORM ... USING or by reflection, perhaps under a name
+# built with IDENTIFIER. The words in the text are only grounds to look at the plan.
+_MAY_RUN_CODE = re.compile(r"using|reflect|java_method|identifier", re.I)
+_RUNS_CODE = re.compile(r"ScriptTransformation|(?:reflect|java_method)\(", re.I)
+
 # Failures that say nothing about a rule. Skipping it for one of these would lose real hits.
 _CLUSTER_FAULTS = (
     "ExecutorLostFailure",
@@ -86,15 +91,12 @@ def run_catalog(events: DataFrame, catalog: DataFrame) -> CatalogRun:
     except (PySparkException, Py4JJavaError):
         first_hits = _first_hits(events, _rules_that_run(rules, skipped))
 
-    labels = ({"rule_id": e.id, "rule_name": e.name, "severity": e.severity} for e in entries)
-    names = literal_frame(events.sparkSession, labels, _RULE_LABELS)
-    hits = first_hits.join(F.broadcast(names), "rule_id").select("event_id", *_RULE_LABELS.names)
-    return CatalogRun(hits, tuple(skipped))
+    return CatalogRun(_with_rule_labels(first_hits, entries), tuple(skipped))
 
 
 def hits_per_rule(hits: DataFrame) -> DataFrame:
     """How many events each rule kept, most first."""
-    counts = hits.groupBy(*_RULE_LABELS.names).agg(F.count("*").alias("hits"))
+    counts = hits.groupBy("rule_id", "rule_name", "severity").agg(F.count("*").alias("hits"))
     return counts.orderBy(F.desc("hits"), "rule_id")
 
 
@@ -129,9 +131,14 @@ def _bind(entry: Row, events: DataFrame, view: str) -> _BoundRule:
     if text == CROSS_SOURCE_RULE.query:
         return _BoundRule(entry, cross_source_events(events).select(F.col("id").alias("event_id")))
 
-    # Spark runs a command as soon as it sees one, but only a query can stand after FROM.
+    # Spark runs a command as soon as it sees one, but only a query can stand in these brackets.
+    statement = f"WITH events AS (SELECT * FROM {view}) (\n{text}\n)"
     spark = events.sparkSession
-    result = spark.sql(f"WITH events AS (SELECT * FROM {view}) SELECT * FROM (\n{text}\n)")
+    result = spark.sql(statement)
+    if _MAY_RUN_CODE.search(text):
+        plan = spark.sql(f"EXPLAIN EXTENDED {statement}").first()[0]
+        if _RUNS_CODE.search(plan):
+            raise RuleError("a rule may not run scripts or Java methods")
     others = (f"ignored_{index}" for index in range(1, len(result.columns)))
     event_ids = result.toDF("event_id", *others).select(F.col("event_id").cast(LONG))
     return _BoundRule(entry, event_ids, _filter_condition(text, events))
@@ -176,3 +183,10 @@ def _rules_that_run(rules: Sequence[_BoundRule], skipped: list[SkippedRule]) ->
         with _skipping_on_error(rule.entry, skipped):
             sound.append(_BoundRule(rule.entry, checkpoint(rule.event_ids)))
     return sound
+
+
+def _with_rule_labels(first_hits: DataFrame, entries: Sequence[Row]) -> DataFrame:
+    labels = {entry.id: {"rule_name": entry.name, "severity": entry.severity} for entry in entries}
+    shape = "map<string, struct<rule_name: string, severity: int>>"
+    label = F.from_json(F.lit(json.dumps(labels)), shape)[F.col("rule_id").cast("string")]
+    return first_hits.withColumn("label", label).select("event_id", "rule_id", "label.*")

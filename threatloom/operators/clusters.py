@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatloom.operators.joins import join_facts
-from threatloom.sources.scratch import checkpoint
+from threatloom.scratch import checkpoint
 
 LINKING_EVENT_TYPES = ("c2_beacon", "exfiltration")
 
@@ -44,7 +44,7 @@ def attack_clusters(events: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For undirected links between text nodes `a` and `b`: each `node` and its component's `leader`."""
+    """Each `node` and its component's `leader`, from undirected links between texts `a` and `b`."""
     passes = []
     while not passes or not links.isEmpty():
         leaders = checkpoint(_choose_leaders(links, seed=len(passes)))
@@ -61,7 +61,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     def lead_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Union-find over each Arrow batch alone, so memory is bounded even around a hub."""
-        for batch in batches:
+        for batch in filter(len, batches):
             a, b, rank_a, rank_b = (column.to_pylist() for column in batch.columns)
             pairs = list(zip(zip(rank_a, a), zip(rank_b, b)))
             parent = {node: node for pair in pairs for node in pair}

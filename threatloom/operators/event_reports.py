@@ -45,7 +45,9 @@ def summary(events: DataFrame) -> DataFrame:
             addresses.withColumn("metric", F.lit("unique_src_ips")),
         ]
     )
-    span = events.agg(F.min("timestamp").alias("first_event"), F.max("timestamp").alias("last_event"))
+    span = events.agg(
+        F.min("timestamp").alias("first_event"), F.max("timestamp").alias("last_event")
+    )
     return with_totals(metrics, span)
 
 
@@ -129,7 +131,7 @@ def severity_hour_heatmap(events: DataFrame) -> DataFrame:
 
 
 def hourly_profile(events: DataFrame) -> DataFrame:
-    """Events, authentication failures and night events per hour of day; a null hour is the total."""
+    """Events, authentication failures and night events per hour; a null hour is the total."""
     counts = {
         "events": F.count("*"),
         "auth_failures": F.count_if(F.col("event_type") == "auth_failure"),

@@ -130,8 +130,8 @@ def first_with_events(
 def most_urgent(findings: DataFrame, events: DataFrame, limit: int = 10) -> DataFrame:
     """The pending findings that are next in line, each with its whole event."""
     return first_with_events(pending(findings), events, urgency_order(), limit).select(
-        *("rank", "anomaly_id", "event_id", "method", "score", "rule_name", "attack_pattern"),
-        *("anomaly_severity", *schemas.UNIFIED_EVENTS.names),
+        "rank", "anomaly_id", "event_id", "method", "score", "rule_name", "attack_pattern",
+        "anomaly_severity", *schemas.UNIFIED_EVENTS.names,
     )
 
 
@@ -140,8 +140,8 @@ def most_serious_explained(findings: DataFrame, events: DataFrame, limit: int =
     return first_with_events(explained(findings), events, seriousness_order(), limit).select(
         "rank",
         F.col("anomaly_id").alias("id"),
-        *("method", "score", "rule_name", *EXPLANATION_FIELDS, "detected_at", "timestamp"),
-        *("source", "event_type", "src_ip", "user", "severity", "bytes_total", "extra"),
+        "method", "score", "rule_name", *EXPLANATION_FIELDS, "detected_at", "timestamp",
+        "source", "event_type", "src_ip", "user", "severity", "bytes_total", "extra",
     )
 
 
@@ -159,8 +159,8 @@ def filter_explained(
         .orderBy(*seriousness_order())
         .select(
             F.col("anomaly_id").alias("id"),
-            *("timestamp", "source", "event_type", "src_ip", "user", "severity"),
-            *("score", "risk_level", "attack_pattern", "method"),
+            "timestamp", "source", "event_type", "src_ip", "user", "severity",
+            "score", "risk_level", "attack_pattern", "method",
         )
     )
 

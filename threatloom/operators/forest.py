@@ -20,8 +20,8 @@ from threatloom.operators import trees
 from threatloom.operators.quantiles import exact_quantiles
 from threatloom.operators.scaling import FEATURES, Scaler
 from threatloom.schemas import DOUBLE, INFO, SOURCES
+from threatloom.scratch import checkpoint
 from threatloom.sources.files import Files
-from threatloom.sources.scratch import checkpoint
 
 # The tree code travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(trees)
@@ -158,11 +158,11 @@ def detect(
     forest = Forest.fit(events, settings, key)
     columns = events.select(*keep).columns
     scored = checkpoint(forest.score(events).select(*columns, "if_score"))
-    share = settings.contamination
+    share, count = settings.contamination, forest.scaler.count
     if settings.approximate:
         threshold = scored.agg(F.percentile_approx("if_score", share, _SKETCH_ACCURACY)).first()[0]
     else:
-        [threshold] = exact_quantiles(scored, "if_score", [share], forest.scaler.count, SCORE_BOUNDS)
+        [threshold] = exact_quantiles(scored, "if_score", [share], count, SCORE_BOUNDS)
     model = Model(forest, threshold)
     return Detection(model.flag(scored), model)
 

@@ -11,13 +11,13 @@ from threatloom.operators.ordering import top
 from threatloom.operators.quantiles import exact_quantiles
 from threatloom.operators.tally import tally
 from threatloom.schemas import DOUBLE
-from threatloom.sources.scratch import checkpoint
+from threatloom.scratch import checkpoint
 
 EVENT_COLUMNS = ("id", "timestamp", "source", "event_type", "src_ip", "user", "severity")
 # What `rule_overlap` needs besides the scores.
 RULE_COLUMNS = (
-    *("id", "source", "event_type", "raw_event_type", "src_ip"),
-    *("severity", "is_night", "failed_last_5min"),
+    "id", "source", "event_type", "raw_event_type", "src_ip",
+    "severity", "is_night", "failed_last_5min",
 )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 def literal_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A handful of rows as part of the plan, so that reading them starts no Python worker."""
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -47,11 +47,11 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def across_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits to keep the cores busy with parsing it.
+    """Spread a scan of a few small or compressed files, which would leave most cores idle.
 
-    That happens with a few small or compressed files. Large inputs are left as they are.
+    Any larger input is left as it is. The first column must be an id.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.rdd.getNumPartitions() > cores or 2 * len(rows.inputFiles()) > cores:
         return rows
     return rows.repartition(cores, rows.columns[0])

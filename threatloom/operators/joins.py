@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatloom.sources.scratch import checkpoint
+from threatloom.scratch import checkpoint
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 500_000

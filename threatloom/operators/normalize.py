@@ -17,7 +17,7 @@ from threatloom.operators import auth_attacks, auth_kinds, flows, syslog, window
 from threatloom.operators.frames import empty_frame, union_all, with_missing_columns
 from threatloom.operators.joins import join_facts
 from threatloom.operators.trailing import trailing_count_where
-from threatloom.sources.scratch import spool
+from threatloom.scratch import spool
 
 # Per source, the raw event types that count as a failure of their address.
 _FAILURES = {

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatloom.sources.scratch import checkpoint
+from threatloom.scratch import checkpoint
 
 Order = Sequence[Column | str]
 

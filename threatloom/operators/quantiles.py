@@ -76,8 +76,9 @@ def _subdivide(rows: DataFrame, column: str, spans: Sequence[_Span], buckets: in
         inside = F.floor((value - span.low) / (span.high - span.low) * buckets)
         return value.between(span.low, span.high), inside + index * (buckets + 1)
 
+    numbered = first_match(bucket(index, span) for index, span in enumerate(spans))
     histogram = (
-        rows.select(value, first_match(bucket(*entry) for entry in enumerate(spans)).alias("bucket"))
+        rows.select(value, numbered.alias("bucket"))
         .where(F.isnotnull("bucket"))
         .groupBy("bucket")
         .agg(F.min(value), F.max(value), F.count("*"))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threatloom.functions import strict_json
 from threatloom.functions.advice import template_explanation
 from threatloom.functions.columns import evaluated_once
-from threatloom.functions.strict_json import parse_sealed, sealed_object, string_value
 from threatloom.functions.text import non_empty, strip
 
 # Per field: the key that older services use for it, and its value if a reply has neither key.
@@ -24,8 +24,8 @@ def latest_per_finding(replies: DataFrame) -> DataFrame:
     a row per task before the shuffle.
     """
     others = [name for name in replies.columns if name != "anomaly_id"]
-    latest = F.max_by(F.struct(*others), F.struct("received_at", "reply_id"))
-    return replies.groupBy("anomaly_id").agg(latest.alias("latest")).select("anomaly_id", "latest.*")
+    latest = F.max_by(F.struct(*others), F.struct("received_at", "reply_id")).alias("latest")
+    return replies.groupBy("anomaly_id").agg(latest).select("anomaly_id", "latest.*")
 
 
 def parse_bodies(replies: DataFrame) -> DataFrame:
@@ -38,13 +38,15 @@ def parse_bodies(replies: DataFrame) -> DataFrame:
     body, answer = F.col("body"), F.col("_answer")
 
     def field(name: str, older: str, default: str) -> Column:
-        fallback = F.when(F.isnull(answer[older]), default).otherwise(string_value(answer[older]))
-        return F.when(F.isnotnull(answer), F.coalesce(non_empty(string_value(answer[name])), fallback))
+        own = non_empty(strict_json.string_at(answer, name))
+        if_absent = F.when(~strict_json.has_key(body, older), default)
+        value = F.coalesce(own, strict_json.string_at(answer, older), if_absent)
+        return F.when(F.isnotnull(answer), value)
 
     return (
         replies.withColumn("body", evaluated_once(unfenced))
-        .withColumn("_parsed", evaluated_once(parse_sealed(body, keys)))
-        .withColumn("_answer", evaluated_once(sealed_object(F.col("_parsed"), body)))
+        .withColumn("_parsed", evaluated_once(strict_json.parse(body, keys)))
+        .withColumn("_answer", evaluated_once(strict_json.the_object(F.col("_parsed"))))
         .withColumn("usable", F.isnotnull(answer))
         .withColumns({name: field(name, *rest) for name, rest in _FIELDS.items()})
         .drop("body", "_parsed", "_answer")

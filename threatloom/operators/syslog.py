@@ -17,7 +17,7 @@ from threatloom.schemas import LONG
 
 # Mon D HH:MM:SS host process[pid]: message
 _HEADER = (
-    r"^\s*+([A-Za-z]{3})\s++([0-9]{1,2})\s++([0-9]{2}:[0-9]{2}:[0-9]{2})\s++(\S++)\s++"
+    r"\s*+([A-Za-z]{3})\s++([0-9]{1,2})\s++([0-9]{2}:[0-9]{2}:[0-9]{2})\s++(\S++)\s++"
     r"([\p{L}0-9_.@-]++)(?:\[([0-9]++)\])?:\s++(.*\S)"
 )
 _HEADER_PARTS = ("month", "day", "time", "host", "process", "pid", "message")
@@ -26,12 +26,12 @@ _HEADER_PARTS = ("month", "day", "time", "host", "process", "pid", "message")
 def _split_headers(lines: DataFrame, year: int | None) -> DataFrame:
     """Replace `line` with its header columns. The timestamp is null if the line is malformed."""
     year = year or datetime.now(UTC).year
-    groups = range(1, len(_HEADER_PARTS) + 1)
+    parts = captures(F.col("line"), _HEADER, _HEADER_PARTS, _HEADER_PARTS)
     part = {name: F.get("_parts", index) for index, name in enumerate(_HEADER_PARTS)}
     moment = F.concat_ws(" ", F.lit(f"{year:04d}"), part["month"], part["day"], part["time"])
     timestamp = F.try_to_timestamp(F.concat(moment, F.lit("Z")), F.lit("yyyy MMM d HH:mm:ssX"))
     return (
-        lines.withColumn("_parts", evaluated_once(captures(F.col("line"), _HEADER, groups)))
+        lines.withColumn("_parts", evaluated_once(parts))
         .withColumn("timestamp", evaluated_once(F.when(part["month"] != "", timestamp)))
         .withColumns(
             {
@@ -106,18 +106,19 @@ def _kind_of_message() -> Column:
 
 
 def _with_fields(classified: DataFrame, kinds: Sequence[Kind], fields: Sequence[str]) -> DataFrame:
-    """Run each row's own pattern once more, now for its groups, and type them."""
+    """Run each row's own pattern once more, now for its groups, and type them.
+
+    The kind is put before the message and picks the branch of one combined pattern. A CASE over
+    the kinds would do the same, but compiles to a method too large for the JVM to optimise.
+    """
     if not fields:
         return classified
-    found, message = F.col("kind"), F.col("message")
-
-    def values_of(kind: Kind) -> Column:
-        groups = [kind.fields.index(name) + 1 if name in kind.fields else None for name in fields]
-        return captures(message, kind.pattern, groups) if any(groups) else F.array(F.lit(""))
-
-    values = first_match((found == kind.name, values_of(kind)) for kind in kinds)
+    branches = "|".join(f"{kind.name} .*?{kind.pattern}" for kind in kinds)
+    groups = [name for kind in kinds for name in kind.fields]
+    values = captures(F.concat_ws(" ", "kind", "message"), branches, groups, fields)
     columns = {name: _typed(name, F.get("_values", index)) for index, name in enumerate(fields)}
-    return classified.withColumn("_values", evaluated_once(values)).withColumns(columns).drop("_values")
+    with_values = classified.withColumn("_values", evaluated_once(values))
+    return with_values.withColumns(columns).drop("_values")
 
 
 def _typed(field: str, captured: Column) -> Column:

@@ -48,7 +48,7 @@ def run_detector(
         rules = catalog.run_catalog(events, store.rules.read())
         found = findings.combine(detection.scored, rules.hits)
         saved, counts.anomalies_found = store.append_findings(found)
-        log.info("Scored %d events and saved %d findings", counts.events_total, counts.anomalies_found)
+        log.info("Scored %d events, saved %d findings", counts.events_total, counts.anomalies_found)
         _report(detection.scored, rules.hits)
         if explain:
             explain_batch(store)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from threatloom.operators import findings, replies
 from threatloom.operators.ordering import number_rows
 from threatloom.schemas import INT, STRING, schema_of
+from threatloom.scratch import checkpoint, spool
 from threatloom.sources.analysis_service import AnswerSource
-from threatloom.sources.scratch import checkpoint, spool
 from threatloom.sources.store import Store
 from threatloom.sources.table import Batch
 
@@ -91,9 +91,8 @@ def drain_queue(
 def _save(store: Store, batch: DataFrame, answers: AnswerSource | None) -> None:
     number = (store.findings.last_batch(_BATCH_NAME) or 0) + 1
     explained = replies.explain(batch, answers(batch) if answers else None)
-    as_stored = explained.withColumns(
-        {"id": F.col("anomaly_id"), "severity": F.col("anomaly_severity"), "batch_no": F.lit(number)}
-    )
+    own_columns = {"id": F.col("anomaly_id"), "severity": F.col("anomaly_severity")}
+    as_stored = explained.withColumns({**own_columns, "batch_no": F.lit(number)})
     columns = dict.fromkeys([*store.findings.schema.names, *PROVENANCE.names])
     store.findings.upsert(as_stored.select(*columns), Batch(_BATCH_NAME, number))
 

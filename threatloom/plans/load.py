@@ -32,7 +32,8 @@ def unified_events(spark: SparkSession, inputs: InputFolder) -> DataFrame:
 
 def export_events(spark: SparkSession, inputs: InputFolder, export_folder: str) -> str:
     """Replace the CSV export with the folder's events in time order, without any store."""
-    return write_export(unified_events(spark, inputs).orderBy(*normalize.time_order()), export_folder)
+    ordered = unified_events(spark, inputs).orderBy(*normalize.time_order())
+    return write_export(ordered, export_folder)
 
 
 def run_load(

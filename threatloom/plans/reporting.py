@@ -2,37 +2,34 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 
+from threatloom.parallel import side_by_side
+
 # Summaries have a row per rule or category. Should one ever be longer, the log says so.
 MAX_LINES = 500
 
 
-def report(log: logging.Logger, tables: Mapping[str, DataFrame]) -> dict[str, list[Row]]:
-    """Compute the summaries side by side, log each under its title, and return their rows."""
+def report(log: logging.Logger, tables: Mapping[str, DataFrame]) -> None:
+    """Compute the summaries side by side and log each under its title."""
 
-    def first_lines(table: DataFrame):
-        in_callers_context = inheritable_thread_target(table.sparkSession)
-        return in_callers_context(lambda: table.take(MAX_LINES + 1))
+    def text_of(table: DataFrame) -> str:
+        return as_text(table.columns, table.take(MAX_LINES + 1), MAX_LINES)
 
-    with ThreadPoolExecutor(len(tables)) as pool:
-        running = {title: pool.submit(first_lines(table)) for title, table in tables.items()}
-    results = {title: future.result() for title, future in running.items()}
-    for title, rows in results.items():
-        more = "\n(more rows follow)" if len(rows) > MAX_LINES else ""
-        log.info("%s\n%s%s", title, as_text(tables[title].columns, rows[:MAX_LINES]), more)
-    return results
+    spark = next(iter(tables.values())).sparkSession
+    for title, text in zip(tables, side_by_side(spark, text_of, tables.values())):
+        log.info("%s\n%s", title, text)
 
 
-def as_text(columns: Sequence[str], rows: Sequence[Row]) -> str:
-    """Rows as aligned columns under their names. Control characters from logs are escaped."""
+def as_text(columns: Sequence[str], rows: Sequence[Row], limit: int) -> str:
+    """Up to `limit` rows, aligned under their names. Control characters from logs are escaped."""
 
     def shown(value) -> str:
-        return "-" if value is None else repr(str(value))[1:-1]
+        text = "-" if value is None else str(value)
+        return "".join(c if c.isprintable() else repr(c)[1:-1] for c in text)
 
-    lines = [list(columns), *([shown(value) for value in row] for row in rows)]
-    widths = [max(map(len, column)) for column in zip(*lines)]
-    return "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines)
+    cells = [list(columns), *([shown(value) for value in row] for row in rows[:limit])]
+    widths = [max(map(len, column)) for column in zip(*cells)]
+    lines = ["  ".join(map(str.ljust, line, widths)).rstrip() for line in cells]
+    return "\n".join([*lines, "(more rows follow)"] if len(rows) > limit else lines)

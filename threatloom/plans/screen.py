@@ -1,77 +1,29 @@
-"""Detection without a store: verdicts straight from raw files."""
+"""Detection straight from raw files, with nothing stored."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from threatloom.functions import attacks
-from threatloom.operators import event_reports, forest, normalize
-from threatloom.operators.frames import where_equal, with_totals
-from threatloom.operators.ordering import top
-from threatloom.operators.scaling import FEATURES
+from threatloom.operators import event_reports, normalize, verdicts
 from threatloom.plans.load import unified_events
 from threatloom.plans.reporting import report
-from threatloom.schemas import MEDIUM
 from threatloom.sources.raw import InputFolder, Paths, read_log_lines
-from threatloom.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Someone is waiting for these answers, so the forest is half the size of the detector's.
-TREES = 100
 
-_KEY = ("source", "record_id")
-_EVENT_COLUMNS = (
-    *(*_KEY, "timestamp", "event_type", "src_ip", "user", "severity"),
-    *("hour_of_day", "is_night", "is_weekend", "failed_last_5min", "bytes_total"),
-)
-# Log lines carry no volume.
-_LOG_FEATURES = tuple(feature for feature in FEATURES if feature != "bytes_total")
-
-
-def with_evident_attacks(events: DataFrame) -> DataFrame:
-    """Add `attack_pattern` and `is_rule_anomaly` from the checks that need no catalogue."""
-    named = events.withColumn("attack_pattern", attacks.evident_attack())
-    return named.withColumn("is_rule_anomaly", F.col("attack_pattern") != attacks.UNNAMED_ATTACK)
-
-
-def judge_events(events: DataFrame, contamination: float = 0.05) -> DataFrame:
-    """One verdict per unified event, from a forest fitted to them and the built-in checks."""
-    settings = forest.Settings(contamination, TREES)
-    scored = forest.detect(checkpoint(events.select(*_EVENT_COLUMNS)), settings, _KEY).scored
-    return with_evident_attacks(scored).select(
-        *_EVENT_COLUMNS,
-        "if_score",
-        F.col("if_anomaly").alias("is_ml_anomaly"),
-        "is_rule_anomaly",
-        (F.col("if_anomaly") | F.col("is_rule_anomaly")).alias("is_anomaly"),
-        "attack_pattern",
-        attacks.score_word(F.col("if_score"), attacks.RISK_WORDS).alias("risk_level"),
-    )
-
-
-def screen_folder(spark: SparkSession, inputs: InputFolder, contamination: float = 0.05) -> DataFrame:
+def screen_folder(
+    spark: SparkSession, inputs: InputFolder, contamination: float = 0.05
+) -> DataFrame:
     """Judge whichever sources the folder has, and report the totals and the top patterns."""
-    verdicts = judge_events(unified_events(spark, inputs), contamination)
-    anomalies = verdicts.where("is_anomaly")
+    judged = verdicts.judge(unified_events(spark, inputs), contamination)
+    anomalies = judged.where("is_anomaly")
     summaries = {
-        "Totals": event_reports.headline_figures(verdicts, anomalies),
+        "Totals": event_reports.headline_figures(judged, anomalies),
         "Top patterns": event_reports.top_attack_patterns(anomalies),
     }
     report(log, summaries)
-    return verdicts
-
-
-def anomalies_to_review(
-    verdicts: DataFrame, source: str | None = None, min_severity: int = MEDIUM
-) -> DataFrame:
-    """The anomalous events among `verdicts` that are severe enough, of one source or of all."""
-    severe = verdicts.where(F.col("is_anomaly") & (F.col("severity") >= min_severity))
-    return where_equal(severe, source=source).select(
-        *("record_id", "source", "timestamp", "event_type", "src_ip", "user", "severity"),
-        *("is_rule_anomaly", "attack_pattern", "if_score", "risk_level"),
-    )
+    return judged
 
 
 def triage_log(
@@ -80,20 +32,9 @@ def triage_log(
     contamination: float = 0.05,
     year: int | None = None,
     numbered: bool = False,
-    limit: int = 50,
 ) -> DataFrame:
-    """The strangest flagged events of one authentication log, each with the log's totals."""
+    """The 50 strangest events of a submitted authentication log."""
     if not 0.01 <= contamination <= 0.20:
         raise ValueError("contamination must be from 0.01 to 0.20")
     events = normalize.normalize_linux(read_log_lines(spark, paths, numbered), year)
-    settings = forest.Settings(contamination, TREES, _LOG_FEATURES)
-    scored = forest.detect(checkpoint(events.select(*_EVENT_COLUMNS)), settings, _KEY).scored
-
-    flagged = scored.where("if_anomaly").select(
-        F.col("record_id").alias("line_id"),
-        *("timestamp", "event_type", "src_ip", "user", "severity", "is_night"),
-        *("failed_last_5min", "if_score"),
-    )
-    totals = scored.agg(F.count("*").alias("events"), F.count_if("if_anomaly").alias("anomalies"))
-    strangest = with_totals(top(flagged, ["if_score", "line_id"], limit), totals)
-    return strangest.withColumn("anomaly_pct", 100 * F.col("anomalies") / F.col("events"))
+    return verdicts.triage(events, contamination)

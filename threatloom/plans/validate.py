@@ -12,8 +12,8 @@ from threatloom.functions.text import non_empty
 from threatloom.operators import flows, syslog
 from threatloom.operators.frames import empty_frame, union_all, with_totals
 from threatloom.schemas import LONG, SOURCES, STRING, schema_of
+from threatloom.scratch import checkpoint
 from threatloom.sources.raw import InputFolder
-from threatloom.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

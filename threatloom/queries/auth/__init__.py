@@ -39,9 +39,9 @@ def _extract(
 
 def ssh_login_events(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """SSH logins, failed passwords, invalid users and refusals."""
-    kinds = (LOGIN, "ssh_failed_password", "ssh_invalid_user", "ssh_max_attempts", "ssh_not_allowed")
+    refusals = ("ssh_failed_password", "ssh_invalid_user", "ssh_max_attempts", "ssh_not_allowed")
     fields = ("user", "ip", "port", "method", "reason")
-    return _extract(auth_lines(spark, data_dir), year, kinds, fields)
+    return _extract(auth_lines(spark, data_dir), year, (LOGIN, *refusals), fields)
 
 
 def ssh_connection_events(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
@@ -82,7 +82,7 @@ def linux_severity(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) ->
     return normalize.linux_events(auth_lines(spark, data_dir), year, fields=()).select(
         F.col("record_id").alias("line_id"),
         F.col("raw_event_type").alias("kind"),
-        *("is_night", "event_type", "severity"),
+        "is_night", "event_type", "severity",
     )
 
 

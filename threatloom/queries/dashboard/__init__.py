@@ -13,7 +13,8 @@ def unified_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the store."""
-    return event_reports.store_stats(stored_events(spark, data_dir), stored_findings(spark, data_dir))
+    events = stored_events(spark, data_dir)
+    return event_reports.store_stats(events, stored_findings(spark, data_dir))
 
 
 def source_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:

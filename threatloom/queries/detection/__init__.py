@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatloom.operators import forest, forest_reports
+from threatloom.operators import forest, forest_reports, verdicts
 from threatloom.operators.forest import Forest, Model, Settings
 from threatloom.operators.scaling import FEATURES, Scaler
-from threatloom.plans import detect, screen
+from threatloom.plans import detect
 from threatloom.queries.inputs import LOG_YEAR, new_events, stored_events
-from threatloom.sources.scratch import scratch_folder
+from threatloom.scratch import scratch_folder
 from threatloom.sources.store import Store
 
 _WHOLE_STORE = ("stored_events", "detection_rules", "anomalies", "run_log")
@@ -82,7 +82,7 @@ def detect_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_one_source(
     spark: SparkSession, data_dir: str, source: str = "linux", contamination: float = 0.08
 ) -> DataFrame:
-    """The detector's findings with the forest fitted to one source, each with its event's source."""
+    """The detector's findings with the forest fitted to one source, and each event's source."""
     store = Store.sandbox(spark, data_dir, *_WHOLE_STORE)
     found = detect.run_detector(store, source, Settings(contamination)).findings
     sources = store.events.read().select(F.col("id").alias("event_id"), "source")
@@ -98,5 +98,5 @@ def hybrid_anomaly_review(
     year: int = LOG_YEAR,
 ) -> DataFrame:
     """One source's more severe anomalies, from store-free detection over all the raw logs."""
-    verdicts = screen.judge_events(new_events(spark, data_dir, year))
-    return screen.anomalies_to_review(verdicts, source, min_severity)
+    judged = verdicts.judge(new_events(spark, data_dir, year))
+    return verdicts.anomalies_to_review(judged, source, min_severity)

@@ -27,7 +27,8 @@ def _collected_replies(spark: SparkSession, data_dir: str) -> AnswerSource:
 
 def pending_anomalies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The most urgent findings that still lack an explanation, each with its whole event."""
-    return findings.most_urgent(stored_findings(spark, data_dir), stored_events(spark, data_dir), limit)
+    events = stored_events(spark, data_dir)
+    return findings.most_urgent(stored_findings(spark, data_dir), events, limit)
 
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

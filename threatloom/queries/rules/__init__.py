@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatloom.functions.attacks import likely_attack
-from threatloom.operators import catalog, default_rules
-from threatloom.plans import detect, load, screen
+from threatloom.operators import catalog, default_rules, verdicts
+from threatloom.plans import detect, load
 from threatloom.queries.inputs import stored_events
 from threatloom.sources.datasets import read_dataset
 from threatloom.sources.store import Store
@@ -47,14 +47,14 @@ def rule_findings_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings that the catalogue's hits add to the store."""
     store = Store.sandbox(spark, data_dir, "stored_events", "detection_rules", "anomalies")
     return detect.save_rule_findings(store).select(
-        *("id", "event_id", "method", "score", "rule_name", "severity", "attack_pattern"),
-        *("summary", "risk_level"),
+        "id", "event_id", "method", "score", "rule_name", "severity", "attack_pattern",
+        "summary", "risk_level",
     )
 
 
 def inline_rule_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's verdict and attack pattern from the checks that need no catalogue."""
-    judged = screen.with_evident_attacks(stored_events(spark, data_dir))
+    judged = verdicts.with_evident_attacks(stored_events(spark, data_dir))
     return judged.select("id", "is_rule_anomaly", "attack_pattern")
 
 

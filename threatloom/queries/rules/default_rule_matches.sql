@@ -1,5 +1,6 @@
 WITH spread AS (
-    SELECT src_ip FROM stored_events WHERE severity >= 3 GROUP BY 1 HAVING count(DISTINCT source) > 1
+    SELECT src_ip FROM stored_events
+    WHERE severity >= 3 GROUP BY 1 HAVING count(DISTINCT source) > 1
 ),
 tested AS (
     SELECT id AS event_id, source, src_ip, unnest([

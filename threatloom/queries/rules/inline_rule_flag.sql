@@ -1,4 +1,7 @@
-SELECT id, attack IS NOT NULL AS is_rule_anomaly, coalesce(attack, 'anomalous_behavior') AS attack_pattern
+SELECT
+    id,
+    attack IS NOT NULL AS is_rule_anomaly,
+    coalesce(attack, 'anomalous_behavior') AS attack_pattern
 FROM (
     SELECT id, CASE
         WHEN failed_last_5min >= 5 THEN 'brute_force'

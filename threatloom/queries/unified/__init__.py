@@ -14,7 +14,8 @@ from threatloom.sources.store import Store
 def network_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow's event type, severity and anomaly hint, from the sensor's label."""
     rating = flows.label_rating(F.col("label"))
-    return read_dataset(spark, data_dir, "network_flows").withColumns(rating).select("row_id", *rating)
+    records = read_dataset(spark, data_dir, "network_flows")
+    return records.withColumns(rating).select("row_id", *rating)
 
 
 def flow_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def network_failures_5min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windows_failures_5min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each Windows record with its address's failed logons and lockouts in the last five minutes."""
+    """Each record with its address's failed logons and lockouts in the last five minutes."""
     typed = windows.type_records(inputs.windows_records(spark, data_dir))
     return windows.with_failure_counts(typed.select("row_id", "timestamp", "event_id", "source_ip"))
 
@@ -62,8 +63,8 @@ def network_column_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = across_all_cores(read_dataset(spark, data_dir, "flow_export_lines"))
     return normalize.network_events_from_lines(lines).select(
         F.col("record_id").alias("line_id"),
-        *("file_name", "timestamp", "src_ip", "dst_ip", "src_port", "dst_port", "event_type"),
-        *("severity", "raw_event_type", "bytes_total", "duration_sec", "extra"),
+        "file_name", "timestamp", "src_ip", "dst_ip", "src_port", "dst_port", "event_type",
+        "severity", "raw_event_type", "bytes_total", "duration_sec", "extra",
     )
 
 

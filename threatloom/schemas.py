@@ -33,7 +33,8 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-def _as_cells(typed: StructType) -> StructType:
+def as_cells(typed: StructType) -> StructType:
+    """The same columns as they stand in a CSV file: text, apart from `row_id`."""
     return schema_of(**{name: LONG if name == "row_id" else STRING for name in typed.names})
 
 
@@ -66,7 +67,7 @@ FLOWS = schema_of(
     init_win_bwd=LONG,
     label=STRING,
 )
-FLOW_CELLS = _as_cells(FLOWS)
+FLOW_CELLS = as_cells(FLOWS)
 
 WINDOWS_RECORDS = schema_of(
     row_id=LONG,
@@ -85,7 +86,7 @@ WINDOWS_RECORDS = schema_of(
     failure_reason=STRING,
     workstation=STRING,
 )
-WINDOWS_CELLS = _as_cells(WINDOWS_RECORDS)
+WINDOWS_CELLS = as_cells(WINDOWS_RECORDS)
 
 UNIFIED_EVENTS = schema_of(
     timestamp=TIMESTAMP,

@@ -6,25 +6,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
+    """The session's `spark.checkpoint.dir`. Only on a single machine may it be left unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        single_machine = context.master == "local" or context.master.startswith("local[")
-        if not configured and not single_machine:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="threatloom-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="threatloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under `spark.checkpoint.dir`."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage. Partitions and row order stay as they are."""
-    _scratch_root(rows.sparkSession)
+    _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

@@ -25,5 +25,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without `master`, the one given to `spark-submit` is used."""
-    builder = SparkSession.builder.appName("threatloom").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("threatloom").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

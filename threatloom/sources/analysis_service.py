@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from threatloom.functions.briefs import brief
 from threatloom.operators.joins import join_facts
 from threatloom.operators.replies import latest_per_finding
-from threatloom.sources.scratch import checkpoint
+from threatloom.scratch import checkpoint
 
 # The client travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,7 +35,8 @@ def collected_replies(replies: DataFrame) -> AnswerSource:
 
     def answer(paired: DataFrame) -> DataFrame:
         wanted = paired.select("anomaly_id")
-        return latest_per_finding(join_facts(replies, wanted, ["anomaly_id"], "reply_id", "left_semi"))
+        theirs = join_facts(replies, wanted, ["anomaly_id"], "reply_id", "left_semi")
+        return latest_per_finding(theirs)
 
     return answer
 

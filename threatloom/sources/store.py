@@ -13,8 +13,8 @@ from threatloom.operators.default_rules import DEFAULT_RULES
 from threatloom.operators.frames import literal_frame, with_missing_columns
 from threatloom.operators.normalize import time_order
 from threatloom.operators.ordering import number_rows
+from threatloom.scratch import scratch_folder
 from threatloom.sources.datasets import DATASETS, dataset_path
-from threatloom.sources.scratch import scratch_folder
 from threatloom.sources.table import Batch, Table
 
 
@@ -79,11 +79,11 @@ class Store:
             for id_, rule in enumerate(missing, first_id)
         ]
         if entries:
-            self.rules.append(literal_frame(self.spark, entries, schemas.RULES).coalesce(1))
+            self.rules.append(literal_frame(self.spark, entries, schemas.RULES))
         return [rule.name for rule in missing]
 
     def number_events(self, events: DataFrame) -> tuple[DataFrame, int]:
-        """Unified events in time order with the ids that they will be stored under, and their count.
+        """Unified events in time order with the ids to store them under, and their count.
 
         Absent columns become null, and null flags false.
         """
@@ -111,7 +111,8 @@ class Store:
 
     def append_findings(self, findings: DataFrame) -> tuple[DataFrame, int]:
         """Give new findings ids and `detected_at`; return them as stored, and their count."""
-        numbered, count = number_rows(findings, ["event_id", "method"], "id", self.findings.next_id())
+        first_id = self.findings.next_id()
+        numbered, count = number_rows(findings, ["event_id", "method"], "id", first_id)
         return self.findings.append(numbered.withColumn("detected_at", F.lit(_now()))), count
 
     @contextmanager

@@ -99,7 +99,7 @@ class Table:
         return (self.read().agg(F.max("id")).first()[0] or 0) + 1
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows and return them as stored. New columns extend the table; absent ones are null."""
+        """Add rows and return them as stored. New columns are added; absent ones are null."""
         version = self._latest()
         rows = self._conform(rows, version)
         if self.has_batch(batch):
@@ -157,7 +157,8 @@ class Table:
 
     def _conform(self, rows: DataFrame, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        schema = StructType([*schema, *(new for new in rows.schema if new.name not in schema.names)])
+        added = [column for column in rows.schema if column.name not in schema.names]
+        schema = StructType([*schema, *added])
         version.schema = schema.jsonValue()
         present = {column.name: column.dataType for column in rows.schema}
         casts = {

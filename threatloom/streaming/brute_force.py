@@ -14,9 +14,9 @@ from threatloom.functions.attacks import BRUTE_FORCE_FAILURES, FAILURE_WINDOW
 from threatloom.operators import auth_attacks, auth_kinds, syslog
 from threatloom.operators.joins import join_facts
 from threatloom.schemas import LONG, STRING, TIMESTAMP, schema_of
-from threatloom.sources.scratch import checkpoint
+from threatloom.scratch import checkpoint
 from threatloom.sources.table import Batch, Table
-from threatloom.streaming.sinks import Progress, start
+from threatloom.streaming.sinks import Progress, for_each_batch
 
 ALERTS = schema_of(line_id=LONG, timestamp=TIMESTAMP, ip=STRING, kind=STRING, failed_last_5min=LONG)
 
@@ -31,17 +31,19 @@ class BruteForceWatch:
         self.history = Table(spark, f"{folder}/failures", key=["line_id"], partition_by=["day"])
         self.threshold = threshold
 
-    def start(self, lines: DataFrame, progress: Progress, year: int | None = None) -> StreamingQuery:
+    def start(
+        self, lines: DataFrame, progress: Progress, year: int | None = None
+    ) -> StreamingQuery:
         parsed = syslog.parse_auth_log(lines, year, auth_kinds.FAILURE_KINDS, ["ip"])
         failures = auth_attacks.failures_with_address(parsed).select(
             "line_id", "timestamp", "ip", "kind", clock.utc_day(F.col("timestamp")).alias("day")
         )
         self.history.create(failures.schema)
         self.alerts.create(ALERTS)
-        return start(failures, self.apply, progress)
+        return for_each_batch(failures, self.apply, progress)
 
     def apply(self, failures: DataFrame, batch: Batch) -> None:
-        """Take in a batch of failures. After a crash between the two writes, a replay completes it."""
+        """Take in a batch. After a crash between the two writes, a replay completes it."""
         if self.alerts.has_batch(batch):
             return
         failures = checkpoint(failures.hint("rebalance", "day"))

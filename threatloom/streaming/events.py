@@ -11,18 +11,10 @@ from threatloom.operators import addresses, default_rules, event_reports, normal
 from threatloom.schemas import SOURCES
 from threatloom.sources.raw import InputFolder
 from threatloom.sources.table import Batch, Table
-from threatloom.streaming.sinks import Progress, start
+from threatloom.streaming.sinks import Progress, append_to_folder, for_each_batch
 from threatloom.streaming.sources import stream_source
 
 
-def ingested_events_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, key=["source", "record_id"], partition_by=["source"])
-
-
-def rule_alerts_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, key=["event_id"])
-
-
 def hourly_counts_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, key=["hour_start", "source", "severity"])
 
@@ -32,21 +24,24 @@ def watch_list_table(spark: SparkSession, path: str) -> Table:
 
 
 def ingest(
-    inputs: InputFolder, table: Table, progress: Progress, files_per_batch: int | None = None
+    spark: SparkSession,
+    inputs: InputFolder,
+    folder: str,
+    progress: Progress,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Store every arriving record of the three sources once, as a unified event.
 
     The columns that depend on other records are left out, since later input could change them.
     """
-    streams = (stream_source(table.spark, inputs, source, files_per_batch) for source in SOURCES)
+    streams = (stream_source(spark, inputs, source, files_per_batch) for source in SOURCES)
     events = normalize.events_of(*streams, year=inputs.year).drop(*normalize.CONTEXT_COLUMNS)
-    return start(events, table.create(events.schema).append, progress)
+    return append_to_folder(events, folder, progress)
 
 
-def alert_on_rules(events: DataFrame, table: Table, progress: Progress) -> StreamingQuery:
+def alert_on_rules(events: DataFrame, folder: str, progress: Progress) -> StreamingQuery:
     """Append an alert for each event that matches one of the single-event default rules."""
-    alerts = default_rules.single_event_alerts(events)
-    return start(alerts, table.create(alerts.schema).append, progress)
+    return append_to_folder(default_rules.single_event_alerts(events), folder, progress)
 
 
 def count_per_hour(events: DataFrame, table: Table, progress: Progress) -> StreamingQuery:
@@ -69,4 +64,4 @@ def _keep_current(aggregate: DataFrame, table: Table, progress: Progress) -> Str
         else:
             table.upsert(changed, batch)
 
-    return start(aggregate, write, progress, "update")
+    return for_each_batch(aggregate, write, progress, "update")

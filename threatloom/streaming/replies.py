@@ -1,5 +1,7 @@
 """Merging an analysis service's replies into the stored findings as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from threatloom.operators.frames import with_missing_columns
 from threatloom.operators.replies import latest_per_finding, parse_bodies
 from threatloom.schemas import LONG, TIMESTAMP, schema_of
 from threatloom.sources.table import Batch, Table
-from threatloom.streaming.sinks import Progress, start
+from threatloom.streaming.sinks import Progress, for_each_batch
 
 # Kept with each finding: the reply that its explanation came from.
 APPLIED_REPLY = schema_of(reply_received_at=TIMESTAMP, reply_id=LONG)
@@ -17,7 +19,7 @@ APPLIED_REPLY = schema_of(reply_received_at=TIMESTAMP, reply_id=LONG)
 
 def merge_replies(replies: DataFrame, findings: Table, progress: Progress) -> StreamingQuery:
     """Keep each pending finding at its latest usable reply, whatever the order of arrival."""
-    return start(replies, lambda rows, batch: apply_replies(findings, rows, batch), progress)
+    return for_each_batch(replies, partial(apply_replies, findings), progress)
 
 
 def apply_replies(findings: Table, replies: DataFrame, batch: Batch | None = None) -> None:
@@ -27,7 +29,8 @@ def apply_replies(findings: Table, replies: DataFrame, batch: Batch | None = Non
     stale and unusable replies thus change nothing, and explanations from elsewhere stay.
     """
     stored = with_missing_columns(findings.read(), APPLIED_REPLY)
-    reply = F.struct(F.col("received_at").alias("reply_received_at"), "reply_id", *EXPLANATION_FIELDS)
+    received_at = F.col("received_at").alias("reply_received_at")
+    reply = F.struct(received_at, "reply_id", *EXPLANATION_FIELDS)
     best = latest_per_finding(parse_bodies(replies).where("usable"))
     offered = stored.join(best.select(F.col("anomaly_id").alias("id"), reply.alias("_new")), "id")
 

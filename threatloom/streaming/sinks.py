@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threatloom.sources.table import Batch
 
@@ -20,9 +20,19 @@ class Progress:
     interval: str | None = None
 
 
-def start(
+def _writer(stream: DataFrame, progress: Progress) -> DataStreamWriter:
+    trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", progress.folder).trigger(**trigger)
+
+
+def append_to_folder(stream: DataFrame, folder: str, progress: Progress) -> StreamingQuery:
+    """Append to Parquet. Spark logs finished batches in the folder, and its readers follow that."""
+    return _writer(stream, progress).format("parquet").start(folder)
+
+
+def for_each_batch(
     stream: DataFrame,
-    write: Callable[[DataFrame, Batch], object],
+    write: Callable[[DataFrame, Batch], None],
     progress: Progress,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -36,11 +46,4 @@ def start(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(rows, Batch(f"stream-{query_id}", number))
 
-    trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", progress.folder)
-        .trigger(**trigger)
-        .foreachBatch(write_batch)
-        .start()
-    )
+    return _writer(stream, progress).outputMode(output_mode).foreachBatch(write_batch).start()
