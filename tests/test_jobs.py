@@ -66,6 +66,13 @@ def test_raw_files_end_as_explained_findings(spark, finished):
     ]
 
 
+def test_one_call_gives_the_findings_of_the_three_commands(spark, finished, store, inputs):
+    where = ["--input", inputs.path, "--year", str(YEAR), "--store", store.location]
+    assert main(["run", *where]) == 0
+    found = [s.findings.read().drop("detected_at", "batch_no") for s in (store, finished)]
+    assert sorted(tuples(found[0])) == sorted(tuples(found[1]))
+
+
 @pytest.mark.parametrize("name", reports.NAMES)
 def test_every_report_prints(finished, capsys, name):
     assert main(["report", name, "--store", finished.location]) == 0

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import at, column, frame
+from threatloom.operators.ordering import sort_in_ranges
 from threatloom.operators.trailing import preceding_count, trailing_count, trailing_count_where
 from threatloom.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema_of
 
@@ -60,12 +61,19 @@ def test_preceding_counts_agree_with_brute_force(spark, seed):
     assert column(counts, "n") == [counted_up_to(row, rows) for row in rows if not row["counted"]]
 
 
-def test_a_flood_within_one_second_is_shared_between_tasks(spark):
+def test_a_flood_within_one_second_is_shared_between_tasks(spark, monkeypatch):
+    sizes = []
+
+    def measured(marks, order):
+        ranged = sort_in_ranges(marks, order)
+        sizes.extend(column(ranged.groupBy(F.spark_partition_id()).count(), "count"))
+        return ranged
+
+    monkeypatch.setattr("threatloom.operators.trailing.sort_in_ranges", measured)
     flood = spark.range(40_000).select("id", F.lit("hot").alias("key"))
     counts = trailing_count(flood.withColumn("timestamp", F.lit(at(0))), ["key"], "id", WIDTH, "n")
-    assert counts.where("n <> id + 1").isEmpty()
-    sizes = column(counts.groupBy(F.spark_partition_id()).count(), "count")
-    assert sum(sizes) == 40_000 and max(sizes) < 15_000
+    assert counts.where("n = id + 1").count() == 40_000
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 5
 
 
 def test_later_steps_do_not_disturb_the_counts(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatloom import schemas
 from threatloom.operators import auth_attacks, event_reports, findings, forest, syslog, verdicts
-from threatloom.plans import detect, explain, load, migrate, reports, screen, validate
+from threatloom.plans import chain, detect, explain, load, migrate, reports, screen, validate
 from threatloom.plans.reporting import as_text
 from threatloom.session import build_session
 from threatloom.sources.analysis_service import ChatClient, collected_replies, hosted_model
@@ -93,6 +93,12 @@ def _explain(spark: SparkSession, options: Namespace) -> None:
     job(Store(spark, options.store), options.batch_size, answers)
 
 
+def _run(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load, detect and explain in one go."""
+    settings = forest.Settings(options.contamination)
+    return chain.run_all(Store(spark, options.store), _input_folder(options), settings)
+
+
 def _screen(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the anomalies in raw files, without a store."""
     judged = screen.screen_folder(spark, _input_folder(options), options.contamination)
@@ -253,6 +259,8 @@ def _parser() -> ArgumentParser:
     add("--service", nargs=2, metavar=("URL", "MODEL"), help="a chat-completions endpoint")
     add("--requests-per-second", type=float, default=2.0)
 
+    command(_run, _input_options, _store_options, _forest_options, _table_options)
+
     add = command(_screen, _input_options, _source_options, _forest_options, _table_options)
     add("--min-severity", type=int, default=schemas.MEDIUM)
 

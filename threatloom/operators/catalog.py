@@ -100,6 +100,12 @@ def hits_per_rule(hits: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("hits"), "rule_id")
 
 
+def with_hits(events: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add each event's `rule_name` and `rule_severity`; both are null if no rule hit it."""
+    labels = hits.selectExpr("event_id AS id", "rule_name", "severity AS rule_severity")
+    return events.join(labels, "id", "left")
+
+
 @contextmanager
 def _temporary_view(events: DataFrame) -> Iterator[str]:
     """A private name for the events, so that a view of the caller's named `events` is safe."""

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from threatloom.functions import clock
 from threatloom.functions.attacks import UNNAMED_ATTACK
-from threatloom.operators.frames import union_all, where_equal, with_totals
+from threatloom.operators.frames import union_all, where_equal, with_missing_columns, with_totals
 from threatloom.operators.ordering import top
 from threatloom.operators.tally import count_by, most_frequent, tally
-from threatloom.schemas import CRITICAL, HIGH, INFO
+from threatloom.schemas import CRITICAL, HIGH, INFO, TRACED_EVENTS
 
 TOP_EVENT_TYPES = 10
 TOP_ATTACK_PATTERNS = 8
@@ -59,6 +59,20 @@ def store_stats(events: DataFrame, findings: DataFrame) -> DataFrame:
     return union_all([tally(events, totals, breakdowns, null_labels=True), found])
 
 
+def load_audit(events: DataFrame) -> DataFrame:
+    """Per source and UTC day, figures that would expose a lost or doubled load.
+
+    `new_events` are those that a load traced to a raw record, as opposed to adopted ones.
+    """
+    traced = with_missing_columns(events, TRACED_EVENTS)
+    return traced.groupBy("source", clock.utc_day(F.col("timestamp")).alias("day")).agg(
+        F.count("*").alias("events"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count("record_id").alias("new_events"),
+        F.max("failed_last_5min").alias("max_failed"),
+    )
+
+
 def source_severity_counts(events: DataFrame) -> DataFrame:
     """Events per source and severity. Nulls form groups, so the totals add up."""
     return events.groupBy("source", "severity").agg(F.count("*").alias("total"))

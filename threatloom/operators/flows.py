@@ -85,7 +85,8 @@ def volume() -> dict[str, Column]:
     microseconds = F.coalesce(cells.real_number(F.col("flow_duration_us")), F.lit(0.0))
     return {
         "bytes_total": cells.truncated_sum(F.col("fwd_bytes"), F.col("bwd_bytes")),
-        "duration_sec": F.rint(microseconds / 1e6 * 100) / 100,
+        # Adding zero turns the -0.0 of a tiny negative duration into 0.0.
+        "duration_sec": F.rint(microseconds / 1e6 * 100) / 100 + 0.0,
     }
 
 

@@ -87,21 +87,20 @@ def _sweep(
     at = F.unix_micros("timestamp")
     own_mark = F.struct(
         at.alias("at"),
-        F.col(id_column).alias("tie"),
         F.when(counted, _ENTER).otherwise(_LOOK).alias("step"),
         F.when(reported, F.struct(*rows.columns)).alias("row"),
     )
-    # A null tie sorts first, so a row exactly one window old has left before anything counts it.
     exit_mark = F.struct(
         (at + width // timedelta(microseconds=1)).alias("at"),
-        F.lit(None).alias("tie"),
         F.lit(_LEAVE).alias("step"),
         F.lit(None).alias("row"),
     )
     both = F.array(own_mark, F.when(counted, exit_mark))
-    marks = rows.select(*keys, F.inline(both)).where(F.isnotnull("step"))
+    marks = rows.select(*keys, id_column, F.inline(both)).where(F.isnotnull("step"))
 
-    ranged = sort_in_ranges(marks, [*keys, "at", "tie"])
+    # Exits come first within an instant, so a row exactly one window old no longer counts. Their
+    # order among themselves is irrelevant, but without the id they could not be split up.
+    ranged = sort_in_ranges(marks, [*keys, "at", F.col("step") != _LEAVE, id_column])
     balance, _ = partition_offsets(ranged, F.col("step"))
     exits = F.col("marks_before") - F.col("rows_before")
     return (

@@ -29,11 +29,13 @@ def run_detector(
     source: str | None = None,
     settings: Settings = Settings(),
     explain: bool = False,
+    rules: CatalogRun | None = None,
 ) -> DetectorResult:
     """Append a finding per flagged event and per rule hit, report on them and log the run.
 
     `source` narrows the forest only; the rules always see every source, since some of them
-    correlate. With `explain`, the most urgent pending findings are explained afterwards.
+    correlate. With `explain`, the most urgent pending findings are explained afterwards. A caller
+    that has just run the catalogue over this store can pass its `rules` to save running it again.
     """
     store.require()
     events = store.events.read()
@@ -45,7 +47,7 @@ def run_detector(
         if detection.event_count == 0:
             raise ValueError(f"the store has no {source or 'rated'} events; run a load first")
         counts.events_total = detection.event_count
-        rules = catalog.run_catalog(events, store.rules.read())
+        rules = rules or catalog.run_catalog(events, store.rules.read())
         found = findings.combine(detection.scored, rules.hits)
         saved, counts.anomalies_found = store.append_findings(found)
         log.info("Scored %d events, saved %d findings", counts.events_total, counts.anomalies_found)

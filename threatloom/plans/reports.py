@@ -16,6 +16,7 @@ from threatloom.sources.store import Store
 
 _ON_EVENTS = {
     "summary": event_reports.summary,
+    "loads": event_reports.load_audit,
     "sources": event_reports.source_distribution,
     "severities": event_reports.source_severity_counts,
     "event-types": event_reports.top_event_types,
@@ -50,7 +51,7 @@ _ON_BOTH: dict[str, Callable[..., DataFrame]] = {
     "finding-filters": findings.filter_choices,
 }
 
-NAMES = (*_ON_EVENTS, *_ON_FINDINGS, *_ON_BOTH)
+NAMES = (*_ON_EVENTS, *_ON_FINDINGS, *_ON_BOTH, "rules", "runs")
 
 
 def store_report(store: Store, name: str) -> DataFrame:
@@ -59,4 +60,6 @@ def store_report(store: Store, name: str) -> DataFrame:
         return _ON_EVENTS[name](store.events.read())
     if name in _ON_FINDINGS:
         return _ON_FINDINGS[name](store.findings.read())
-    return _ON_BOTH[name](events=store.events.read(), findings=store.findings.read())
+    if name in _ON_BOTH:
+        return _ON_BOTH[name](events=store.events.read(), findings=store.findings.read())
+    return {"rules": store.rules, "runs": store.runs}[name].read().orderBy("id")

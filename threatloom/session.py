@@ -14,6 +14,10 @@ SETTINGS = {
     # Catalogue rules are free-form SQL and often join on an address.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default type, this one has statistics by which a scan can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One load generates more classes than the default cache holds, and batches repeat them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams checkpoint DataFrames in every batch; Spark drops them once they are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
