@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # Small inputs must still be spread over partitions, or no boundary would be tested.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -32,3 +33,17 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def database(data_dir):
     return database_over(data_dir)
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a Spark setting for one test."""
+    before = {}
+
+    def change(name: str, value) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

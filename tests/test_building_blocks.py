@@ -16,20 +16,6 @@ from threatloom.parallel import side_by_side
 from threatloom.schemas import DOUBLE, LONG, STRING, schema_of
 
 
-@pytest.fixture
-def setting(spark):
-    """Changes Spark settings for one test."""
-    changed = []
-
-    def change(name: str, value) -> None:
-        changed.append(name)
-        spark.conf.set(name, value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
-
-
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
     rows = spark.range(5000).withColumn("group", F.expr("if(id % 3 = 0, NULL, id % 7)"))
     numbered, count = number_rows(rows, [F.asc_nulls_last("group"), F.desc("id")], "n", 2**40)

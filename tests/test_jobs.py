@@ -73,7 +73,7 @@ def test_one_call_gives_the_findings_of_the_three_commands(spark, finished, stor
     assert sorted(tuples(found[0])) == sorted(tuples(found[1]))
 
 
-@pytest.mark.parametrize("name", reports.NAMES)
+@pytest.mark.parametrize("name", reports.REPORTS)
 def test_every_report_prints(finished, capsys, name):
     assert main(["report", name, "--store", finished.location]) == 0
     assert len(capsys.readouterr().out.splitlines()) > (name != "pending")
@@ -97,6 +97,25 @@ def test_commands_print_their_tables(finished, inputs, capsys, command, expected
     assert expected in capsys.readouterr().out
 
 
+def test_sql_sees_the_store_as_views(spark, finished, capsys):
+    query = "select user from anomalies a join events e on e.id = event_id where is_night = 1"
+    assert main(["sql", query, "--store", finished.location]) == 0
+    assert "ana" in capsys.readouterr().out
+    for view in ("events", "anomalies", "detection_rules", "run_log"):
+        assert spark.catalog.dropTempView(view)
+
+
+def test_rules_can_be_added_edited_and_switched_off(store, inputs):
+    def rule(*arguments: str) -> int:
+        return main(["rule", *arguments, "--store", store.location])
+
+    assert rule("untimed", "--severity", "2") == 1
+    assert rule("untimed", "--query", "select id from events where timestamp is null") == 0
+    assert rule("untimed", "--severity", "2") == rule("cross_source_ip", "--active", "0") == 0
+    hits = load.run_load(store, inputs).rules.hits
+    assert tuples(hits.where("rule_id >= 7")) == [(RAW_EVENT_COUNT, 8, "untimed", 2)]
+
+
 def test_a_store_can_start_from_existing_tables(spark, data_dir, store, tmp_path):
     where, output = ["--store", store.location], str(tmp_path / "output")
     assert main(["adopt", data_dir, *where]) == main(["migrate", *where]) == 0

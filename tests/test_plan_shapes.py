@@ -5,8 +5,11 @@ import re
 import pytest
 
 from tests.helpers import YEAR, plan_of
-from threatloom.operators import normalize, syslog
+from threatloom.operators import normalize, replies, syslog
+from threatloom.operators.findings import with_events
+from threatloom.operators.frames import with_missing_columns
 from threatloom.queries import dashboard, findings
+from threatloom.schemas import FINDINGS, STORED_EVENTS
 from threatloom.sources.datasets import read_dataset
 
 
@@ -45,3 +48,34 @@ def test_lines_of_other_kinds_are_dropped_at_the_scan(spark, data_dir):
 )
 def test_work_is_pushed_toward_the_scan(spark, data_dir, query, expected):
     assert expected in plan_of(query(spark, data_dir))
+
+
+@pytest.fixture
+def is_split_for_skew(setting):
+    """Runs a plan as if its tables were too large to broadcast, and looks at its joins."""
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+
+    def check(rows) -> bool:
+        rows.toArrow()
+        return "SortMergeJoin(skew=true)" in plan_of(rows)
+
+    return check
+
+
+def test_an_event_with_most_of_the_findings_is_split(spark, is_split_for_skew):
+    many = spark.range(0, 60_000, 1, 8)
+    found = many.selectExpr("id", "if(id % 10 = 0, id, 7) AS event_id")
+    paired = with_events(
+        with_missing_columns(found, FINDINGS), with_missing_columns(many, STORED_EVENTS)
+    )
+    assert is_split_for_skew(replies.explain(paired))
+
+
+def test_a_rebalance_hint_lets_a_rule_split_a_flooding_address(spark, is_split_for_skew):
+    events = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, 7) AS src_ip")
+    rule = """select id from {events} where src_ip in
+        (select HINT src_ip from {events} group by src_ip having count(*) > 1)"""
+    assert not is_split_for_skew(spark.sql(rule.replace("HINT", ""), events=events))
+    assert is_split_for_skew(spark.sql(rule.replace("HINT", "/*+ rebalance */"), events=events))

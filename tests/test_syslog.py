@@ -1,12 +1,25 @@
 """All log lines in this file, the damaged ones too, are made up for the tests."""
 
+import random
+import time
 from datetime import UTC, datetime
 
+import duckdb
 import pytest
 
-from tests.helpers import START, YEAR, column, log_line, log_lines, records, tuples
+from tests.helpers import (
+    START,
+    YEAR,
+    assert_same_rows,
+    column,
+    log_line,
+    log_lines,
+    records,
+    tuples,
+)
 from threatloom.operators import syslog
 from threatloom.operators.auth_kinds import FIELDS, KINDS
+from threatloom.queries.statements import load_statements
 
 PEER = {"ip": "10.0.0.7", "port": 50001}
 FROM = "from 10.0.0.7 port 50001"
@@ -88,6 +101,31 @@ def test_asking_for_some_kinds_keeps_their_precedence(lines, kinds):
     assert column(parsed, "user") == [f.get("user") for *_, kind, f in MESSAGES if kind in kinds]
 
 
+def test_garbled_messages_are_classified_as_the_plain_patterns_would(spark):
+    draw = random.Random(9)
+    keys = ["TTY=", "PWD=", "USER=", "COMMAND=", ":", " ", " ", "x"]
+
+    def garbled() -> str:
+        (process, first, *_), (_, second, *_) = draw.choices(MESSAGES, k=2)
+        spliced = first[: draw.randrange(120)] + second[draw.randrange(40) : 120]
+        return log_line(" ".join(spliced.split()), process=process)
+
+    texts = [garbled() for _ in range(5000)]
+    texts += [log_line("".join(draw.choices(keys, k=12)), process="sudo") for _ in range(5000)]
+    lines, database = log_lines(spark, texts), duckdb.connect()
+    database.register("auth_lines", lines.toArrow())
+    parsed = syslog.parse_auth_log(lines, YEAR).drop("message")
+    assert assert_same_rows(parsed, database, load_statements()["auth_classify"]) > 9000
+
+
+def test_a_crafted_command_cannot_stall_the_parser(spark):
+    command = "/bin/echo " + "TTY=aa " * 400 + "PWD=bb " * 400 + "USER=cc " * 400 + "end"
+    line = log_line(f"ana : PWD=/ ; USER=root ; COMMAND={command}", process="sudo")
+    started = time.monotonic()
+    assert column(syslog.parse_auth_log(log_lines(spark, [line]), YEAR), "command") == [command]
+    assert time.monotonic() - started < 20
+
+
 def test_an_unlisted_kind_is_refused(lines):
     with pytest.raises(ValueError, match="telnet"):
         syslog.parse_auth_log(lines, YEAR, ["telnet"])

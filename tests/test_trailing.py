@@ -2,15 +2,16 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.helpers import at, column, frame
 from threatloom.operators.ordering import sort_in_ranges
-from threatloom.operators.trailing import preceding_count, trailing_count, trailing_count_where
+from threatloom.operators.trailing import TrailingWindow
 from threatloom.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, schema_of
 
 ROWS = schema_of(id=LONG, key=STRING, timestamp=TIMESTAMP, counted=BOOLEAN)
-WIDTH = timedelta(minutes=5)
+WINDOW = TrailingWindow(["key"], "id", timedelta(minutes=5), "n")
 
 
 def random_rows(seed: int, keys: list, seconds: list) -> list[dict]:
@@ -29,7 +30,7 @@ def random_rows(seed: int, keys: list, seconds: list) -> list[dict]:
 
 def counted_up_to(row: dict, rows: list[dict]) -> int:
     return sum(
-        row["timestamp"] - WIDTH < other["timestamp"]
+        row["timestamp"] - WINDOW.width < other["timestamp"]
         and (other["timestamp"], other["id"]) <= (row["timestamp"], row["id"])
         for other in rows
         if other["counted"] and other["key"] == row["key"] and other["timestamp"]
@@ -38,16 +39,14 @@ def counted_up_to(row: dict, rows: list[dict]) -> int:
 
 def test_ties_count_in_id_order_and_the_far_edge_is_open(spark):
     rows = frame(spark, ROWS, ({"key": "a", "timestamp": at(s)} for s in (0, 0, 0, 299, 300)))
-    assert column(trailing_count(rows, ["key"], "id", WIDTH, "n"), "n") == [1, 2, 3, 4, 2]
+    assert column(WINDOW.count(rows), "n") == [1, 2, 3, 4, 2]
 
 
 @pytest.mark.parametrize("seed", range(3))
 def test_counts_agree_with_brute_force(spark, seed):
     seconds = [*range(0, 1500, 50), 299.999999, 300.000001, None]
     rows = random_rows(seed, ["hot", "hot", "hot", "a", "", None], seconds)
-    counts = trailing_count_where(
-        frame(spark, ROWS, rows), F.col("counted"), ["key"], "id", WIDTH, "n"
-    )
+    counts = WINDOW.count_where(frame(spark, ROWS, rows), F.col("counted"))
     assert column(counts, "n") == [
         counted_up_to(r, rows) if r["counted"] and r["timestamp"] and r["key"] is not None else 0
         for r in rows
@@ -57,7 +56,7 @@ def test_counts_agree_with_brute_force(spark, seed):
 @pytest.mark.parametrize("seed", range(3))
 def test_preceding_counts_agree_with_brute_force(spark, seed):
     rows = random_rows(seed, ["hot", "hot", "a", "b"], list(range(0, 1500, 50)))
-    counts = preceding_count(frame(spark, ROWS, rows), F.col("counted"), ["key"], "id", WIDTH, "n")
+    counts = WINDOW.count_before_others(frame(spark, ROWS, rows), F.col("counted"))
     assert column(counts, "n") == [counted_up_to(row, rows) for row in rows if not row["counted"]]
 
 
@@ -71,14 +70,26 @@ def test_a_flood_within_one_second_is_shared_between_tasks(spark, monkeypatch):
 
     monkeypatch.setattr("threatloom.operators.trailing.sort_in_ranges", measured)
     flood = spark.range(40_000).select("id", F.lit("hot").alias("key"))
-    counts = trailing_count(flood.withColumn("timestamp", F.lit(at(0))), ["key"], "id", WIDTH, "n")
+    counts = WINDOW.count(flood.withColumn("timestamp", F.lit(at(0))))
     assert counts.where("n = id + 1").count() == 40_000
     assert len(sizes) == 8 and max(sizes) < sum(sizes) / 5
 
 
 def test_later_steps_do_not_disturb_the_counts(spark):
     rows = [{**row, "counted": True} for row in random_rows(9, ["a", "b"], list(range(900)))]
-    counts = trailing_count(frame(spark, ROWS, rows), ["key"], "id", WIDTH, "n")
+    counts = WINDOW.count(frame(spark, ROWS, rows))
     expected = [counted_up_to(row, rows) for row in rows if row["id"] > 0]
     assert column(counts.where("id > 0").coalesce(2), "n") == expected
     assert column(counts.union(counts).where("id > 0"), "n")[1::2] == expected
+
+
+def test_tasks_that_die_and_are_retried_change_nothing(spark):
+    def dies_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    rows = [{**row, "counted": True} for row in random_rows(5, ["a", "b"], list(range(900)))]
+    counts = WINDOW.count(frame(spark, ROWS, rows).mapInArrow(dies_once, ROWS))
+    retried = counts.mapInArrow(dies_once, counts.schema)
+    assert column(retried, "n") == [counted_up_to(row, rows) for row in rows]

@@ -138,6 +138,20 @@ def _findings(spark: SparkSession, options: Namespace) -> DataFrame:
     return findings.filter_explained(store.findings.read(), store.events.read(), *filters)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run SQL over events, anomalies, detection_rules and run_log."""
+    Store(spark, options.store).create_views()
+    return spark.sql(options.query)
+
+
+def _rule(spark: SparkSession, options: Namespace) -> None:
+    """Add a rule to the catalogue, edit one, or switch it on or off."""
+    given = {key: vars(options)[key] for key in ("query", "description", "severity", "active")}
+    store = Store(spark, options.store)
+    store.prepare()
+    store.save_rule(options.name, **{k: value for k, value in given.items() if value is not None})
+
+
 def _adopt(spark: SparkSession, options: Namespace) -> None:
     """Start a new store from the tables in a data folder, without copying them."""
     store, files = Store(spark, options.store), Files(spark)
@@ -272,7 +286,7 @@ def _parser() -> ArgumentParser:
     add("log")
 
     add = command(_report, _store_options, _table_options)
-    add("name", choices=reports.NAMES)
+    add("name", choices=reports.REPORTS)
 
     add = command(_search, _store_options, _source_options, _table_options)
     add("--min-severity", type=int, default=schemas.INFO)
@@ -284,6 +298,16 @@ def _parser() -> ArgumentParser:
     add("--risk-level")
     add("--method", choices=[findings.RULE_METHOD, findings.FOREST_METHOD])
 
+    add = command(_sql, _store_options, _table_options)
+    add("query")
+
+    add = command(_rule, _store_options)
+    add("name")
+    add("--query", help="SQL over events whose first column holds event ids")
+    add("--description")
+    add("--severity", type=int, choices=range(schemas.INFO, schemas.CRITICAL + 1))
+    add("--active", type=int, choices=[0, 1])
+
     add = command(_adopt, _store_options)
     add("folder")
 

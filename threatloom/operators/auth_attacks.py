@@ -11,12 +11,14 @@ from threatloom.operators.auth_kinds import FAILURE_KINDS, LOGIN, PRIVILEGE_KIND
 from threatloom.operators.frames import union_all, with_totals
 from threatloom.operators.joins import join_facts
 from threatloom.operators.ordering import top
-from threatloom.operators.trailing import preceding_count, trailing_count, trailing_count_where
+from threatloom.operators.trailing import TrailingWindow
 from threatloom.scratch import checkpoint, spool
 
 # A login is suspect once its address has failed this often.
 SUSPECT_LOGIN_FAILURES = 3
 
+RECENT_FAILURES = TrailingWindow(("ip",), "line_id", FAILURE_WINDOW, "failed_last_5min")
+
 
 def is_failure() -> Column:
     return F.col("kind").isin(*FAILURE_KINDS)
@@ -34,11 +36,6 @@ def failures_with_address(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_failure() & F.isnotnull("ip"))
 
 
-def count_recent_failures(failures: DataFrame) -> DataFrame:
-    """Add `failed_last_5min` to rows that are all failures with an address."""
-    return trailing_count(failures, ["ip"], "line_id", FAILURE_WINDOW, "failed_last_5min")
-
-
 def with_failure_counts(parsed: DataFrame, threshold: int = BRUTE_FORCE_FAILURES) -> DataFrame:
     """Add `is_failure`, `failed_last_5min` and `brute_force_flag`.
 
@@ -49,9 +46,7 @@ def with_failure_counts(parsed: DataFrame, threshold: int = BRUTE_FORCE_FAILURES
 
 def _with_failure_counts(parsed: DataFrame, threshold: int) -> DataFrame:
     marked = parsed.withColumn("is_failure", is_failure())
-    counted = trailing_count_where(
-        marked, F.col("is_failure"), ["ip"], "line_id", FAILURE_WINDOW, "failed_last_5min"
-    )
+    counted = RECENT_FAILURES.count_where(marked, F.col("is_failure"))
     return counted.withColumn("brute_force_flag", F.col("failed_last_5min") >= threshold)
 
 
@@ -60,7 +55,7 @@ def brute_force_candidates(parsed: DataFrame, threshold: int = BRUTE_FORCE_FAILU
     failures = failures_with_address(parsed).select("ip", "line_id", "timestamp", "user", "kind")
     crossing = F.struct("line_id", "timestamp", "user", "kind", "failed_last_5min")
     return (
-        count_recent_failures(checkpoint(failures))
+        RECENT_FAILURES.count(checkpoint(failures))
         # A count rises by one at most, so it meets the threshold before it passes it.
         .where(F.col("failed_last_5min") == threshold)
         .groupBy("ip")
@@ -81,7 +76,8 @@ def logins_after_failures(
     if lookback is None:
         logins = _logins_with_all_failures(attempts)
     else:
-        logins = preceding_count(attempts, is_failure(), ["ip"], "line_id", lookback, "failures")
+        window = TrailingWindow(("ip",), "line_id", lookback, "failures")
+        logins = window.count_before_others(attempts, is_failure())
     return logins.withColumn("success_after_fail", F.col("failures") >= threshold)
 
 
@@ -152,7 +148,7 @@ def summarize(parsed: DataFrame) -> DataFrame:
     def distinct(rows: DataFrame, column: str) -> Column:
         return rows.agg(F.count_distinct(column)).scalar()
 
-    bursts = count_recent_failures(failures_with_address(parsed).drop("kind", "user"))
+    bursts = RECENT_FAILURES.count(failures_with_address(parsed).drop("kind", "user"))
     attackers = bursts.where(F.col("failed_last_5min") >= BRUTE_FORCE_FAILURES)
     suspects = attempts_per_address(parsed).where(F.col("failures") >= SUSPECT_LOGIN_FAILURES)
     at_night = is_privilege_op() & clock.is_night(F.col("timestamp"))

@@ -104,7 +104,12 @@ KINDS = (
         severity=2,
         process="sudo",
         keywords=(":",),
-        pattern=r"(?<!\S)(\S+)\s*:(?:.*?TTY=(\S+))?(?:.*?PWD=(\S+))?(?:.*?USER=(\S+))?"
+        # The look-arounds change no match. They skip a part when nothing after it could reach the
+        # end of the line; else a command full of these keys would take hours to backtrack through.
+        pattern=r"(?<!\S)(\S+)\s*:"
+        r"(?:(?=.*?(?:COMMAND=.|(?:TTY|PWD|USER)=\S++\z)).*?TTY=(\S+))?"
+        r"(?:(?=.*?(?:COMMAND=.|(?:PWD|USER)=\S++\z)).*?PWD=(\S+))?"
+        r"(?:(?=.*?(?:COMMAND=.|USER=\S++\z)).*?USER=(\S+))?"
         r"(?:.*?COMMAND=(.+))?\z",
         fields=("user", "tty", "pwd", "target_user", "command"),
     ),

@@ -30,6 +30,7 @@ MAX_FETCHED_BY_ID = 1000
 
 
 def from_rule_hits(hits: DataFrame) -> DataFrame:
+    """A finding per hit, with the attack pattern and the severity word of its rule."""
     return hits.select(
         "event_id",
         F.lit(RULE_METHOD).alias("method"),
@@ -40,13 +41,14 @@ def from_rule_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def from_forest(scored: DataFrame) -> DataFrame:
+def from_forest(scored: DataFrame, cuts: Sequence[float] = attacks.SCORE_CUTS) -> DataFrame:
+    """A finding per flagged event. `cuts` turn its score into a severity word."""
     return scored.where("if_anomaly").select(
         F.col("id").alias("event_id"),
         F.lit(FOREST_METHOD).alias("method"),
         F.col("if_score").alias("score"),
         attacks.likely_attack().alias("attack_pattern"),
-        attacks.score_word(F.col("if_score"), attacks.SEVERITY_WORDS).alias("severity"),
+        attacks.score_word(F.col("if_score"), attacks.SEVERITY_WORDS, cuts).alias("severity"),
     )
 
 

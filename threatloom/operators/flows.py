@@ -9,7 +9,7 @@ from threatloom.functions.attacks import FAILURE_WINDOW
 from threatloom.functions.columns import evaluated_once, lookup
 from threatloom.functions.text import matches, non_empty, or_empty, split_csv, unquote
 from threatloom.operators.joins import join_facts
-from threatloom.operators.trailing import trailing_count_where
+from threatloom.operators.trailing import TrailingWindow
 
 # The sensor's label, and the event type and severity that it stands for.
 LABELS = {
@@ -59,14 +59,8 @@ def type_flows(flows: DataFrame) -> DataFrame:
 
 def with_failure_counts(typed: DataFrame) -> DataFrame:
     """Add `failed_last_5min`: the address's recent brute-force and denial-of-service flows."""
-    return trailing_count_where(
-        typed,
-        F.col("label").isin(*FAILURE_LABELS),
-        ["src_ip"],
-        "row_id",
-        FAILURE_WINDOW,
-        "failed_last_5min",
-    )
+    window = TrailingWindow(("src_ip",), "row_id", FAILURE_WINDOW, "failed_last_5min")
+    return window.count_where(typed, F.col("label").isin(*FAILURE_LABELS))
 
 
 def label_rating(label: Column) -> dict[str, Column]:

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from threatloom import schemas
 from threatloom.functions import cells, clock
 from threatloom.functions.attacks import BRUTE_FORCE_FAILURES, FAILURE_WINDOW
-from threatloom.functions.columns import any_of, lookup
+from threatloom.functions.columns import any_of, first_match, lookup
 from threatloom.functions.text import non_empty
 from threatloom.operators import auth_attacks, auth_kinds, flows, syslog, windows
 from threatloom.operators.frames import empty_frame, union_all, with_missing_columns
 from threatloom.operators.joins import join_facts
-from threatloom.operators.trailing import trailing_count_where
+from threatloom.operators.trailing import TrailingWindow
 from threatloom.scratch import spool
 
 # Per source, the raw event types that count as a failure of their address.
@@ -25,6 +25,9 @@ _FAILURES = {
     "network": flows.FAILURE_LABELS,
     "windows": tuple(f"{windows.RAW_TYPE_PREFIX}{code}" for code in windows.FAILURE_CODES),
 }
+_RECENT_FAILURES = TrailingWindow(
+    ("src_ip", "source"), "record_id", FAILURE_WINDOW, "failed_last_5min"
+)
 
 CONTEXT_COLUMNS = ("failed_last_5min", "is_anomaly_hint")
 
@@ -135,45 +138,52 @@ def _is_one_of(source: str, raw_event_types: tuple[str, ...]) -> Column:
     return (F.col("source") == source) & F.col("raw_event_type").isin(*raw_event_types)
 
 
+def _is_failure() -> Column:
+    of_failing_type = any_of(_is_one_of(*failures) for failures in _FAILURES.items())
+    return of_failing_type & F.isnotnull("src_ip") & F.isnotnull("timestamp")
+
+
 def _with_failure_counts(events: DataFrame) -> DataFrame:
-    counted = trailing_count_where(
-        events.drop("failed_last_5min"),
-        any_of(_is_one_of(*failures) for failures in _FAILURES.items()),
-        ["src_ip", "source"],
-        "record_id",
-        FAILURE_WINDOW,
-        "failed_last_5min",
-    )
-    return counted.select(*events.columns)
+    return _RECENT_FAILURES.count_where(events, _is_failure()).select(*events.columns)
 
 
-def with_context(events: DataFrame) -> DataFrame:
-    """Count each address's recent failures within its source, and complete the Linux hints.
+def _with_burst_hints(failures: DataFrame) -> DataFrame:
+    in_burst = (F.col("source") == "linux") & (F.col("failed_last_5min") >= BRUTE_FORCE_FAILURES)
+    return failures.withColumn("is_anomaly_hint", F.col("is_anomaly_hint") | in_burst)
 
-    A Linux event is also a hint if it is part of a brute-force burst, or a login from an address
-    that failed repeatedly. Only failures are shuffled. The events are written out once first,
-    since the branches below would otherwise each parse the logs again.
-    """
-    events = spool(events)
-    is_linux = F.col("source") == "linux"
-    is_login = _is_one_of("linux", (auth_kinds.LOGIN,))
-    hint = F.col("is_anomaly_hint")
 
-    attempts = events.where(is_linux).withColumnsRenamed({"raw_event_type": "kind", "src_ip": "ip"})
+def _with_suspect_hints(logins: DataFrame, failures: DataFrame) -> DataFrame:
+    attempts = (
+        union_all([logins, failures.where(F.col("source") == "linux")])
+        .select(F.col("raw_event_type").alias("kind"), F.col("src_ip").alias("ip"))
+    )
     suspects = (
         auth_attacks.attempts_per_address(attempts)
         .where(F.col("failures") >= auth_attacks.SUSPECT_LOGIN_FAILURES)
-        .select(F.col("ip").alias("src_ip"), "failures")
+        .select(F.col("ip").alias("src_ip"), F.lit(True).alias("suspect"))
     )
-    logins = join_facts(events.where(is_login), suspects, ["src_ip"], "record_id", "left")
-    others = _with_failure_counts(events.where(~is_login))
-    in_burst = is_linux & (F.col("failed_last_5min") >= BRUTE_FORCE_FAILURES)
-    return union_all(
-        [
-            others.withColumn("is_anomaly_hint", hint | in_burst),
-            logins.withColumn("is_anomaly_hint", hint | F.isnotnull("failures")).drop("failures"),
-        ]
+    joined = join_facts(logins, suspects, ["src_ip"], "record_id", "left")
+    return joined.withColumn("is_anomaly_hint", F.coalesce("suspect", "is_anomaly_hint"))
+
+
+def with_context(events: DataFrame) -> DataFrame:
+    """Count each address's recent failures within its source, and complete the Linux hints.
+
+    A Linux event is also a hint if it is part of a brute-force burst, or a login from an address
+    that failed repeatedly. The events are parsed once and written out by role, so each step reads
+    only its own share. Most events are neither failures nor logins, and pass through unshuffled.
+    """
+    roles = [(_is_failure(), "failure"), (_is_one_of("linux", (auth_kinds.LOGIN,)), "login")]
+    by_role = spool(events.withColumn("role", first_match(roles, "other")), "role")
+    failures, logins, others = (
+        by_role.where(F.col("role") == role).drop("role") for role in ("failure", "login", "other")
     )
+    parts = [
+        _with_burst_hints(_RECENT_FAILURES.count(failures)),
+        _with_suspect_hints(logins, failures),
+        others,
+    ]
+    return union_all(part.select(*events.columns) for part in parts)
 
 
 def normalize_linux(lines: DataFrame, year: int | None = None) -> DataFrame:

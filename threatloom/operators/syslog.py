@@ -51,7 +51,12 @@ def parse_headers(lines: DataFrame, year: int | None = None) -> DataFrame:
     Syslog writes neither year nor zone: `year` defaults to the current one, and times are UTC.
     Blank lines, comments, other shapes and impossible dates give no row.
     """
-    return _split_headers(lines.select("line_id", "line"), year).where(F.isnotnull("timestamp"))
+    return _split_headers(lines.drop("log_file"), year).where(F.isnotnull("timestamp"))
+
+
+def with_raw_line(lines: DataFrame) -> DataFrame:
+    """Add the trimmed line as `raw_line`, which parsing then carries along."""
+    return lines.withColumn("raw_line", strip(F.col("line")))
 
 
 def parse_coverage(lines: DataFrame, year: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ even inside one key's single busiest second.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,88 +25,71 @@ from threatloom.operators.ordering import (
 _ENTER, _LOOK, _LEAVE = 1, 0, -1
 
 
-def trailing_count(
-    rows: DataFrame, keys: Sequence[str], id_column: str, width: timedelta, name: str
-) -> DataFrame:
-    """Add `name`: how many rows of the same key lie in `(timestamp - width, timestamp]`.
+@dataclass(frozen=True)
+class TrailingWindow:
+    """For a row, the rows with the same `keys` whose time is in `(timestamp - width, timestamp]`.
 
-    Among equal timestamps, only the rows with an id up to the row's own count. Keys and
-    timestamps must not be null, and ids must be unique within a key.
+    Among equal timestamps, only the rows with an id up to the row's own are inside. Ids must be
+    unique within a key. Counts go to the column `name`.
     """
-    counts = _sweep(rows, F.lit(True), F.lit(True), keys, id_column, width)
-    return counts.select("row.*", (F.col("net_of_rows") + F.col("rows_before") + 1).alias(name))
 
-
-def preceding_count(
-    rows: DataFrame,
-    counted: Column,
-    keys: Sequence[str],
-    id_column: str,
-    width: timedelta,
-    name: str,
-) -> DataFrame:
-    """Keep the rows that are not `counted`, and add `name`: how many counted rows precede each.
-
-    The window and the treatment of equal timestamps are those of `trailing_count`.
-    """
-    lookers = _sweep(rows, counted, ~counted, keys, id_column, width).where(F.col("step") == _LOOK)
-    entries = F.col("rows_before") - rows_before_in_partition()
-    return lookers.select("row.*", (F.col("net_of_rows") + entries).alias(name))
-
-
-def trailing_count_where(
-    rows: DataFrame,
-    counted: Column,
-    keys: Sequence[str],
-    id_column: str,
-    width: timedelta,
-    name: str,
-) -> DataFrame:
-    """`trailing_count` over the `counted` rows that have a key and a time; 0 for all others.
-
-    The others are not shuffled.
-    """
-    for column in (*keys, "timestamp"):
-        counted = counted & F.isnotnull(column)
-    others = rows.where(~F.coalesce(counted, F.lit(False))).withColumn(name, F.lit(0))
-    return union_all([trailing_count(rows.where(counted), keys, id_column, width, name), others])
-
-
-def _sweep(
-    rows: DataFrame,
-    counted: Column,
-    reported: Column,
-    keys: Sequence[str],
-    id_column: str,
-    width: timedelta,
-) -> DataFrame:
-    """One row per input row, in sweep order, with the two parts of its running total.
-
-    `rows_before` counts the input rows before it in its partition. `net_of_rows` is the rest:
-    the balance of all earlier partitions, less the exits so far in this one.
-    """
-    at = F.unix_micros("timestamp")
-    own_mark = F.struct(
-        at.alias("at"),
-        F.when(counted, _ENTER).otherwise(_LOOK).alias("step"),
-        F.when(reported, F.struct(*rows.columns)).alias("row"),
-    )
-    exit_mark = F.struct(
-        (at + width // timedelta(microseconds=1)).alias("at"),
-        F.lit(_LEAVE).alias("step"),
-        F.lit(None).alias("row"),
-    )
-    both = F.array(own_mark, F.when(counted, exit_mark))
-    marks = rows.select(*keys, id_column, F.inline(both)).where(F.isnotnull("step"))
-
-    # Exits come first within an instant, so a row exactly one window old no longer counts. Their
-    # order among themselves is irrelevant, but without the id they could not be split up.
-    ranged = sort_in_ranges(marks, [*keys, "at", F.col("step") != _LEAVE, id_column])
-    balance, _ = partition_offsets(ranged, F.col("step"))
-    exits = F.col("marks_before") - F.col("rows_before")
-    return (
-        ranged.withColumns({"balance": balance, "marks_before": rows_before_in_partition()})
-        .where(F.col("step") != _LEAVE)
-        .withColumn("rows_before", rows_before_in_partition())
-        .withColumn("net_of_rows", F.col("balance") - exits)
-    )
+    keys: Sequence[str]
+    id_column: str
+    width: timedelta
+    name: str
+
+    def count(self, rows: DataFrame) -> DataFrame:
+        """Count the rows in each row's window, itself included. No key or time may be null."""
+        swept = self._sweep(rows.drop(self.name), counted=F.lit(True), reported=F.lit(True))
+        return self._result(swept, entries=F.col("rows_before") + 1)
+
+    def count_where(self, rows: DataFrame, counted: Column) -> DataFrame:
+        """`count` over the `counted` rows with a key and a time. Others get 0, with no shuffle."""
+        for column in (*self.keys, "timestamp"):
+            counted = counted & F.isnotnull(column)
+        others = rows.where(~F.coalesce(counted, F.lit(False))).withColumn(self.name, F.lit(0))
+        return union_all([self.count(rows.where(counted)), others])
+
+    def count_before_others(self, rows: DataFrame, counted: Column) -> DataFrame:
+        """Keep the rows that are not `counted`, and count the counted ones in their windows."""
+        lookers = self._sweep(rows, counted, reported=~counted).where(F.col("step") == _LOOK)
+        return self._result(lookers, entries=F.col("rows_before") - rows_before_in_partition())
+
+    def _result(self, swept: DataFrame, entries: Column) -> DataFrame:
+        exits = F.col("marks_before") - F.col("rows_before")
+        return swept.select("row.*", (F.col("carried") + entries - exits).alias(self.name))
+
+    def _sweep(self, rows: DataFrame, counted: Column, reported: Column) -> DataFrame:
+        """One row per input row, in order, with what it takes to tell its running total.
+
+        `carried` is the total of all earlier partitions. Within a partition, the marks are
+        numbered before and after the exits are dropped, and the difference is the exits so far.
+        That needs no second shuffle, as a window function would.
+        """
+        stays = F.col("step") != _LEAVE
+        # Exits come first within an instant, so a row exactly one window old no longer counts.
+        # Their order among themselves is irrelevant, but without the id they could not be split up.
+        order = [*self.keys, "at", stays, self.id_column]
+        ranged = sort_in_ranges(self._marks(rows, counted, reported), order)
+        carried, _ = partition_offsets(ranged, F.col("step"))
+        return (
+            ranged.withColumns({"carried": carried, "marks_before": rows_before_in_partition()})
+            .where(stays)
+            .withColumn("rows_before", rows_before_in_partition())
+        )
+
+    def _marks(self, rows: DataFrame, counted: Column, reported: Column) -> DataFrame:
+        """Only the marks of reported rows carry the row's columns through the shuffle."""
+        at = F.unix_micros("timestamp")
+        own_mark = F.struct(
+            at.alias("at"),
+            F.when(counted, _ENTER).otherwise(_LOOK).alias("step"),
+            F.when(reported, F.struct(*rows.columns)).alias("row"),
+        )
+        exit_mark = F.struct(
+            (at + self.width // timedelta(microseconds=1)).alias("at"),
+            F.lit(_LEAVE).alias("step"),
+            F.lit(None).alias("row"),
+        )
+        both = F.array(own_mark, F.when(counted, exit_mark))
+        return rows.select(*self.keys, self.id_column, F.inline(both)).where(F.isnotnull("step"))

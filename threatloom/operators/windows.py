@@ -9,7 +9,7 @@ from threatloom.functions.attacks import FAILURE_WINDOW
 from threatloom.functions.columns import lookup
 from threatloom.functions.text import non_empty
 from threatloom.operators.frames import with_missing_columns
-from threatloom.operators.trailing import trailing_count_where
+from threatloom.operators.trailing import TrailingWindow
 
 # Security log event codes, and the event type and severity that each stands for.
 CODES = {
@@ -54,14 +54,8 @@ def type_records(records: DataFrame) -> DataFrame:
 
 def with_failure_counts(typed: DataFrame) -> DataFrame:
     """Add `failed_last_5min`: the address's recent failed logons and lockouts."""
-    return trailing_count_where(
-        typed,
-        F.col("event_id").isin(*FAILURE_CODES),
-        ["source_ip"],
-        "row_id",
-        FAILURE_WINDOW,
-        "failed_last_5min",
-    )
+    window = TrailingWindow(("source_ip",), "row_id", FAILURE_WINDOW, "failed_last_5min")
+    return window.count_where(typed, F.col("event_id").isin(*FAILURE_CODES))
 
 
 def event_code() -> Column:

@@ -1,8 +1,10 @@
 """The reports that can be drawn from a store, by name."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threatloom.operators import (
     addresses,
@@ -14,52 +16,61 @@ from threatloom.operators import (
 )
 from threatloom.sources.store import Store
 
-_ON_EVENTS = {
-    "summary": event_reports.summary,
-    "loads": event_reports.load_audit,
-    "sources": event_reports.source_distribution,
-    "severities": event_reports.source_severity_counts,
-    "event-types": event_reports.top_event_types,
-    "hours": event_reports.hourly_by_source,
-    "heatmap": event_reports.severity_hour_heatmap,
-    "timeline": event_reports.timeline,
-    "critical": event_reports.critical_timeline,
-    "latest-critical": event_reports.latest_critical,
-    "night": event_reports.night_high_severity,
-    "rule-matches": default_rules.all_matches,
-    "suspicious-ips": addresses.suspicious,
-    "cross-source-ips": addresses.cross_source,
-    "coordinated-ips": addresses.coordinated,
-    "failing-ips": addresses.auth_failures,
-    "severe-ips": addresses.top_high_severity,
-    "attackers": addresses.top_attackers,
-    "incidents": clusters.attack_clusters,
-    "approx-actors": sketches.distinct_actors,
-    "approx-heavy-ips": sketches.heavy_addresses,
-}
-_ON_FINDINGS = {
-    "progress": findings.progress,
-    "findings-by-rule": findings.count_by_rule,
-    "attack-patterns": event_reports.top_attack_patterns,
-}
-_ON_BOTH: dict[str, Callable[..., DataFrame]] = {
-    "store": event_reports.store_stats,
-    "headline": event_reports.headline_figures,
-    "panels": event_reports.count_panels,
-    "pending": findings.most_urgent,
-    "explained": findings.most_serious_explained,
-    "finding-filters": findings.filter_choices,
-}
 
-NAMES = (*_ON_EVENTS, *_ON_FINDINGS, *_ON_BOTH, "rules", "runs")
+class Report(NamedTuple):
+    """`build` takes the store's `tables`. `order` lists columns; a leading minus means descending.
+
+    The order is applied here rather than in the operators, which thus need not sort.
+    """
+
+    build: Callable[..., DataFrame]
+    tables: Sequence[str] = ("events",)
+    order: Sequence[str] = ()
+
+
+def _as_stored(table: DataFrame) -> DataFrame:
+    return table
+
+
+REPORTS = {
+    "store": Report(event_reports.store_stats, ["events", "findings"], ["metric", "label"]),
+    "headline": Report(event_reports.headline_figures, ["events", "findings"]),
+    "panels": Report(event_reports.count_panels, ["events", "findings"], ["panel", "-n"]),
+    "summary": Report(event_reports.summary, order=["metric", "-n"]),
+    "loads": Report(event_reports.load_audit, order=["-day", "source"]),
+    "sources": Report(event_reports.source_distribution, order=["-n"]),
+    "severities": Report(event_reports.source_severity_counts, order=["source", "severity"]),
+    "event-types": Report(event_reports.top_event_types),
+    "hours": Report(event_reports.hourly_by_source, order=["hour_of_day", "source"]),
+    "heatmap": Report(event_reports.severity_hour_heatmap, order=["hour_of_day"]),
+    "timeline": Report(event_reports.timeline),
+    "critical": Report(event_reports.critical_timeline),
+    "latest-critical": Report(event_reports.latest_critical),
+    "night": Report(event_reports.night_high_severity),
+    "rule-matches": Report(default_rules.all_matches, order=["-event_id", "rule_name"]),
+    "suspicious-ips": Report(addresses.suspicious, order=["-max_severity", "-total_events"]),
+    "cross-source-ips": Report(addresses.cross_source, order=["-n_sources", "src_ip"]),
+    "coordinated-ips": Report(addresses.coordinated, order=["-n_sources", "-max_severity"]),
+    "failing-ips": Report(addresses.auth_failures),
+    "severe-ips": Report(addresses.top_high_severity),
+    "attackers": Report(addresses.top_attackers),
+    "incidents": Report(clusters.attack_clusters, order=["-cluster_size", "cluster_id", "ip"]),
+    "approx-actors": Report(sketches.distinct_actors, order=["scope", "-day"]),
+    "approx-heavy-ips": Report(sketches.heavy_addresses),
+    "pending": Report(findings.most_urgent, ["findings", "events"]),
+    "explained": Report(findings.most_serious_explained, ["findings", "events"]),
+    "finding-filters": Report(findings.filter_choices, ["findings", "events"], ["filter", "-n"]),
+    "progress": Report(findings.progress, ["findings"], ["dimension", "-n"]),
+    "findings-by-rule": Report(findings.count_by_rule, ["findings"], ["-hits"]),
+    "attack-patterns": Report(event_reports.top_attack_patterns, ["findings"]),
+    "rules": Report(_as_stored, ["rules"], ["id"]),
+    "runs": Report(_as_stored, ["runs"], ["-id"]),
+}
 
 
 def store_report(store: Store, name: str) -> DataFrame:
     store.require()
-    if name in _ON_EVENTS:
-        return _ON_EVENTS[name](store.events.read())
-    if name in _ON_FINDINGS:
-        return _ON_FINDINGS[name](store.findings.read())
-    if name in _ON_BOTH:
-        return _ON_BOTH[name](events=store.events.read(), findings=store.findings.read())
-    return {"rules": store.rules, "runs": store.runs}[name].read().orderBy("id")
+    build, tables, order = REPORTS[name]
+    rows = build(*(getattr(store, table).read() for table in tables))
+    keys = [F.desc(key[1:]) if key.startswith("-") else F.asc_nulls_last(key) for key in order]
+    return rows.orderBy(*keys) if keys else rows

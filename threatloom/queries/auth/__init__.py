@@ -23,7 +23,8 @@ def auth_classify(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> D
 
 def auth_log_features(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
     """The fully parsed log with its calendar features, flags and signs of attack."""
-    return auth_attacks.with_features(syslog.parse_auth_log(auth_lines(spark, data_dir), year))
+    lines = syslog.with_raw_line(auth_lines(spark, data_dir))
+    return auth_attacks.with_features(syslog.parse_auth_log(lines, year))
 
 
 def _extract(

@@ -1,10 +1,11 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threatloom.sources.files import Files
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The session's `spark.checkpoint.dir`. Only on a single machine may it be left unset."""
@@ -20,8 +21,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder under `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is put there lasts until the application ends."""
+    shared = _shared_folder(spark)
+    return f"{Files(spark).new_temporary_folder(shared)}/{purpose}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -30,11 +32,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` now into a Parquet table.
 
     Cheaper than `checkpoint` when later steps each want a few of the columns or rows.
     """
     folder = scratch_folder(rows.sparkSession, "spool")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

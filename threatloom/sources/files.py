@@ -37,6 +37,14 @@ class Files:
         file_system, location = self._locate(pattern)
         return file_system.globStatus(location) or []
 
+    def new_temporary_folder(self, parent: str) -> str:
+        """Make a subfolder with a random name. Hadoop removes it, and only it, on exit."""
+        path = f"{parent}/threatloom-{uuid.uuid4().hex}"
+        file_system, own_folder = self._locate(path)
+        file_system.mkdirs(own_folder)
+        file_system.deleteOnExit(own_folder)
+        return path
+
     def read_text(self, path: str) -> str:
         file_system, location = self._locate(path)
         stream = file_system.open(location)

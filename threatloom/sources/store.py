@@ -82,6 +82,21 @@ class Store:
             self.rules.append(literal_frame(self.spark, entries, schemas.RULES))
         return [rule.name for rule in missing]
 
+    def save_rule(self, name: str, **changes) -> None:
+        """Change the `query`, `description`, `severity` or `active` of a rule, or add the rule."""
+        stored = self.rules.read().where(F.col("name") == name).toArrow().to_pylist()
+        if not stored and not changes.get("query"):
+            raise ValueError(f"there is no rule named {name}, and a new one needs a query")
+        new = {"id": self.rules.next_id(), "name": name, "active": 1, "created_at": _now()}
+        entries = [{**entry, **changes} for entry in stored or [new]]
+        self.rules.upsert(literal_frame(self.spark, entries, schemas.RULES))
+
+    def create_views(self) -> None:
+        """Offer the tables to SQL as `events`, `anomalies`, `detection_rules` and `run_log`."""
+        self.require()
+        for table in self.tables.values():
+            table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+
     def number_events(self, events: DataFrame) -> tuple[DataFrame, int]:
         """Unified events in time order with the ids to store them under, and their count.
 

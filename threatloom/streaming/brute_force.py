@@ -71,4 +71,4 @@ class BruteForceWatch:
 
         history = self.history.read().where(F.col("day").isin(days)).withColumn("slot", slot)
         context = join_facts(history, nearby, ["ip", "slot"], "line_id").drop("day", "slot")
-        return auth_attacks.count_recent_failures(context).where("may_change")
+        return auth_attacks.RECENT_FAILURES.count(context).where("may_change")
