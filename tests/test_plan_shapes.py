@@ -8,6 +8,7 @@ from tests.helpers import YEAR, plan_of
 from threatloom.operators import normalize, replies, syslog
 from threatloom.operators.findings import with_events
 from threatloom.operators.frames import with_missing_columns
+from threatloom.operators.rule_query import bind_rule
 from threatloom.queries import dashboard, findings
 from threatloom.schemas import FINDINGS, STORED_EVENTS
 from threatloom.sources.datasets import read_dataset
@@ -73,9 +74,14 @@ def test_an_event_with_most_of_the_findings_is_split(spark, is_split_for_skew):
     assert is_split_for_skew(replies.explain(paired))
 
 
-def test_a_rebalance_hint_lets_a_rule_split_a_flooding_address(spark, is_split_for_skew):
+@pytest.mark.parametrize(
+    "rule",
+    [
+        "select id from events where src_ip in (select src_ip from events group by 1)",
+        """with seen as (select src_ip from events group by src_ip having count(*) > 1)
+        select id from events join seen on events.src_ip = seen.src_ip""",
+    ],
+)
+def test_a_flooding_address_is_split_in_an_analysts_rule(spark, is_split_for_skew, rule):
     events = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, 7) AS src_ip")
-    rule = """select id from {events} where src_ip in
-        (select HINT src_ip from {events} group by src_ip having count(*) > 1)"""
-    assert not is_split_for_skew(spark.sql(rule.replace("HINT", ""), events=events))
-    assert is_split_for_skew(spark.sql(rule.replace("HINT", "/*+ rebalance */"), events=events))
+    assert is_split_for_skew(bind_rule(rule, events).event_ids)

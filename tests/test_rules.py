@@ -46,6 +46,10 @@ def test_the_first_rule_wins_not_the_most_severe(spark, five_events):
         ("select id from events where events.id = 2", [2]),
         ("select id from events where id = (select max(id) from events)", [5]),
         ("select id from events where user <> 'using reflection' and id = 4", [4]),
+        ("select distinct id from events where length('(select ') = id + 7", [1]),
+        ("select distinct id from events e where exists (select 1 from events where id > e.id + 3)",
+         [1]),
+        ("select distinct id from (select id from events order by id desc limit 1)", [5]),
         ("select id, id, user from events where user = 'u2'", [2]),
         ("select case when id > 3 then 4 end from events", [4]),
         ("with big as (select * from events where severity = 5) select * from big", [5]),

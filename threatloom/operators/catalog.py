@@ -6,20 +6,18 @@ catalogue freely, so any text may turn up, and one bad rule must not cost the ot
 
 import json
 import logging
-import re
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threatloom.functions.columns import evaluated_once
-from threatloom.operators.default_rules import CROSS_SOURCE_RULE, cross_source_events
 from threatloom.operators.frames import empty_frame, union_all
+from threatloom.operators.rule_query import RuleError, RuleQuery, bind_rule
 from threatloom.schemas import LONG, schema_of
 from threatloom.scratch import checkpoint
 
@@ -27,13 +25,6 @@ log = logging.getLogger(__name__)
 
 _FIRST_HITS = schema_of(event_id=LONG, rule_id=LONG)
 
-_PLAIN_FILTER = re.compile(r"select\s+id\s+from\s+events\s+where\s(?!.*\bfrom\b)(.*)", re.I | re.S)
-
-# A query can run outside code through TRANSFORM ... USING or by reflection, perhaps under a name
-# built with IDENTIFIER. The words in the text are only grounds to look at the plan.
-_MAY_RUN_CODE = re.compile(r"using|reflect|java_method|identifier", re.I)
-_RUNS_CODE = re.compile(r"ScriptTransformation|(?:reflect|java_method)\(", re.I)
-
 # Failures that say nothing about a rule. Skipping it for one of these would lose real hits.
 _CLUSTER_FAULTS = (
     "ExecutorLostFailure",
@@ -45,10 +36,6 @@ _CLUSTER_FAULTS = (
 )
 
 
-class RuleError(ValueError):
-    """A rule's text is not something that may be run."""
-
-
 @dataclass(frozen=True)
 class SkippedRule:
     rule_id: int
@@ -64,15 +51,6 @@ class CatalogRun:
     skipped: tuple[SkippedRule, ...]
 
 
-@dataclass(frozen=True)
-class _BoundRule:
-    """A rule that Spark accepts. `condition` is set if it merely filters the events."""
-
-    entry: Row
-    event_ids: DataFrame
-    condition: Column | None = None
-
-
 def run_catalog(events: DataFrame, catalog: DataFrame) -> CatalogRun:
     """Run the active rules and give each event the hit of the rule with the smallest id.
 
@@ -81,11 +59,10 @@ def run_catalog(events: DataFrame, catalog: DataFrame) -> CatalogRun:
     """
     entries = sorted(catalog.where(F.col("active") == 1).collect(), key=lambda entry: entry.id)
     skipped: list[SkippedRule] = []
-    rules = []
-    with _temporary_view(events) as view:
-        for entry in entries:
-            with _skipping_on_error(entry, skipped):
-                rules.append(_bind(entry, events, view))
+    rules: dict[Row, RuleQuery] = {}
+    for entry in entries:
+        with _skipping_on_error(entry, skipped):
+            rules[entry] = bind_rule(entry.query, events)
     try:
         first_hits = _first_hits(events, rules)
     except (PySparkException, Py4JJavaError):
@@ -106,17 +83,6 @@ def with_hits(events: DataFrame, hits: DataFrame) -> DataFrame:
     return events.join(labels, "id", "left")
 
 
-@contextmanager
-def _temporary_view(events: DataFrame) -> Iterator[str]:
-    """A private name for the events, so that a view of the caller's named `events` is safe."""
-    name = f"events_{uuid.uuid4().hex}"
-    events.createTempView(name)
-    try:
-        yield name
-    finally:
-        events.sparkSession.catalog.dropTempView(name)
-
-
 @contextmanager
 def _skipping_on_error(entry: Row, skipped: list[SkippedRule]) -> Iterator[None]:
     try:
@@ -130,44 +96,11 @@ def _skipping_on_error(entry: Row, skipped: list[SkippedRule]) -> Iterator[None]
         log.warning("Skipped rule %s (%s): %s", entry.id, entry.name, reason)
 
 
-def _bind(entry: Row, events: DataFrame, view: str) -> _BoundRule:
-    text = (entry.query or "").strip().rstrip("; \t\r\n")
-    if not text:
-        raise RuleError("the rule has no text")
-    if text == CROSS_SOURCE_RULE.query:
-        return _BoundRule(entry, cross_source_events(events).select(F.col("id").alias("event_id")))
-
-    # Spark runs a command as soon as it sees one, but only a query can stand in these brackets.
-    statement = f"WITH events AS (SELECT * FROM {view}) (\n{text}\n)"
-    spark = events.sparkSession
-    result = spark.sql(statement)
-    if _MAY_RUN_CODE.search(text):
-        plan = spark.sql(f"EXPLAIN EXTENDED {statement}").first()[0]
-        if _RUNS_CODE.search(plan):
-            raise RuleError("a rule may not run scripts or Java methods")
-    others = (f"ignored_{index}" for index in range(1, len(result.columns)))
-    event_ids = result.toDF("event_id", *others).select(F.col("event_id").cast(LONG))
-    return _BoundRule(entry, event_ids, _filter_condition(text, events))
-
-
-def _filter_condition(text: str, events: DataFrame) -> Column | None:
-    """The WHERE clause of `SELECT id FROM events WHERE ...`, if it is all that is left."""
-    plain = _PLAIN_FILTER.fullmatch(text)
-    if plain is None:
-        return None
-    condition = F.expr(f"({plain.group(1)}\n)")
-    try:
-        events.select(condition)
-    except PySparkException:
-        return None
-    return condition
-
-
-def _first_hits(events: DataFrame, rules: Sequence[_BoundRule]) -> DataFrame:
+def _first_hits(events: DataFrame, rules: Mapping[Row, RuleQuery]) -> DataFrame:
     """Each hit event with its smallest rule id. Rules that merely filter share one scan."""
     parts, verdicts = [], []
-    for rule in rules:
-        rule_id = F.lit(rule.entry.id).cast(LONG)
+    for entry, rule in rules.items():
+        rule_id = F.lit(entry.id).cast(LONG)
         if rule.condition is None:
             parts.append(rule.event_ids.withColumn("rule_id", rule_id))
         else:
@@ -182,12 +115,14 @@ def _first_hits(events: DataFrame, rules: Sequence[_BoundRule]) -> DataFrame:
     return checkpoint(hits.groupBy("event_id").agg(F.min("rule_id").alias("rule_id")))
 
 
-def _rules_that_run(rules: Sequence[_BoundRule], skipped: list[SkippedRule]) -> list[_BoundRule]:
-    """Run each rule to its end as written, and keep the results of those that get there."""
-    sound = []
-    for rule in rules:
-        with _skipping_on_error(rule.entry, skipped):
-            sound.append(_BoundRule(rule.entry, checkpoint(rule.event_ids)))
+def _rules_that_run(
+    rules: Mapping[Row, RuleQuery], skipped: list[SkippedRule]
+) -> dict[Row, RuleQuery]:
+    """Run each rule to its end by itself, and keep the results of those that get there."""
+    sound = {}
+    for entry, rule in rules.items():
+        with _skipping_on_error(entry, skipped):
+            sound[entry] = RuleQuery(checkpoint(rule.event_ids))
     return sound
 
 

@@ -36,14 +36,15 @@ def strangest_events(scored: DataFrame, limit: int = 10) -> DataFrame:
 def strangest_addresses(scored: DataFrame, limit: int = 5, among: int = 20) -> DataFrame:
     """The addresses with the lowest mean score over the `among` strangest flagged events."""
     flagged = scored.where(F.col("if_anomaly") & F.isnotnull("src_ip"))
+    # Summing can move the mean of equal scores by a bit, which must not decide a tie.
+    mean = F.greatest(F.min("if_score"), F.least(F.avg("if_score"), F.max("if_score")))
     addresses = (
         flagged.orderBy("if_score", "id")
         .limit(among)
         .groupBy("src_ip")
-        .agg(F.count("*").alias("events"), F.avg("if_score").alias("mean_score"))
+        .agg(F.count("*").alias("events"), mean.alias("mean_score"))
     )
-    # Means of equal scores can differ in their last bit, which must not decide a tie.
-    return top(addresses, [F.round("mean_score", 12), "src_ip"], limit)
+    return top(addresses, ["mean_score", "src_ip"], limit)
 
 
 def rule_overlap(scored: DataFrame) -> DataFrame:

@@ -46,12 +46,12 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.withColumn("_totals", packed).select(*rows.columns, "_totals.*")
 
 
-def across_all_cores(rows: DataFrame) -> DataFrame:
+def across_all_cores(rows: DataFrame, id_column: str) -> DataFrame:
     """Spread a scan of a few small or compressed files, which would leave most cores idle.
 
-    Any larger input is left as it is. The first column must be an id.
+    Any larger input is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() > cores or 2 * len(rows.inputFiles()) > cores:
         return rows
-    return rows.repartition(cores, rows.columns[0])
+    return rows.repartition(cores, id_column)

@@ -11,15 +11,15 @@ LOG_YEAR = 2024
 
 
 def auth_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return across_all_cores(read_dataset(spark, data_dir, "auth_lines"))
+    return across_all_cores(read_dataset(spark, data_dir, "auth_lines"), "line_id")
 
 
 def flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return across_all_cores(read_dataset(spark, data_dir, "network_flows"))
+    return across_all_cores(read_dataset(spark, data_dir, "network_flows"), "row_id")
 
 
 def windows_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return across_all_cores(read_dataset(spark, data_dir, "windows_events"))
+    return across_all_cores(read_dataset(spark, data_dir, "windows_events"), "row_id")
 
 
 def new_events(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:

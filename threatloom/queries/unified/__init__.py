@@ -60,7 +60,7 @@ def normalize_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_column_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows of files whose headers differ in names, order and completeness."""
-    lines = across_all_cores(read_dataset(spark, data_dir, "flow_export_lines"))
+    lines = across_all_cores(read_dataset(spark, data_dir, "flow_export_lines"), "line_id")
     return normalize.network_events_from_lines(lines).select(
         F.col("record_id").alias("line_id"),
         "file_name", "timestamp", "src_ip", "dst_ip", "src_port", "dst_port", "event_type",

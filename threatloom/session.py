@@ -20,6 +20,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams checkpoint DataFrames in every batch; Spark drops them once they are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The watch list keeps a row of state per address, which may be more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
