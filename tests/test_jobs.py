@@ -89,6 +89,7 @@ def test_every_report_prints(finished, capsys, name):
         ("screen --input {raw} --source network", "data_exfiltration"),
         ("triage {raw}/web1_auth.log", "privilege_op"),
         ("inspect brute-force {raw}/web1_auth.log", "192.0.2.9"),
+        ("flows {raw}/network.csv", "exfiltration"),
         ("inspect coverage {raw}/web1_auth.log", "web1_auth.log"),
     ],
 )

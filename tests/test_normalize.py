@@ -15,7 +15,7 @@ from tests.helpers import (
     tuples,
 )
 from threatloom import schemas
-from threatloom.operators import auth_attacks, normalize, syslog
+from threatloom.operators import auth_attacks, flow_behavior, normalize, syslog
 
 NIGHT = 13 * 3600
 
@@ -82,6 +82,23 @@ def test_bad_flow_cells_lose_no_record(spark):
     ]
 
 
+def test_flow_behavior_needs_no_label(spark):
+    def probes(address: str, ports: range) -> list[dict]:
+        moment = {"timestamp": "04/03/2024 10:00:00", "src_ip": address}
+        return [{**moment, "dst_port": str(port)} for port in ports]
+
+    cases = [
+        ([{"fwd_bytes": "9e6", "bwd_bytes": "1e6"}], "exfiltration"),
+        ([{"fwd_bytes": "8e6", "bwd_bytes": "2e6"}, {"fwd_bytes": "9e6", "bwd_bytes": "?"}], None),
+        ([{"flow_duration_us": "6e7", "fwd_bytes": "90", "bwd_bytes": "90"}], "c2_beacon"),
+        (probes("scanner", range(15)), "recon"),
+        (probes("busy", range(14)) * 2, None),
+    ]
+    flows = frame(spark, schemas.FLOW_CELLS, (row for rows, _ in cases for row in rows))
+    expected = [behavior for rows, behavior in cases for _ in rows]
+    assert column(flow_behavior.with_behavior(flows), "behavior") == expected
+
+
 def test_windows_codes_and_details(spark):
     cells = [
         {"event_id": "1102.9", "process_name": " C:\\x ", "logon_type_name": "Network"},

@@ -6,7 +6,7 @@ from tests.expected import first_hits
 from tests.helpers import column, events, frame, tuples
 from threatloom import schemas
 from threatloom.operators import default_rules, findings
-from threatloom.operators.catalog import run_catalog
+from threatloom.operators.catalog import catalog_health, run_catalog
 from threatloom.operators.default_rules import CROSS_SOURCE_RULE, DEFAULT_RULES
 from threatloom.queries import rules as queries
 from threatloom.sources.datasets import read_dataset
@@ -83,6 +83,26 @@ def test_broken_rules_are_reported_and_cost_the_others_nothing(spark, five_event
         assert rule.error and any(rule.error in message for message in caplog.messages)
 
 
+def test_the_health_report_tells_why_a_rule_has_no_hits(spark, five_events):
+    texts = [
+        "select id from events where id < 3 union all select 1",
+        "select id from events where id = 2",
+        "select nullif(id, 5) from events",
+        "select id from events where id > 9",
+        "select user from events",
+    ]
+    rules = catalog(spark, *texts).union(frame(spark, schemas.RULES, [{"id": 6}]))
+    health = catalog_health(five_events, rules).orderBy("id")
+    assert tuples(health.selectExpr("status", "matches", "hits", "error IS NOT NULL")) == [
+        ("firing", 2, 2, False),
+        ("shadowed", 1, 0, False),
+        ("firing", 4, 2, False),
+        ("silent", 0, 0, False),
+        ("broken", 0, 0, True),
+        ("off", 0, 0, False),
+    ]
+
+
 def test_a_rule_can_change_nothing(spark, five_events, tmp_path):
     # Made-up hostile rules; each would leave a trace if it ran.
     hostile = [
@@ -132,6 +152,9 @@ def test_the_catalogue_gives_the_hits_that_duckdb_gives(spark, data_dir, databas
     counts = dict(tuples(queries.etl_rules_only(spark, data_dir).select("rule_id", "hits")))
     assert counts == {rule: list(expected.values()).count(rule) for rule in set(expected.values())}
 
+    health = queries.rule_catalog_health(spark, data_dir).where("status = 'firing'")
+    assert dict(tuples(health.select("id", "hits"))) == counts
+
     saved = queries.rule_findings_append(spark, data_dir)
     [(last_id,)] = database.execute("SELECT max(id) FROM anomalies").fetchall()
     assert sorted(tuples(saved.select("id", "event_id"))) == list(

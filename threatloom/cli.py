@@ -11,14 +11,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from threatloom import schemas
-from threatloom.operators import auth_attacks, event_reports, findings, forest, syslog, verdicts
+from threatloom.operators import (
+    auth_attacks,
+    event_reports,
+    findings,
+    flow_behavior,
+    forest,
+    syslog,
+    verdicts,
+)
 from threatloom.plans import chain, detect, explain, load, migrate, reports, screen, validate
 from threatloom.plans.reporting import as_text
 from threatloom.session import build_session
 from threatloom.sources.analysis_service import ChatClient, collected_replies, hosted_model
 from threatloom.sources.datasets import dataset_path
 from threatloom.sources.files import Files
-from threatloom.sources.raw import InputFolder, read_log_lines
+from threatloom.sources.raw import InputFolder, read_csv_cells, read_log_lines
 from threatloom.sources.store import Store
 from threatloom.streaming import events as event_streams
 from threatloom.streaming.brute_force import BruteForceWatch
@@ -120,6 +128,12 @@ def _inspect(spark: SparkSession, options: Namespace) -> DataFrame:
     return _LOG_REPORTS[options.report](syslog.parse_auth_log(lines, options.year))
 
 
+def _flows(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the flows of a CSV export that behave like exfiltration, a beacon or a scan."""
+    judged = flow_behavior.with_behavior(read_csv_cells(spark, options.export))
+    return judged.dropna(subset="behavior")
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Draw a report from the store."""
     return reports.store_report(Store(spark, options.store), options.name)
@@ -285,6 +299,9 @@ def _parser() -> ArgumentParser:
     add("report", choices=[*_LOG_REPORTS, "coverage"])
     add("log")
 
+    add = command(_flows, _table_options)
+    add("export")
+
     add = command(_report, _store_options, _table_options)
     add("name", choices=reports.REPORTS)
 

@@ -15,15 +15,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from threatloom.functions.columns import evaluated_once
-from threatloom.operators.frames import empty_frame, union_all
+from threatloom.functions.columns import evaluated_once, first_match
+from threatloom.operators.frames import empty_frame, literal_frame, union_all
 from threatloom.operators.rule_query import RuleError, RuleQuery, bind_rule
-from threatloom.schemas import LONG, schema_of
+from threatloom.schemas import LONG, STRING, schema_of
 from threatloom.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 _FIRST_HITS = schema_of(event_id=LONG, rule_id=LONG)
+_ERRORS = schema_of(id=LONG, error=STRING)
 
 # Failures that say nothing about a rule. Skipping it for one of these would lose real hits.
 _CLUSTER_FAULTS = (
@@ -57,18 +58,14 @@ def run_catalog(events: DataFrame, catalog: DataFrame) -> CatalogRun:
     A rule that is empty, is not a query, or fails at any point is reported and gives no hits. All
     rules run as one job; only if that fails are they tried one by one to find the culprits.
     """
-    entries = sorted(catalog.where(F.col("active") == 1).collect(), key=lambda entry: entry.id)
     skipped: list[SkippedRule] = []
-    rules: dict[Row, RuleQuery] = {}
-    for entry in entries:
-        with _skipping_on_error(entry, skipped):
-            rules[entry] = bind_rule(entry.query, events)
+    rules = _active_rules(events, catalog, skipped)
     try:
         first_hits = _first_hits(events, rules)
     except (PySparkException, Py4JJavaError):
         first_hits = _first_hits(events, _rules_that_run(rules, skipped))
 
-    return CatalogRun(_with_rule_labels(first_hits, entries), tuple(skipped))
+    return CatalogRun(_with_rule_labels(first_hits, list(rules)), tuple(skipped))
 
 
 def hits_per_rule(hits: DataFrame) -> DataFrame:
@@ -83,6 +80,51 @@ def with_hits(events: DataFrame, hits: DataFrame) -> DataFrame:
     return events.join(labels, "id", "left")
 
 
+def catalog_health(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For tidying the catalogue: per rule, the events it `matches`, its `hits`, and a `status`.
+
+    A rule is `off`, `broken` (with its `error`), `silent` if it matches nothing, `shadowed` if
+    earlier rules take all that it matches, and otherwise `firing`.
+    """
+    spark, skipped = events.sparkSession, []
+    rules = _rules_that_run(_active_rules(events, catalog, skipped), skipped)
+    results = (rule.event_ids.withColumn("rule_id", F.lit(e.id)) for e, rule in rules.items())
+    counts = (
+        union_all([empty_frame(spark, _FIRST_HITS), *results])
+        .dropna()
+        .groupBy("event_id")
+        .agg(F.collect_set("rule_id").alias("rule_ids"), F.min("rule_id").alias("first_id"))
+        .withColumn("id", F.explode("rule_ids"))
+        .groupBy("id")
+        .agg(F.count("*").alias("matches"), F.expr("count_if(id = first_id) AS hits"))
+    )
+    errors = literal_frame(spark, ({"id": s.rule_id, "error": s.error} for s in skipped), _ERRORS)
+    verdicts = [
+        (~F.col("active").eqNullSafe(1), "off"),
+        (F.isnotnull("error"), "broken"),
+        (F.col("matches") == 0, "silent"),
+        (F.col("hits") == 0, "shadowed"),
+    ]
+    return (
+        catalog.join(counts, "id", "left")
+        .join(errors, "id", "left")
+        .fillna(0, ["matches", "hits"])
+        .withColumn("status", first_match(verdicts, "firing"))
+        .select("id", "name", "status", "matches", "hits", "error")
+    )
+
+
+def _active_rules(
+    events: DataFrame, catalog: DataFrame, skipped: list[SkippedRule]
+) -> dict[Row, RuleQuery]:
+    """The catalogue is written by hand and does not grow with the events, so it is collected."""
+    rules = {}
+    for entry in sorted(catalog.where(F.col("active") == 1).collect(), key=lambda row: row.id):
+        with _skipping_on_error(entry, skipped):
+            rules[entry] = bind_rule(entry.query, events)
+    return rules
+
+
 @contextmanager
 def _skipping_on_error(entry: Row, skipped: list[SkippedRule]) -> Iterator[None]:
     try:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threatloom.operators import (
     addresses,
+    catalog,
     clusters,
     default_rules,
     event_reports,
@@ -64,6 +65,7 @@ REPORTS = {
     "findings-by-rule": Report(findings.count_by_rule, ["findings"], ["-hits"]),
     "attack-patterns": Report(event_reports.top_attack_patterns, ["findings"]),
     "rules": Report(_as_stored, ["rules"], ["id"]),
+    "rule-health": Report(catalog.catalog_health, ["events", "rules"], ["id"]),
     "runs": Report(_as_stored, ["runs"], ["-id"]),
 }
 

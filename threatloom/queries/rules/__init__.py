@@ -35,6 +35,12 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.hits_per_rule(catalog.run_catalog(store.events.read(), store.rules.read()).hits)
 
 
+def rule_catalog_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules fire, and which are off, broken, silent or hidden behind earlier ones."""
+    rules = read_dataset(spark, data_dir, "detection_rules")
+    return catalog.catalog_health(stored_events(spark, data_dir), rules)
+
+
 def rule_catalog_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after preparing the store twice; the second time adds nothing."""
     store = Store.sandbox(spark, data_dir, "detection_rules")

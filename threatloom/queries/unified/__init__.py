@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatloom.operators import flows, normalize, windows
+from threatloom.operators import flow_behavior, flows, normalize, windows
 from threatloom.operators.frames import across_all_cores
 from threatloom.queries import inputs
 from threatloom.queries.inputs import LOG_YEAR
@@ -24,6 +24,16 @@ def flow_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.flow_records(spark, data_dir).withColumns(volume).select("row_id", *volume)
 
 
+def flow_behavior_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flow with the attack, if any, that its volume, length and ports point to."""
+    return flow_behavior.with_behavior(inputs.flow_records(spark, data_dir))
+
+
+def flow_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sensor's labels and the flows' behaviour agree."""
+    return flow_behavior.label_agreement(flow_behavior_flags(spark, data_dir))
+
+
 def windows_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Windows record's code, with the event type, severity and anomaly hint that it gives."""
     typed = windows.type_records(read_dataset(spark, data_dir, "windows_events"))
