@@ -11,7 +11,7 @@ from tests.helpers import column, events, frame, plan_of, tuples
 from threatloom.operators.clusters import attack_clusters, connected_components
 from threatloom.operators.joins import join_facts
 from threatloom.operators.ordering import number_rows, top
-from threatloom.operators.quantiles import exact_quantiles
+from threatloom.operators.quantiles import quantiles
 from threatloom.parallel import side_by_side
 from threatloom.schemas import DOUBLE, LONG, STRING, schema_of
 
@@ -61,14 +61,18 @@ def test_quantiles_equal_numpy_despite_ties_and_near_ties(spark, buckets):
     values = [*-draw.random(500), *[-0.5] * 300, *(-0.5 + draw.random(50) * 1e-9), -1.0, 0.0]
     rows = frame(spark, schema_of(id=LONG, x=DOUBLE), ({"x": value} for value in values))
     fractions = [0, 0.01, 0.05, 0.5, 0.66, 1]
-    found = exact_quantiles(rows, "x", fractions, len(values), (-1.0, 0.0), buckets)
+    found = quantiles(rows, "x", fractions, len(values), (-1.0, 0.0), buckets=buckets)
     assert found == pytest.approx(np.quantile(values, fractions), abs=1e-14)
 
+    rough = quantiles(rows, "x", fractions, len(values), (-1.0, 0.0), 0.02, buckets)
+    lowest = np.quantile(values, np.maximum(np.array(fractions) - 0.02, 0), method="lower")
+    assert (lowest <= rough).all() and (np.array(rough) <= found).all()
+
 
 def test_quantiles_of_one_value_and_of_none(spark):
     one = spark.range(1).select(F.lit(-0.4).alias("x"))
-    assert exact_quantiles(one, "x", [0.05], 1, (-1.0, 0.0)) == [-0.4]
-    assert exact_quantiles(one.limit(0), "x", [0.05], 0, (-1.0, 0.0)) == [None]
+    assert quantiles(one, "x", [0.05], 1, (-1.0, 0.0)) == [-0.4]
+    assert quantiles(one.limit(0), "x", [0.05], 0, (-1.0, 0.0)) == [None]
 
 
 def test_components_of_a_long_chain_a_hub_and_noise(spark, setting):

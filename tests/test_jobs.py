@@ -98,6 +98,12 @@ def test_commands_print_their_tables(finished, inputs, capsys, command, expected
     assert expected in capsys.readouterr().out
 
 
+def test_mistakes_end_with_a_message_rather_than_a_traceback(finished, caplog):
+    assert main(["sql", "selec", "--store", finished.location]) == 1
+    assert main(["triage", f"{finished.location}/absent.log"]) == 1
+    assert "PARSE_SYNTAX_ERROR" in caplog.text and "absent.log" in caplog.text
+
+
 def test_sql_sees_the_store_as_views(spark, finished, capsys):
     query = "select user from anomalies a join events e on e.id = event_id where is_night = 1"
     assert main(["sql", query, "--store", finished.location]) == 0

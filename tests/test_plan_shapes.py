@@ -41,6 +41,8 @@ def test_lines_of_other_kinds_are_dropped_at_the_scan(spark, data_dir):
         (dashboard.query_events, "TakeOrderedAndProject"),
         (dashboard.top_attacker_ips, "GreaterThanOrEqual(severity,3)"),
         (dashboard.top_attacker_ips, "ReadSchema: struct<src_ip:string,severity:int>"),
+        (dashboard.approx_heavy_ips, "ReadSchema: struct<src_ip:string,severity:int>"),
+        (dashboard.approx_distinct_actors, "struct<timestamp:timestamp,src_ip:string,user:string>"),
         (dashboard.suspicious_ips, "partial_collect_set"),
         (findings.filter_anomalies, "EqualTo(source,network)"),
         (findings.pending_anomalies, "In(id, ["),

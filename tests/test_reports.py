@@ -50,7 +50,8 @@ def test_distinct_estimates_are_close_on_the_stored_events(spark, data_dir, data
             assert abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
-def test_distinct_estimates_with_many_addresses_and_only_empty_users(spark):
+def test_distinct_estimates_with_many_addresses_and_only_empty_users(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
     many = spark.range(400_000).select(
         F.timestamp_seconds("id").alias("timestamp"),
         (F.col("id") % 150_000).cast("string").alias("src_ip"),
@@ -62,7 +63,8 @@ def test_distinct_estimates_with_many_addresses_and_only_empty_users(spark):
     assert sorted(column(estimates.where("scope = 'day'"), "approx_users")) == [0, 0, 0, 0, 1]
 
 
-def test_heavy_addresses_are_found_among_far_more_than_the_sketch_tracks(spark):
+def test_heavy_addresses_are_found_among_far_more_than_the_sketch_tracks(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
     address = """CASE WHEN id % 1000 < 300 THEN 'flood' WHEN id % 1000 < 305 THEN 'just in'
         WHEN id % 1000 < 308 THEN 'out' ELSE string(id) END"""
     many = spark.range(500_000).selectExpr(f"{address} AS src_ip", "3 AS severity")

@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from threatloom import schemas
@@ -273,7 +274,7 @@ def _parser() -> ArgumentParser:
     add("folder")
 
     add = command(_detect, _store_options, _source_options, _forest_options)
-    add("--approximate", action="store_true", help="estimate the cut-off in one pass")
+    add("--approximate", action="store_true", help="accept a nearly exact cut-off")
     add("--explain", action="store_true", help="then explain the ten most urgent findings")
     add("--save-model", metavar="FILE")
 
@@ -350,7 +351,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         table = options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (FileNotFoundError, FileExistsError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, FileExistsError, ValueError) as error:
         log.error("Error: %s", error)
         return 1
     if table is not None and options.output:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatloom.operators import trees
-from threatloom.operators.quantiles import exact_quantiles
+from threatloom.operators.quantiles import quantiles
 from threatloom.operators.scaling import FEATURES, Scaler
 from threatloom.schemas import DOUBLE, INFO, SOURCES
 from threatloom.scratch import checkpoint
@@ -33,8 +33,8 @@ SCORE_BOUNDS = (-1.0, 0.0)
 # Each tree is offered at least this many events on average. Getting fewer than SAMPLE_SIZE would
 # be a shortfall of more than six standard deviations.
 _OFFERED = SAMPLE_SIZE * 3 // 2
-# The approximate cut-off misses its rank by at most the number of events divided by this.
-_SKETCH_ACCURACY = 10_000
+# An approximate cut-off misses its rank by at most this share of the events.
+_RANK_ERROR = 0.0009
 
 
 @dataclass(frozen=True)
@@ -159,10 +159,8 @@ def detect(
     columns = events.select(*keep).columns
     scored = checkpoint(forest.score(events).select(*columns, "if_score"))
     share, count = settings.contamination, forest.scaler.count
-    if settings.approximate:
-        threshold = scored.agg(F.percentile_approx("if_score", share, _SKETCH_ACCURACY)).first()[0]
-    else:
-        [threshold] = exact_quantiles(scored, "if_score", [share], count, SCORE_BOUNDS)
+    rank_error = _RANK_ERROR if settings.approximate else 0.0
+    [threshold] = quantiles(scored, "if_score", [share], count, SCORE_BOUNDS, rank_error)
     model = Model(forest, threshold)
     return Detection(model.flag(scored), model)
 

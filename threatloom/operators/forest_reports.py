@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threatloom.operators.default_rules import with_any_match
 from threatloom.operators.forest import SCORE_BOUNDS, Forest, Settings
 from threatloom.operators.ordering import top
-from threatloom.operators.quantiles import exact_quantiles
+from threatloom.operators.quantiles import quantiles
 from threatloom.operators.tally import tally
 from threatloom.schemas import DOUBLE
 from threatloom.scratch import checkpoint
@@ -69,7 +69,7 @@ def contamination_sweep(
     forest = Forest.fit(events, settings)
     scores = checkpoint(forest.score(events).select("if_score"))
     fractions = [percent / 100 for percent in percents]
-    cuts = exact_quantiles(scores, "if_score", fractions, forest.scaler.count, SCORE_BOUNDS)
+    cuts = quantiles(scores, "if_score", fractions, forest.scaler.count, SCORE_BOUNDS)
 
     def setting(percent: int, cut: float | None):
         threshold = F.lit(cut).cast(DOUBLE)

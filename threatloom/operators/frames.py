@@ -17,7 +17,7 @@ def literal_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructTy
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatloom.scratch import checkpoint
@@ -52,7 +52,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> tup
 def top(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     """The first `limit` rows in `order`, led by a `rank` column that counts from 1.
 
-    The cut comes first, so the ranking window sees no more than `limit` rows.
+    Every task keeps its own best rows, so only the final `limit` rows meet in one partition.
     """
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(limit).select(rank.alias("rank"), "*")
+    best = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    return best.select((rows_before_in_partition() + 1).cast("int").alias("rank"), "*")

@@ -1,4 +1,4 @@
-"""Exact quantiles without sorting the values or gathering them in one task.
+"""Quantiles, exact by default, without sorting the values or gathering them in one task.
 
 Spark's `percentile` sends every distinct value to a single task. Here a histogram of fixed size
 shows which bucket holds a wanted rank, and the next pass looks only inside that bucket. A pass
@@ -6,7 +6,7 @@ shrinks the range several thousand times, so two or three are usually enough.
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -27,45 +27,40 @@ class _Span(NamedTuple):
     size: int
 
 
-def exact_quantiles(
+def quantiles(
     rows: DataFrame,
     column: str,
     fractions: Sequence[float],
     count: int,
     bounds: tuple[float, float],
+    rank_error: float = 0.0,
     buckets: int = BUCKETS,
 ) -> list[float | None]:
     """Linearly interpolated quantiles of `count` non-null values that all lie within `bounds`.
 
-    `rows` is read once per pass, so it should be cheap to read. With no values, all are None.
+    `rows` is read once per pass, so it should be cheap to read. With no values, all are None. A
+    result may miss its rank by `rank_error` times `count`, which usually saves all passes but one.
     """
     if count == 0:
         return [None] * len(fractions)
     places = [Fraction(str(fraction)) * (count - 1) for fraction in fractions]
     ranks = {side(place) for place in places for side in (math.floor, math.ceil)}
-    value_at = _order_statistics(rows, column, ranks, _Span(*bounds, 0, count), buckets)
-
-    def interpolated(place: Fraction) -> float:
-        below, above = value_at[math.floor(place)], value_at[math.ceil(place)]
-        return below + float(place % 1) * (above - below)
-
-    return [interpolated(place) for place in places]
-
-
-def _order_statistics(
-    rows: DataFrame, column: str, ranks: Collection[int], everything: _Span, buckets: int
-) -> dict[int, float]:
-    found: dict[int, float] = {}
-    unsettled = [everything]
+    value_at: dict[int, float] = {}
+    unsettled = [_Span(*bounds, 0, count)]
     while unsettled:
         parts, unsettled = _subdivide(rows, column, unsettled, buckets), []
         for part in parts:
             inside = [rank for rank in ranks if 0 <= rank - part.before < part.size]
-            if part.low == part.high:
-                found.update(dict.fromkeys(inside, part.low))
+            if part.low == part.high or part.size <= rank_error * count:
+                value_at.update(dict.fromkeys(inside, part.low))
             elif inside:
                 unsettled.append(part)
-    return found
+
+    def interpolated(place: Fraction) -> float:
+        below, above = value_at[math.floor(place)], value_at[math.ceil(place)]
+        return below + float(place % 1) * (above - below)
+
+    return [interpolated(place) for place in places]
 
 
 def _subdivide(rows: DataFrame, column: str, spans: Sequence[_Span], buckets: int) -> list[_Span]:

@@ -31,7 +31,7 @@ def isolation_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_contamination_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As `isolation_forest_score`, with the cut-off estimated in one pass."""
+    """As `isolation_forest_score`, with a cut-off that may be off by 0.1% of the events."""
     settings = Settings(approximate=True)
     return forest.detect(_rated_events(spark, data_dir), settings, keep=["id"]).scored
 
