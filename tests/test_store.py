@@ -9,7 +9,6 @@ from threatloom.operators.default_rules import DEFAULT_RULES
 from threatloom.plans import explain
 from threatloom.plans.migrate import migrate_findings
 from threatloom.schemas import LONG, STRING, schema_of
-from threatloom.sources import table as table_module
 from threatloom.sources.store import Store
 from threatloom.sources.table import Batch, Table
 
@@ -30,8 +29,8 @@ def pairs(spark, values: dict):
     return frame(spark, PAIRS, ({"id": id_, "value": value} for id_, value in values.items()))
 
 
-def test_the_newest_upsert_wins_also_for_a_null_key(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_UPDATE_FOLDERS", 2)
+def test_the_newest_upsert_wins_also_for_a_null_key(spark, table):
+    table.merge_every = 2
     expected = {1: "a", 2: "b", None: "c"}
     table.append(pairs(spark, expected))
     for change in ({1: "d", None: "e"}, {1: None, 3: "f"}, {}, {3: "g", None: "h"}):
@@ -43,6 +42,16 @@ def test_the_newest_upsert_wins_also_for_a_null_key(spark, table, monkeypatch):
     assert "Join" not in plan_of(table.read()) and len(table.unused_folders()) == 5
 
 
+def test_many_small_appends_leave_few_folders(spark, tmp_path):
+    table = Table(spark, str(tmp_path), partition_by=["value"], merge_every=3).create(PAIRS)
+    folders = []
+    for id_ in range(10):
+        table.append(pairs(spark, {id_: "ab"[id_ % 2]}))
+        folders.append(len({path.partition("/value=")[0] for path in table.read().inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert column(table.read(), "value") == list("ab" * 5)
+
+
 def test_a_named_batch_is_written_once(spark, table):
     for batch in (Batch("a"), Batch("a"), Batch("b", 2), Batch("b", 1), Batch("b", 3)):
         table.append(pairs(spark, {batch.number: batch.name}), batch)

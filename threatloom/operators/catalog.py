@@ -10,11 +10,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from threatloom.errors import SPARK_ERRORS, first_line
 from threatloom.functions.columns import evaluated_once, first_match
 from threatloom.operators.frames import empty_frame, literal_frame, union_all
 from threatloom.operators.rule_query import RuleError, RuleQuery, bind_rule
@@ -62,9 +61,8 @@ def run_catalog(events: DataFrame, catalog: DataFrame) -> CatalogRun:
     rules = _active_rules(events, catalog, skipped)
     try:
         first_hits = _first_hits(events, rules)
-    except (PySparkException, Py4JJavaError):
+    except SPARK_ERRORS:
         first_hits = _first_hits(events, _rules_that_run(rules, skipped))
-
     return CatalogRun(_with_rule_labels(first_hits, list(rules)), tuple(skipped))
 
 
@@ -129,11 +127,10 @@ def _active_rules(
 def _skipping_on_error(entry: Row, skipped: list[SkippedRule]) -> Iterator[None]:
     try:
         yield
-    except (RuleError, PySparkException, Py4JJavaError) as error:
-        text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-        if any(fault in text for fault in _CLUSTER_FAULTS):
+    except (RuleError, *SPARK_ERRORS) as error:
+        if any(fault in str(error) for fault in _CLUSTER_FAULTS):
             raise
-        reason = text.strip().partition("\n")[0]
+        reason = first_line(error)
         skipped.append(SkippedRule(entry.id, entry.name, reason))
         log.warning("Skipped rule %s (%s): %s", entry.id, entry.name, reason)
 

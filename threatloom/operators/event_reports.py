@@ -9,6 +9,7 @@ from threatloom.operators.frames import union_all, where_equal, with_missing_col
 from threatloom.operators.ordering import top
 from threatloom.operators.tally import count_by, most_frequent, tally
 from threatloom.schemas import CRITICAL, HIGH, INFO, TRACED_EVENTS
+from threatloom.scratch import checkpoint
 
 TOP_EVENT_TYPES = 10
 TOP_ATTACK_PATTERNS = 8
@@ -48,7 +49,8 @@ def summary(events: DataFrame) -> DataFrame:
     span = events.agg(
         F.min("timestamp").alias("first_event"), F.max("timestamp").alias("last_event")
     )
-    return with_totals(metrics, span)
+    # The checkpoint keeps Spark from copying the subquery into each branch of the union.
+    return with_totals(checkpoint(metrics), span)
 
 
 def store_stats(events: DataFrame, findings: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """The detector's features, as standard scores."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatloom.schemas import DOUBLE
+from threatloom.sources.files import Files
 
 # What the detector knows about an event.
 FEATURES = ("hour_of_day", "is_night", "is_weekend", "failed_last_5min", "severity", "bytes_total")
@@ -49,3 +51,11 @@ class Scaler:
     def transform(self, events: DataFrame) -> DataFrame:
         """Add the standard scores, to the fitted events or to any later batch."""
         return events.withColumns(self.columns())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new JSON file, for batches that a later run will scale."""
+        Files(spark).publish_text(path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Scaler":
+        return cls(**json.loads(Files(spark).read_text(path)))

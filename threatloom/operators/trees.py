@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 
 _WORD = 64
 _ROWS_PER_STEP = 128
@@ -73,13 +74,21 @@ class LeafIndex:
     def mean_path_length(self, columns: list[np.ndarray]) -> np.ndarray:
         """Each row's path length averaged over the trees, given one array per feature."""
         intervals = [splits.searchsorted(c) for (splits, _), c in zip(self._features, columns)]
-        means = np.empty(len(columns[0]))
+        # Events repeat themselves, so each combination of intervals is looked up only once.
+        combination = np.zeros(len(columns[0]), np.int64)
+        for (splits, _), interval in zip(self._features, intervals):
+            combination, distinct = pd.factorize(combination * len(splits) + interval)
+        example = np.empty(len(distinct), np.int64)
+        example[combination] = np.arange(len(combination))
+
+        means = np.empty(len(example))
         for start in range(0, len(means), _ROWS_PER_STEP):
             step = slice(start, start + _ROWS_PER_STEP)
-            held, *others = (sets[at[step]] for (_, sets), at in zip(self._features, intervals))
+            rows = example[step]
+            held, *others = (sets[at[rows]] for (_, sets), at in zip(self._features, intervals))
             for spanned in others:
                 held &= spanned
             # The place of the surviving bit; 64, which has length 0, if there is none.
             bits = np.bitwise_count(held - np.uint64(1))
             means[step] = self._lengths.take(self._word_starts + bits).sum(axis=1)
-        return means
+        return means[combination]

@@ -3,11 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threatloom.errors import SPARK_ERRORS, first_line
 from threatloom.functions.text import non_empty
 from threatloom.operators import flows, syslog
 from threatloom.operators.frames import empty_frame, union_all, with_totals
@@ -38,9 +37,8 @@ def validate_sources(spark: SparkSession, inputs: InputFolder) -> Validation:
                 problems[source] = "no files"
             else:
                 mixes.append(_mix(source, _values(source, rows, inputs.year)))
-        except (PySparkException, Py4JJavaError) as error:
-            cause = error.java_exception if isinstance(error, Py4JJavaError) else error
-            problems[source] = str(cause).partition("\n")[0]
+        except SPARK_ERRORS as error:
+            problems[source] = first_line(error)
             log.warning("Cannot read the %s source: %s", source, problems[source])
     return Validation(union_all(mixes), problems)
 

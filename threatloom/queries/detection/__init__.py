@@ -20,9 +20,11 @@ def _rated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six features of each stored event as standard scores."""
+    """The six features of each stored event as standard scores, from a fit that is saved first."""
     events = _rated_events(spark, data_dir)
-    return Scaler.fit(events).transform(events.select("id", *FEATURES)).drop(*FEATURES)
+    path = f"{scratch_folder(spark, 'model')}/scaler.json"
+    Scaler.fit(events).save(spark, path)
+    return Scaler.load(spark, path).transform(events.select("id", *FEATURES)).drop(*FEATURES)
 
 
 def isolation_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.events = Table(spark, f"{location}/events", partition_by=["source"])
+        self.events = Table(spark, f"{location}/events", partition_by=["source"], merge_every=None)
         self.findings = Table(spark, f"{location}/anomalies")
         self.rules = Table(spark, f"{location}/detection_rules")
         self.runs = Table(spark, f"{location}/run_log")
@@ -128,7 +128,8 @@ class Store:
         """Give new findings ids and `detected_at`; return them as stored, and their count."""
         first_id = self.findings.next_id()
         numbered, count = number_rows(findings, ["event_id", "method"], "id", first_id)
-        return self.findings.append(numbered.withColumn("detected_at", F.lit(_now()))), count
+        self.findings.append(numbered.withColumn("detected_at", F.lit(_now())))
+        return self.findings.read().where(F.col("id") >= first_id), count
 
     @contextmanager
     def logged_run(self, source: str) -> Iterator[RunCounts]:

@@ -19,9 +19,6 @@ from pyspark.sql.types import StructType
 from threatloom.operators.frames import empty_frame, union_all, with_missing_columns
 from threatloom.sources.files import Files
 
-# An upsert that finds this many earlier ones folds them into its own.
-MAX_UPDATE_FOLDERS = 16
-
 
 class Batch(NamedTuple):
     """Names a write, so that repeating it has no effect. Streams count up under one name."""
@@ -37,11 +34,17 @@ class _Version:
     adopted: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
     updated: list[str] = field(default_factory=list)
+    appends: int = 0
+    upserts: int = 0
     batches: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
-    """`key` identifies a row for `upsert`. Appended rows are partitioned by `partition_by`."""
+    """`key` identifies a row for `upsert`. Appended rows are partitioned by `partition_by`.
+
+    Streams write often. So that folders do not pile up, every `merge_every`-th write takes in the
+    ones before it, every `merge_every`-th of those does the same, and so on. None turns this off.
+    """
 
     def __init__(
         self,
@@ -49,11 +52,13 @@ class Table:
         path: str,
         key: Sequence[str] = ("id",),
         partition_by: Sequence[str] = (),
+        merge_every: int | None = 8,
     ):
         self.spark = spark
         self.path = path
         self.key = key
         self.partition_by = partition_by
+        self.merge_every = merge_every
         self._files = Files(spark)
 
     def exists(self) -> bool:
@@ -85,7 +90,8 @@ class Table:
         replaced = self._read_folders(version.updated, schema).alias("new")
         same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
         untouched = rows.alias("old").join(replaced, same_key, "left_anti")
-        return union_all([untouched, self._newest_rows(self._updates(version))])
+        updates = [self._read_folders([name], schema) for name in version.updated]
+        return union_all([untouched, self._newest_rows(updates)])
 
     def last_batch(self, name: str) -> int | None:
         """The number of the last finished batch of this name."""
@@ -98,16 +104,17 @@ class Table:
     def next_id(self) -> int:
         return (self.read().agg(F.max("id")).first()[0] or 0) + 1
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows and return them as stored. New columns are added; absent ones are null."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows. New columns are added to the table, and absent ones are null."""
+        if self.has_batch(batch):
+            return
         version = self._latest()
         rows = self._conform(rows, version)
-        if self.has_batch(batch):
-            return rows.limit(0)
-        folder = self._write(rows, self.partition_by)
-        version.appended.append(folder)
+        version.appends += 1
+        kept, merged = self._due_for_merging(version.appended, version.appends)
+        rows = union_all([rows, *(self._read_folders([name], rows.schema) for name in merged)])
+        version.appended = [*kept, self._write(rows, self.partition_by)]
         self._publish(version, batch)
-        return self._read_folders([folder], rows.schema)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace or add whole rows, one per key. Only they are written, not the table."""
@@ -115,9 +122,10 @@ class Table:
             return
         version = self._latest()
         rows = self._conform(rows, version)
-        if len(version.updated) >= MAX_UPDATE_FOLDERS:
-            rows, version.updated = self._newest_rows([*self._updates(version), rows]), []
-        version.updated.append(self._write(rows, ()))
+        version.upserts += 1
+        kept, merged = self._due_for_merging(version.updated, version.upserts)
+        earlier = [self._read_folders([name], rows.schema) for name in merged]
+        version.updated = [*kept, self._write(self._newest_rows([*earlier, rows]), ())]
         self._publish(version, batch)
 
     def replace(self, rows: DataFrame) -> None:
@@ -181,9 +189,13 @@ class Table:
         reader = self.spark.read.schema(with_folder).option("basePath", data)
         return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*schema.names)
 
-    def _updates(self, version: _Version) -> list[DataFrame]:
-        schema = StructType.fromJson(version.schema)
-        return [self._read_folders([folder], schema) for folder in version.updated]
+    def _due_for_merging(self, folders: list[str], writes: int) -> tuple[list[str], list[str]]:
+        """The folders that write number `writes` leaves alone, and those that it takes in."""
+        kept = len(folders)
+        while self.merge_every and writes % self.merge_every == 0:
+            writes //= self.merge_every
+            kept -= self.merge_every - 1
+        return folders[:kept], folders[kept:]
 
     def _newest_rows(self, updates: Sequence[DataFrame]) -> DataFrame:
         """A key has at most one row per update, so no window here is larger than their number."""
