@@ -108,6 +108,6 @@ def test_clusters_count_each_linking_event_once(spark):
 
 
 def test_parallel_actions_keep_their_order_and_their_errors(spark):
-    assert side_by_side(spark, lambda n: spark.range(n).count(), [3, 1, 2]) == [3, 1, 2]
+    assert side_by_side(spark, *(spark.range(n).count for n in (3, 1, 2))) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
-        side_by_side(spark, lambda n: 1 / n, [1, 0])
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)

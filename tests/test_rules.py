@@ -14,7 +14,8 @@ from threatloom.sources.datasets import read_dataset
 
 @pytest.fixture(scope="module")
 def five_events(spark):
-    return events(spark, *({"severity": level, "user": f"u{level}"} for level in range(1, 6)))
+    rows = ({"severity": n, "user": f"u{n}", "is_anomaly_hint": n == 3} for n in range(1, 6))
+    return events(spark, *rows)
 
 
 def catalog(spark, *texts: str | None):
@@ -50,6 +51,8 @@ def test_the_first_rule_wins_not_the_most_severe(spark, five_events):
         ("select distinct id from events e where exists (select 1 from events where id > e.id + 3)",
          [1]),
         ("select distinct id from (select id from events order by id desc limit 1)", [5]),
+        ("select id from events where is_anomaly_hint", [3]),
+        ("select id from events where is_anomaly_hint = 1", [3]),
         ("select id, id, user from events where user = 'u2'", [2]),
         ("select case when id > 3 then 4 end from events", [4]),
         ("with big as (select * from events where severity = 5) select * from big", [5]),

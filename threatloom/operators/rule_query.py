@@ -39,6 +39,16 @@ def bind_rule(text: str | None, events: DataFrame) -> RuleQuery:
         raise RuleError("the rule has no text")
     if text == CROSS_SOURCE_RULE.query:
         return RuleQuery(cross_source_events(events).select(F.col("id").alias("event_id")))
+    try:
+        return _bind(text, events)
+    except AnalysisException:
+        if "is_anomaly_hint" not in text.lower():
+            raise
+        # The other flags are 0 or 1, so rules often treat this one as a number too.
+        return _bind(text, events.withColumn("is_anomaly_hint", F.expr("int(is_anomaly_hint)")))
+
+
+def _bind(text: str, events: DataFrame) -> RuleQuery:
     try:
         event_ids = _event_ids(_with_rebalanced_subqueries(text), events)
     except AnalysisException:

@@ -1,26 +1,30 @@
 """Running independent Spark actions at the same time."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import Future
+from collections.abc import Callable
+from concurrent.futures import Future, wait
 
 from pyspark import InheritableThread
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """`action(item)` for a few items, each in a thread that keeps the caller's job group."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of a few actions, each run in a thread that keeps the caller's job group.
 
-    def start(item) -> Future:
+    If any fails, its error is raised once all have ended.
+    """
+
+    def start(action: Callable[[], object]) -> Future:
         outcome = Future()
 
         def run() -> None:
             try:
-                outcome.set_result(action(item))
+                outcome.set_result(action())
             except BaseException as error:
                 outcome.set_exception(error)
 
         InheritableThread(run, session=spark).start()
         return outcome
 
-    running = [start(item) for item in items]
-    return [outcome.result() for outcome in running]
+    outcomes = [start(action) for action in actions]
+    wait(outcomes)
+    return [outcome.result() for outcome in outcomes]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from threatloom.operators import catalog, findings, forest, forest_reports
 from threatloom.operators.catalog import CatalogRun
 from threatloom.operators.forest import Detection, Settings
+from threatloom.parallel import side_by_side
 from threatloom.plans.explain import explain_batch
 from threatloom.plans.reporting import report
 from threatloom.sources.store import Store
@@ -43,11 +44,14 @@ def run_detector(
     store.create_missing_tables()
     with store.logged_run(source or "all") as counts:
         needed = (*forest_reports.EVENT_COLUMNS, "is_night", "failed_last_5min")
-        detection = forest.detect(rated, settings, keep=needed)
+        detection, rules = side_by_side(
+            store.spark,
+            lambda: forest.detect(rated, settings, keep=needed),
+            lambda: rules or catalog.run_catalog(events, store.rules.read()),
+        )
         if detection.event_count == 0:
             raise ValueError(f"the store has no {source or 'rated'} events; run a load first")
         counts.events_total = detection.event_count
-        rules = rules or catalog.run_catalog(events, store.rules.read())
         found = findings.combine(detection.scored, rules.hits)
         saved, counts.anomalies_found = store.append_findings(found)
         log.info("Scored %d events, saved %d findings", counts.events_total, counts.anomalies_found)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -18,7 +19,8 @@ def report(log: logging.Logger, tables: Mapping[str, DataFrame]) -> None:
         return as_text(table.columns, table.take(MAX_LINES + 1), MAX_LINES)
 
     spark = next(iter(tables.values())).sparkSession
-    for title, text in zip(tables, side_by_side(spark, text_of, tables.values())):
+    texts = side_by_side(spark, *(partial(text_of, table) for table in tables.values()))
+    for title, text in zip(tables, texts):
         log.info("%s\n%s", title, text)
 
 

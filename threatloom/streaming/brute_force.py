@@ -46,8 +46,9 @@ class BruteForceWatch:
         """Take in a batch. After a crash between the two writes, a replay completes it."""
         if self.alerts.has_batch(batch):
             return
-        failures = checkpoint(failures.hint("rebalance", "day"))
-        self.history.append(failures, batch)
+        failures = checkpoint(failures)
+        # Ranges of time give few files per day, and still share a busy day between tasks.
+        self.history.append(failures.repartitionByRange("timestamp", "line_id"), batch)
         # Counts only ever rise, so an alert may be added or raised but is never withdrawn.
         recounted = self._recount_around(failures)
         raised = recounted.where(F.col("failed_last_5min") >= self.threshold)
