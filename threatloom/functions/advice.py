@@ -13,6 +13,8 @@ from threatloom.functions.text import fill, or_word
 
 
 class Advice(NamedTuple):
+    """The two texts may name an event's columns in braces."""
+
     risk_level: str
     summary: str
     response_action: str

@@ -16,11 +16,13 @@ _REQUEST = (
 
 
 def hour_text() -> Column:
+    """Such as `14:00`, or `3:00 (NOCTURNO)` at night."""
     night_mark = F.when(F.col("is_night") != 0, " (NOCTURNO)")
     return F.concat_ws("", or_word(F.col("hour_of_day"), _MISSING), F.lit(":00"), night_mark)
 
 
 def bytes_text() -> Column:
+    """The volume with commas between thousands; null counts as 0."""
     return F.format_number(F.zeroifnull("bytes_total"), 0)
 
 

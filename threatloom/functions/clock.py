@@ -25,19 +25,23 @@ def utc_day(timestamp: Column) -> Column:
 
 
 def hour_start(timestamp: Column) -> Column:
+    """The start of the hour that holds `timestamp`."""
     return F.timestamp_seconds(time_slot(timestamp, _HOUR) * _HOUR)
 
 
 def hour_of_day(timestamp: Column) -> Column:
+    """0 to 23, and never null."""
     return F.coalesce(F.pmod(time_slot(timestamp, _HOUR), 24).cast(INT), F.lit(UNKNOWN_HOUR))
 
 
 def is_night(timestamp: Column) -> Column:
+    """From 22:00:00 through 05:59:59."""
     hour = hour_of_day(timestamp)
     return (hour >= NIGHT_STARTS_AT) | (hour < NIGHT_ENDS_BEFORE)
 
 
 def is_weekend(timestamp: Column) -> Column:
+    """Saturday or Sunday; false without a time."""
     return F.coalesce(F.weekday(utc_day(timestamp)) >= _SATURDAY, F.lit(False))
 
 

@@ -21,10 +21,12 @@ RECENT_FAILURES = TrailingWindow(("ip",), "line_id", FAILURE_WINDOW, "failed_las
 
 
 def is_failure() -> Column:
+    """Whether a line is a failed attempt to log in or to gain privileges."""
     return F.col("kind").isin(*FAILURE_KINDS)
 
 
 def is_privilege_op() -> Column:
+    """Whether a line is a use of sudo or su."""
     return F.col("kind").isin(*PRIVILEGE_KINDS)
 
 
@@ -33,6 +35,7 @@ def _is_login() -> Column:
 
 
 def failures_with_address(parsed: DataFrame) -> DataFrame:
+    """The failures that can be held against an address."""
     return parsed.where(is_failure() & F.isnotnull("ip"))
 
 

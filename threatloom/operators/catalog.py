@@ -38,6 +38,8 @@ _CLUSTER_FAULTS = (
 
 @dataclass(frozen=True)
 class SkippedRule:
+    """A rule that gave no hits because it could not be run, and why."""
+
     rule_id: int
     name: str | None
     error: str

@@ -13,6 +13,8 @@ from threatloom.schemas import CRITICAL, HIGH, MEDIUM
 
 @dataclass(frozen=True)
 class DefaultRule:
+    """`condition` is SQL, so one text serves as catalogue entry and as a column expression."""
+
     name: str
     severity: int
     attack_pattern: str
@@ -25,6 +27,7 @@ class DefaultRule:
         return f"SELECT id FROM events WHERE {self.condition}"
 
     def label(self) -> Column:
+        """The rule as a struct of `rule_name` and `rule_severity`."""
         return F.struct(
             F.lit(self.name).alias("rule_name"), F.lit(self.severity).alias("rule_severity")
         )

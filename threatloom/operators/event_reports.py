@@ -87,14 +87,17 @@ def source_distribution(events: DataFrame) -> DataFrame:
 
 
 def hourly_by_source(events: DataFrame) -> DataFrame:
+    """Events per source and stored hour of day."""
     return count_by(events, "source", "hour_of_day")
 
 
 def top_event_types(events: DataFrame, limit: int = TOP_EVENT_TYPES) -> DataFrame:
+    """The most frequent event types with their counts."""
     return most_frequent(events, "event_type", limit)
 
 
 def top_attack_patterns(findings: DataFrame, limit: int = TOP_ATTACK_PATTERNS) -> DataFrame:
+    """The most frequent patterns among the findings, explained or not."""
     return most_frequent(findings, "attack_pattern", limit)
 
 
@@ -193,6 +196,7 @@ def critical_timeline(events: DataFrame) -> DataFrame:
 
 
 def latest_critical(events: DataFrame, limit: int = 10) -> DataFrame:
+    """The newest critical events, ranked by event time rather than by time of loading."""
     critical = events.where(_is_critical()).select(*_WHO_DID_WHAT, "severity")
     return top(critical, _newest_first(), limit)
 

@@ -85,6 +85,7 @@ def pending(findings: DataFrame) -> DataFrame:
 
 
 def explained(findings: DataFrame) -> DataFrame:
+    """The findings with a summary, even an empty one."""
     return findings.where(F.isnotnull("summary"))
 
 

@@ -17,6 +17,7 @@ def literal_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructTy
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer removes from any union."""
     return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
 

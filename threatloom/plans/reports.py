@@ -71,6 +71,7 @@ REPORTS = {
 
 
 def store_report(store: Store, name: str) -> DataFrame:
+    """One of `REPORTS`, over the store as it is now."""
     store.require()
     build, tables, order = REPORTS[name]
     rows = build(*(getattr(store, table).read() for table in tables))

@@ -27,6 +27,8 @@ class RunCounts:
 
 
 class Store:
+    """The four tables and the writes that give their rows ids. Opening a store touches nothing."""
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
@@ -57,6 +59,7 @@ class Store:
         return self
 
     def require(self) -> None:
+        """Fail unless a load or an adoption has created the store."""
         if not self.events.exists():
             raise FileNotFoundError(f"there is no store at {self.location}; run a load first")
 

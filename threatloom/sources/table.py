@@ -81,6 +81,7 @@ class Table:
         return self
 
     def read(self) -> DataFrame:
+        """The current rows. Later writes do not change what the result holds."""
         version = self._latest()
         schema = StructType.fromJson(version.schema)
         parts = [self.spark.read.schema(schema).parquet(path) for path in version.adopted]
@@ -98,10 +99,12 @@ class Table:
         return self._latest().batches.get(name)
 
     def has_batch(self, batch: Batch | None) -> bool:
+        """Whether this batch has been written in full."""
         last = None if batch is None else self.last_batch(batch.name)
         return last is not None and last >= batch.number
 
     def next_id(self) -> int:
+        """One more than the largest `id`, or 1 for an empty table."""
         return (self.read().agg(F.max("id")).first()[0] or 0) + 1
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:

@@ -34,6 +34,7 @@ class BruteForceWatch:
     def start(
         self, lines: DataFrame, progress: Progress, year: int | None = None
     ) -> StreamingQuery:
+        """Follow a stream of log lines, from where `progress` left off."""
         parsed = syslog.parse_auth_log(lines, year, auth_kinds.FAILURE_KINDS, ["ip"])
         failures = auth_attacks.failures_with_address(parsed).select(
             "line_id", "timestamp", "ip", "kind", clock.utc_day(F.col("timestamp")).alias("day")

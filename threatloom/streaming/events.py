@@ -16,10 +16,12 @@ from threatloom.streaming.sources import stream_source
 
 
 def hourly_counts_table(spark: SparkSession, path: str) -> Table:
+    """The table that `count_per_hour` keeps."""
     return Table(spark, path, key=["hour_start", "source", "severity"])
 
 
 def watch_list_table(spark: SparkSession, path: str) -> Table:
+    """The table that `watch_cross_source` keeps."""
     return Table(spark, path, key=["src_ip"])
 
 

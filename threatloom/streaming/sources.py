@@ -16,6 +16,7 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder, such as events or replies."""
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
