@@ -6,12 +6,14 @@ import math
 import random
 import time
 from collections import Counter
+from urllib.parse import quote
 
 import pytest
 
 from tests.expected import reply_fields
 from tests.helpers import at, column, events, frame, records, tuples
 from threatloom import schemas
+from threatloom.cli import main
 from threatloom.functions import briefs
 from threatloom.operators import findings, replies
 from threatloom.operators.findings import EXPLANATION_FIELDS
@@ -199,6 +201,18 @@ def test_the_chat_client_sends_the_brief_and_the_key(monkeypatch):
     assert json.loads(sent[0].data)["messages"][0]["content"] == "the brief"
 
 
+def test_the_command_line_takes_answers_from_a_service_or_a_table(spark, store, tmp_path):
+    # A data URL answers every request with itself, so the real client runs without any network.
+    answer = {"choices": [{"message": {"content": '{"summary": "from the service"}'}}]}
+    url = f"data:application/json,{quote(json.dumps(answer))}"
+    table = str(tmp_path / "replies")
+    reply_table(spark, {"anomaly_id": 4, "body": '{"summary": "collected"}'}).write.parquet(table)
+
+    command = ["explain", "--store", store.location, "--batch-size", "1"]
+    assert main([*command, "--service", url, "small"]) == main([*command, "--replies", table]) == 0
+    assert column(store.findings.read(), "summary")[3:5] == ["collected", "from the service"]
+
+
 def test_the_stored_queue_is_explained_in_order(spark, data_dir, database):
     statements = load_statements()
     in_order = f"SELECT anomaly_id FROM ({statements['pending_queue']}) ORDER BY rank"

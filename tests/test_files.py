@@ -64,6 +64,17 @@ def test_short_long_and_bad_flow_records_all_stay(spark, tmp_path):
     assert tuples(flows) == [(443, "DoS"), (None, None), (22, "BENIGN")]
 
 
+def test_windows_exports_are_typed_and_may_lack_columns(spark, tmp_path):
+    (tmp_path / "windows.csv").write_text(
+        'event_id,port,timestamp,process_name\n4625.0,22.5,2024-03-04T04:00:00-06:00,"a\\\nb"\n'
+    )
+    typed = raw.read_windows_files(spark, str(tmp_path))
+    assert typed.columns == schemas.WINDOWS_RECORDS.names
+    assert tuples(typed.select("event_id", "port", "timestamp", "process_name", "user")) == [
+        (4625, None, at(0), "a\\\nb", None)
+    ]
+
+
 def test_unlike_headers_are_refused_unless_they_are_expected(spark, tmp_path):
     (tmp_path / "network_a.csv").write_text("src_ip,label\n1.1.1.1,DoS\n")
     (tmp_path / "network_b.csv").write_text("label,Source IP\nBotnet,2.2.2.2\n")
@@ -118,3 +129,13 @@ def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "any")
+
+
+def test_a_single_machine_may_do_without_one(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    folder = scratch._shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder] and Path(folder).parent == tmp_path

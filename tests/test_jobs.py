@@ -133,6 +133,18 @@ def test_a_store_can_start_from_existing_tables(spark, data_dir, store, tmp_path
     assert main(["adopt", data_dir, *where]) == 1
 
 
+def test_an_old_findings_table_can_be_brought_in(data_dir, store):
+    legacy = f"{data_dir}/legacy_anomalies.parquet"
+    assert main(["migrate", "--legacy", legacy, "--store", store.location]) == 0
+    assert "response_action" in store.findings.schema.names
+
+
+def test_exporting_twice_leaves_readers_one_copy(spark, inputs, tmp_path):
+    for _ in range(2):
+        assert main(["export", str(tmp_path), "--input", inputs.path]) == 0
+    assert read_export(spark, str(tmp_path)).count() == RAW_EVENT_COUNT
+
+
 def test_running_only_the_rules_changes_nothing(finished, caplog):
     before = [table.read().inputFiles() for table in finished.tables.values()]
     with caplog.at_level(logging.INFO, "threatloom"):

@@ -6,7 +6,7 @@ from tests.expected import first_hits
 from tests.helpers import column, events, frame, tuples
 from threatloom import schemas
 from threatloom.operators import default_rules, findings
-from threatloom.operators.catalog import catalog_health, run_catalog
+from threatloom.operators.catalog import catalog_health, run_catalog, with_hits
 from threatloom.operators.default_rules import CROSS_SOURCE_RULE, DEFAULT_RULES
 from threatloom.queries import rules as queries
 from threatloom.sources.datasets import read_dataset
@@ -35,6 +35,8 @@ def test_the_first_rule_wins_not_the_most_severe(spark, five_events):
         *((id_, -3, None, None) for id_ in (1, 2)),
         *((id_, 2**40, "ñ", 5) for id_ in (3, 4, 5)),
     ]
+    labelled = with_hits(five_events, hits.where("event_id <> 4"))
+    assert column(labelled, "rule_severity") == [None, None, 5, None, 5]
 
 
 @pytest.mark.parametrize(

@@ -85,6 +85,20 @@ def test_rule_alerts_equal_the_batch_result(spark, folders, deliveries):
     assert Counter(tuples(spark.read.parquet(str(folders.target)))) == Counter(expected)
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, folders, deliveries):
+    arriving = stream_parquet(spark, str(folders.landing), schemas.STORED_EVENTS)
+    table = streams.hourly_counts_table(spark, str(folders.target))
+    query = streams.count_per_hour(arriving, table, Progress(str(folders.progress), "1 second"))
+    try:
+        for delivery in deliveries:
+            folders.deliver(delivery)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = tuples(event_reports.counts_per_hour(everything(deliveries)))
+    assert Counter(tuples(table.read())) == Counter(expected)
+
+
 def test_the_watch_list_equals_the_batch_result(spark, folders, deliveries):
     stream_all(folders, deliveries, "watch-list")
     expected = tuples(addresses.coordinated(everything(deliveries)))

@@ -93,3 +93,21 @@ def test_tasks_that_die_and_are_retried_change_nothing(spark):
     counts = WINDOW.count(frame(spark, ROWS, rows).mapInArrow(dies_once, ROWS))
     retried = counts.mapInArrow(dies_once, counts.schema)
     assert column(retried, "n") == [counted_up_to(row, rows) for row in rows]
+
+
+def test_losing_an_executors_shuffle_output_changes_nothing(spark, monkeypatch):
+    def lose_executor() -> None:
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    def checkpoint_after_loss(rows):
+        shuffled = rows.checkpoint(eager=False)
+        lose_executor()
+        shuffled.count()
+        return shuffled
+
+    monkeypatch.setattr("threatloom.operators.ordering.checkpoint", checkpoint_after_loss)
+    rows = [{**row, "counted": True} for row in random_rows(6, ["a", "b"], list(range(900)))]
+    counts = WINDOW.count(frame(spark, ROWS, rows))
+    lose_executor()
+    assert column(counts, "n") == [counted_up_to(row, rows) for row in rows]

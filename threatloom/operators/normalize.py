@@ -17,6 +17,7 @@ from threatloom.operators import auth_attacks, auth_kinds, flows, syslog, window
 from threatloom.operators.frames import empty_frame, union_all, with_missing_columns
 from threatloom.operators.joins import join_facts
 from threatloom.operators.trailing import TrailingWindow
+from threatloom.parallel import side_by_side
 from threatloom.scratch import spool
 
 # Per source, the raw event types that count as a failure of their address.
@@ -153,10 +154,8 @@ def _with_burst_hints(failures: DataFrame) -> DataFrame:
 
 
 def _with_suspect_hints(logins: DataFrame, failures: DataFrame) -> DataFrame:
-    attempts = (
-        union_all([logins, failures.where(F.col("source") == "linux")])
-        .select(F.col("raw_event_type").alias("kind"), F.col("src_ip").alias("ip"))
-    )
+    linux = union_all([logins, failures.where(F.col("source") == "linux")])
+    attempts = linux.select(F.col("raw_event_type").alias("kind"), F.col("src_ip").alias("ip"))
     suspects = (
         auth_attacks.attempts_per_address(attempts)
         .where(F.col("failures") >= auth_attacks.SUSPECT_LOGIN_FAILURES)
@@ -178,12 +177,12 @@ def with_context(events: DataFrame) -> DataFrame:
     failures, logins, others = (
         by_role.where(F.col("role") == role).drop("role") for role in ("failure", "login", "other")
     )
-    parts = [
-        _with_burst_hints(_RECENT_FAILURES.count(failures)),
-        _with_suspect_hints(logins, failures),
-        others,
-    ]
-    return union_all(part.select(*events.columns) for part in parts)
+    parts = side_by_side(
+        events.sparkSession,
+        lambda: _with_burst_hints(_RECENT_FAILURES.count(failures)),
+        lambda: _with_suspect_hints(logins, failures),
+    )
+    return union_all(part.select(*events.columns) for part in (*parts, others))
 
 
 def normalize_linux(lines: DataFrame, year: int | None = None) -> DataFrame:
