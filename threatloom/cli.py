@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import DataFrame, SparkSession
 
 from threatloom import schemas
@@ -350,6 +351,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
+    # A bad rule or query is reported in one line; PySpark would add pages of stack trace.
+    PySparkLogger.getLogger("SQLQueryContextLogger").setLevel(logging.CRITICAL)
     try:
         table = options.run(SparkSession.getActiveSession() or build_session(), options)
     except (AnalysisException, FileNotFoundError, FileExistsError, ValueError) as error:

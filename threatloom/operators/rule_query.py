@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -49,12 +50,12 @@ def bind_rule(text: str | None, events: DataFrame) -> RuleQuery:
 
 
 def _bind(text: str, events: DataFrame) -> RuleQuery:
-    try:
-        event_ids = _event_ids(_with_rebalanced_subqueries(text), events)
-    except AnalysisException:
+    hinted = _with_rebalanced_subqueries(text)
+    if hinted != text:
         # Correlated subqueries take no hint, and an error should quote the rule as written.
-        event_ids = _event_ids(text, events)
-    return RuleQuery(event_ids, _filter_condition(text, events))
+        with suppress(AnalysisException):
+            return RuleQuery(_event_ids(hinted, events))
+    return RuleQuery(_event_ids(text, events), _filter_condition(text, events))
 
 
 def _event_ids(text: str, events: DataFrame) -> DataFrame:
