@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, database_over
-from threatloom.queries import auth, dashboard, detection, findings, rules, unified
+from threatloom.operators import syslog, windows
+from threatloom.queries import auth, dashboard, detection, findings, inputs, rules, unified
 from threatloom.queries.statements import load_statements
 from threatloom.sources.datasets import DATASETS
 
@@ -58,6 +59,13 @@ def empty_dir(data_dir, tmp_path_factory):
     return altered_copy(data_dir, tmp_path_factory.mktemp("empty"), lambda table: table[:0])
 
 
+def test_the_shared_first_steps_match_their_statements(spark, data_dir, database):
+    headers = syslog.parse_headers(inputs.auth_lines(spark, data_dir), inputs.LOG_YEAR)
+    typed = windows.type_records(inputs.windows_records(spark, data_dir))
+    assert assert_same_rows(headers, database, STATEMENTS["line_headers"]) > 0
+    assert assert_same_rows(typed, database, STATEMENTS["windows_values"]) > 0
+
+
 def check(spark, folder: str, name: str) -> int:
     result = QUERIES[name](spark, folder)
     return assert_same_rows(result, database_over(folder), STATEMENTS[name], name in ORDERED)

@@ -6,7 +6,6 @@ a job that stopped finds the rest of the queue still pending.
 """
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -48,20 +47,13 @@ def explain_batch(
     store.require()
     pending = findings.pending(store.findings.read())
     order = findings.urgency_order()
-    batch = checkpoint(findings.first_with_events(pending, store.events.read(), order, batch_size))
-    size = batch.count()
-    if size:
-        _save(store, batch, answers)
-    return _outcome(store, size)
+    batch = findings.first_with_events(pending, store.events.read(), order, batch_size)
+    return _explain_once(store, batch, answers)
 
 
 def explain_all(store: Store, answers: AnswerSource | None = None) -> ExplainResult:
     """Explain the whole queue as one batch, which needs no ordering."""
-    batch = checkpoint(queue(store))
-    size = batch.count()
-    if size:
-        _save(store, batch, answers)
-    return _outcome(store, size)
+    return _explain_once(store, queue(store), answers)
 
 
 def drain_queue(
@@ -79,8 +71,7 @@ def drain_queue(
     ranked, length = number_rows(queue(store), findings.urgency_order(), "place", first=0)
     if max_batches is not None:
         length = min(length, max_batches * batch_size)
-    batches = math.ceil(length / batch_size)
-    if batches > 1:
+    if length > batch_size:
         # In Parquet, each batch reads only the row groups that hold its places.
         ranked = spool(ranked)
     for start in range(0, length, batch_size):
@@ -88,6 +79,14 @@ def drain_queue(
     return _outcome(store, length)
 
 
+def _explain_once(store: Store, batch: DataFrame, answers: AnswerSource | None) -> ExplainResult:
+    batch = checkpoint(batch)
+    size = batch.count()
+    if size:
+        _save(store, batch, answers)
+    return _outcome(store, size)
+
+
 def _save(store: Store, batch: DataFrame, answers: AnswerSource | None) -> None:
     number = (store.findings.last_batch(_BATCH_NAME) or 0) + 1
     explained = replies.explain(batch, answers(batch) if answers else None)

@@ -1,7 +1,7 @@
--- uses: syslog_headers
-WITH sshd AS (FROM syslog_headers WHERE process ILIKE '%sshd%'),
-sudo AS (FROM syslog_headers WHERE process ILIKE '%sudo%'),
-cron AS (FROM syslog_headers WHERE process ILIKE '%cron%'),
+-- uses: line_headers
+WITH sshd AS (FROM line_headers WHERE process ILIKE '%sshd%'),
+sudo AS (FROM line_headers WHERE process ILIKE '%sudo%'),
+cron AS (FROM line_headers WHERE process ILIKE '%cron%'),
 tries AS (
     SELECT line_id, 1 AS place, 'ssh_accepted' AS kind, unnest(regexp_extract(message,
         '(Accepted)\s+(password|publickey|keyboard-interactive|gssapi\S*)\s+for\s+(\S+)'
@@ -53,24 +53,24 @@ tries AS (
     UNION ALL BY NAME
     SELECT line_id, 12 AS place, 'su_success' AS kind, unnest(regexp_extract(message,
         '(Successful) su for\s+(\S+)\s+by\s+(\S+)',
-        ['fit', 'target_user', 'user'])) FROM syslog_headers
+        ['fit', 'target_user', 'user'])) FROM line_headers
     UNION ALL BY NAME
     SELECT line_id, 13 AS place, 'su_failed' AS kind, unnest(regexp_extract(message,
         '(FAILED) su for\s+(\S+)\s+by\s+(\S+)',
-        ['fit', 'target_user', 'user'])) FROM syslog_headers
+        ['fit', 'target_user', 'user'])) FROM line_headers
     UNION ALL BY NAME
     SELECT line_id, 14 AS place, 'pam_auth_failure' AS kind, unnest(regexp_extract(message,
         '(pam_unix)\(([^:]+):auth\):\s+authentication failure'
             || '(?:.*?user=(\S+))?(?:.*?rhost=([\d.]+))?',
-        ['fit', 'service', 'user', 'ip'])) FROM syslog_headers
+        ['fit', 'service', 'user', 'ip'])) FROM line_headers
     UNION ALL BY NAME
     SELECT line_id, 15 AS place, 'pam_unknown_user' AS kind, unnest(regexp_extract(message,
         '(pam_unix)\(([^:]+):auth\):\s+check pass;\s+user unknown',
-        ['fit', 'service'])) FROM syslog_headers
+        ['fit', 'service'])) FROM line_headers
     UNION ALL BY NAME
     SELECT line_id, 16 AS place, 'pam_tally' AS kind, unnest(regexp_extract(message,
         '(pam_tally)2?:\s+user\s+(\S+)(?:\s+\(uid=(\d+)\))?\s+tally\s+(\d+)',
-        ['fit', 'user', 'uid', 'tally'])) FROM syslog_headers
+        ['fit', 'user', 'uid', 'tally'])) FROM line_headers
     UNION ALL BY NAME
     SELECT line_id, 17 AS place, 'cron_session' AS kind, unnest(regexp_extract(message,
         '(pam_unix)\(cron:session\):\s+session\s+(opened|closed)\s+for\s+user\s+(\S+)',
@@ -78,20 +78,20 @@ tries AS (
     UNION ALL BY NAME
     SELECT line_id, 18 AS place, 'useradd' AS kind, unnest(regexp_extract(message,
         '(new) user:\s+name=(\S+),\s+UID=(\d+),\s+GID=(\d+)',
-        ['fit', 'user', 'uid', 'gid'])) FROM syslog_headers
+        ['fit', 'user', 'uid', 'gid'])) FROM line_headers
     UNION ALL BY NAME
     SELECT line_id, 19 AS place, 'userdel' AS kind, unnest(regexp_extract(message,
-        '(delete|remove) user (\S+)', ['fit', 'user'])) FROM syslog_headers
+        '(delete|remove) user (\S+)', ['fit', 'user'])) FROM line_headers
     UNION ALL BY NAME
     SELECT line_id, 20 AS place, 'usermod' AS kind, unnest(regexp_extract(message,
-        '(changed?) user (\S+)', ['fit', 'user'])) FROM syslog_headers
+        '(changed?) user (\S+)', ['fit', 'user'])) FROM line_headers
     UNION ALL BY NAME
     SELECT line_id, 21 AS place, 'logind_new_session' AS kind, unnest(regexp_extract(message,
         '(New) session\s+(\S+)\s+of user\s+(\S+)',
-        ['fit', 'session_id', 'user'])) FROM syslog_headers
+        ['fit', 'session_id', 'user'])) FROM line_headers
     UNION ALL BY NAME
     SELECT line_id, 22 AS place, 'logind_removed_session' AS kind, unnest(regexp_extract(message,
-        '(Removed) session\s+(\S+)', ['fit', 'session_id'])) FROM syslog_headers
+        '(Removed) session\s+(\S+)', ['fit', 'session_id'])) FROM line_headers
 ),
 first_fits AS (
     FROM tries WHERE fit <> '' QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY place) = 1
@@ -119,4 +119,4 @@ SELECT
     nullif(ruser, '') AS ruser,
     nullif(session_id, '') AS session_id,
     nullif(code, '') AS code
-FROM syslog_headers LEFT JOIN first_fits f USING (line_id)
+FROM line_headers LEFT JOIN first_fits f USING (line_id)

@@ -12,7 +12,7 @@ SELECT
     f.failed_last_5min,
     f.brute_force_flag,
     coalesce(s.success_after_fail, false) AS success_after_fail
-FROM syslog_headers h
+FROM line_headers h
 JOIN auth_lines USING (line_id)
 JOIN auth_classify c USING (line_id)
 JOIN auth_failures_5min f USING (line_id)

@@ -1,4 +1,4 @@
--- uses: windows_csv_scan, windows_severity, windows_failures_5min
+-- uses: windows_values, windows_severity, windows_failures_5min
 SELECT
     row_id AS record_id,
     w.timestamp,
@@ -19,6 +19,6 @@ SELECT
     0::DOUBLE AS duration_sec,
     raw_event_type,
     coalesce(process_name, logon_type_name, '') AS extra
-FROM windows_csv_scan w
+FROM windows_values w
 JOIN windows_severity s USING (row_id)
 JOIN windows_failures_5min USING (row_id)

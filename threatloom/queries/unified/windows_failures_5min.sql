@@ -1,5 +1,5 @@
--- uses: windows_csv_scan
-WITH failures AS (FROM windows_csv_scan WHERE event_id IN (4625, 4740)),
+-- uses: windows_values
+WITH failures AS (FROM windows_values WHERE event_id IN (4625, 4740)),
 counts AS (
     SELECT a.row_id, count(*) AS n
     FROM failures a
@@ -10,4 +10,4 @@ counts AS (
     GROUP BY a.row_id
 )
 SELECT row_id, timestamp, event_id, source_ip, coalesce(n, 0) AS failed_last_5min
-FROM windows_csv_scan LEFT JOIN counts USING (row_id)
+FROM windows_values LEFT JOIN counts USING (row_id)

@@ -1,4 +1,4 @@
--- uses: windows_csv_scan
+-- uses: windows_values
 WITH ratings(category, level, codes) AS (
     VALUES
         ('auth_success', 1, [4624]),
@@ -20,5 +20,5 @@ SELECT
     coalesce(category, 'win_other') AS event_type,
     coalesce(level, 1) AS severity,
     code IN (1102, 4648, 4672, 4698, 4720, 4726, 4740, 7045) AS is_anomaly_hint
-FROM windows_csv_scan
+FROM windows_values
 LEFT JOIN (SELECT category, level, unnest(codes) AS event_id FROM ratings) USING (event_id)
