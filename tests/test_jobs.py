@@ -145,6 +145,13 @@ def test_exporting_twice_leaves_readers_one_copy(spark, inputs, tmp_path):
     assert read_export(spark, str(tmp_path)).count() == RAW_EVENT_COUNT
 
 
+def test_a_load_can_do_without_the_export(spark, store, inputs):
+    assert main(["load", "--no-export", "--input", inputs.path, "--store", store.location]) == 0
+    assert store.events.read().count() == RAW_EVENT_COUNT
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, f"{store.location}/export")
+
+
 def test_running_only_the_rules_changes_nothing(finished, caplog):
     before = [table.read().inputFiles() for table in finished.tables.values()]
     with caplog.at_level(logging.INFO, "threatloom"):

@@ -152,6 +152,19 @@ def test_late_failures_add_and_raise_alerts_even_across_a_crash(spark, folders):
     assert sorted(tuples(watch.alerts.read())) == sorted(expected)
 
 
+def test_a_replayed_batch_of_failures_is_not_counted_twice(spark, folders):
+    (folders.landing / "auth.1").write_text("".join(f"{n}\t{failure('1.1')}\n" for n in range(5)))
+    watch = BruteForceWatch(spark, str(folders.target))
+    watch.alerts.upsert = crash_after(watch.alerts.upsert)
+    arriving = stream_source(spark, InputFolder(str(folders.landing), numbered=True), "linux")
+    with pytest.raises(Exception, match="stopped before"):
+        watch.start(arriving, Progress(str(folders.progress)), YEAR).awaitTermination()
+
+    (folders.landing / "auth.2").write_text(f"5\t{failure('1.1')}")
+    folders.catch_up("brute-force")
+    assert column(watch.alerts.read(), "failed_last_5min") == [5, 6]
+
+
 def test_ingest_takes_sources_as_they_appear(spark, folders):
     (folders.landing / "auth.log").write_text(f"1\t{login('1.1.1.1')}\n2\t# comment\n")
     folders.catch_up("ingest")

@@ -69,7 +69,8 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     if options.rules_only:
         load.run_rules_only(store)
     else:
-        load.run_load(store, _input_folder(options), options.batch, options.export)
+        inputs = _input_folder(options)
+        load.run_load(store, inputs, options.batch, options.export, export=not options.no_export)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
@@ -269,6 +270,7 @@ def _parser() -> ArgumentParser:
     add = command(_load, _input_options, _store_options)
     add("--batch", help="a name under which this input is loaded at most once")
     add("--export", help="the folder of the CSV export (default: in the store)")
+    add("--no-export", action="store_true", help="write no CSV export")
     add("--rules-only", action="store_true", help="load nothing; only run the rules")
 
     add = command(_export, _input_options)

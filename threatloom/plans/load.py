@@ -41,11 +41,13 @@ def run_load(
     inputs: InputFolder,
     batch_name: str | None = None,
     export_folder: str | None = None,
+    export: bool = True,
 ) -> LoadResult:
     """Load the input folder into the store, run the catalogue over the store and log the run.
 
     The events arrive all or not at all, so a load that stopped can simply be started again. With
-    `batch_name`, so can one that finished: its events are not loaded twice.
+    `batch_name`, so can one that finished: its events are not loaded twice. Unless `export` is
+    off, they also become the CSV export, which by default lies in the store.
     """
     store.prepare()
     batch = Batch(batch_name) if batch_name else None
@@ -55,10 +57,12 @@ def run_load(
         else:
             # One sort serves both the export and the ids.
             numbered, count = store.number_events(unified_events(store.spark, inputs))
-            exported = write_export(numbered, export_folder or f"{store.location}/export")
+            if export:
+                path = write_export(numbered, export_folder or f"{store.location}/export")
+                log.info("Exported the new events to %s", path)
             store.append_numbered_events(numbered, batch)
             counts.events_total = count
-            log.info("Loaded %d events and exported them to %s", count, exported)
+            log.info("Loaded %d events", count)
 
         events = store.events.read()
         rules = catalog.run_catalog(events, store.rules.read())
