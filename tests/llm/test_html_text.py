@@ -61,7 +61,8 @@ def test_held_out_blocks_are_classified_well(spark, tree):
 
 def test_a_tree_follows_the_callers_own_labels(spark):
     page = "<h1>Wanted</h1><p>Not wanted</p>"
-    own = html_text.fit_block_tree(labelled(spark, [(page, "Wanted"), (page, None), (None, "")] * 5))
+    examples = [(page, "Wanted"), (page, None), (None, "")] * 5
+    own = html_text.fit_block_tree(labelled(spark, examples))
     untrained = html_text.fit_block_tree(labelled(spark, []))
     rows = pages(spark, [(1, "u", page)])
     assert html_text.extract_main_text(rows, own).first().text == "Wanted"

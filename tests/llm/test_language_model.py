@@ -98,7 +98,8 @@ def test_word_order_is_learned(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (3, " \v\r\n"), (None, " Éa\xa0B \x1c Tie tie "), (None, "x" * 99_999)]
+    rows = [(1, None), (2, ""), (3, " \v\r\n"), (None, " Éa\xa0B \x1c Tie tie ")]
+    rows += [(None, "x" * 99_999)]
     rows += [*[(4, "a repeated row")] * 2, (5, prose(random.Random(10), 700_000))]
     _, unigram = unigram_scorer(text for _, text in rows)
     model = fit_language_model(documents(spark, rows), SMALL)

@@ -38,7 +38,8 @@ def test_the_query_equals_brute_force(spark, data_dir):
     for row in result:
         base = places(texts[row["doc_id"]], FAMILY_NAMES)
         starts, labels = [place[0] for place in base], {FAMILY_NAMES[p[2]].label for p in base}
-        assert (row["n_words"], row["n_base"]) == (len(plain_words(texts[row["doc_id"]])), len(base))
+        assert row["n_words"] == len(plain_words(texts[row["doc_id"]]))
+        assert row["n_base"] == len(base)
         assert row["first_word"] == min(starts, default=None)
         assert row["last_word"] == max(starts, default=None)
         assert row["base_labels"] == ",".join(sorted(labels))

@@ -118,7 +118,8 @@ def test_odd_rows_survive_packing_and_assembly(spark, vocabulary, ids_of):
         key: ids if fills[key].bit_count() == 1 else ids.ljust(4 * 48, b"\0")
         for key, ids in contents.items()
     }
-    assert {s["sequence_id"]: s["ids"] for s in records(assemble_sequences(packed, small))} == padded
+    sequences = records(assemble_sequences(packed, small))
+    assert {sequence["sequence_id"]: sequence["ids"] for sequence in sequences} == padded
 
 
 def test_an_empty_table(spark, vocabulary):

@@ -110,12 +110,13 @@ def test_odd_rows(spark):
     long_text = prose(random.Random(8), 300_000)
     rows = [
         *[(9, None), (7, ""), (8, " \t\n"), (None, None)],
-        *[(1, "One  two"), (2, "one two"), (3, "one\xa0two É"), (None, "five words tie two hashes")],
+        *[(1, "One  two"), (2, "one two"), (3, "one\xa0two É")],
+        (None, "five words tie two hashes"),
         *[(4, "a row that is repeated")] * 3,
         *[(6, long_text), (5, f"{long_text} and more")],
     ]
     docs = documents(spark, rows)
-    found = [(doc_id, value % 2**64, first) for doc_id, value, first in tuples(near_duplicates(docs))]
+    found = [(id_, value % 2**64, first) for id_, value, first in tuples(near_duplicates(docs))]
     assert Counter(found) == Counter(brute_force(rows))
 
     kept = drop_near_duplicates(docs)

@@ -43,7 +43,8 @@ def test_the_query_gives_each_pages_size_and_digest(spark, data_dir):
 
 
 def test_odd_payloads_come_back_whole_with_running_digests(spark, tmp_path):
-    htmls = ["é" * 1500, "x" * 1000, "\r\n\r\nWARC/1.1\r\n\0", prose(random.Random(13), 100_000), ""]
+    htmls = ["é" * 1500, "x" * 1000, "\r\n\r\nWARC/1.1\r\n\0", ""]
+    htmls.append(prose(random.Random(13), 100_000))
     url = "http://a.example/é b\r\nWARC-Type: forged"
     chunks = round_trip(spark, [(n, url, html) for n, html in enumerate(htmls)], tmp_path / "a b%")
     payloads = [b""] * len(htmls)
@@ -61,10 +62,11 @@ def test_odd_payloads_come_back_whole_with_running_digests(spark, tmp_path):
 
 @pytest.mark.parametrize("least", [0, 1])
 def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path, least):
-    rows = [(3, "u", "same"), *[(2, None, "same")] * 2, (None, "u", "same"), (5, "", None), (4, "u", "")]
+    rows = [(3, "u", "same"), *[(2, None, "same")] * 2, (None, "u", "same")]
+    rows += [(5, "", None), (4, "u", "")]
     summary = warc.summarise_records(round_trip(spark, rows, tmp_path, min_revisit_bytes=least))
-    found = summary.select("page_id", "record_type", "original_page_id", "payload_bytes", "verified")
-    assert Counter(tuples(found)) == {
+    shown = ("page_id", "record_type", "original_page_id", "payload_bytes", "verified")
+    assert Counter(tuples(summary.select(*shown))) == {
         (2, "response", None, 4, True): 2,
         (3, "revisit", 2, 4, True): 1,
         (None, "revisit", 2, 4, True): 1,
@@ -111,7 +113,8 @@ def test_a_huge_record_is_never_held_in_memory(tmp_path):
     with open(tmp_path / "huge", "wb") as stream:
         writer = RecordWriter(stream, level=1)
         for number in range(count):
-            writer.write(record | {"chunk_no": number, "is_last": number == count - 1, "data": data})
+            place = {"chunk_no": number, "is_last": number == count - 1}
+            writer.write({**record, **place, "data": data})
         with pytest.raises(WarcError, match="out of order"):
             writer.write(record | {"chunk_no": 1})
     with gzip.open(tmp_path / "huge") as stream:

@@ -32,8 +32,9 @@ def grow(
     if impurity == np.inf:
         return majority
     low = values[:, best] <= threshold
-    sides = [grow(values[side], labels[side], features, depth - 1, min_leaf) for side in (low, ~low)]
-    return sides[0] if sides[0] == sides[1] else Split(features[best], threshold, *sides)
+    at_most = grow(values[low], labels[low], features, depth - 1, min_leaf)
+    above = grow(values[~low], labels[~low], features, depth - 1, min_leaf)
+    return above if at_most == above else Split(features[best], threshold, at_most, above)
 
 
 def as_column(tree: Tree, features: Mapping[str, Column]) -> Column:

@@ -29,9 +29,9 @@ from threatloom.operators.frames import literal_frame
 # The tree is fitted to at most this many labelled blocks, chosen by a hash.
 MAX_TRAINING_BLOCKS = 50_000
 
-_MARKS = ("is_heading", "in_article", "in_header", "in_furniture")
+_MARKS = dict.fromkeys(("is_heading", "in_article", "in_header", "in_furniture"), pa.bool_())
 _MEASURES = {"words": pa.int32(), "link_density": pa.float64()}
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), **_MEASURES, **dict.fromkeys(_MARKS, pa.bool_())}))
+_BLOCKS = pa.list_(pa.struct({"text": pa.string(), **_MEASURES, **_MARKS}))
 _STEP_BYTES = 1 << 20
 
 
@@ -95,7 +95,8 @@ def _with_blocks(pages: DataFrame) -> DataFrame:
         for htmls in batches:
             parts = steps(pc.binary_length(htmls).to_numpy(), _STEP_BYTES)
             read = ([reader.read(html) for html in htmls[part].to_pylist()] for part in parts)
-            yield pa.chunked_array([pa.array(each, _BLOCKS) for each in read], _BLOCKS).combine_chunks()
+            arrays = [pa.array(each, _BLOCKS) for each in read]
+            yield pa.chunked_array(arrays, _BLOCKS).combine_chunks()
 
     has_article = F.exists("blocks", lambda block: block["in_article"] & ~block["in_furniture"])
     return pages.withColumn("blocks", cut_into_blocks(valid_text("html"))).withColumn(

@@ -108,11 +108,12 @@ def _bands(votes: DataFrame) -> DataFrame:
 
 
 def _verify(bands: DataFrame) -> DataFrame:
-    """Walk each band's votes, keep those that advance in both texts, and measure what they cover."""
+    """Walk each band's votes, keep those that advance in both texts, and count their words."""
     k = F.col("template.k")
 
     def reached(end: Column, template_end: Column, shared: Column) -> Column:
-        return F.struct(end.alias("end"), template_end.alias("template_end"), shared.alias("shared"))
+        ends = (end.alias("end"), template_end.alias("template_end"))
+        return F.struct(*ends, shared.alias("shared"))
 
     def advance(so_far: Column, vote: Column) -> Column:
         end, template_end = vote["position"] + k, vote["offset"] + k

@@ -53,10 +53,13 @@ class LogBilinear:
             scores = inputs.take(rows[:, :-1], axis=0).reshape(len(rows), -1) @ mixing @ transposed
             scores -= scores.max()
             chosen = scores[np.arange(len(rows)), rows[:, -1]]
-            result[start : start + len(rows)] += chosen - np.log(np.exp(scores, out=scores) @ weight)
+            totals = np.exp(scores, out=scores) @ weight
+            result[start : start + len(rows)] += chosen - np.log(totals)
         return result
 
-    def trained(self, chunks: Iterable[np.ndarray], rate: float, seed: int) -> tuple[np.ndarray, int]:
+    def trained(
+        self, chunks: Iterable[np.ndarray], rate: float, seed: int
+    ) -> tuple[np.ndarray, int]:
         """The parameters after one pass of AdaGrad over chunks of n-grams, and their number."""
         random = np.random.default_rng(seed)
         parameters, seen = self.parameters.copy(), 0
@@ -75,7 +78,7 @@ class LogBilinear:
         return parameters, seen
 
     def gradient(self, parameters: np.ndarray, ngrams: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the contrastive log-likelihood; `noise` has a row per group of n-grams."""
+        """The contrastive log-likelihood's gradient. `noise` has a row per group of n-grams."""
         inputs, mixing, outputs, bias = self._matrices(parameters)
         contexts, targets = ngrams[:, :-1], ngrams[:, -1]
         history = inputs.take(contexts, axis=0).reshape(len(ngrams), -1)

@@ -151,8 +151,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from benchmark items, and from which."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return contamination_report(documents, benchmark).select(
+    documents = read_table(spark, data_dir, "documents")
+    return contamination_report(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

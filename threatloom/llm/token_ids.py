@@ -68,11 +68,10 @@ class TextEncoder:
         words = occurrences.dictionary
         stems = pc.ascii_rtrim(words, _WORD_ENDINGS)
         plain = pc.match_substring_regex(stems, f"^[{_LATIN_LETTERS}]+$")
-        ids = pc.binary_join_element_wise(
-            self._letter_runs.look_up(pc.if_else(plain, pc.utf8_lower(stems), "")),
-            self._other_words.look_up(pc.if_else(plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words)),
-            b"",
-        )
+        letters = pc.if_else(plain, pc.utf8_lower(stems), "")
+        rest = pc.if_else(plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words)
+        parts = (self._letter_runs.look_up(letters), self._other_words.look_up(rest))
+        ids = pc.binary_join_element_wise(*parts, b"")
         per_text = pa.ListArray.from_arrays(split.offsets, ids.take(occurrences.indices))
         return pc.binary_join(per_text, b"")
 
@@ -86,7 +85,9 @@ class TextEncoder:
         """A letter as the tokenizer's model gets to see it."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         normal = normalizer.normalize_str(letter) if normalizer else letter
-        return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+        if splitter is None:
+            return normal
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normal))
 
 
 class _Memory:

@@ -67,13 +67,13 @@ def search(
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
 
-    id_range = F.floor(F.col("vec_id") / layout.block_vectors)
-    sharded = vectors.select(
-        "*", F.pmod(F.xxhash64(id_range), F.lit(shards)).alias("shard"), every(groups).alias("group")
-    )
-    grouped = queries.select(
-        "*", every(shards).alias("shard"), F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")
-    )
+    def one_of(count: int, by: Column) -> Column:
+        return F.pmod(F.xxhash64(by), F.lit(count))
+
+    vec_id = F.col("vec_id")
+    own_shard = one_of(shards, F.floor(vec_id / layout.block_vectors))
+    sharded = vectors.withColumn("shard", own_shard).withColumn("group", every(groups))
+    grouped = queries.withColumn("shard", every(shards)).withColumn("group", one_of(groups, vec_id))
 
     def search_shard(asked: pa.Table, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")

@@ -106,7 +106,8 @@ def write_archives(
 
     A record's chunks must be adjacent and in order, as `chunk_pages` and `read_archives` leave
     them; after a shuffle, repartition by `record_id` and sort by it and `chunk_no`. Blanks and
-    control characters in header values are percent-encoded. An empty table gives no files.
+    control characters in header values are percent-encoded, and every payload gets the HTTP header
+    of an HTML page. An empty table gives no files.
 
     The list of files is committed as `_manifest` in the folder, which must not have one yet. A
     lost or repeated task may leave further files, but they never enter the manifest.
