@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -63,6 +64,13 @@ def test_odd_texts_and_any_script(spark):
     assert kept.columns == docs.columns and kept.count() == 8
 
 
+def test_texts_in_a_script_that_was_not_learned_are_mostly_turned_away(spark):
+    draw = random.Random(15)
+    greek = [(n, "".join(draw.choices("αβγδεζηθικλμνξοπρστυφχψω ", k=60))) for n in range(100)]
+    kept = keep_identified(documents(spark, greek), fit_profiles(documents(spark, LABELLED)))
+    assert kept.count() < 20
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "sv"), (2, "same words", "da")])
     for (verdict,) in tuples(docs.select(predict_language(fit_profiles(docs)))):

@@ -168,11 +168,17 @@ def predict_language(profiles: Profiles, text: str = "text") -> Column:
     return nearest_language(valid_text(text))
 
 
-def keep_identified(documents: DataFrame, profiles: Profiles, min_score: float = 0) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, profiles: Profiles, min_score: float | None = None
+) -> DataFrame:
     """The rows, with all their columns, whose `text` scores above `min_score` for some language.
 
-    Undetermined texts score 0, so they go in any case. Repeated rows are judged alike.
+    The default is two standard deviations of the cosine between unrelated vectors, which turns
+    away most texts in scripts that were not learned. Undetermined texts score 0, so they go in any
+    case. Repeated rows are judged alike.
     """
+    if min_score is None:
+        min_score = 2 / profiles.encoder.dimensions**0.5
     return documents.where(predict_language(profiles)["score"] > max(min_score, 0))
 
 
