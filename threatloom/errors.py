@@ -1,13 +1,65 @@
 """Failures of Spark jobs, for the jobs that report them and go on."""
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark import SparkContext
+from pyspark.errors import AnalysisException, PySparkException, PythonException
 
 # PySpark translates only some of the JVM's exceptions; the others arrive wrapped.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# The SQLSTATE classes that blame a query: unsupported feature, cardinality, bad data, invalid
+# statement, limit exceeded, and an error raised on purpose.
+_QUERY_STATES = ("0A", "21", "22", "42", "54", "P0")
+# What Spark's functions throw where they give no SQLSTATE.
+_QUERY_THROWABLES = (
+    "java.lang.ArithmeticException",
+    "java.lang.IllegalArgumentException",
+    "java.lang.IndexOutOfBoundsException",
+    "java.lang.NegativeArraySizeException",
+    "java.lang.StackOverflowError",
+    "java.time.DateTimeException",
+    "org.apache.spark.SparkRuntimeException",
+)
+
 
 def first_line(error: Exception) -> str:
     """What went wrong, without the plan or the stack trace that follows."""
+    if isinstance(error, PythonException):
+        return str(error).strip().rpartition("\n")[2]
     cause = error.java_exception if isinstance(error, Py4JJavaError) else error
     return str(cause).strip().partition("\n")[0]
+
+
+def is_fault_of_query(error: Exception) -> bool:
+    """Whether a query failed by its own doing, and not that of its files or of the cluster.
+
+    Only error classes and causes count. Messages may quote the query or its data.
+    """
+    if isinstance(error, AnalysisException):
+        return True
+    blamed = False
+    for cause in _causes(error):
+        classified = _is_a(cause, "org.apache.spark.SparkThrowable")
+        condition, state = (cause.getCondition(), cause.getSqlState()) if classified else ("", "")
+        if (condition or "").startswith("FAILED_READ_FILE"):
+            return False
+        if (state or "").startswith(_QUERY_STATES):
+            return True
+        if _is_a(cause, "java.io.IOException"):
+            return False
+        blamed |= any(_is_a(cause, name) for name in _QUERY_THROWABLES)
+    return blamed
+
+
+def _causes(error: Exception) -> Iterator[JavaObject]:
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        yield cause
+        cause = cause.getCause()
+
+
+def _is_a(throwable: JavaObject, class_name: str) -> bool:
+    return is_instance_of(SparkContext._gateway, throwable, class_name)

@@ -12,6 +12,7 @@ from threatloom.operators import flows, syslog
 from threatloom.operators.frames import empty_frame, union_all, with_totals
 from threatloom.schemas import LONG, SOURCES, STRING, schema_of
 from threatloom.scratch import checkpoint
+from threatloom.sources.csv_records import damage_report
 from threatloom.sources.raw import InputFolder
 
 log = logging.getLogger(__name__)
@@ -21,18 +22,24 @@ _MIX = schema_of(source=STRING, value=STRING, n=LONG, source_rows=LONG)
 
 @dataclass(frozen=True)
 class Validation:
-    """`mix` counts each source's kinds, labels or codes. `problems` says why a source has none."""
+    """`mix` counts each source's kinds, labels or codes. `problems` says why a source has none.
+
+    `damaged_files` have an unclosed quote, and the names of `stray_files` fit no source.
+    """
 
     mix: DataFrame
     problems: dict[str, str]
+    damaged_files: list[str]
+    stray_files: list[str]
 
 
 def validate_sources(spark: SparkSession, inputs: InputFolder) -> Validation:
     """Read every source to its end. One that is missing or unreadable does not stop the others."""
-    mixes, problems = [empty_frame(spark, _MIX)], {}
+    mixes, problems, damaged = [empty_frame(spark, _MIX)], {}, damage_report(spark)
+    strays = inputs.report_strays(spark)
     for source in SOURCES:
         try:
-            rows = inputs.read(spark, source)
+            rows = inputs.read(spark, source, damaged)
             if rows is None:
                 problems[source] = "no files"
             else:
@@ -40,7 +47,7 @@ def validate_sources(spark: SparkSession, inputs: InputFolder) -> Validation:
         except SPARK_ERRORS as error:
             problems[source] = first_line(error)
             log.warning("Cannot read the %s source: %s", source, problems[source])
-    return Validation(union_all(mixes), problems)
+    return Validation(union_all(mixes), problems, sorted(damaged.value), strays)
 
 
 def _values(source: str, rows: DataFrame, year: int | None) -> DataFrame:

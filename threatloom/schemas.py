@@ -1,5 +1,7 @@
 """Schemas of the raw inputs and of the stored tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -33,6 +35,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def only(schema: StructType, names: Iterable[str]) -> StructType:
+    """Some of a schema's columns."""
+    return schema_of(**{name: schema[name].dataType for name in names})
+
+
 def as_cells(typed: StructType) -> StructType:
     """The same columns as they stand in a CSV file: text, apart from `row_id`."""
     return schema_of(**{name: LONG if name == "row_id" else STRING for name in typed.names})

@@ -1,11 +1,23 @@
-"""Streams over folders in which files keep arriving."""
+"""Streams over folders in which files keep arriving, and over the commits of a table."""
 
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import dataset
+from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from threatloom import schemas
-from threatloom.sources.raw import SOURCE_PATTERNS, InputFolder, as_log_lines, csv_options
+from threatloom.sources.csv_records import POSITION, cells_of_whole_files
+from threatloom.sources.files import Files
+from threatloom.sources.raw import CSV_OPTIONS, SOURCE_PATTERNS, InputFolder, as_log_lines
+from threatloom.sources.table import Table
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -16,22 +28,86 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def stream_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, such as events or replies."""
+    """The rows of the Parquet files that arrive in a folder, such as events or replies.
+
+    If the files that are there already lack a column of `schema`, the folder is refused.
+    """
+    try:
+        present = spark.read.parquet(folder, recursiveFileLookup=True).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        present = schema.names
+    if missing := [name for name in schema.names if name not in present]:
+        raise ValueError(f"the files in {folder} lack the columns {', '.join(missing)}")
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
+def stream_table(
+    table: Table, columns: Sequence[str], commits_per_batch: int | None = None
+) -> DataFrame:
+    """These columns of the rows that are adopted by or appended to a table, each once.
+
+    The stream follows the commit files, so it sees nothing of an unfinished write, and no row
+    again after a rewrite. Tasks open the files of each commit with `pyarrow.fs`.
+    """
+    if table.merge_every:
+        raise ValueError("a table that merges its appends cannot be followed")
+    spark, schema = table.spark, schemas.only(table.schema, columns)
+    in_arrow = to_arrow_schema(schema)
+    in_folders = pa.schema(field for field in in_arrow if field.name in table.partition_by)
+
+    def open_files(folder: str, file: str | None = None) -> dataset.Dataset:
+        uri = quote(folder, safe=":/@").replace("s3a://", "s3://", 1)
+        file_system, base = FileSystem.from_uri(uri)
+        return dataset.dataset(
+            [file] if file else base,
+            in_arrow,
+            filesystem=file_system,
+            partitioning=dataset.partitioning(in_folders, flavor="hive"),
+            partition_base_dir=base,
+        )
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if files := open_files(**row).files:
+                yield pa.record_batch({"folder": [row["folder"]] * len(files), "file": files})
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield from open_files(**row).to_batches(batch_readahead=1, use_threads=False)
+
+    commits = _reader(spark, commits_per_batch).schema("added string")
+    added, data = F.col("added"), F.lit(f"{Files(spark).absolute(table.path)}/data/")
+    return (
+        commits.json(f"{table.path}/versions")
+        .dropna()
+        .select(F.when(added.contains("/"), added).otherwise(F.concat(data, added)).alias("folder"))
+        .mapInArrow(list_files, "folder string, file string")
+        .repartition("file")
+        .mapInArrow(read_files, schema)
+    )
+
+
 def stream_source(
     spark: SparkSession, inputs: InputFolder, source: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One source's log lines or text cells. The folder need not have any of its files yet."""
+    """One source's log lines or text cells. The folder need not have any of its files yet.
+
+    A CSV file whose cells may hold line breaks is read at once, so it must fit in a task's memory.
+    """
     if not inputs.numbered:
         raise ValueError("streamed files must be numbered, so that ids stay the same on a restart")
     reader = _reader(spark, files_per_batch)
     pattern = f"{inputs.path}/{SOURCE_PATTERNS[source]}"
     if source == "linux":
-        return as_log_lines(reader.text(pattern), numbered=True)
-    if source == "network":
-        schema, multiline = schemas.FLOW_CELLS, inputs.multiline_flows
-    else:
-        schema, multiline = schemas.WINDOWS_CELLS, True
-    return reader.schema(schema).options(**csv_options(multiline)).csv(pattern)
+        depth = Files(spark).absolute(inputs.path).count("/")
+        entry = F.get(F.split("_metadata.file_path", "/"), depth + 1)
+        text = reader.text(pattern)
+        for other in ("network", "windows"):
+            text = text.where(~entry.like(SOURCE_PATTERNS[other].replace("*", "%")))
+        return as_log_lines(text, numbered=True)
+    schema = schemas.FLOW_CELLS if source == "network" else schemas.WINDOWS_CELLS
+    if source == "network" and not inputs.multiline_flows:
+        return reader.schema(schema).options(**CSV_OPTIONS).csv(pattern)
+    return cells_of_whole_files(reader.text(pattern, wholetext=True), schema).drop(POSITION)
