@@ -49,7 +49,9 @@ def test_numbers_agree_with_exact_decimal_arithmetic(spark):
 def test_sums_are_exact_before_they_are_cut(spark):
     sums = {
         "700|33": 733, "733.6|0.5": 734, "0.7|0.3": 1, "-40|0.5": -39, "n.a.|5": 5, "|": 0,
-        "9007199254740993|0.5": 9007199254740993, "9e18|9e18": 0,
+        "9007199254740993|0.5": 9007199254740993, "9e18|9e18": 2**63 - 1, "1e19|5": 2**63 - 1,
+        "-1e400|7": -(2**63), "1e19|-9000000000000000001": 10**18 - 1, "1e400|-1e400": 0,
+        "9223372036854775806.5|0.4": 2**63 - 2, f"{10**35 + 3}|-1e35": 3, "1e-999999999|2": 2,
     }
 
     def total(pair):

@@ -6,8 +6,9 @@ stands behind a test of the cell's shape.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
+from threatloom.functions.columns import first_match
 from threatloom.schemas import DOUBLE, LONG, TIMESTAMP
 
 _NUMBER = r"^ *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -18,6 +19,9 @@ _TOO_PRECISE = _NOT_ZERO + "[0-9.]{19,}[1-9]"
 
 # Holds every 64-bit integer, with as many decimal places again.
 _EXACT = DecimalType(38, 19)
+# The types in which amounts of up to so many digits are added.
+_SUM_TYPES = {18: DecimalType(37, 19), 25: DecimalType(37, 12), 37: DecimalType(37, 0)}
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _DAY_FIRST_TIME = rf"(?s)^ *+([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}}) ({_CLOCK}) *+\z"
@@ -64,10 +68,28 @@ def truncated_number(cell: Column) -> Column:
 
 
 def truncated_sum(first: Column, second: Column) -> Column:
-    """The exact sum of two cells, cut toward zero. Bad cells, and a sum beyond 64 bits, are 0."""
-    exact = F.try_add(*(F.coalesce(_exact_number(cell), F.lit(0)) for cell in (first, second)))
-    plain = _short_integer(first) + _short_integer(second)
-    return F.coalesce(plain, exact.try_cast(LONG), F.lit(0))
+    """The sum of two cells, cut toward zero and held within the 64-bit limits. Bad cells are 0.
+
+    It is exact for amounts of up to 37 digits; larger ones are added in floating point.
+    """
+
+    def clamped(total: Column) -> Column:
+        return F.greatest(F.least(total, F.lit(_HIGHEST)), F.lit(_LOWEST)).try_cast(LONG)
+
+    def add(amounts: Column) -> Column:
+        def total(kind: DataType) -> Column:
+            return F.try_add(*(F.get(amounts, side).try_cast(kind) for side in (0, 1)))
+
+        size = F.array_max(F.transform(amounts, lambda amount: F.abs(amount.try_cast(DOUBLE))))
+        exact = [(size < 10.0**digits, clamped(total(kind))) for digits, kind in _SUM_TYPES.items()]
+        return first_match(exact, clamped(F.nanvl(total(DOUBLE), F.lit(0.0))))
+
+    def amount(cell: Column) -> Column:
+        counts = F.when(_shaped(cell, _NUMBER), F.abs(cell.try_cast(DOUBLE)) >= 1e-19)
+        return F.when(counts, cell).otherwise("0")
+
+    general = F.transform(F.array(F.transform(F.array(first, second), amount)), add)
+    return F.coalesce(_short_integer(first) + _short_integer(second), F.get(general, 0))
 
 
 def iso_time(cell: Column) -> Column:
