@@ -1,6 +1,7 @@
 """All log lines in this file, the damaged ones too, are made up for the tests."""
 
 import random
+import re
 import time
 from datetime import UTC, datetime
 
@@ -17,7 +18,7 @@ from tests.helpers import (
     records,
     tuples,
 )
-from threatloom.operators import syslog
+from threatloom.operators import auth_kinds, syslog
 from threatloom.operators.auth_kinds import FIELDS, KINDS
 from threatloom.queries.statements import load_statements
 
@@ -126,6 +127,44 @@ def test_a_crafted_command_cannot_stall_the_parser(spark):
     assert time.monotonic() - started < 20
 
 
+PLAIN_PATTERNS = {
+    "sudo_command": r"(\S+)\s*:(?:.*?TTY=(\S+))?(?:.*?PWD=(\S+))?(?:.*?USER=(\S+))?"
+    r"(?:.*?COMMAND=(.+))?\Z",
+    "pam_unknown_user": r"pam_unix\(([^:]+):auth\):\s+check pass;\s+user unknown",
+}
+
+
+@pytest.mark.parametrize(
+    "name, pieces",
+    [
+        ("sudo_command", [*"a::  ", "TTY=", "PWD=", "USER=", "COMMAND="]),
+        ("pam_unknown_user", [*"a: ", "pam_unix(", ":auth):", ":auth): check pass; user unknown"]),
+    ],
+)
+def test_the_linear_patterns_capture_what_the_plain_ones_do(name, pieces):
+    (kind,) = (kind for kind in auth_kinds.KINDS if kind.name == name)
+    linear, plain = re.compile(kind.pattern.replace(r"\z", r"\Z")), re.compile(PLAIN_PATTERNS[name])
+    draw = random.Random(9)
+    for _ in range(100_000):
+        message = "".join(draw.choices(pieces, k=draw.randint(1, 14)))
+        found, expected = linear.match(message), plain.search(message)
+        assert bool(found) == bool(expected), message
+        if found:
+            captured = {pair for pair in zip(kind.fields, found.groups()) if pair[1]}
+            fields = dict.fromkeys(kind.fields)
+            assert captured == {pair for pair in zip(fields, expected.groups()) if pair[1]}, message
+
+
+def test_long_crafted_lines_take_linear_time(spark):
+    pieces = ["a: ", "a:", "a : TTY=", "USER=", ":PWD=", "pam_unix(", "pam_unix(a:auth):", " "]
+    ends = ["x", " x", " :", " COMMAND=x", ": :auth) check pass; x"]
+    messages = [f"a: {piece * (100_000 // len(piece))}{end}" for piece in pieces for end in ends]
+    lines = log_lines(spark, (log_line(message, process="sudo") for message in messages))
+    started = time.monotonic()
+    assert len(tuples(syslog.parse_auth_log(lines, YEAR))) == len(messages)
+    assert time.monotonic() - started < len(messages)
+
+
 def test_an_unlisted_kind_is_refused(lines):
     with pytest.raises(ValueError, match="telnet"):
         syslog.parse_auth_log(lines, YEAR, ["telnet"])

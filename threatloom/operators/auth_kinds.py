@@ -9,7 +9,8 @@ class Kind:
 
     `fields` names the groups of `pattern`, in order. Every message that fits contains one of the
     `keywords`, which are much cheaper to look for than the pattern. If `process` is set, it must
-    occur in the name of the process that logged the message, in any case.
+    occur in the name of the process that logged the message, in any case. A pattern is looked
+    for anywhere in the message, unless it is `anchored` and finds its own way from the start.
     """
 
     name: str
@@ -19,8 +20,47 @@ class Kind:
     pattern: str
     fields: tuple[str, ...]
     process: str | None = None
+    anchored: bool = False
 
 
+# Attackers write these lines, so every pattern must take linear time. The plain form of a sudo
+# command does not, since it looks for the end of the line anew after every colon and every key:
+#     (\S+)\s*:(?:.*?TTY=(\S+))?(?:.*?PWD=(\S+))?(?:.*?USER=(\S+))?(?:.*?COMMAND=(.+))?\z
+# The form below gives the same groups, but asks only once per part whether the rest can fit.
+_TO_LAST_WORD = r"(?>.*\s|)"
+
+
+def _rest_fits(keys: str) -> str:
+    """The line ends here, or with a command, or with the value of one of these keys."""
+    return rf"(?=\z|.*?COMMAND=.|{_TO_LAST_WORD}\S*?(?:{keys})=\S)"
+
+
+def _sudo_setting(key: str, later_keys: str) -> str:
+    """The key's first value, whole or up to a command inside it, or else one that ends the line."""
+    value = rf"\S++{_rest_fits(later_keys)}|\S+(?=COMMAND=.)"
+    return rf"(?>(?>.*?{key}=(?=\S))({value})|{_TO_LAST_WORD}\S*?{key}=(\S++)|)"
+
+
+_SUDO_USER = (
+    # The first word with a colon in or after it, up to the last colon after which the rest fits,
+    r"(?>(?>.*?(?<!\S)(?=\S+?:|\S++\s++:))("
+    rf"\S++(?=\s++:{_rest_fits('TTY|PWD|USER')})"
+    rf"|(?>\S+(?=:))(?=:{_rest_fits('TTY|PWD|USER')})"
+    r"|(?=\S++\z)\S+(?=:[^\s:]*?(?:TTY|PWD|USER|COMMAND)=.)"
+    r"|\S+(?=:[^\s:]*?COMMAND=.)"
+    # or else the word before a colon that ends the line.
+    r")|.*?(?<!\S)(\S+(?=\s*+:\z)))\s*+:"
+)
+_SUDO_COMMAND = (
+    _SUDO_USER
+    + _sudo_setting("TTY", "PWD|USER")
+    + _sudo_setting("PWD", "USER")
+    + _sudo_setting("USER", "COMMAND")
+    + r"(?:.*?COMMAND=(.+))?\z"
+)
+# A service has no colon, so only the first `pam_unix(` between two colons need be tried.
+_PAM_AUTH = r"(?:.*?:)??(?>[^:]*?pam_unix\()([^:]++):auth\):"
+
 # The messages of sshd, sudo, su, PAM, cron, the account tools and logind. The first fit wins.
 KINDS = (
     Kind(
@@ -104,14 +144,11 @@ KINDS = (
         severity=2,
         process="sudo",
         keywords=(":",),
-        # The look-arounds change no match. They skip a part when nothing after it could reach the
-        # end of the line; else a command full of these keys would take hours to backtrack through.
-        pattern=r"(?<!\S)(\S+)\s*:"
-        r"(?:(?=.*?(?:COMMAND=.|(?:TTY|PWD|USER)=\S++\z)).*?TTY=(\S+))?"
-        r"(?:(?=.*?(?:COMMAND=.|(?:PWD|USER)=\S++\z)).*?PWD=(\S+))?"
-        r"(?:(?=.*?(?:COMMAND=.|USER=\S++\z)).*?USER=(\S+))?"
-        r"(?:.*?COMMAND=(.+))?\z",
-        fields=("user", "tty", "pwd", "target_user", "command"),
+        pattern=_SUDO_COMMAND,
+        fields=(
+            "user", "user", "tty", "tty", "pwd", "pwd", "target_user", "target_user", "command",
+        ),
+        anchored=True,
     ),
     Kind(
         name="sudo_auth_failure",
@@ -154,17 +191,19 @@ KINDS = (
         event_type="auth_failure",
         severity=3,
         keywords=(":auth)",),
-        pattern=r"pam_unix\(([^:]+):auth\):\s+authentication failure"
+        pattern=rf"{_PAM_AUTH}\s+authentication failure"
         r"(?:.*?user=(\S+))?(?:.*?rhost=([0-9.]+))?",
         fields=("service", "user", "ip"),
+        anchored=True,
     ),
     Kind(
         name="pam_unknown_user",
         event_type="auth_failure",
         severity=2,
         keywords=("check pass;",),
-        pattern=r"pam_unix\(([^:]+):auth\):\s+check pass;\s+user unknown",
+        pattern=rf"{_PAM_AUTH}\s+check pass;\s+user unknown",
         fields=("service",),
+        anchored=True,
     ),
     Kind(
         name="pam_tally",

@@ -106,8 +106,12 @@ def _may_be(kind: Kind, process: Column, message: Column) -> Column:
 
 def _kind_of_message() -> Column:
     process, message = F.col("process"), F.col("message")
-    fits = [(_may_be(k, process, message) & matches(message, k.pattern), k.name) for k in KINDS]
-    return first_match(fits, auth_kinds.UNKNOWN)
+
+    def fits(kind: Kind) -> Column:
+        pattern = f"^{kind.pattern}" if kind.anchored else kind.pattern
+        return _may_be(kind, process, message) & matches(message, pattern)
+
+    return first_match(((fits(kind), kind.name) for kind in KINDS), auth_kinds.UNKNOWN)
 
 
 def _with_fields(classified: DataFrame, kinds: Sequence[Kind], fields: Sequence[str]) -> DataFrame:
@@ -118,7 +122,7 @@ def _with_fields(classified: DataFrame, kinds: Sequence[Kind], fields: Sequence[
     """
     if not fields:
         return classified
-    branches = "|".join(f"{kind.name} .*?{kind.pattern}" for kind in kinds)
+    branches = "|".join(f"{k.name} {'' if k.anchored else '.*?'}{k.pattern}" for k in kinds)
     groups = [name for kind in kinds for name in kind.fields]
     values = captures(F.concat_ws(" ", "kind", "message"), branches, groups, fields)
     columns = {name: _typed(name, F.get("_values", index)) for index, name in enumerate(fields)}
