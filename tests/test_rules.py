@@ -44,6 +44,13 @@ def test_the_first_rule_wins_not_the_most_severe(spark, five_events):
     [
         ("SELECT id FROM events WHERE id = 1;\n", [1]),
         ("select id from events where id = 1 -- {why}", [1]),
+        ("SELECT id FROM events WHERE severity=5; -- note", [5]),
+        ("select id from events where \"user\" = 'u2'", [2]),
+        ("select id from events where \"user\" <> 'u2' and '--;' = '--;';", [1, 3, 4, 5]),
+        ("select max(id) from events", [5]),
+        ("select row_number() over (order by id) from events where id > 3", [1, 2]),
+        ("select * from events e where e.id = 3", [3]),
+        ("select id + 10 from events", [11, 12, 13, 14, 15]),
         ("select id from events where id > 1 order by id limit 2", [2, 3]),
         ("select id from events where id = 1 union all select 9", [1, 9]),
         ("select id from events where events.id = 2", [2]),
@@ -88,6 +95,31 @@ def test_broken_rules_are_reported_and_cost_the_others_nothing(spark, five_event
         assert rule.error and any(rule.error in message for message in caplog.messages)
 
 
+def test_a_rule_is_judged_by_its_error_and_not_by_its_words(spark, five_events):
+    broken = [
+        "SELECT id FROM events WHERE message LIKE '%No space left on device%'",
+        "select id from events where int(concat('FetchFailed FAILED_READ_FILE', user)) = 1",
+        "select id from events where raise_error('ExecutorLostFailure') is null",
+        "SELECT id FROM events WHERE severity=5) UNION (SELECT 1",
+    ]
+    run = run_catalog(five_events, catalog(spark, *broken, "select id from events where id = 2"))
+    assert len(run.skipped) == len(broken) and column(run.hits, "event_id") == [2]
+
+
+def test_a_rule_reads_nothing_but_the_events(spark, five_events, tmp_path):
+    (tmp_path / "private.txt").write_text("7")
+    spark.range(1).createOrReplaceTempView("own_view")
+    spark.range(1).createOrReplaceGlobalTempView("shared_view")
+    five_events.write.saveAsTable("kept_events")
+    others = [f"text.`{tmp_path}`", "own_view", "global_temp.shared_view", "kept_events"]
+    prying = [f"select 1 from {table}" for table in others]
+    prying.append("select id from events where id in (table global_temp.shared_view)")
+    rules = catalog(spark, *prying, "select max(id) from events")
+    run = run_catalog(spark.table("kept_events"), rules)
+    assert len(run.skipped) == len(prying) and column(run.hits, "event_id") == [5]
+    assert spark.sql('select "text"').first()[0] == "text"
+
+
 def test_the_health_report_tells_why_a_rule_has_no_hits(spark, five_events):
     texts = [
         "select id from events where id < 3 union all select 1",

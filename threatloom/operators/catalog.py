@@ -1,40 +1,28 @@
 """Running the analysts' rule catalogue.
 
-A rule is a Spark SQL query over `events` whose first column holds event ids. Analysts edit the
+A rule is one SQL query over `events` whose first column holds event ids. Analysts edit the
 catalogue freely, so any text may turn up, and one bad rule must not cost the others their hits.
 """
 
 import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from threatloom.errors import SPARK_ERRORS, first_line
-from threatloom.functions.columns import evaluated_once, first_match
-from threatloom.operators.frames import empty_frame, literal_frame, union_all
-from threatloom.operators.rule_query import RuleError, RuleQuery, bind_rule
+from threatloom.errors import SPARK_ERRORS, first_line, is_fault_of_query
+from threatloom.functions.columns import first_match
+from threatloom.operators.frames import in_session, literal_frame, union_all
+from threatloom.operators.rule_query import Rule, RuleError, RuleSession
 from threatloom.schemas import LONG, STRING, schema_of
 from threatloom.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-_FIRST_HITS = schema_of(event_id=LONG, rule_id=LONG)
 _ERRORS = schema_of(id=LONG, error=STRING)
 
-# Failures that say nothing about a rule. Skipping it for one of these would lose real hits.
-_CLUSTER_FAULTS = (
-    "ExecutorLostFailure",
-    "FetchFailed",
-    "FAILED_READ_FILE",
-    "SPARK_JOB_CANCELLED",
-    "SparkContext was shut down",
-    "No space left on device",
-)
-
 
 @dataclass(frozen=True)
 class SkippedRule:
@@ -56,16 +44,53 @@ class CatalogRun:
 def run_catalog(events: DataFrame, catalog: DataFrame) -> CatalogRun:
     """Run the active rules and give each event the hit of the rule with the smallest id.
 
-    A rule that is empty, is not a query, or fails at any point is reported and gives no hits. All
-    rules run as one job; only if that fails are they tried one by one to find the culprits.
+    A rule that is empty, is not a query, or fails at any point is reported and gives no hits. A
+    fault of the cluster or of the stored files fails the run, since skipping would lose hits.
     """
-    skipped: list[SkippedRule] = []
-    rules = _active_rules(events, catalog, skipped)
-    try:
-        first_hits = _first_hits(events, rules)
-    except SPARK_ERRORS:
-        first_hits = _first_hits(events, _rules_that_run(rules, skipped))
-    return CatalogRun(_with_rule_labels(first_hits, list(rules)), tuple(skipped))
+    entries = _active_entries(catalog)
+    first_hits, skipped = run_rules(events, entries, _first_per_event)
+    return CatalogRun(_with_rule_labels(first_hits, entries), skipped)
+
+
+def run_rules(
+    events: DataFrame, entries: Sequence[Row], reduce: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, tuple[SkippedRule, ...]]:
+    """The reduced matches (event_id, rule_id) of the entries that run, and those that do not.
+
+    All rules run as one job. If a rule breaks it, they are halved until the culprit stands alone.
+    Each part is reduced and saved as it succeeds, so `reduce` must accept its own results.
+    """
+    session, rules, skipped = RuleSession(events), {}, []
+
+    def skip(entry: Row, error: Exception) -> None:
+        skipped.append(SkippedRule(entry.id, entry.name, first_line(error)))
+        log.warning("Skipped rule %s (%s): %s", entry.id, entry.name, skipped[-1].error)
+
+    def run(some: Mapping[Row, Rule]) -> list[DataFrame]:
+        try:
+            return [checkpoint(reduce(session.matches({e.id: rule for e, rule in some.items()})))]
+        except SPARK_ERRORS as error:
+            if not some or not is_fault_of_query(error):
+                raise
+            if len(some) == 1:
+                skip(*some, error)
+                return run({})
+        halves = (dict(list(some.items())[start::2]) for start in (0, 1))
+        return [part for half in halves for part in run(half)]
+
+    for entry in entries:
+        try:
+            rules[entry] = session.bind(entry.query)
+        except (RuleError, *SPARK_ERRORS) as error:
+            skip(entry, error)
+    parts = run(rules)
+    result = parts[0] if len(parts) == 1 else checkpoint(reduce(union_all(parts)))
+    return in_session(events.sparkSession, result), tuple(skipped)
+
+
+def distinct_matches(matches: DataFrame) -> DataFrame:
+    """A reduction for `run_rules` that keeps each event once per rule."""
+    return matches.distinct()
 
 
 def hits_per_rule(hits: DataFrame) -> DataFrame:
@@ -86,13 +111,10 @@ def catalog_health(events: DataFrame, catalog: DataFrame) -> DataFrame:
     A rule is `off`, `broken` (with its `error`), `silent` if it matches nothing, `shadowed` if
     earlier rules take all that it matches, and otherwise `firing`.
     """
-    spark, skipped = events.sparkSession, []
-    rules = _rules_that_run(_active_rules(events, catalog, skipped), skipped)
-    results = (rule.event_ids.withColumn("rule_id", F.lit(e.id)) for e, rule in rules.items())
+    spark = events.sparkSession
+    matches, skipped = run_rules(events, _active_entries(catalog), distinct_matches)
     counts = (
-        union_all([empty_frame(spark, _FIRST_HITS), *results])
-        .dropna()
-        .groupBy("event_id")
+        matches.groupBy("event_id")
         .agg(F.collect_set("rule_id").alias("rule_ids"), F.min("rule_id").alias("first_id"))
         .withColumn("id", F.explode("rule_ids"))
         .groupBy("id")
@@ -114,57 +136,13 @@ def catalog_health(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _active_rules(
-    events: DataFrame, catalog: DataFrame, skipped: list[SkippedRule]
-) -> dict[Row, RuleQuery]:
+def _active_entries(catalog: DataFrame) -> list[Row]:
     """The catalogue is written by hand and does not grow with the events, so it is collected."""
-    rules = {}
-    for entry in sorted(catalog.where(F.col("active") == 1).collect(), key=lambda row: row.id):
-        with _skipping_on_error(entry, skipped):
-            rules[entry] = bind_rule(entry.query, events)
-    return rules
-
-
-@contextmanager
-def _skipping_on_error(entry: Row, skipped: list[SkippedRule]) -> Iterator[None]:
-    try:
-        yield
-    except (RuleError, *SPARK_ERRORS) as error:
-        if any(fault in str(error) for fault in _CLUSTER_FAULTS):
-            raise
-        reason = first_line(error)
-        skipped.append(SkippedRule(entry.id, entry.name, reason))
-        log.warning("Skipped rule %s (%s): %s", entry.id, entry.name, reason)
-
-
-def _first_hits(events: DataFrame, rules: Mapping[Row, RuleQuery]) -> DataFrame:
-    """Each hit event with its smallest rule id. Rules that merely filter share one scan."""
-    parts, verdicts = [], []
-    for entry, rule in rules.items():
-        rule_id = F.lit(entry.id).cast(LONG)
-        if rule.condition is None:
-            parts.append(rule.event_ids.withColumn("rule_id", rule_id))
-        else:
-            verdicts.append(F.when(rule.condition, rule_id))
-    if verdicts:
-        # least() tries every rule on every event, so an earlier hit hides no rule's failure.
-        earliest = evaluated_once(F.least(*verdicts, F.lit(None)))
-        parts.append(events.select(F.col("id").alias("event_id"), earliest.alias("rule_id")))
-    if not parts:
-        return empty_frame(events.sparkSession, _FIRST_HITS)
-    hits = union_all(parts).where("event_id IS NOT NULL AND rule_id IS NOT NULL")
-    return checkpoint(hits.groupBy("event_id").agg(F.min("rule_id").alias("rule_id")))
-
-
-def _rules_that_run(
-    rules: Mapping[Row, RuleQuery], skipped: list[SkippedRule]
-) -> dict[Row, RuleQuery]:
-    """Run each rule to its end by itself, and keep the results of those that get there."""
-    sound = {}
-    for entry, rule in rules.items():
-        with _skipping_on_error(entry, skipped):
-            sound[entry] = RuleQuery(checkpoint(rule.event_ids))
-    return sound
+    return sorted(catalog.where(F.col("active") == 1).collect(), key=lambda row: row.id)
+
+
+def _first_per_event(matches: DataFrame) -> DataFrame:
+    return matches.groupBy("event_id").agg(F.min("rule_id").alias("rule_id"))
 
 
 def _with_rule_labels(first_hits: DataFrame, entries: Sequence[Row]) -> DataFrame:

@@ -1,24 +1,53 @@
-"""Handing one rule's text to Spark SQL, safely and in a form that scales."""
+"""Handing rule texts to Spark SQL, safely and in a form that scales.
+
+Rules run in a session of their own. It knows the events and none of the caller's views, reads
+standard SQL, and splits skewed joins, however the caller's session is set up.
+"""
 
 import re
-import uuid
+from collections.abc import Mapping
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatloom.operators.default_rules import CROSS_SOURCE_RULE, cross_source_events
-from threatloom.schemas import LONG
-
-_PLAIN_FILTER = re.compile(r"select\s+id\s+from\s+events\s+where\s(?!.*\bfrom\b)(.*)", re.I | re.S)
-_QUOTED_OR_SUBQUERY = re.compile(r"""'[^']*'|"[^"]*"|`[^`]*`|(\(\s*select\s)""", re.I)
+from threatloom.operators.frames import empty_frame, in_session, union_all
+from threatloom.schemas import LONG, schema_of
+
+MATCHES = schema_of(event_id=LONG, rule_id=LONG)
+
+_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+    "spark.sql.debug.maxToStringFields": "1000000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_COMMENT = r"--(?:\\\n|[^\r\n])*+|/\*(?>.*?\*/)"
+_QUOTED = r"""\br'[^']*+'|'(?:\\.|[^'\\])*+'|"[^"]*+"|`[^`]*+`"""
+_NOISE = re.compile(rf"{_QUOTED}|({_COMMENT}|;)", re.I | re.S)
+_SUBQUERY = re.compile(rf"{_QUOTED}|{_COMMENT}|(\((?:\s|{_COMMENT})*+select\b)", re.I | re.S)
+_NESTED_COMMENT = re.compile(r"/\*(?:(?!\*/).)*?/\*", re.S)
+_SELECT_FROM_EVENTS = re.compile(
+    r"\s*select\b(.+?)\bfrom\s+events(?:\s+(?:as\s+)?(?!where\b)(\w+))?(?:\s+where\b(.+)|\s*)",
+    re.I | re.S,
+)
+_NAMES_A_TABLE = re.compile(r"\b(?:select|from|table)\b", re.I)
 
 # A query can run outside code through TRANSFORM ... USING or by reflection, perhaps under a name
 # built with IDENTIFIER. The words in the text are only grounds to look at the plan.
 _MAY_RUN_CODE = re.compile(r"using|reflect|java_method|identifier", re.I)
 _RUNS_CODE = re.compile(r"ScriptTransformation|(?:reflect|java_method)\(", re.I)
+# In a plan, whatever comes from a catalogue stands under its qualified name.
+_READS_CATALOG = re.compile(r"^[ :+-]*SubqueryAlias (?:`[^`]*`|[^`\s.])+\.", re.M)
 
 
 class RuleError(ValueError):
@@ -26,55 +55,124 @@ class RuleError(ValueError):
 
 
 @dataclass(frozen=True)
-class RuleQuery:
-    """The `event_id`s that a rule returns. `condition` is set if it merely filters the events."""
-
-    event_ids: DataFrame
-    condition: Column | None = None
-
-
-def bind_rule(text: str | None, events: DataFrame) -> RuleQuery:
-    """The rule over these events. Raises if the text is not a query that Spark accepts."""
-    text = (text or "").strip().rstrip("; \t\r\n")
-    if not text:
-        raise RuleError("the rule has no text")
-    if text == CROSS_SOURCE_RULE.query:
-        return RuleQuery(cross_source_events(events).select(F.col("id").alias("event_id")))
-    try:
-        return _bind(text, events)
-    except AnalysisException:
-        if "is_anomaly_hint" not in text.lower():
-            raise
-        # The other flags are 0 or 1, so rules often treat this one as a number too.
-        return _bind(text, events.withColumn("is_anomaly_hint", F.expr("int(is_anomaly_hint)")))
-
-
-def _bind(text: str, events: DataFrame) -> RuleQuery:
-    hinted = _with_rebalanced_subqueries(text)
-    if hinted != text:
-        # Correlated subqueries take no hint, and an error should quote the rule as written.
-        with suppress(AnalysisException):
-            return RuleQuery(_event_ids(hinted, events))
-    return RuleQuery(_event_ids(text, events), _filter_condition(text, events))
-
-
-def _event_ids(text: str, events: DataFrame) -> DataFrame:
-    spark = events.sparkSession
-    # A private name, so that a view of the caller's called `events` is left alone.
-    view = f"events_{uuid.uuid4().hex}"
-    # Spark runs a command as soon as it sees one, but only a query can stand in these brackets.
-    statement = f"WITH events AS (SELECT * FROM {view}) (\n{text}\n)"
-    events.createTempView(view)
-    try:
-        result = spark.sql(statement)
-        if _MAY_RUN_CODE.search(text):
-            plan = spark.sql(f"EXPLAIN EXTENDED {statement}").first()[0]
-            if _RUNS_CODE.search(plan):
-                raise RuleError("a rule may not run scripts or Java methods")
-    finally:
-        spark.catalog.dropTempView(view)
-    others = (f"ignored_{index}" for index in range(1, len(result.columns)))
-    return result.toDF("event_id", *others).select(F.col("event_id").cast(LONG))
+class RowTest:
+    """A rule that judges each event alone: SQL for the id that it returns, or else null."""
+
+    alias: str
+    event_id: str
+
+
+@dataclass(frozen=True)
+class CrossSourceJoin:
+    """The unedited cross-source rule, which has an operator of its own."""
+
+
+Rule = RowTest | CrossSourceJoin | DataFrame
+
+
+class RuleSession:
+    """Binds rule texts to some events, and combines their results."""
+
+    def __init__(self, events: DataFrame):
+        caller = events.sparkSession
+        self._spark = caller.newSession()
+        given = self._spark.conf.getAll
+        for name, value in (caller.conf.getAll | _SETTINGS).items():
+            if given.get(name) != value and caller.conf.isModifiable(name):
+                self._spark.conf.set(name, value)
+        self._events = in_session(self._spark, events)
+        self._events.createTempView("events")
+
+    def bind(self, text: str | None) -> Rule:
+        """Raises unless the text is one query over the events alone. No event is read yet."""
+        text = (text or "").strip()
+        if not text:
+            raise RuleError("the rule has no text")
+        if text.rstrip("; ") == CROSS_SOURCE_RULE.query:
+            return CrossSourceJoin()
+        try:
+            result = self._query(text)
+        except AnalysisException:
+            if "is_anomaly_hint" not in text.lower():
+                raise
+            numeric = self._with_numeric_hint
+            return numeric._event_ids(text, numeric._query(text))
+        return self._as_row_test(text, result) or self._event_ids(text, result)
+
+    def matches(self, rules: Mapping[int, Rule]) -> DataFrame:
+        """An `event_id` and `rule_id` for each id that a rule returns. Row tests share a scan."""
+        parts = [empty_frame(self._spark, MATCHES)]
+        if tests := {id_: rule for id_, rule in rules.items() if isinstance(rule, RowTest)}:
+            parts.append(self._run_row_tests(tests))
+        for rule_id, rule in rules.items():
+            if isinstance(rule, CrossSourceJoin):
+                rule = cross_source_events(self._events).select(F.col("id").alias("event_id"))
+            if rule_id not in tests:
+                parts.append(rule.withColumn("rule_id", F.lit(rule_id).cast(LONG)))
+        return union_all(parts).where(F.isnotnull("event_id"))
+
+    @cached_property
+    def _with_numeric_hint(self) -> "RuleSession":
+        """The other flags are 0 or 1, so rules often treat this one as a number too."""
+        hint = F.col("is_anomaly_hint").cast("int")
+        return RuleSession(self._events.withColumn("is_anomaly_hint", hint))
+
+    def _query(self, text: str) -> DataFrame:
+        # Spark runs a command as soon as it sees one, but it describes nothing except one query.
+        self._spark.sql(f"DESCRIBE QUERY {text}")
+        return self._spark.sql(text)
+
+    def _event_ids(self, text: str, result: DataFrame) -> DataFrame:
+        plan = self._spark.sql(f"EXPLAIN EXTENDED {text}").first()[0]
+        if _MAY_RUN_CODE.search(text) and _RUNS_CODE.search(plan):
+            raise RuleError("a rule may not run scripts or Java methods")
+        if _READS_CATALOG.search(plan.partition("== Optimized")[0].partition("== Analyzed")[2]):
+            self._refuse_other_tables(text)
+        if (hinted := _with_rebalanced_subqueries(text)) != text:
+            # Correlated subqueries take no hint.
+            with suppress(AnalysisException):
+                result = self._spark.sql(hinted)
+        others = (f"ignored_{index}" for index in range(1, len(result.columns)))
+        return result.toDF("event_id", *others).select(F.col("event_id").cast(LONG))
+
+    def _refuse_other_tables(self, text: str) -> None:
+        """The events may come from a catalogue themselves, so look at the plan without them."""
+        blank = RuleSession(empty_frame(self._spark, self._events.schema))._spark
+        if _READS_CATALOG.search(blank.sql(f"EXPLAIN EXTENDED {text}").first()[0]):
+            raise RuleError("a rule may read no table but events")
+
+    def _as_row_test(self, text: str, result: DataFrame) -> RowTest | None:
+        """Guess the columns and the condition from the text, and have Spark confirm the guess."""
+        plain = _SELECT_FROM_EVENTS.fullmatch(_NOISE.sub(lambda m: " " if m[1] else m[0], text))
+        if plain is None or _MAY_RUN_CODE.search(text):
+            return None
+        columns, alias, condition = plain[1], plain[2] or "events", plain[3]
+        if _NAMES_A_TABLE.search(_NOISE.sub(" ", f"{columns} {condition}")):
+            return None
+        source = f"events AS {alias}" + (f" WHERE ({condition})" if condition else "")
+        try:
+            if not self._spark.sql(f"SELECT {columns} FROM {source}").sameSemantics(result):
+                return None
+            # Aggregates, windows and generators, which look beyond one row, cannot stand in WHERE.
+            row = f"struct({columns})"
+            local = self._spark.sql(f"SELECT {row} FROM events AS {alias} WHERE isnull({row})")
+            first, *others = local.schema[0].dataType.names
+            result.toDF(*map(str, range(len(result.columns)))).select(F.col("0").cast(LONG))
+        except AnalysisException:
+            return None
+        if not first.isidentifier() or first.lower() in map(str.lower, others):
+            return None
+        return RowTest(alias, f"CASE WHEN ({condition or 'true'}) THEN bigint({row}.`{first}`) END")
+
+    def _run_row_tests(self, tests: Mapping[int, RowTest]) -> DataFrame:
+        """Every test is tried on every event, so an earlier hit hides no rule's failure."""
+        scan = "events"
+        for alias in dict.fromkeys(test.alias for test in tests.values()):
+            own = (f"{t.event_id} AS `hit {id_}`" for id_, t in tests.items() if t.alias == alias)
+            scan = f"(SELECT *, {', '.join(own)} FROM {scan} AS {alias})"
+        pairs = ", ".join(f"`hit {id_}`, {id_}L" for id_ in tests)
+        stacked = f"stack({len(tests)}, {pairs}) AS (event_id, rule_id)"
+        return self._spark.sql(f"SELECT {stacked} FROM {scan}")
 
 
 def _with_rebalanced_subqueries(text: str) -> str:
@@ -82,22 +180,9 @@ def _with_rebalanced_subqueries(text: str) -> str:
 
     Such a rule typically finds some addresses and joins them back to the events. Adaptive
     execution cannot split a flooding address in a join that follows an aggregate directly. After
-    a rebalance it can, and it also learns whether the addresses are few enough to broadcast. Texts
-    with escapes or comments, where it is less plain what is quoted, are left as they are.
+    a rebalance it can, and it also learns whether the addresses are few enough to broadcast. A
+    text with comments inside comments, where it is less plain what is quoted, is left as it is.
     """
-    if not re.search(r"\b(group\s+by|distinct)\b", text, re.I) or re.search(r"\\|--|/\*", text):
+    if not re.search(r"\b(group|distinct)\b", text, re.I) or _NESTED_COMMENT.search(text):
         return text
-    return _QUOTED_OR_SUBQUERY.sub(lambda m: m[0] + ("/*+ REBALANCE */ " if m[1] else ""), text)
-
-
-def _filter_condition(text: str, events: DataFrame) -> Column | None:
-    """What follows `SELECT id FROM events WHERE`, if that is a single condition."""
-    plain = _PLAIN_FILTER.fullmatch(text)
-    if plain is None:
-        return None
-    condition = F.expr(f"({plain[1]}\n)")
-    try:
-        events.select(condition)
-    except AnalysisException:
-        return None
-    return condition
+    return _SUBQUERY.sub(lambda m: m[0] + (" /*+ REBALANCE */ " if m[1] else ""), text)

@@ -11,7 +11,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Catalogue rules are free-form SQL and often join on an address.
+    # One event may have very many findings.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default type, this one has statistics by which a scan can skip row groups.
