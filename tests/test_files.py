@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from tests.helpers import at, column, frame, tuples
 from threatloom import schemas, scratch
 from threatloom.operators import normalize
+from threatloom.plans.validate import validate_sources
 from threatloom.sources import export, raw
 
 
@@ -58,6 +59,50 @@ def test_csv_cells_arrive_exactly_as_written(spark, tmp_path, line_end):
     assert column(cells, "user") == column(cells, "domain") == [text or None for text in texts]
 
 
+def written_cells(spark, folder) -> list[tuple]:
+    cells = raw.read_csv_cells(spark, str(folder), multiline=True)
+    return [row[1:] for row in sorted(tuples(cells))]
+
+
+@pytest.mark.parametrize("larger", ["\n", "\r\n"])
+def test_each_file_may_have_its_own_line_end(spark, tmp_path, larger):
+    for end in ("\n", "\r\n"):
+        records = ['x,"a\r\nb"', "y,c"] * (20 if end == larger else 10)
+        (tmp_path / f"{len(end)}.csv").write_bytes(end.join(["user,domain", *records]).encode())
+    assert Counter(written_cells(spark, tmp_path)) == {("x", "a\r\nb"): 30, ("y", "c"): 30}
+
+
+@pytest.mark.parametrize("later", ["plain", '"quoted"', '"two\nlines"', '"C:\\cut off too'])
+def test_an_unclosed_quote_costs_no_record_and_is_reported(spark, tmp_path, caplog, later):
+    commands = ["a"] * 10 + ['"C:\\cut off'] + ["b"] * 40 + [later] + ["c"] * 48
+    lines = ["event_id,process_name", *(f"{n},{command}" for n, command in enumerate(commands))]
+    (tmp_path / "windows.csv").write_text("\n".join(lines))
+    expected = [(str(n), command.strip('"')) for n, command in enumerate(commands)]
+    assert written_cells(spark, tmp_path) == expected and "windows.csv" in caplog.text
+    (damaged,) = validate_sources(spark, raw.InputFolder(str(tmp_path))).damaged_files
+    assert damaged.endswith("/windows.csv")
+
+
+def test_a_large_multi_line_file_is_shared_between_tasks(spark, tmp_path):
+    texts = [*odd_texts(600), "a cell across splits\n" * 200, *map(str, range(2000))]
+    with (tmp_path / "windows.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("user", "domain"), *((text, text) for text in texts)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    assert written_cells(session, tmp_path) == [(text or None,) * 2 for text in texts]
+    cells = raw.read_csv_cells(session, str(tmp_path), multiline=True)
+    assert cells.selectExpr("spark_partition_id()").distinct().count() > 8
+
+
+def test_a_file_has_one_source_and_strays_are_reported(spark, tmp_path, caplog):
+    for name in ("windows_auth.csv", "auth.log", "notes.txt", "_SUCCESS"):
+        (tmp_path / name).touch()
+    inputs = raw.InputFolder(str(tmp_path))
+    names = [[Path(path).name for path in inputs.paths(spark, kind)] for kind in schemas.SOURCES]
+    assert names == [["auth.log"], [], ["windows_auth.csv"]]
+    assert len(inputs.report_strays(spark)) == 1 and "notes.txt" in caplog.text
+
+
 def test_short_long_and_bad_flow_records_all_stay(spark, tmp_path):
     (tmp_path / "flows.csv").write_text("src_port,label\n443.0,DoS\nhttps\n22,BENIGN,surplus\n")
     flows = raw.read_flow_files(spark, str(tmp_path)).orderBy("row_id").drop("row_id")
@@ -84,8 +129,9 @@ def test_unlike_headers_are_refused_unless_they_are_expected(spark, tmp_path):
         return sorted(tuples(normalize.network_events(cells).select("src_ip", "event_type")))
 
     assert flows(mixed_flow_headers=True) == [("1.1.1.1", "dos_attack"), ("2.2.2.2", "c2_beacon")]
-    with pytest.raises(Exception, match="header does not conform"):
-        flows()
+    for multiline in (False, True):
+        with pytest.raises(Exception, match="header does not conform"):
+            flows(multiline_flows=multiline)
 
 
 def test_an_export_loses_nothing_for_spark_or_other_readers(spark, tmp_path):
@@ -115,27 +161,31 @@ def test_only_a_complete_export_replaces_the_previous_one(spark, tmp_path):
         export.read_export(spark, str(tmp_path))
     write("first")
     write("second")
-    (tmp_path / "00000003").mkdir()
+    export.stage_export(export.read_export(spark, str(tmp_path)).limit(0), str(tmp_path))
     assert column(export.read_export(spark, str(tmp_path)), "user") == ["second"]
     write("fourth")
     assert column(export.read_export(spark, str(tmp_path)), "user") == ["fourth"]
+    assert spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True).count() == 1
 
 
 def test_scratch_data_goes_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch.spool(spark.range(1)).inputFiles()[0]
 
 
-def test_a_cluster_must_name_a_shared_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize(("master", "named"), [("yarn", "/local"), ("local[2]", None)])
+def test_a_checkpoint_folder_must_be_named_and_on_a_cluster_shared(monkeypatch, master, named):
+    monkeypatch.setattr(scratch, "_local_folder", named)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "any")
 
 
-def test_a_single_machine_may_do_without_one(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+def test_a_single_machine_may_use_the_callers_folder(monkeypatch):
+    monkeypatch.setattr(scratch, "_local_folder", None)
+    scratch.name_local_folder("/chosen")
     chosen = []
     context = SimpleNamespace(
         master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
     )
     folder = scratch._shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    assert chosen == [folder] and Path(folder).parent == tmp_path
+    assert chosen == [folder] == ["/chosen"]

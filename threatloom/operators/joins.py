@@ -55,6 +55,12 @@ def join_facts(
     return joined.drop("_salt")
 
 
+def broadcast_if_small(facts: DataFrame) -> DataFrame:
+    """Measure `facts` once, for joins to rows that are evenly spread over their keys."""
+    facts = checkpoint(facts)
+    return F.broadcast(facts) if _size_in_bytes(facts) <= BROADCAST_BYTES else facts
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     as_text = F.struct(*rows.columns).cast("string")
     row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(rows.columns)

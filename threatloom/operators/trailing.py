@@ -21,6 +21,7 @@ from threatloom.operators.ordering import (
     rows_before_in_partition,
     sort_in_ranges,
 )
+from threatloom.scratch import spool
 
 _ENTER, _LOOK, _LEAVE = 1, 0, -1
 
@@ -44,11 +45,17 @@ class TrailingWindow:
         return self._result(swept, entries=F.col("rows_before") + 1)
 
     def count_where(self, rows: DataFrame, counted: Column) -> DataFrame:
-        """`count` over the `counted` rows with a key and a time. Others get 0, with no shuffle."""
+        """`count` over the `counted` rows with a key and a time. Others get 0, with no shuffle.
+
+        `rows` is computed once and written out in those two shares.
+        """
         for column in (*self.keys, "timestamp"):
             counted = counted & F.isnotnull(column)
-        others = rows.where(~F.coalesce(counted, F.lit(False))).withColumn(self.name, F.lit(0))
-        return union_all([self.count(rows.where(counted)), others])
+        share = F.when(counted, "counted").otherwise("other")
+        shares = spool(rows.withColumn("_share", share), "_share")
+        own, others = (shares.where(F.col("_share") == name) for name in ("counted", "other"))
+        parts = [self.count(own.drop("_share")), others.withColumn(self.name, F.lit(0))]
+        return union_all(parts).drop("_share")
 
     def count_before_others(self, rows: DataFrame, counted: Column) -> DataFrame:
         """Keep the rows that are not `counted`, and count the counted ones in their windows."""

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threatloom.operators import catalog, event_reports, normalize
 from threatloom.operators.catalog import CatalogRun
+from threatloom.parallel import side_by_side
 from threatloom.plans.reporting import report
 from threatloom.schemas import SOURCES
-from threatloom.sources.export import write_export
+from threatloom.sources.export import publish_export, stage_export, write_export
 from threatloom.sources.raw import InputFolder
 from threatloom.sources.store import Store
 from threatloom.sources.table import Batch
@@ -45,33 +46,48 @@ def run_load(
 ) -> LoadResult:
     """Load the input folder into the store, run the catalogue over the store and log the run.
 
-    The events arrive all or not at all, so a load that stopped can simply be started again. With
-    `batch_name`, so can one that finished: its events are not loaded twice. Unless `export` is
-    off, they also become the CSV export, which by default lies in the store.
+    Events and export are published last, after the rules have run, so a load that failed changed
+    neither and can simply be started again. With `batch_name`, so can one that finished: its
+    events are not loaded twice. The export lies in the store unless `export_folder` is given.
     """
     store.prepare()
-    batch = Batch(batch_name) if batch_name else None
+    spark, batch = store.spark, Batch(batch_name) if batch_name else None
     with store.logged_run("+".join(SOURCES)) as counts:
         if store.events.has_batch(batch):
             log.info("Batch %s is loaded already", batch_name)
-        else:
-            # One sort serves both the export and the ids.
-            numbered, count = store.number_events(unified_events(store.spark, inputs))
-            if export:
-                path = write_export(numbered, export_folder or f"{store.location}/export")
-                log.info("Exported the new events to %s", path)
-            store.append_numbered_events(numbered, batch)
-            counts.events_total = count
-            log.info("Loaded %d events", count)
-
-        events = store.events.read()
-        rules = catalog.run_catalog(events, store.rules.read())
-        counts.anomalies_found = rules.hits.count()
-        stats = event_reports.store_stats(events, store.findings.read()).orderBy("metric", "label")
-        report(log, {"Events per rule": catalog.hits_per_rule(rules.hits), "Store": stats})
+            rules, counts.anomalies_found = _check(store, store.events.read())
+            return LoadResult(0, rules)
+
+        # One sort serves both the export and the ids.
+        numbered = store.number_events(unified_events(spark, inputs))
+        folder = export_folder or f"{store.location}/export"
+        staged, draft = side_by_side(
+            spark,
+            lambda: store.stage_events(numbered, batch),
+            lambda: stage_export(numbered.rows, folder) if export else None,
+        )
+        rules, events_hit = _check(store, staged.read())
+
+        staged.publish()
+        counts.events_total, counts.anomalies_found = len(numbered.ids), events_hit
+        log.info("Loaded %d events", counts.events_total)
+        if draft:
+            log.info("Exported them to %s", publish_export(spark, draft))
     return LoadResult(counts.events_total, rules)
 
 
+def _check(store: Store, events: DataFrame) -> tuple[CatalogRun, int]:
+    """Run the catalogue over these events and report on both; also count the events hit."""
+    stats = event_reports.store_stats(events, store.findings.read()).orderBy("metric", "label")
+    rules, _ = side_by_side(
+        store.spark,
+        lambda: catalog.run_catalog(events, store.rules.read()),
+        lambda: report(log, {"Store": stats}),
+    )
+    per_rule = {"Events per rule": catalog.hits_per_rule(rules.hits)}
+    return rules, side_by_side(store.spark, rules.hits.count, lambda: report(log, per_rule))[0]
+
+
 def run_rules_only(store: Store) -> CatalogRun:
     """Run the catalogue as it stands over the stored events. No table is changed."""
     store.require()

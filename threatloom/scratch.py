@@ -1,20 +1,26 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from threatloom.sources.files import Files
 
+_local_folder: str | None = None
+
+
+def name_local_folder(folder: str) -> None:
+    """Say where sessions on a single machine keep these results if they name no folder."""
+    global _local_folder
+    _local_folder = folder
+
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The session's `spark.checkpoint.dir`. Only on a single machine may it be left unset."""
+    """The session's `spark.checkpoint.dir`. Only on a single machine may another stand in."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = _local_folder
     if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="threatloom-")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

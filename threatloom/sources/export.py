@@ -1,10 +1,13 @@
 """The CSV export of unified events, for tools that do not read the store.
 
-Every export goes to the next numbered subfolder and takes over from the previous one when Spark
-marks it complete. A reader therefore never meets a half-written export or two of them mixed, and
-a run that fails leaves the previous export in force.
+The export is always the subfolder `current`. A new one is written beside it under a hidden name
+and takes its place only when it is published, so a run that fails leaves the previous export in
+force. That one is kept in `_earlier`, which Spark, Hadoop and Arrow skip like any such name.
 """
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threatloom.schemas import UNIFIED_EVENTS
@@ -18,29 +21,36 @@ _FORMAT = {
     "emptyValue": "",
     "lineSep": "\n",
 }
-_DIGITS = 8
-_NUMBER = "[0-9]" * _DIGITS
+# A file with line breaks in its cells is read by one task, so no file may be huge.
+_RECORDS_PER_FILE = 1_000_000
+
+
+def stage_export(ordered_events: DataFrame, folder: str) -> str:
+    """Write these events where no reader looks, and return that path. Files follow row order."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    writer = ordered_events.select(*UNIFIED_EVENTS.names).write
+    writer.options(**_FORMAT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(draft)
+    return draft
+
+
+def publish_export(spark: SparkSession, draft: str) -> str:
+    """Make a staged export the current one, and return its path."""
+    files, folder = Files(spark), draft.rpartition("/")[0]
+    current = f"{folder}/current"
+    if files.exists(current):
+        files.rename(current, f"{folder}/_earlier/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    files.rename(draft, current)
+    return current
 
 
 def write_export(ordered_events: DataFrame, folder: str) -> str:
-    """Replace the export with these events and return its path. File names follow row order."""
-    previous = Files(ordered_events.sparkSession).last(f"{folder}/{_NUMBER}")
-    number = int(previous[-_DIGITS:]) + 1 if previous else 1
-    path = f"{folder}/{number:0{_DIGITS}d}"
-    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    ordered_events.select(*UNIFIED_EVENTS.names).write.options(**_FORMAT, **marked).csv(path)
-    return path
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The path of the newest complete export."""
-    marker = Files(spark).last(f"{folder}/{_NUMBER}/_SUCCESS")
-    if marker is None:
-        raise FileNotFoundError(f"there is no export in {folder}")
-    return marker.removesuffix("/_SUCCESS")
+    """Replace the export with these events and return its path."""
+    return publish_export(ordered_events.sparkSession, stage_export(ordered_events, folder))
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The current export with its types. Empty text comes back as null."""
+    if not Files(spark).exists(f"{folder}/current"):
+        raise FileNotFoundError(f"there is no export in {folder}")
     reader = spark.read.schema(UNIFIED_EVENTS).options(**_FORMAT, multiLine=True)
-    return reader.csv(current_export(spark, folder))
+    return reader.csv(f"{folder}/current")

@@ -45,6 +45,14 @@ class Files:
         file_system.deleteOnExit(own_folder)
         return path
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not in use."""
+        file_system, location = self._locate(path)
+        target = self._path_class(new_path)
+        file_system.mkdirs(target.getParent())
+        if file_system.exists(target) or not file_system.rename(location, target):
+            raise FileExistsError(f"cannot rename {path} to {new_path}")
+
     def read_text(self, path: str) -> str:
         file_system, location = self._locate(path)
         stream = file_system.open(location)

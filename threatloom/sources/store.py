@@ -3,19 +3,21 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatloom import schemas
+from threatloom.functions.clock import utc_day
 from threatloom.operators.default_rules import DEFAULT_RULES
 from threatloom.operators.frames import literal_frame, with_missing_columns
 from threatloom.operators.normalize import time_order
 from threatloom.operators.ordering import number_rows
 from threatloom.scratch import scratch_folder
 from threatloom.sources.datasets import DATASETS, dataset_path
-from threatloom.sources.table import Batch, Table
+from threatloom.sources.table import DAY, Batch, StagedAppend, Table
 
 
 @dataclass
@@ -26,16 +28,32 @@ class RunCounts:
     anomalies_found: int = 0
 
 
+class NumberedEvents(NamedTuple):
+    """Unified events in time order, with the `ids` to store them under."""
+
+    rows: DataFrame
+    ids: range
+
+
 class Store:
     """The four tables and the writes that give their rows ids. Opening a store touches nothing."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self.events = Table(spark, f"{location}/events", partition_by=["source"], merge_every=None)
+        self.events = Table(
+            spark,
+            f"{location}/events",
+            partition_by=["source"],
+            merge_every=None,
+            day_of="timestamp",
+            searched_by="src_ip",
+        )
         self.findings = Table(spark, f"{location}/anomalies")
         self.rules = Table(spark, f"{location}/detection_rules")
         self.runs = Table(spark, f"{location}/run_log")
+        # Exists only once a repair has run.
+        self.removed_events = Table(spark, f"{location}/removed_events")
 
     @classmethod
     def sandbox(cls, spark: SparkSession, data_dir: str, *datasets: str) -> "Store":
@@ -100,38 +118,58 @@ class Store:
         for table in self.tables.values():
             table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
 
-    def number_events(self, events: DataFrame) -> tuple[DataFrame, int]:
-        """Unified events in time order with the ids to store them under, and their count.
+    def search_events(
+        self, start: datetime | None = None, end: datetime | None = None, src_ip: str | None = None
+    ) -> DataFrame:
+        """All events from `start` to before `end` with exactly this address. None is no filter.
 
-        Absent columns become null, and null flags false.
+        Only the days of the range are read, and only the row groups that may hold the address.
+        Adopted events get that layout when the table is compacted.
         """
+
+        def within_days(part: DataFrame) -> DataFrame:
+            if start is not None and DAY in part.columns:
+                part = part.where(F.col(DAY) >= utc_day(F.lit(start)))
+            if end is not None and DAY in part.columns:
+                part = part.where(F.col(DAY) <= utc_day(F.lit(end - timedelta(microseconds=1))))
+            return part
+
+        found = self.events.read(within_days)
+        if start is not None:
+            found = found.where(F.col("timestamp") >= start)
+        if end is not None:
+            found = found.where(F.col("timestamp") < end)
+        return found if src_ip is None else found.where(F.col("src_ip") == src_ip)
+
+    def number_events(self, events: DataFrame) -> NumberedEvents:
+        """Put unified events in order. Absent columns become null, and null flags false."""
         complete = with_missing_columns(events, schemas.TRACED_EVENTS)
         complete = complete.select(*schemas.TRACED_EVENTS.names).fillna(
             {"is_anomaly_hint": False, "is_night": 0, "is_weekend": 0}
         )
-        return number_rows(complete, time_order(), "id", self.events.next_id())
-
-    def append_numbered_events(self, numbered: DataFrame, batch: Batch | None = None) -> None:
-        """Store the result of `number_events`, all or nothing.
+        first_id = self.events.next_id()
+        numbered, count = number_rows(complete, time_order(), "id", first_id)
+        return NumberedEvents(numbered, range(first_id, first_id + count))
 
-        Each file covers one source and one stretch of time and ids, so scans can skip on all three.
-        """
-        stamped = numbered.withColumn("inserted_at", F.lit(_now()))
-        self.events.append(stamped.sortWithinPartitions("source", "id"), batch)
+    def stage_events(self, numbered: NumberedEvents, batch: Batch | None = None) -> StagedAppend:
+        """Write the events to the store, where readers see them only once they are published."""
+        stamped = numbered.rows.withColumn("inserted_at", F.lit(_now()))
+        return self.events.stage(stamped, batch, numbered.ids.stop)
 
     def append_events(self, events: DataFrame, batch: Batch | None = None) -> int:
         """Number and store unified events and return their count; 0 for a finished batch."""
         if self.events.has_batch(batch):
             return 0
-        numbered, count = self.number_events(events)
-        self.append_numbered_events(numbered, batch)
-        return count
+        numbered = self.number_events(events)
+        self.stage_events(numbered, batch).publish()
+        return len(numbered.ids)
 
     def append_findings(self, findings: DataFrame) -> tuple[DataFrame, int]:
         """Give new findings ids and `detected_at`; return them as stored, and their count."""
         first_id = self.findings.next_id()
         numbered, count = number_rows(findings, ["event_id", "method"], "id", first_id)
-        self.findings.append(numbered.withColumn("detected_at", F.lit(_now())))
+        stamped = numbered.withColumn("detected_at", F.lit(_now()))
+        self.findings.append(stamped, next_id=first_id + count)
         return self.findings.read().where(F.col("id") >= first_id), count
 
     @contextmanager
@@ -143,7 +181,8 @@ class Store:
             times = {"started_at": started_at, "finished_at": _now()}
             outcome = {"source": source, "status": status, "message": message}
             row = {"id": self.runs.next_id(), **times, **outcome, **asdict(counts)}
-            self.runs.append(literal_frame(self.spark, [row], schemas.RUN_LOG))
+            entry = literal_frame(self.spark, [row], schemas.RUN_LOG)
+            self.runs.append(entry, next_id=row["id"] + 1)
 
         try:
             yield counts

@@ -8,7 +8,7 @@ also keeps a DataFrame valid while its table moves on. A table has one writer at
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -16,9 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threatloom.functions.clock import utc_day
 from threatloom.operators.frames import empty_frame, union_all, with_missing_columns
 from threatloom.sources.files import Files
 
+# The hidden partition column of a table that is laid out by day.
+DAY = "utc_day"
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     """Names a write, so that repeating it has no effect. Streams count up under one name."""
@@ -37,11 +43,27 @@ class _Version:
     appends: int = 0
     upserts: int = 0
     batches: dict[str, int] = field(default_factory=dict)
+    # Above every `id` so far, if that is known.
+    next_id: int | None = None
+    # Tables that were started without day folders get them when they are next rewritten.
+    by_day: bool = False
+    # The folder or adopted path with the rows that this version is the first to have.
+    added: str | None = None
+
+
+class StagedAppend(NamedTuple):
+    """Rows that are written but not yet visible: the table as it will be, and how to get there."""
+
+    read: Callable[[], DataFrame]
+    publish: Callable[[], None]
 
 
 class Table:
     """`key` identifies a row for `upsert`. Appended rows are partitioned by `partition_by`.
 
+    With `day_of`, they are also partitioned by the UTC day of that column. With `searched_by`,
+    files are sorted by that column and carry a Bloom filter of it, so that scans can skip them.
+
     Streams write often. So that folders do not pile up, every `merge_every`-th write takes in the
     ones before it, every `merge_every`-th of those does the same, and so on. None turns this off.
     """
@@ -53,13 +75,18 @@ class Table:
         key: Sequence[str] = ("id",),
         partition_by: Sequence[str] = (),
         merge_every: int | None = 8,
+        day_of: str | None = None,
+        searched_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = key
         self.partition_by = partition_by
         self.merge_every = merge_every
+        self.day_of = day_of
+        self.searched_by = searched_by
         self._files = Files(spark)
+        self._last_seen = 0
 
     def exists(self) -> bool:
         return self._latest_file() is not None
@@ -71,28 +98,23 @@ class Table:
     def create(self, schema: StructType) -> "Table":
         """Start empty, unless the table exists."""
         if not self.exists():
-            self._publish(_Version(0, schema.jsonValue()))
+            self._publish(_Version(0, schema.jsonValue(), next_id=1, by_day=bool(self.day_of)))
         return self
 
     def adopt(self, parquet_path: str, schema: StructType | None = None) -> "Table":
         """Start with the rows of existing Parquet data, which is neither copied nor changed."""
         schema = schema or self.spark.read.parquet(parquet_path).schema
-        self._publish(_Version(0, schema.jsonValue(), adopted=[self._files.absolute(parquet_path)]))
+        path = self._files.absolute(parquet_path)
+        self._publish(_Version(0, schema.jsonValue(), [path], by_day=bool(self.day_of)), added=path)
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change what the result holds."""
-        version = self._latest()
-        schema = StructType.fromJson(version.schema)
-        parts = [self.spark.read.schema(schema).parquet(path) for path in version.adopted]
-        rows = union_all([*parts, self._read_folders(version.appended, schema)])
-        if not version.updated:
-            return rows
-        replaced = self._read_folders(version.updated, schema).alias("new")
-        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
-        untouched = rows.alias("old").join(replaced, same_key, "left_anti")
-        updates = [self._read_folders([name], schema) for name in version.updated]
-        return union_all([untouched, self._newest_rows(updates)])
+    def read(self, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows. Later writes do not change what the result holds.
+
+        `narrow` filters each stored part before updates are merged in, and sees `DAY` in the parts
+        that have it. If the table has updates, it must go by the key alone.
+        """
+        return self._read(self._latest(), narrow)
 
     def last_batch(self, name: str) -> int | None:
         """The number of the last finished batch of this name."""
@@ -104,43 +126,54 @@ class Table:
         return last is not None and last >= batch.number
 
     def next_id(self) -> int:
-        """One more than the largest `id`, or 1 for an empty table."""
-        return (self.read().agg(F.max("id")).first()[0] or 0) + 1
+        """One more than the largest `id`. The ids are scanned only if no commit has said it."""
+        return self._latest().next_id or (self.read().agg(F.max("id")).first()[0] or 0) + 1
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, next_id: int | None = None
+    ) -> None:
         """Add rows. New columns are added to the table, and absent ones are null."""
-        if self.has_batch(batch):
-            return
+        if not self.has_batch(batch):
+            self.stage(rows, batch, next_id).publish()
+
+    def stage(
+        self, rows: DataFrame, batch: Batch | None = None, next_id: int | None = None
+    ) -> StagedAppend:
+        """Write what `append` would, without publishing it. `next_id` is to hold afterwards."""
         version = self._latest()
         rows = self._conform(rows, version)
-        version.appends += 1
+        version.appends, version.next_id = version.appends + 1, next_id
         kept, merged = self._due_for_merging(version.appended, version.appends)
         rows = union_all([rows, *(self._read_folders([name], rows.schema) for name in merged)])
-        version.appended = [*kept, self._write(rows, self.partition_by)]
-        self._publish(version, batch)
+        folder = self._write_laid_out(rows, version.by_day)
+        version.appended = [*kept, folder]
+        return StagedAppend(
+            lambda: self._read(version), lambda: self._publish(version, batch, folder)
+        )
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: Batch | None = None, adds_ids: bool = True) -> None:
         """Replace or add whole rows, one per key. Only they are written, not the table."""
         if self.has_batch(batch):
             return
         version = self._latest()
         rows = self._conform(rows, version)
         version.upserts += 1
+        version.next_id = None if adds_ids else version.next_id
         kept, merged = self._due_for_merging(version.updated, version.upserts)
         earlier = [self._read_folders([name], rows.schema) for name in merged]
         version.updated = [*kept, self._write(self._newest_rows([*earlier, rows]), ())]
         self._publish(version, batch)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, with their schema, the whole table."""
-        old = self._latest()
-        folder = self._write(rows, self.partition_by)
-        schema = rows.schema.jsonValue()
-        self._publish(_Version(old.number, schema, appended=[folder], batches=old.batches))
+    def replace(self, rows: DataFrame, next_id: int | None = None) -> None:
+        """Make `rows`, with their schema, the whole table, in files of a good size."""
+        old, by_day = self._latest(), bool(self.day_of)
+        new = _Version(old.number, rows.schema.jsonValue(), batches=old.batches, by_day=by_day)
+        new.appended, new.next_id = [self._write_laid_out(rows, by_day, rebalance=True)], next_id
+        self._publish(new)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder of well-sized files, so that reads merge nothing."""
-        self.replace(self.read().hint("rebalance", *self.partition_by))
+        """Rewrite the table as one folder in its layout, so that reads merge nothing."""
+        self.replace(self.read(), self._latest().next_id)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which may be cleared once no job is running."""
@@ -149,8 +182,33 @@ class Table:
         folders = self._files.glob(f"{self.path}/data/*")
         return [folder for folder in folders if not folder.endswith(in_use)]
 
+    def _read(self, version: _Version, narrow: Narrowing | None = None) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+
+        def wanted(part: DataFrame) -> DataFrame:
+            return (narrow(part) if narrow else part).drop(DAY)
+
+        parts = [self.spark.read.schema(schema).parquet(path) for path in version.adopted]
+        parts.append(self._read_folders(version.appended, schema, version.by_day))
+        rows = union_all(map(wanted, parts))
+        if not version.updated:
+            return rows
+        replaced = wanted(self._read_folders(version.updated, schema)).alias("new")
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key]
+        untouched = rows.alias("old").join(replaced, same_key, "left_anti")
+        updates = [wanted(self._read_folders([name], schema)) for name in version.updated]
+        return union_all([untouched, self._newest_rows(updates)])
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
+
     def _latest_file(self) -> str | None:
-        return self._files.last(f"{self.path}/versions/*.json")
+        """The commits are listed once. After that it is enough to look for the next number."""
+        if not self._last_seen and (listed := self._files.last(f"{self.path}/versions/*.json")):
+            self._last_seen = int(listed.rpartition("/")[2].removesuffix(".json"))
+        while self._files.exists(self._version_file(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._version_file(self._last_seen) if self._last_seen else None
 
     def _latest(self) -> _Version:
         latest = self._latest_file()
@@ -158,13 +216,14 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return _Version(**json.loads(self._files.read_text(latest)))
 
-    def _publish(self, version: _Version, batch: Batch | None = None) -> None:
+    def _publish(
+        self, version: _Version, batch: Batch | None = None, added: str | None = None
+    ) -> None:
         """Fails if another writer has published since `version` was read."""
-        version.number += 1
+        version.number, version.added = version.number + 1, added
         if batch is not None:
             version.batches[batch.name] = batch.number
-        path = f"{self.path}/versions/{version.number:012d}.json"
-        self._files.publish_text(path, json.dumps(asdict(version)))
+        self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
 
     def _conform(self, rows: DataFrame, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
@@ -179,18 +238,36 @@ class Table:
         }
         return with_missing_columns(rows.withColumns(casts), schema).select(*schema.names)
 
+    def _write_laid_out(self, rows: DataFrame, by_day: bool, rebalance: bool = False) -> str:
+        partition_by = [*self.partition_by, DAY] if by_day else self.partition_by
+        if by_day:
+            rows = rows.withColumn(DAY, utc_day(F.col(self.day_of)))
+        if rebalance:
+            rows = rows.hint("rebalance", *partition_by)
+        if self.searched_by:
+            # Spark sorts by the partition columns in any case, so this adds no sort.
+            rows = rows.sortWithinPartitions(*partition_by, self.searched_by, *self.key)
+        return self._write(rows, partition_by)
+
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"write={uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
+        writer = rows.write.partitionBy(*partition_by)
+        if self.searched_by:
+            writer.option(f"parquet.bloom.filter.enabled#{self.searched_by}", "true")
+            writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+        writer.parquet(f"{self.path}/data/{folder}")
         return folder
 
-    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _read_folders(
+        self, folders: Sequence[str], schema: StructType, with_day: bool = False
+    ) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, schema)
         data = f"{self.path}/data"
-        with_folder = StructType(list(schema)).add("write", "string")
+        shown = StructType(list(schema)).add(DAY, "date") if with_day else schema
+        with_folder = StructType(list(shown)).add("write", "string")
         reader = self.spark.read.schema(with_folder).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*shown.names)
 
     def _due_for_merging(self, folders: list[str], writes: int) -> tuple[list[str], list[str]]:
         """The folders that write number `writes` leaves alone, and those that it takes in."""
