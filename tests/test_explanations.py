@@ -21,7 +21,7 @@ from threatloom.plans import explain
 from threatloom.queries import findings as queries
 from threatloom.queries.statements import load_statements
 from threatloom.sources import analysis_service
-from threatloom.sources.analysis_service import ChatClient, collected_replies, hosted_model
+from threatloom.sources.analysis_service import ChatClient, CollectedReplies, hosted_model
 from threatloom.sources.store import Store
 
 BODIES = [
@@ -133,27 +133,39 @@ def test_briefs_hold_every_value_uncut(spark):
 
 def test_a_batch_takes_the_most_urgent_and_touches_nothing_else(spark, store):
     before = store.findings.read()
-    answers = collected_replies(reply_table(spark, {"anomaly_id": 4, "body": '{"summary": "s"}'}))
-    assert explain.explain_batch(store, 2, answers) == explain.ExplainResult(2, 4)
+    answers = CollectedReplies(reply_table(spark, {"anomaly_id": 4, "body": '{"summary": "s"}'}))
+    assert explain.explain_batch(store, 2, answers) == explain.ExplainResult(2, 4, 4)
     after = store.findings.read()
     assert column(after, "origin") == [None, None, None, "reply", "template", None, None]
     kept = before.drop(*EXPLANATION_FIELDS)
     assert Counter(tuples(after.select(*kept.columns))) == Counter(tuples(kept))
 
 
-def test_long_batches_are_ranked_like_short_ones(store, monkeypatch):
-    def ranks():
-        urgent = findings.most_urgent(store.findings.read(), store.events.read(), 3)
-        return sorted(tuples(urgent.select("rank", "anomaly_id")))
+@pytest.mark.parametrize("limit", [3, 1000, 1001, 2_000_000])
+def test_long_batches_are_ranked_like_short_ones(store, limit):
+    urgent = findings.most_urgent(store.findings.read(), store.events.read(), limit)
+    assert urgent.dtypes[0] == ("rank", "int")
+    expected = list(enumerate([5, 4, 3, 2, 1], 1))
+    assert tuples(urgent.select("rank", "anomaly_id")) == expected[:limit]
 
-    assert ranks() == [(1, 5), (2, 4), (3, 3)]
-    monkeypatch.setattr(findings, "MAX_FETCHED_BY_ID", 2)
-    assert ranks() == [(1, 5), (2, 4), (3, 3)]
+
+def test_a_drain_without_a_size_is_one_commit(store):
+    assert main(["explain", "--drain", "--store", store.location]) == 0
+    assert column(store.findings.read(), "batch_no") == [*[1] * 5, None, None]
+
+
+def test_a_drain_reads_the_replies_once_and_counts_like_the_report(spark, store, monkeypatch):
+    asked, ask = [], CollectedReplies.__call__
+    monkeypatch.setattr(CollectedReplies, "__call__", lambda *given: asked.append(1) or ask(*given))
+    no_summary = reply_table(spark, {"anomaly_id": 5, "body": '{"explanation": null}'})
+    result = explain.drain_queue(store, 2, CollectedReplies(no_summary))
+    assert result == explain.ExplainResult(5, still_pending=2, untried=1) and len(asked) == 1
+    assert ("pending", None, 2) in tuples(findings.progress(store.findings.read()))
 
 
 def test_a_drain_resumes_and_handles_each_finding_once(spark, store):
     no_summary = {"anomaly_id": 5, "body": '{"explanation": null}'}
-    answers = collected_replies(reply_table(spark, no_summary))
+    answers = CollectedReplies(reply_table(spark, no_summary))
     assert explain.drain_queue(store, 2, answers, max_batches=1).explained == 2
     assert explain.drain_queue(Store(spark, store.location), 2, answers).explained == 3
     assert column(store.findings.read(), "batch_no") == [3, 2, 2, 1, 1, None, None]

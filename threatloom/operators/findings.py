@@ -9,8 +9,10 @@ from threatloom import schemas
 from threatloom.functions import attacks
 from threatloom.operators.default_rules import rule_attack_pattern
 from threatloom.operators.frames import union_all, where_equal, with_missing_columns
-from threatloom.operators.ordering import number_rows, top
+from threatloom.operators.joins import BROADCAST_BYTES
+from threatloom.operators.ordering import top
 from threatloom.operators.tally import tally
+from threatloom.scratch import checkpoint
 
 FOREST_METHOD = "isolation_forest"
 RULE_METHOD = "sql_rule"
@@ -25,8 +27,8 @@ FORMER_COLUMNS = {
     "response_action": "recommended_action",
 }
 
-# Up to this many of the most urgent findings are fetched by id rather than by a join.
-MAX_FETCHED_BY_ID = 1000
+# A rank and two ids, as a row.
+_WINNER_BYTES = 32
 
 
 def from_rule_hits(hits: DataFrame) -> DataFrame:
@@ -115,24 +117,23 @@ def first_with_events(
 ) -> DataFrame:
     """The first `limit` rows of `with_events` in `order`, with their `rank`.
 
-    For a short list, only the sort keys go through the join; the winners' wide rows are then read
-    by id, which lets Parquet skip nearly everything. A long list is ranked across the cluster.
+    Only the sort keys go through the join and the ranking. The winners' ids then pick their wide
+    rows from both tables, which are not shuffled as long as `limit` ids can be broadcast.
     """
-    if limit > MAX_FETCHED_BY_ID:
-        ranked, _ = number_rows(with_events(findings, events), order, "rank")
-        return ranked.where(F.col("rank") <= limit)
-    winners = with_events(findings, events).orderBy(*order).limit(limit)
-    ids = winners.select("anomaly_id", "event_id").collect()
-    chosen = with_events(
-        findings.where(F.col("id").isin([row.anomaly_id for row in ids])),
-        events.where(F.col("id").isin([row.event_id for row in ids])),
+    keys = with_events(findings, events).select("anomaly_id", "event_id", "score", "severity")
+    winners = checkpoint(top(keys, order, limit).select("rank", "anomaly_id", "event_id"))
+    if limit * _WINNER_BYTES <= BROADCAST_BYTES:
+        winners = F.broadcast(winners)
+    return with_events(
+        findings.join(winners.select("rank", F.col("anomaly_id").alias("id")), "id"),
+        events.join(winners.select(F.col("event_id").alias("id")), "id", "left_semi"),
     )
-    return top(chosen, order, limit)
 
 
 def most_urgent(findings: DataFrame, events: DataFrame, limit: int = 10) -> DataFrame:
     """The pending findings that are next in line, each with its whole event."""
-    return first_with_events(pending(findings), events, urgency_order(), limit).select(
+    urgent = first_with_events(pending(findings), events, urgency_order(), limit)
+    return urgent.orderBy("rank").limit(limit).select(
         "rank", "anomaly_id", "event_id", "method", "score", "rule_name", "attack_pattern",
         "anomaly_severity", *schemas.UNIFIED_EVENTS.names,
     )
@@ -140,7 +141,8 @@ def most_urgent(findings: DataFrame, events: DataFrame, limit: int = 10) -> Data
 
 def most_serious_explained(findings: DataFrame, events: DataFrame, limit: int = 100) -> DataFrame:
     """The explained findings of the most severe events."""
-    return first_with_events(explained(findings), events, seriousness_order(), limit).select(
+    serious = first_with_events(explained(findings), events, seriousness_order(), limit)
+    return serious.orderBy("rank").limit(limit).select(
         "rank",
         F.col("anomaly_id").alias("id"),
         "method", "score", "rule_name", *EXPLANATION_FIELDS, "detected_at", "timestamp",

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatloom.operators import findings, replies
+from threatloom.operators.frames import with_missing_columns
 from threatloom.operators.ordering import number_rows
 from threatloom.schemas import INT, STRING, schema_of
 from threatloom.scratch import checkpoint, spool
-from threatloom.sources.analysis_service import AnswerSource
+from threatloom.sources.analysis_service import AnswerSource, CollectedReplies
 from threatloom.sources.store import Store
 from threatloom.sources.table import Batch
 
@@ -23,15 +24,22 @@ log = logging.getLogger(__name__)
 
 PROVENANCE = schema_of(origin=STRING, batch_no=INT)
 
+BATCH_SIZE = 10
+
 _BATCH_NAME = "explain"
 
 
 @dataclass(frozen=True)
 class ExplainResult:
-    """`still_pending` includes findings whose event is gone, which no batch can explain."""
+    """`still_pending` counts every finding without a summary, as the progress report does.
+
+    Of those, `untried` have not had their turn; a reply left the others without a summary. The
+    untried include findings whose event is gone, which no batch can explain.
+    """
 
     explained: int
     still_pending: int
+    untried: int
 
 
 def queue(store: Store) -> DataFrame:
@@ -41,7 +49,7 @@ def queue(store: Store) -> DataFrame:
 
 
 def explain_batch(
-    store: Store, batch_size: int = 10, answers: AnswerSource | None = None
+    store: Store, batch_size: int = BATCH_SIZE, answers: AnswerSource | None = None
 ) -> ExplainResult:
     """Explain the `batch_size` most urgent findings. An empty queue changes nothing."""
     store.require()
@@ -64,18 +72,24 @@ def drain_queue(
 ) -> ExplainResult:
     """Explain batch after batch, most urgent first, until the queue is empty or `max_batches`.
 
-    The queue is joined and ranked once per call, however many batches follow.
+    The queue is ranked, and collected replies are read, once per call, however many batches
+    follow. Each batch is a commit, so `explain_all` is cheaper where no such steps are wanted.
     """
     if batch_size < 1:
         raise ValueError("the batch size must be positive")
     ranked, length = number_rows(queue(store), findings.urgency_order(), "place", first=0)
     if max_batches is not None:
         length = min(length, max_batches * batch_size)
+    ranked = ranked.where(F.col("place") < length)
+    asks_per_batch = answers is not None and not isinstance(answers, CollectedReplies)
+    if not asks_per_batch:
+        ranked = _explained(ranked, answers)
     if length > batch_size:
-        # In Parquet, each batch reads only the row groups that hold its places.
-        ranked = spool(ranked)
+        # In Parquet, each batch reads only the pages that hold its places.
+        ranked = spool(ranked.sortWithinPartitions("place"))
     for start in range(0, length, batch_size):
-        _save(store, ranked.where(F.col("place").between(start, start + batch_size - 1)), answers)
+        batch = ranked.where(F.col("place").between(start, start + batch_size - 1))
+        _save(store, _explained(batch, answers) if asks_per_batch else batch)
     return _outcome(store, length)
 
 
@@ -83,20 +97,24 @@ def _explain_once(store: Store, batch: DataFrame, answers: AnswerSource | None)
     batch = checkpoint(batch)
     size = batch.count()
     if size:
-        _save(store, batch, answers)
+        _save(store, _explained(batch, answers))
     return _outcome(store, size)
 
 
-def _save(store: Store, batch: DataFrame, answers: AnswerSource | None) -> None:
+def _explained(paired: DataFrame, answers: AnswerSource | None) -> DataFrame:
+    return replies.explain(paired, answers(paired) if answers else None)
+
+
+def _save(store: Store, explained: DataFrame) -> None:
     number = (store.findings.last_batch(_BATCH_NAME) or 0) + 1
-    explained = replies.explain(batch, answers(batch) if answers else None)
     own_columns = {"id": F.col("anomaly_id"), "severity": F.col("anomaly_severity")}
     as_stored = explained.withColumns({**own_columns, "batch_no": F.lit(number)})
     columns = dict.fromkeys([*store.findings.schema.names, *PROVENANCE.names])
-    store.findings.upsert(as_stored.select(*columns), Batch(_BATCH_NAME, number))
+    store.findings.upsert(as_stored.select(*columns), Batch(_BATCH_NAME, number), adds_ids=False)
 
 
 def _outcome(store: Store, explained: int) -> ExplainResult:
-    result = ExplainResult(explained, findings.pending(store.findings.read()).count())
-    log.info("Explained %d findings; %d are still pending", explained, result.still_pending)
-    return result
+    unexplained = with_missing_columns(store.findings.read(), PROVENANCE).where(F.isnull("summary"))
+    counts = unexplained.agg(F.count("*"), F.count_if(F.isnull("origin"))).first()
+    log.info("Explained %d findings; %d are still pending, %d of them untried", explained, *counts)
+    return ExplainResult(explained, *counts)

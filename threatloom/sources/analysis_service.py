@@ -6,6 +6,7 @@ Both are an `AnswerSource`. It takes findings paired with their events, and retu
 
 import json
 import logging
+import math
 import os
 import sys
 import time
@@ -16,11 +17,12 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threatloom.functions.briefs import brief
 from threatloom.operators.joins import join_facts
 from threatloom.operators.replies import latest_per_finding
-from threatloom.scratch import checkpoint
+from threatloom.scratch import scratch_folder, spool
 
 # The client travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,28 +31,36 @@ AnswerSource = Callable[[DataFrame], DataFrame]
 
 API_KEY_VARIABLE = "THREATLOOM_API_KEY"
 
+_ANSWERS = "anomaly_id long, body string"
 
-def collected_replies(replies: DataFrame) -> AnswerSource:
-    """Answer each finding with the last of its rows in a table of replies."""
 
-    def answer(paired: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class CollectedReplies:
+    """Answers each finding with the last of its rows in a table of replies.
+
+    Asking costs a scan of that table however few findings there are, so jobs ask only once.
+    """
+
+    replies: DataFrame
+
+    def __call__(self, paired: DataFrame) -> DataFrame:
         wanted = paired.select("anomaly_id")
-        theirs = join_facts(replies, wanted, ["anomaly_id"], "reply_id", "left_semi")
+        theirs = join_facts(self.replies, wanted, ["anomaly_id"], "reply_id", "left_semi")
         return latest_per_finding(theirs)
 
-    return answer
-
 
 def hosted_model(
     ask: Callable[[str], str | None],
     requests_per_second: float = 2.0,
     connections: int = 4,
     attempts: int = 2,
+    save_every_seconds: float = 300,
 ) -> AnswerSource:
     """Answer each finding by sending its brief to `ask`, from `connections` tasks at once.
 
     The tasks share the allowed pace evenly, retries included. A finding whose attempts all fail
-    gets a null body. Answers are stored as soon as they are in, so no later step asks again.
+    gets a null body. Answers are saved in steps of about `save_every_seconds`, which is the most
+    that a lost task has to ask again.
     """
     if requests_per_second <= 0 or connections < 1 or attempts < 1:
         raise ValueError("the pace, the connections and the attempts must all be positive")
@@ -75,9 +85,17 @@ def hosted_model(
             yield pa.record_batch({"anomaly_id": batch["anomaly_id"], "body": bodies})
 
     def answer(paired: DataFrame) -> DataFrame:
-        briefs = paired.select("anomaly_id", brief().alias("brief"))
-        spread = briefs.repartition(connections, "anomaly_id")
-        return checkpoint(spread.mapInArrow(converse, "anomaly_id long, body string"))
+        spark = paired.sparkSession
+        briefs = spool(paired.select("anomaly_id", brief().alias("brief")))
+        steps = math.ceil(briefs.count() / max(requests_per_second * save_every_seconds, 1)) or 1
+        briefs = briefs.withColumn("step", F.pmod(F.xxhash64("anomaly_id"), F.lit(steps)))
+        if steps > 1:
+            briefs = spool(briefs.orderBy("step"))
+        folder = scratch_folder(spark, "answers")
+        for step in range(steps):
+            spread = briefs.where(F.col("step") == step).repartition(connections, "anomaly_id")
+            spread.mapInArrow(converse, _ANSWERS).write.mode("append").parquet(folder)
+        return spark.read.schema(_ANSWERS).parquet(folder)
 
     return answer
 

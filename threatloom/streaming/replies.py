@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threatloom.operators.findings import EXPLANATION_FIELDS
 from threatloom.operators.frames import with_missing_columns
+from threatloom.operators.joins import broadcast_if_small
 from threatloom.operators.replies import latest_per_finding, parse_bodies
 from threatloom.schemas import LONG, TIMESTAMP, schema_of
 from threatloom.sources.table import Batch, Table
@@ -26,16 +27,21 @@ def apply_replies(findings: Table, replies: DataFrame, batch: Batch | None = Non
     """Merge one batch of replies.
 
     A reply takes effect if its finding is pending, or was explained by an older reply. Repeated,
-    stale and unusable replies thus change nothing, and explanations from elsewhere stay.
+    stale and unusable replies thus change nothing, and explanations from elsewhere stay. Each part
+    of the table is narrowed to the batch's findings before anything is merged or shuffled.
     """
-    stored = with_missing_columns(findings.read(), APPLIED_REPLY)
+    best = broadcast_if_small(latest_per_finding(parse_bodies(replies).where("usable")))
+    ids = best.select(F.col("anomaly_id").alias("id"))
+    in_range = F.col("id").between(*map(F.lit, ids.agg(F.min("id"), F.max("id")).first()))
+    answered = findings.read(lambda part: part.where(in_range).join(ids, "id", "left_semi"))
+    stored = with_missing_columns(answered, APPLIED_REPLY)
     received_at = F.col("received_at").alias("reply_received_at")
     reply = F.struct(received_at, "reply_id", *EXPLANATION_FIELDS)
-    best = latest_per_finding(parse_bodies(replies).where("usable"))
     offered = stored.join(best.select(F.col("anomaly_id").alias("id"), reply.alias("_new")), "id")
 
     new = F.col("_new")
     newer = F.struct(*(new[name] for name in APPLIED_REPLY.names)) > F.struct(*APPLIED_REPLY.names)
     takes_effect = F.when(F.isnull("reply_id"), F.isnull("summary")).otherwise(newer)
     changes = {name: new[name] for name in (*APPLIED_REPLY.names, *EXPLANATION_FIELDS)}
-    findings.upsert(offered.where(takes_effect).withColumns(changes).drop("_new"), batch)
+    changed = offered.where(takes_effect).withColumns(changes).drop("_new")
+    findings.upsert(changed, batch, adds_ids=False)
