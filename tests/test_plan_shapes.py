@@ -8,7 +8,7 @@ from tests.helpers import YEAR, plan_of
 from threatloom.operators import normalize, replies, syslog
 from threatloom.operators.findings import with_events
 from threatloom.operators.frames import with_missing_columns
-from threatloom.operators.rule_query import bind_rule
+from threatloom.operators.rule_query import RuleSession
 from threatloom.queries import dashboard, findings
 from threatloom.schemas import FINDINGS, STORED_EVENTS
 from threatloom.sources.datasets import read_dataset
@@ -45,7 +45,7 @@ def test_lines_of_other_kinds_are_dropped_at_the_scan(spark, data_dir):
         (dashboard.approx_distinct_actors, "struct<timestamp:timestamp,src_ip:string,user:string>"),
         (dashboard.suspicious_ips, "partial_collect_set"),
         (findings.filter_anomalies, "EqualTo(source,network)"),
-        (findings.pending_anomalies, "In(id, ["),
+        (findings.pending_anomalies, "BroadcastHashJoin LeftSemi"),
         (findings.normalize_analysis_replies, "partial_max_by"),
     ],
 )
@@ -82,8 +82,35 @@ def test_an_event_with_most_of_the_findings_is_split(spark, is_split_for_skew):
         "select id from events where src_ip in (select src_ip from events group by 1)",
         """with seen as (select src_ip from events group by src_ip having count(*) > 1)
         select id from events join seen on events.src_ip = seen.src_ip""",
+        """select id from events -- the address's events
+        where src_ip in (/* busy */ select src_ip from events where 'a\\'' <> '' group by 1)""",
     ],
 )
-def test_a_flooding_address_is_split_in_an_analysts_rule(spark, is_split_for_skew, rule):
+def test_a_flooding_address_is_split_in_an_analysts_rule(spark, is_split_for_skew, setting, rule):
+    setting("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     events = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id, 7) AS src_ip")
-    assert is_split_for_skew(bind_rule(rule, events).event_ids)
+    assert is_split_for_skew(RuleSession(events).bind(rule))
+
+
+def test_rules_that_judge_each_event_alone_share_one_scan(spark, data_dir):
+    session = RuleSession(read_dataset(spark, data_dir, "stored_events"))
+    local = read_dataset(spark, data_dir, "detection_rules").where("id IN (1, 2, 5, 8, 10, 16, 19)")
+    plan = plan_of(session.matches({rule.id: session.bind(rule.query) for rule in local.collect()}))
+    assert plan.count("ReadSchema") == 1 and "dst_port" not in plan
+
+
+def test_trailing_counts_type_their_input_once(spark, data_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    flows = read_dataset(spark, data_dir, "network_flows")
+    rows = len(normalize.normalize_network(flows.mapInArrow(count, flows.schema)).toArrow())
+    assert seen.value == rows == flows.count()
+
+
+def test_the_count_panels_come_from_one_pass_over_the_events(spark, data_dir):
+    assert "stored_events" not in plan_of(dashboard.dashboard_refresh(spark, data_dir))

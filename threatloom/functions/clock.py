@@ -15,7 +15,7 @@ _DAY = 24 * _HOUR
 _SATURDAY = 5
 
 
-def time_slot(timestamp: Column, seconds: int) -> Column:
+def time_slot(timestamp: Column, seconds: float) -> Column:
     """The number of the `seconds`-long interval since the epoch that holds `timestamp`."""
     return F.floor(F.unix_seconds(timestamp) / seconds)
 

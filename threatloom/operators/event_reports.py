@@ -30,25 +30,39 @@ def _newest_first() -> list[Column]:
 
 
 def summary(events: DataFrame) -> DataFrame:
-    """Totals, counts by source, severity and top event types, and the time range."""
+    """Totals, counts by source, severity and top event types, and the time range.
+
+    One grouped pass feeds everything but the distinct addresses, which need only that column.
+    """
+    cells = checkpoint(
+        events.groupBy("source", "severity", "event_type", "is_anomaly_hint", "is_night").agg(
+            F.count("*").alias("n"),
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+        )
+    )
     totals = {
         "total_events": F.lit(True),
         "anomaly_hints": F.col("is_anomaly_hint"),
         "critical_events": _is_critical(),
         "night_events": F.col("is_night") == 1,
     }
-    types = most_frequent(events, "event_type", TOP_EVENT_TYPES).toDF("label", "n")
+    types = (
+        cells.dropna(subset="event_type")
+        .groupBy(F.col("event_type").alias("label"))
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "label")
+        .limit(TOP_EVENT_TYPES)
+    )
     addresses = events.agg(F.count_distinct("src_ip").alias("n"))
     metrics = union_all(
         [
-            tally(events, totals, {"source": "source", "severity": "severity"}),
+            tally(cells, totals, {"source": "source", "severity": "severity"}, weight=F.col("n")),
             types.withColumn("metric", F.lit("event_type")),
             addresses.withColumn("metric", F.lit("unique_src_ips")),
         ]
     )
-    span = events.agg(
-        F.min("timestamp").alias("first_event"), F.max("timestamp").alias("last_event")
-    )
+    span = cells.agg(F.min("first").alias("first_event"), F.max("last").alias("last_event"))
     # The checkpoint keeps Spark from copying the subquery into each branch of the union.
     return with_totals(checkpoint(metrics), span)
 
@@ -82,7 +96,10 @@ def source_severity_counts(events: DataFrame) -> DataFrame:
 
 def source_distribution(events: DataFrame) -> DataFrame:
     """Events per source, and each source's share."""
-    counts = count_by(events, "source")
+    return _with_shares(count_by(events, "source"))
+
+
+def _with_shares(counts: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n") / counts.agg(F.sum("n")).scalar())
 
 
@@ -102,11 +119,16 @@ def top_attack_patterns(findings: DataFrame, limit: int = TOP_ATTACK_PATTERNS) -
 
 
 def count_panels(events: DataFrame, findings: DataFrame) -> DataFrame:
-    """The dashboard's four count panels in one table."""
+    """The dashboard's four count panels in one table. The events are scanned once."""
+    cells = checkpoint(events.groupBy("source", "hour_of_day", "event_type").count())
+
+    def per(*columns: str) -> DataFrame:
+        return cells.dropna(subset=columns).groupBy(*columns).agg(F.sum("count").alias("n"))
+
     panels = {
-        "source": source_distribution(events),
-        "hourly": hourly_by_source(events),
-        "event_type": top_event_types(events),
+        "source": _with_shares(per("source")),
+        "hourly": per("source", "hour_of_day"),
+        "event_type": per("event_type").orderBy(F.desc("n"), "event_type").limit(TOP_EVENT_TYPES),
         "attack_pattern": top_attack_patterns(findings),
     }
     labelled = (

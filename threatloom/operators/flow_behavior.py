@@ -37,15 +37,20 @@ class Limits:
 def with_behavior(records: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Typed flows with `behavior`: `exfiltration`, `c2_beacon`, `recon`, or null.
 
-    A flow is part of a scan if its address tried enough distinct ports in the same fixed slot of
-    `scan_seconds`. A check whose cells cannot be read does not apply.
+    A flow is part of a scan if its address tried enough distinct ports in a stretch of
+    `scan_seconds` around it. Stretches overlap by half, so no boundary can hide a scan that takes
+    up to half that time. A check whose cells cannot be read does not apply.
     """
     typed = spool(flows.type_flows(flows.align_columns(records).select(*_CELLS)))
-    slotted = typed.withColumn("slot", time_slot(F.col("timestamp"), limits.scan_seconds))
+    slotted = typed.withColumn("slot", time_slot(F.col("timestamp"), limits.scan_seconds / 2))
     scans = (
-        slotted.groupBy("src_ip", "slot")
+        slotted.withColumn("stretch", F.explode(F.array(F.col("slot") - 1, "slot")))
+        .groupBy("src_ip", "stretch")
         .agg(F.count_distinct("dst_port").alias("ports"))
         .where(F.col("ports") >= limits.scan_ports)
+        .withColumn("slot", F.explode(F.array("stretch", F.col("stretch") + 1)))
+        .groupBy("src_ip", "slot")
+        .agg(F.max("ports").alias("ports"))
     )
     sent = F.col("fwd_bytes")
     total = sent.cast(DOUBLE) + F.col("bwd_bytes")

@@ -16,15 +16,16 @@ def tally(
     totals: Mapping[str, Column],
     breakdowns: Mapping[str, str],
     null_labels: bool = False,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Count the rows that meet each condition in `totals`, and per value of each breakdown.
 
     A total has a null label and is present even when it is 0. `breakdowns` maps a metric to a
-    category column; its null values get a row only with `null_labels`.
+    category column; its null values get a row only with `null_labels`. A row counts `weight` times.
     """
     cells = rows.groupBy(*breakdowns.values()).agg(
-        F.count("*").alias("_rows"),
-        *(F.count_if(condition).alias(metric) for metric, condition in totals.items()),
+        F.sum(F.lit(weight)).alias("_rows"),
+        *(F.sum(F.when(condition, weight)).alias(metric) for metric, condition in totals.items()),
     )
 
     def entry(metric: str, label: Column, count: str) -> Column:

@@ -10,6 +10,8 @@ scanning AS (
     FROM typed
     WHERE src_ip IS NOT NULL AND timestamp IS NOT NULL
     QUALIFY count(DISTINCT dst_port) OVER (PARTITION BY src_ip, floor(epoch(timestamp) / 300)) >= 15
+        OR count(DISTINCT dst_port)
+            OVER (PARTITION BY src_ip, floor((epoch(timestamp) + 150) / 300)) >= 15
 )
 SELECT *, CASE
     WHEN fwd_bytes >= 1e6 AND fwd_bytes > 0.85 * (fwd_bytes + bwd_bytes) THEN 'exfiltration'
