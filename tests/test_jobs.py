@@ -89,6 +89,10 @@ def test_every_report_prints(finished, capsys, name):
         ("screen --input {raw} --source network", "data_exfiltration"),
         ("triage {raw}/web1_auth.log", "privilege_op"),
         ("inspect brute-force {raw}/web1_auth.log", "192.0.2.9"),
+        ("inspect night-privileges {raw}/web1_auth.log", "/bin/sh"),
+        ("inspect profile {raw}/web1_auth.log", "auth_failures"),
+        ("dashboard --input {raw}", "23/5"),
+        ("search --store {store} --since 2024-03-04T23:00 --before 2024-03-05", "wipe.exe"),
         ("flows {raw}/network.csv", "exfiltration"),
         ("inspect coverage {raw}/web1_auth.log", "web1_auth.log"),
     ],
@@ -177,6 +181,36 @@ def test_a_stopped_load_is_restarted_and_a_finished_one_is_not_repeated(store, i
     assert [run[-1] for run in runs(store)] == ["error", "success", "success"]
 
 
+def test_a_load_that_fails_in_the_rules_changes_nothing(spark, store, inputs, monkeypatch):
+    def state() -> tuple:
+        exported = read_export(spark, f"{store.location}/export")
+        return store.events.read().count(), sorted(exported.inputFiles())
+
+    def fail(*_):
+        raise ConnectionError("stopped while the rules ran")
+
+    load.run_load(store, inputs)
+    before = state()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("threatloom.operators.catalog.run_catalog", fail)
+        load.run_load(store, inputs)
+    assert state() == before and runs(store)[-1][1:] == (0, 0, "error")
+
+
+def test_submitted_rules_are_tried_before_they_are_added(spark, data_dir, store, capsys):
+    store.adopt(data_dir, "stored_events")
+    rules = zip("aaab", ["select user from events", "select 1", "select 2", "select 1"])
+    options = [word for rule in rules for word in ("--rule", *rule)]
+    assert main(["submit", *options, "--store", store.location]) == 0
+    assert [line.split() for line in capsys.readouterr().out.splitlines()[1:]] == [
+        ["a", "invalid", "-", "-", "-"],
+        ["a", "added", "1", "1", "1"],
+        ["a", "duplicate", "-", "-", "-"],
+        ["b", "added", "2", "1", "0"],
+    ]
+    assert column(store.rules.read(), "name") == ["a", "b"]
+
+
 def test_a_load_skips_missing_sources_but_needs_one(store, tmp_path, caplog):
     inputs = InputFolder(str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -1,12 +1,13 @@
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, column, frame, plan_of, records, tuples
+from tests.helpers import at, column, events, frame, plan_of, records, tuples
 from threatloom import schemas
 from threatloom.operators.default_rules import DEFAULT_RULES
-from threatloom.plans import explain
+from threatloom.plans import explain, repair
 from threatloom.plans.migrate import migrate_findings
 from threatloom.schemas import LONG, STRING, schema_of
 from threatloom.sources.store import Store
@@ -161,4 +162,51 @@ def test_a_migrated_table_keeps_its_texts_and_takes_new_work(spark, store):
     store.create_missing_tables()
     store.append_events(spark.range(1).select(F.lit("linux").alias("source")))
     store.append_findings(spark.range(1, 2).selectExpr("id AS event_id", "'sql_rule' AS method"))
-    assert explain.explain_all(store) == explain.ExplainResult(2, 0)
+    assert explain.explain_all(store) == explain.ExplainResult(2, 0, 0)
+
+
+def test_appends_after_the_first_scan_no_ids_and_list_no_commits(spark, store, monkeypatch):
+    store.create_missing_tables()
+    store.append_events(events(spark, {}, {}))
+    monkeypatch.delattr(Table, "read")
+    monkeypatch.delattr("threatloom.sources.files.Files.last")
+    store.append_events(events(spark, {}))
+    assert store.events.next_id() == 4
+
+
+def test_searches_read_only_their_days_and_can_skip_by_address(spark, store):
+    store.create_missing_tables()
+    day = 24 * 3600
+    rows = [{"timestamp": at(day * (n % 3) + n), "src_ip": f"10.0.{n}"} for n in range(300)]
+    store.append_events(events(spark, *rows, {"src_ip": "10.0.4"}, {"timestamp": at(day + 1)}))
+    assert store.search_events().count() == 302
+    assert store.search_events(src_ip="10.0.4").count() == 2
+
+    files = [path.removeprefix("file://") for path in store.events.read().inputFiles()]
+    excludes = "SELECT bloom_filter_excludes FROM parquet_bloom_probe(?, 'src_ip', '10.0.2x')"
+    assert (True,) in duckdb.execute(excludes, [files]).fetchall()
+    for path in files:
+        if "utc_day=2024-03-05" not in path:
+            with open(path, "w") as file:
+                file.write("made up: reading this file fails")
+    assert store.search_events(at(day + 1), at(day + 7)).count() == 3
+    assert store.search_events(at(14 * 3600), at(day + 14 * 3600), "10.0.4").count() == 1
+
+
+@pytest.mark.parametrize("stopping", ["findings", "events"])
+def test_a_repair_keeps_true_repeats_and_survives_a_stop(spark, store, monkeypatch, stopping):
+    store.create_missing_tables()
+    loads = [("a", 0), ("a", 1), ("a", 1), ("a", 2), ("a", 2), ("b", 1), (None, 2), (None, 1)]
+    rows = [{"user": user, "inserted_at": at(n), "duration_sec": float("nan")} for user, n in loads]
+    store.events.append(events(spark, *rows, {**rows[0], "inserted_at": at(3)}))
+    store.findings.append(frame(spark, schemas.FINDINGS, [{"event_id": n} for n in (1, 5, 6, 99)]))
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(getattr(store, stopping), "_publish", None)
+        repair.repair_reloads(store)
+    assert store.events.read().count() == 9
+
+    assert [repair.repair_reloads(store) for _ in range(2)] == [5, 0]
+    assert column(repair.repair_audit(store), "kept_id") == [2, 2, 3, 2, 3, 6, 8, 8, 2]
+    assert column(store.findings.read(), "event_id") == [2, 3, 6, 99]
+    assert store.events.next_id() == 10

@@ -108,6 +108,52 @@ def test_the_watch_list_equals_the_batch_result(spark, folders, deliveries):
     assert listed.last_batch(f"stream-{query_id}") == 2
 
 
+def test_the_event_streams_follow_what_a_store_has_committed(spark, tmp_path, deliveries):
+    deliveries[0].write.parquet(str(tmp_path / "stored_events.parquet"))
+    store = Store(spark, str(tmp_path / "a store")).adopt(str(tmp_path), "stored_events")
+    jobs = {
+        "rule-alerts": (default_rules.single_event_alerts, None),
+        "watch-list": (addresses.coordinated, streams.watch_list_table),
+        "hourly-counts": (event_reports.counts_per_hour, streams.hourly_counts_table),
+    }
+
+    def catch_up() -> None:
+        for name in jobs:
+            target = str(tmp_path / name)
+            assert main(["stream", name, store.location, target, f"{target}-progress"]) == 0
+
+    store.append_events(deliveries[1])
+    store.stage_events(store.number_events(deliveries[1]))
+    catch_up()
+    store.events.compact()
+    store.append_events(deliveries[2].limit(0))
+    store.append_events(deliveries[2])
+    catch_up()
+
+    for name, (in_batch, table) in jobs.items():
+        target = str(tmp_path / name)
+        streamed = table(spark, target).read() if table else spark.read.parquet(target)
+        expected = tuples(in_batch(store.events.read()))
+        assert expected and Counter(tuples(streamed)) == Counter(expected)
+
+
+def test_events_without_a_needed_column_are_refused(folders, deliveries, caplog):
+    folders.deliver(deliveries[0].drop("id", "failed_last_5min"))
+    paths = map(str, (folders.landing, folders.target, folders.progress))
+    assert main(["stream", "rule-alerts", *paths]) == 1
+    assert "id, failed_last_5min" in caplog.text
+
+
+def test_streamed_csv_files_lose_no_record_or_line_break(spark, folders):
+    header, cells = ",".join(schemas.WINDOWS_CELLS.names), "," * 12
+    lines = [header, f'1{cells}"cut off', f'2{cells}"a\r\nb"', f"3{cells}c"]
+    (folders.landing / "windows_auth.csv").write_bytes("\r\n".join(lines).encode())
+    (folders.landing / "windows.csv").write_bytes(f'{header}\n4{cells}"d\n\ne"\n'.encode())
+    folders.catch_up("ingest")
+    stored = spark.read.parquet(str(folders.target))
+    assert column(stored, "extra") == ["cut off", "a\r\nb", "c", "d\n\ne"]
+
+
 def test_hourly_counts_survive_a_crash_right_after_a_write(spark, folders, deliveries):
     folders.deliver(deliveries[0])
     folders.catch_up("hourly-counts")

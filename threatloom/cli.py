@@ -7,6 +7,8 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.logger import PySparkLogger
@@ -19,13 +21,26 @@ from threatloom.operators import (
     findings,
     flow_behavior,
     forest,
+    normalize,
     syslog,
     verdicts,
 )
-from threatloom.plans import chain, detect, explain, load, migrate, reports, screen, validate
+from threatloom.plans import (
+    chain,
+    detect,
+    explain,
+    load,
+    migrate,
+    repair,
+    reports,
+    screen,
+    submit,
+    validate,
+)
 from threatloom.plans.reporting import as_text
+from threatloom.scratch import name_local_folder
 from threatloom.session import build_session
-from threatloom.sources.analysis_service import ChatClient, collected_replies, hosted_model
+from threatloom.sources.analysis_service import ChatClient, CollectedReplies, hosted_model
 from threatloom.sources.datasets import dataset_path
 from threatloom.sources.files import Files
 from threatloom.sources.raw import InputFolder, read_csv_cells, read_log_lines
@@ -34,7 +49,7 @@ from threatloom.streaming import events as event_streams
 from threatloom.streaming.brute_force import BruteForceWatch
 from threatloom.streaming.replies import merge_replies
 from threatloom.streaming.sinks import Progress
-from threatloom.streaming.sources import stream_parquet, stream_source
+from threatloom.streaming.sources import stream_parquet, stream_source, stream_table
 
 log = logging.getLogger("threatloom")
 
@@ -43,6 +58,7 @@ _LOG_REPORTS = {
     "offenders": auth_attacks.top_offending_ips,
     "brute-force": auth_attacks.brute_force_candidates,
     "privileges": auth_attacks.privilege_escalations,
+    "night-privileges": partial(auth_attacks.privilege_escalations, night_only=True),
     "events": auth_attacks.with_features,
 }
 _STREAMS = ("ingest", "brute-force", "rule-alerts", "watch-list", "hourly-counts", "replies")
@@ -97,11 +113,16 @@ def _explain(spark: SparkSession, options: Namespace) -> None:
     """Explain pending findings from replies, a hosted model or the templates."""
     answers = None
     if options.replies:
-        answers = collected_replies(spark.read.schema(schemas.REPLIES).parquet(options.replies))
+        answers = CollectedReplies(spark.read.schema(schemas.REPLIES).parquet(options.replies))
     elif options.service:
         answers = hosted_model(ChatClient(*options.service), options.requests_per_second)
-    job = explain.drain_queue if options.drain else explain.explain_batch
-    job(Store(spark, options.store), options.batch_size, answers)
+    store = Store(spark, options.store)
+    if not options.drain:
+        explain.explain_batch(store, options.batch_size or explain.BATCH_SIZE, answers)
+    elif options.batch_size is None:
+        explain.explain_all(store, answers)
+    else:
+        explain.drain_queue(store, options.batch_size, answers)
 
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -116,6 +137,12 @@ def _screen(spark: SparkSession, options: Namespace) -> DataFrame:
     return verdicts.anomalies_to_review(judged, options.source, options.min_severity)
 
 
+def _dashboard(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Compute every dashboard panel from raw files, without a store."""
+    panels = screen.folder_dashboard(spark, _input_folder(options), options.contamination)
+    return panels.orderBy("panel", panels["events"].desc(), "label")
+
+
 def _triage(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the strangest events of one authentication log."""
     return screen.triage_log(
@@ -128,6 +155,9 @@ def _inspect(spark: SparkSession, options: Namespace) -> DataFrame:
     lines = read_log_lines(spark, options.log, options.numbered)
     if options.report == "coverage":
         return syslog.parse_coverage(lines, options.year)
+    if options.report == "profile":
+        events = normalize.linux_events(lines, options.year, fields=())
+        return event_reports.hourly_profile(events).orderBy("hour_of_day")
     return _LOG_REPORTS[options.report](syslog.parse_auth_log(lines, options.year))
 
 
@@ -144,8 +174,10 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _search(spark: SparkSession, options: Namespace) -> DataFrame:
     """Search the stored events, newest first."""
-    filters = (options.min_severity, options.source, options.event_type, options.src_ip)
-    return event_reports.search(Store(spark, options.store).events.read(), *filters, options.limit)
+    store = Store(spark, options.store)
+    found = store.search_events(options.since, options.before, options.src_ip or None)
+    filters = (options.min_severity, options.source, options.event_type)
+    return event_reports.search(found, *filters, limit=options.limit)
 
 
 def _findings(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -169,6 +201,17 @@ def _rule(spark: SparkSession, options: Namespace) -> None:
     store.save_rule(options.name, **{k: value for k, value in given.items() if value is not None})
 
 
+def _submit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Try new rules on the stored events, and add those that run to the catalogue."""
+    rules = [submit.Submission(*rule, options.severity) for rule in options.rule]
+    return submit.submit_rules(Store(spark, options.store), rules)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Set aside events that were loaded twice, and point their findings to those that stay."""
+    repair.repair_reloads(Store(spark, options.store))
+
+
 def _adopt(spark: SparkSession, options: Namespace) -> None:
     """Start a new store from the tables in a data folder, without copying them."""
     store, files = Store(spark, options.store), Files(spark)
@@ -191,6 +234,8 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     store = Store(spark, options.store)
     store.findings.compact()
     store.runs.compact()
+    if options.events:
+        store.events.compact()
     for table in store.tables.values():
         for folder in table.unused_folders():
             print(folder)
@@ -202,7 +247,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     raw = InputFolder(options.folder, options.year, numbered=True)
     per_batch = options.files_per_batch
 
-    def arriving(schema=schemas.STORED_EVENTS) -> DataFrame:
+    def arriving(columns: Sequence[str]) -> DataFrame:
+        stored = Store(spark, options.folder).events
+        if stored.exists():
+            return stream_table(stored, columns, per_batch)
+        schema = schemas.only(schemas.STORED_EVENTS, columns)
         return stream_parquet(spark, options.folder, schema, per_batch)
 
     match options.name:
@@ -212,19 +261,27 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
             lines = stream_source(spark, raw, "linux", per_batch)
             query = BruteForceWatch(spark, target).start(lines, progress, options.year)
         case "rule-alerts":
-            query = event_streams.alert_on_rules(arriving(), target, progress)
+            events = arriving(event_streams.ALERT_COLUMNS)
+            query = event_streams.alert_on_rules(events, target, progress)
         case "watch-list":
             table = event_streams.watch_list_table(spark, target)
-            query = event_streams.watch_cross_source(arriving(), table, progress)
+            events = arriving(event_streams.WATCH_COLUMNS)
+            query = event_streams.watch_cross_source(events, table, progress)
         case "hourly-counts":
             table = event_streams.hourly_counts_table(spark, target)
-            query = event_streams.count_per_hour(arriving(), table, progress)
+            events = arriving(event_streams.COUNT_COLUMNS)
+            query = event_streams.count_per_hour(events, table, progress)
         case "replies":
-            table = Store(spark, target).findings
-            query = merge_replies(arriving(schemas.REPLIES), table, progress)
+            replies = stream_parquet(spark, options.folder, schemas.REPLIES, per_batch)
+            query = merge_replies(replies, Store(spark, target).findings, progress)
     query.awaitTermination()
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _store_options(parser: ArgumentParser) -> None:
     parser.add_argument("--store", default="data/store", help="the store's folder")
 
@@ -256,6 +313,11 @@ def _table_options(parser: ArgumentParser) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="threatloom", description="Security-event analytics on Spark.")
+    parser.add_argument(
+        "--scratch",
+        default="data/scratch",
+        help="for intermediate results on a single machine, if spark.checkpoint.dir is unset",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *option_groups: Callable) -> Callable[..., argparse.Action]:
@@ -285,7 +347,7 @@ def _parser() -> ArgumentParser:
     add("model")
 
     add = command(_explain, _store_options)
-    add("--batch-size", type=int, default=10)
+    add("--batch-size", type=int, help="findings per commit (default: 10, or all with --drain)")
     add("--drain", action="store_true", help="go on until nothing is pending")
     add("--replies", help="a Parquet table of collected replies")
     add("--service", nargs=2, metavar=("URL", "MODEL"), help="a chat-completions endpoint")
@@ -296,11 +358,13 @@ def _parser() -> ArgumentParser:
     add = command(_screen, _input_options, _source_options, _forest_options, _table_options)
     add("--min-severity", type=int, default=schemas.MEDIUM)
 
+    command(_dashboard, _input_options, _forest_options, _table_options)
+
     add = command(_triage, _log_options, _forest_options, _table_options)
     add("log")
 
     add = command(_inspect, _log_options, _table_options)
-    add("report", choices=[*_LOG_REPORTS, "coverage"])
+    add("report", choices=[*_LOG_REPORTS, "coverage", "profile"])
     add("log")
 
     add = command(_flows, _table_options)
@@ -313,6 +377,8 @@ def _parser() -> ArgumentParser:
     add("--min-severity", type=int, default=schemas.INFO)
     add("--event-type")
     add("--src-ip")
+    add("--since", type=_utc_time, help="an ISO time, by default in UTC")
+    add("--before", type=_utc_time)
     add("--limit", type=int, default=1000)
 
     add = command(_findings, _store_options, _source_options, _table_options)
@@ -329,17 +395,24 @@ def _parser() -> ArgumentParser:
     add("--severity", type=int, choices=range(schemas.INFO, schemas.CRITICAL + 1))
     add("--active", type=int, choices=[0, 1])
 
+    add = command(_submit, _store_options, _table_options)
+    add("--rule", nargs=2, action="append", required=True, metavar=("NAME", "QUERY"))
+    add("--severity", type=int, default=schemas.MEDIUM)
+
+    command(_repair, _store_options)
+
     add = command(_adopt, _store_options)
     add("folder")
 
     add = command(_migrate, _store_options)
     add("--legacy", help="start the store's findings from this Parquet table")
 
-    command(_compact, _store_options)
+    add = command(_compact, _store_options)
+    add("--events", action="store_true", help="also rewrite the events, by day and address")
 
     add = command(_stream)
     add("name", choices=_STREAMS)
-    add("folder", help="where the files arrive")
+    add("folder", help="where the files arrive; for events, this may be a store")
     add("target", help="the folder of the result; for replies, the store")
     add("progress", help="where the stream saves its progress")
     add("--interval", help='such as "30 seconds" (default: catch up, then end)')
@@ -351,6 +424,7 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    name_local_folder(options.scratch)
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
     # A bad rule or query is reported in one line; PySpark would add pages of stack trace.

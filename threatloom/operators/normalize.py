@@ -71,14 +71,16 @@ def linux_events(
     lines: DataFrame,
     year: int | None = None,
     fields: tuple[str, ...] = ("user", "ip", "port", "command"),
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Unified events without context, one per log line that parses.
 
     A caller that only counts can save work by naming fewer `fields`; the others are then null.
+    `keep` names header columns to carry along.
     """
     parsed = syslog.parse_auth_log(lines, year, fields=fields)
     names = {"line_id": "record_id", "ip": "src_ip", "port": "src_port", "command": "extra"}
-    return _as_events(parsed.withColumns(kind_rating()).withColumnsRenamed(names), "linux")
+    return _as_events(parsed.withColumns(kind_rating()).withColumnsRenamed(names), "linux", keep)
 
 
 def _flow_events(aligned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -106,7 +108,7 @@ def network_events_from_lines(lines: DataFrame) -> DataFrame:
     return _flow_events(aligned, keep=("file_name",))
 
 
-def windows_events(records: DataFrame) -> DataFrame:
+def windows_events(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Unified events without context, one per Security log record of text cells."""
     rated = windows.type_records(records).withColumns(
         {
@@ -115,7 +117,14 @@ def windows_events(records: DataFrame) -> DataFrame:
         }
     )
     names = {"row_id": "record_id", "source_ip": "src_ip", "port": "src_port"}
-    return _as_events(rated.withColumnsRenamed(names), "windows")
+    return _as_events(rated.withColumnsRenamed(names), "windows", keep)
+
+
+def machine_events(lines: DataFrame, records: DataFrame, year: int | None = None) -> DataFrame:
+    """The Linux and Windows events without context, each with the `machine` that logged it."""
+    on_linux = linux_events(lines, year, keep=("host",)).withColumnRenamed("host", "machine")
+    on_windows = windows_events(records, ("computer",)).withColumnRenamed("computer", "machine")
+    return union_all([on_linux, on_windows])
 
 
 def events_of(

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from threatloom.functions import attacks
 from threatloom.operators import forest
-from threatloom.operators.frames import where_equal, with_totals
+from threatloom.operators.frames import union_all, where_equal, with_totals
 from threatloom.operators.ordering import top
 from threatloom.operators.scaling import FEATURES
-from threatloom.schemas import MEDIUM
+from threatloom.schemas import CRITICAL, HIGH, MEDIUM
+from threatloom.scratch import checkpoint
 
 # Someone is waiting for these answers, so the forest is half the size of the detector's.
 TREES = 100
@@ -54,6 +55,43 @@ def anomalies_to_review(
     )
 
 
+def dashboard(judged: DataFrame, longest: int = 10) -> DataFrame:
+    """All panels over the result of `judge`, in one scan: a row per `panel` and `label`.
+
+    The panels are the total, sources, attack patterns, hour and severity (`heat`), and the
+    `longest` most frequent event types and addresses, the latter of high and critical events only.
+    """
+    severity = F.col("severity")
+    labels = {
+        "total": F.lit("all"),
+        "source": F.col("source"),
+        "attack_pattern": F.col("attack_pattern"),
+        "event_type": F.col("event_type"),
+        "heat": F.concat_ws("/", "hour_of_day", severity),
+        "address": F.when(severity >= HIGH, F.col("src_ip")),
+    }
+    panels = F.create_map(*(F.lit(part) for entry in labels.items() for part in entry))
+    groups = checkpoint(
+        judged.select("*", F.explode(panels).alias("panel", "label"))
+        .dropna(subset="label")
+        .groupBy("panel", "label")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(severity == CRITICAL).alias("critical_events"),
+            F.count_distinct("src_ip").alias("addresses"),
+            F.max(severity).alias("max_severity"),
+            F.count_if("is_rule_anomaly").alias("rule_anomalies"),
+            F.count_if("is_anomaly").alias("anomalies"),
+        )
+    )
+    panel, ranked = F.col("panel"), ("event_type", "address")
+    tops = (
+        groups.where(panel == name).orderBy(F.desc("events"), "label").limit(longest)
+        for name in ranked
+    )
+    return union_all([groups.where(~panel.isin(*ranked)), *tops])
+
+
 def triage(linux_events: DataFrame, contamination: float = 0.05, limit: int = 50) -> DataFrame:
     """The strangest flagged events of an authentication log, each with the log's totals."""
     settings = forest.Settings(contamination, TREES, _LOG_FEATURES)

@@ -12,6 +12,7 @@ from threatloom.operators import (
     clusters,
     default_rules,
     event_reports,
+    evidence,
     findings,
     sketches,
 )
@@ -60,6 +61,7 @@ REPORTS = {
     "approx-heavy-ips": Report(sketches.heavy_addresses),
     "pending": Report(findings.most_urgent, ["findings", "events"]),
     "explained": Report(findings.most_serious_explained, ["findings", "events"]),
+    "context": Report(evidence.finding_context, ["findings", "events"], ["-anomaly_id"]),
     "finding-filters": Report(findings.filter_choices, ["findings", "events"], ["filter", "-n"]),
     "progress": Report(findings.progress, ["findings"], ["dimension", "-n"]),
     "findings-by-rule": Report(findings.count_by_rule, ["findings"], ["-hits"]),

@@ -26,6 +26,13 @@ def screen_folder(
     return judged
 
 
+def folder_dashboard(
+    spark: SparkSession, inputs: InputFolder, contamination: float = 0.05
+) -> DataFrame:
+    """Every dashboard panel for whichever sources the folder has, from one detection run."""
+    return verdicts.dashboard(verdicts.judge(unified_events(spark, inputs), contamination))
+
+
 def triage_log(
     spark: SparkSession,
     paths: Paths,

@@ -1,9 +1,25 @@
 """Queries behind the dashboard: counts, timelines, searches and address reports."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threatloom.operators import addresses, clusters, event_reports, sketches
+from threatloom.operators.frames import union_all
 from threatloom.queries.inputs import stored_events, stored_findings
+from threatloom.sources.store import Store
+
+# One search of each kind: a whole day, an address, and an address in the minutes around midnight.
+SEARCHES = {
+    "time": {"start": datetime(2024, 2, 5, tzinfo=UTC), "end": datetime(2024, 2, 6, tzinfo=UTC)},
+    "address": {"src_ip": "100.64.0.1"},
+    "both": {
+        "start": datetime(2024, 2, 1, 23, 50, tzinfo=UTC),
+        "end": datetime(2024, 2, 2, 0, 10, tzinfo=UTC),
+        "src_ip": "192.0.2.66",
+    },
+}
 
 
 def unified_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +132,15 @@ def approx_distinct_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses behind at least half a percent of the serious events, with estimated counts."""
     return sketches.heavy_addresses(stored_events(spark, data_dir))
+
+
+def store_layout_for_search(
+    spark: SparkSession, data_dir: str, searches: dict[str, dict] = SEARCHES
+) -> DataFrame:
+    """The events of each named search, read from a store that is laid out by day and address."""
+    store = Store.sandbox(spark, data_dir, "stored_events")
+    store.events.compact()
+    return union_all(
+        store.search_events(**filters).select(F.lit(name).alias("search"), "*")
+        for name, filters in searches.items()
+    )

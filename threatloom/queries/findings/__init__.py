@@ -5,13 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from threatloom.functions import briefs
-from threatloom.operators import findings, replies
+from threatloom.operators import evidence, findings, replies
 from threatloom.operators.findings import EXPLANATION_FIELDS
 from threatloom.operators.frames import with_missing_columns
 from threatloom.plans import explain
 from threatloom.plans.migrate import migrate_findings
 from threatloom.queries.inputs import stored_events, stored_findings
-from threatloom.sources.analysis_service import AnswerSource, collected_replies
+from threatloom.sources.analysis_service import AnswerSource, CollectedReplies
 from threatloom.sources.datasets import dataset_path, read_dataset
 from threatloom.sources.store import Store
 
@@ -22,7 +22,7 @@ def _pending_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _collected_replies(spark: SparkSession, data_dir: str) -> AnswerSource:
-    return collected_replies(read_dataset(spark, data_dir, "analysis_replies"))
+    return CollectedReplies(read_dataset(spark, data_dir, "analysis_replies"))
 
 
 def pending_anomalies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -31,6 +31,12 @@ def pending_anomalies(spark: SparkSession, data_dir: str, limit: int = 10) -> Da
     return findings.most_urgent(stored_findings(spark, data_dir), events, limit)
 
 
+def finding_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every finding, what its address did in all logs over the preceding 24 hours."""
+    events = stored_events(spark, data_dir)
+    return evidence.finding_context(stored_findings(spark, data_dir), events)
+
+
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """A risk level, a summary and a response for every pending finding, from the templates."""
     return replies.explain(_pending_with_events(spark, data_dir)).select(

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatloom.operators import flow_behavior, flows, normalize, windows
+from threatloom.operators import evidence, flow_behavior, flows, normalize, windows
 from threatloom.operators.frames import across_all_cores
+from threatloom.plans import repair
 from threatloom.queries import inputs
 from threatloom.queries.inputs import LOG_YEAR
 from threatloom.sources.datasets import read_dataset
@@ -88,3 +89,17 @@ def events_append(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> D
     store = Store.sandbox(spark, data_dir, "stored_events")
     store.append_events(inputs.new_events(spark, data_dir, year))
     return store.events.read().where(F.isnotnull("record_id")).drop("inserted_at")
+
+
+def store_reload_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each event went when the store was repaired; a second repair changes nothing."""
+    store = Store.sandbox(spark, data_dir, "stored_events", "anomalies")
+    repair.repair_reloads(store)
+    repair.repair_reloads(store)
+    return repair.repair_audit(store)
+
+
+def account_takeover_chains(spark: SparkSession, data_dir: str, year: int = LOG_YEAR) -> DataFrame:
+    """Likely break-ins: repeated failures, a login, and what the account then did there."""
+    lines, records = inputs.auth_lines(spark, data_dir), inputs.windows_records(spark, data_dir)
+    return evidence.takeover_chains(normalize.machine_events(lines, records, year))

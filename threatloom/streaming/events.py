@@ -14,6 +14,14 @@ from threatloom.sources.table import Batch, Table
 from threatloom.streaming.sinks import Progress, append_to_folder, for_each_batch
 from threatloom.streaming.sources import stream_source
 
+# What each job needs to know of an event.
+ALERT_COLUMNS = (
+    "id", "timestamp", "source", "event_type", "raw_event_type",
+    "src_ip", "user", "is_night", "failed_last_5min",
+)
+COUNT_COLUMNS = ("timestamp", "source", "severity")
+WATCH_COLUMNS = ("source", "src_ip", "severity")
+
 
 def hourly_counts_table(spark: SparkSession, path: str) -> Table:
     """The table that `count_per_hour` keeps."""
