@@ -115,7 +115,8 @@ def _explain(spark: SparkSession, options: Namespace) -> None:
     if options.replies:
         answers = CollectedReplies(spark.read.schema(schemas.REPLIES).parquet(options.replies))
     elif options.service:
-        answers = hosted_model(ChatClient(*options.service), options.requests_per_second)
+        client = ChatClient(*options.service)
+        answers = hosted_model(client, options.requests_per_second, options.connections)
     store = Store(spark, options.store)
     if not options.drain:
         explain.explain_batch(store, options.batch_size or explain.BATCH_SIZE, answers)
@@ -352,6 +353,7 @@ def _parser() -> ArgumentParser:
     add("--replies", help="a Parquet table of collected replies")
     add("--service", nargs=2, metavar=("URL", "MODEL"), help="a chat-completions endpoint")
     add("--requests-per-second", type=float, default=2.0)
+    add("--connections", type=int, default=4, help="how many tasks ask the service at once")
 
     command(_run, _input_options, _store_options, _forest_options, _table_options)
 

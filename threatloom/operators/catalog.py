@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,12 +17,14 @@ from threatloom.errors import SPARK_ERRORS, first_line, is_fault_of_query
 from threatloom.functions.columns import first_match
 from threatloom.operators.frames import in_session, literal_frame, union_all
 from threatloom.operators.rule_query import Rule, RuleError, RuleSession
+from threatloom.parallel import side_by_side
 from threatloom.schemas import LONG, STRING, schema_of
 from threatloom.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 _ERRORS = schema_of(id=LONG, error=STRING)
+_BINDING_THREADS = 8
 
 
 @dataclass(frozen=True)
@@ -78,11 +81,11 @@ def run_rules(
         halves = (dict(list(some.items())[start::2]) for start in (0, 1))
         return [part for half in halves for part in run(half)]
 
-    for entry in entries:
-        try:
-            rules[entry] = session.bind(entry.query)
-        except (RuleError, *SPARK_ERRORS) as error:
-            skip(entry, error)
+    for entry, bound in _bind_all(session, entries):
+        if isinstance(bound, Exception):
+            skip(entry, bound)
+        else:
+            rules[entry] = bound
     parts = run(rules)
     result = parts[0] if len(parts) == 1 else checkpoint(reduce(union_all(parts)))
     return in_session(events.sparkSession, result), tuple(skipped)
@@ -141,6 +144,22 @@ def _active_entries(catalog: DataFrame) -> list[Row]:
     return sorted(catalog.where(F.col("active") == 1).collect(), key=lambda row: row.id)
 
 
+def _bind_all(session: RuleSession, entries: Sequence[Row]) -> list[tuple[Row, Rule | Exception]]:
+    """Each entry's rule, or why it has none. Spark analyses several texts at a time."""
+    bound = {}
+
+    def bind(some: Sequence[Row]) -> None:
+        for entry in some:
+            try:
+                bound[entry] = session.bind(entry.query)
+            except (RuleError, *SPARK_ERRORS) as error:
+                bound[entry] = error
+
+    shares = (entries[start::_BINDING_THREADS] for start in range(_BINDING_THREADS))
+    side_by_side(session.spark, *(partial(bind, share) for share in shares if share))
+    return [(entry, bound[entry]) for entry in entries]
+
+
 def _first_per_event(matches: DataFrame) -> DataFrame:
     return matches.groupBy("event_id").agg(F.min("rule_id").alias("rule_id"))
 

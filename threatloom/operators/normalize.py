@@ -3,8 +3,12 @@
 This takes two steps. The `*_events` functions look at one record at a time, so they also run on
 streams. `with_context` then adds what depends on other records: the recent failures of each
 address, and the hints that follow from them.
+
+The column expressions take thousands of calls into the JVM to build, so they are built once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +42,7 @@ def time_order() -> list[Column]:
     return [F.asc_nulls_last("timestamp"), F.asc("source"), F.asc("record_id")]
 
 
+@cache
 def kind_rating() -> dict[str, Column]:
     """The unified columns that follow from a parsed log line's kind and time."""
     kind, kinds = F.col("kind"), auth_kinds.KINDS
@@ -51,6 +56,11 @@ def kind_rating() -> dict[str, Column]:
     }
 
 
+@cache
+def _calendar_columns() -> dict[str, Column]:
+    return clock.time_features(F.col("timestamp"))
+
+
 def _as_events(rows: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fill in the unified columns that a source does not supply, and put them in order."""
     present = rows.columns
@@ -59,9 +69,7 @@ def _as_events(rows: DataFrame, source: str, keep: tuple[str, ...] = ()) -> Data
         for name in ("failed_last_5min", "bytes_total", "duration_sec")
         if name not in present
     }
-    filled = rows.withColumns(
-        {"source": F.lit(source), **clock.time_features(F.col("timestamp")), **zeros}
-    )
+    filled = rows.withColumns({"source": F.lit(source), **_calendar_columns(), **zeros})
     return with_missing_columns(filled, schemas.TRACED_EVENTS).select(
         *schemas.TRACED_EVENTS.names, *keep
     )
@@ -83,8 +91,9 @@ def linux_events(
     return _as_events(parsed.withColumns(kind_rating()).withColumnsRenamed(names), "linux", keep)
 
 
-def _flow_events(aligned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    columns = {
+@cache
+def _flow_columns() -> dict[str, Column]:
+    return {
         "timestamp": cells.day_first_or_iso_time(F.col("timestamp")),
         "src_ip": non_empty(F.col("src_ip")),
         "dst_ip": non_empty(F.col("dst_ip")),
@@ -94,7 +103,10 @@ def _flow_events(aligned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         **flows.label_rating(F.col("label")),
         **flows.volume(),
     }
-    return _as_events(aligned.withColumns(columns), "network", keep)
+
+
+def _flow_events(aligned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return _as_events(aligned.withColumns(_flow_columns()), "network", keep)
 
 
 def network_events(records: DataFrame) -> DataFrame:
@@ -108,14 +120,17 @@ def network_events_from_lines(lines: DataFrame) -> DataFrame:
     return _flow_events(aligned, keep=("file_name",))
 
 
+@cache
+def _windows_columns() -> dict[str, Column]:
+    return {
+        **windows.code_rating(windows.event_code()),
+        "extra": F.coalesce("process_name", "logon_type_name", F.lit("")),
+    }
+
+
 def windows_events(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Unified events without context, one per Security log record of text cells."""
-    rated = windows.type_records(records).withColumns(
-        {
-            **windows.code_rating(windows.event_code()),
-            "extra": F.coalesce("process_name", "logon_type_name", F.lit("")),
-        }
-    )
+    rated = windows.type_records(records).withColumns(_windows_columns())
     names = {"row_id": "record_id", "source_ip": "src_ip", "port": "src_port"}
     return _as_events(rated.withColumnsRenamed(names), "windows", keep)
 
@@ -148,6 +163,7 @@ def _is_one_of(source: str, raw_event_types: tuple[str, ...]) -> Column:
     return (F.col("source") == source) & F.col("raw_event_type").isin(*raw_event_types)
 
 
+@cache
 def _is_failure() -> Column:
     of_failing_type = any_of(_is_one_of(*failures) for failures in _FAILURES.items())
     return of_failing_type & F.isnotnull("src_ip") & F.isnotnull("timestamp")

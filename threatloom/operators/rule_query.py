@@ -75,12 +75,12 @@ class RuleSession:
 
     def __init__(self, events: DataFrame):
         caller = events.sparkSession
-        self._spark = caller.newSession()
-        given = self._spark.conf.getAll
+        self.spark = caller.newSession()
+        given = self.spark.conf.getAll
         for name, value in (caller.conf.getAll | _SETTINGS).items():
             if given.get(name) != value and caller.conf.isModifiable(name):
-                self._spark.conf.set(name, value)
-        self._events = in_session(self._spark, events)
+                self.spark.conf.set(name, value)
+        self._events = in_session(self.spark, events)
         self._events.createTempView("events")
 
     def bind(self, text: str | None) -> Rule:
@@ -101,7 +101,7 @@ class RuleSession:
 
     def matches(self, rules: Mapping[int, Rule]) -> DataFrame:
         """An `event_id` and `rule_id` for each id that a rule returns. Row tests share a scan."""
-        parts = [empty_frame(self._spark, MATCHES)]
+        parts = [empty_frame(self.spark, MATCHES)]
         if tests := {id_: rule for id_, rule in rules.items() if isinstance(rule, RowTest)}:
             parts.append(self._run_row_tests(tests))
         for rule_id, rule in rules.items():
@@ -119,11 +119,11 @@ class RuleSession:
 
     def _query(self, text: str) -> DataFrame:
         # Spark runs a command as soon as it sees one, but it describes nothing except one query.
-        self._spark.sql(f"DESCRIBE QUERY {text}")
-        return self._spark.sql(text)
+        self.spark.sql(f"DESCRIBE QUERY {text}")
+        return self.spark.sql(text)
 
     def _event_ids(self, text: str, result: DataFrame) -> DataFrame:
-        plan = self._spark.sql(f"EXPLAIN EXTENDED {text}").first()[0]
+        plan = self.spark.sql(f"EXPLAIN EXTENDED {text}").first()[0]
         if _MAY_RUN_CODE.search(text) and _RUNS_CODE.search(plan):
             raise RuleError("a rule may not run scripts or Java methods")
         if _READS_CATALOG.search(plan.partition("== Optimized")[0].partition("== Analyzed")[2]):
@@ -131,13 +131,13 @@ class RuleSession:
         if (hinted := _with_rebalanced_subqueries(text)) != text:
             # Correlated subqueries take no hint.
             with suppress(AnalysisException):
-                result = self._spark.sql(hinted)
+                result = self.spark.sql(hinted)
         others = (f"ignored_{index}" for index in range(1, len(result.columns)))
         return result.toDF("event_id", *others).select(F.col("event_id").cast(LONG))
 
     def _refuse_other_tables(self, text: str) -> None:
         """The events may come from a catalogue themselves, so look at the plan without them."""
-        blank = RuleSession(empty_frame(self._spark, self._events.schema))._spark
+        blank = RuleSession(empty_frame(self.spark, self._events.schema)).spark
         if _READS_CATALOG.search(blank.sql(f"EXPLAIN EXTENDED {text}").first()[0]):
             raise RuleError("a rule may read no table but events")
 
@@ -151,11 +151,11 @@ class RuleSession:
             return None
         source = f"events AS {alias}" + (f" WHERE ({condition})" if condition else "")
         try:
-            if not self._spark.sql(f"SELECT {columns} FROM {source}").sameSemantics(result):
+            if not self.spark.sql(f"SELECT {columns} FROM {source}").sameSemantics(result):
                 return None
             # Aggregates, windows and generators, which look beyond one row, cannot stand in WHERE.
             row = f"struct({columns})"
-            local = self._spark.sql(f"SELECT {row} FROM events AS {alias} WHERE isnull({row})")
+            local = self.spark.sql(f"SELECT {row} FROM events AS {alias} WHERE isnull({row})")
             first, *others = local.schema[0].dataType.names
             result.toDF(*map(str, range(len(result.columns)))).select(F.col("0").cast(LONG))
         except AnalysisException:
@@ -172,7 +172,7 @@ class RuleSession:
             scan = f"(SELECT *, {', '.join(own)} FROM {scan} AS {alias})"
         pairs = ", ".join(f"`hit {id_}`, {id_}L" for id_ in tests)
         stacked = f"stack({len(tests)}, {pairs}) AS (event_id, rule_id)"
-        return self._spark.sql(f"SELECT {stacked} FROM {scan}")
+        return self.spark.sql(f"SELECT {stacked} FROM {scan}")
 
 
 def _with_rebalanced_subqueries(text: str) -> str:

@@ -5,6 +5,7 @@ Every step is row-local and runs in the JVM, so it works on streams too and neve
 
 from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,6 +105,7 @@ def _may_be(kind: Kind, process: Column, message: Column) -> Column:
     return has_keyword & F.rlike(process, F.lit(f"(?i){kind.process}"))
 
 
+@cache
 def _kind_of_message() -> Column:
     process, message = F.col("process"), F.col("message")
 

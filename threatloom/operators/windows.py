@@ -1,5 +1,7 @@
 """Windows Security log records: typing their cells and rating their event codes."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,12 +46,16 @@ _CELL_READERS = {
 }
 
 
+@cache
+def _typed_columns() -> dict[str, Column]:
+    names = (name for name in schemas.WINDOWS_CELLS.names if name != "row_id")
+    return {name: _CELL_READERS.get(name, non_empty)(F.col(name)) for name in names}
+
+
 def type_records(records: DataFrame) -> DataFrame:
     """Give the text cells their types. Bad cells and absent columns become null."""
-    names = [name for name in schemas.WINDOWS_CELLS.names if name != "row_id"]
-    typed = {name: _CELL_READERS.get(name, non_empty)(F.col(name)) for name in names}
     complete = with_missing_columns(records, schemas.WINDOWS_CELLS)
-    return complete.select("row_id", *names).withColumns(typed)
+    return complete.select("row_id", *_typed_columns()).withColumns(_typed_columns())
 
 
 def with_failure_counts(typed: DataFrame) -> DataFrame:
