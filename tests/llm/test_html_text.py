@@ -27,7 +27,7 @@ def labelled(spark, rows):
 def test_the_query_returns_each_pages_article(spark, data_dir):
     expected = []
     for page_id, url, page in stored(data_dir, "pages", "page_id", "url", "html"):
-        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1] if page else ""
         blocks = (html.unescape(text).split() for text in re.split("<[^>]*>", article))
         text = "\n".join(" ".join(words) for words in blocks if words)
         expected.append((page_id, url, text, len(text)))

@@ -211,7 +211,12 @@ def _labelled_base32(hex_digest: Column) -> Column:
 def _cut_into_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     size = F.length("payload")
     starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(chunk_bytes))
-    pieces = F.transform(starts, lambda start: F.substring("payload", start, chunk_bytes))
+
+    def cut(payload: Column) -> Column:
+        return F.transform(starts, lambda start: F.substring(payload, start, chunk_bytes))
+
+    # As a function's argument the payload is read from its row once, and not once per chunk.
+    pieces = F.flatten(F.transform(F.array("payload"), cut))
     chunks = records.select(
         *(name for name in records.columns if name != "payload"),
         size.cast("long").alias("payload_bytes"),
