@@ -14,6 +14,8 @@ ROWS_PER_SALT = 500_000
 MAX_SALTED_KEYS = 10_000
 
 _BYTES_PER_FIELD = 16
+# The bitmap of key hashes has at most this many 64-bit words, however many facts there are.
+_BITMAP_WORDS = 1 << 20
 
 
 def join_facts(
@@ -30,12 +32,15 @@ def join_facts(
 
     The facts are measured first. If they are small they are broadcast, and `rows` is not
     shuffled. Otherwise each frequent key is split over as many tasks as its size calls for, by a
-    hash of `spread_by`, a column that differs between the rows of a key.
+    hash of `spread_by`, a column that differs between the rows of a key. Where unmatched rows are
+    not wanted, a bitmap of the keys drops most of them before that shuffle.
     """
     facts = checkpoint(facts)
     if _size_in_bytes(facts) <= broadcast_bytes:
         return rows.join(F.broadcast(facts), list(keys), how)
 
+    if how in ("inner", "left_semi"):
+        rows = _possible_matches(rows, facts, keys)
     key_hash = F.xxhash64(*keys).alias("_key")
     salt_counts = checkpoint(
         rows.groupBy(key_hash)
@@ -61,6 +66,16 @@ def broadcast_if_small(facts: DataFrame) -> DataFrame:
     return F.broadcast(facts) if _size_in_bytes(facts) <= BROADCAST_BYTES else facts
 
 
+def _possible_matches(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have a fact, and a share of the others: 1% for each 670,000 facts."""
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word, bit = F.pmod(hashed, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = checkpoint(facts.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     as_text = F.struct(*rows.columns).cast("string")
     row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(rows.columns)
