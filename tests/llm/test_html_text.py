@@ -39,12 +39,14 @@ def test_the_query_returns_each_pages_article(spark, data_dir):
 def test_boilerplate_goes_with_or_without_telling_markup(spark, tree):
     links = '<a href="/a">Home</a> | <a href="/b">About us</a> | <a href="/c">Shop</a>'
     marked = f"""<body class="has-sidebar"><form><header><h1>Site</h1></header><nav>{links}</nav>
-        <div id="cookieBanner">{SENTENCE * 3}</div><main><article><h1>Title</h1><p>Short.
+        <div id="cookieBanner">{SENTENCE * 3}</div>
+        <div class="content-sidebar-wrap"><main><article><h1>Title</h1><p>Short.
         <p class="ad">{SENTENCE * 4}<p>{SENTENCE * 3}<ul><li>One<li>Two</ul>
         <form>Your address <input><button>Send</button></form></article>
         <section class="comments"><article><p>{SENTENCE * 5}</p></article></section></main>
         <aside>{SENTENCE * 4}</aside><footer>{SENTENCE}</footer></form>"""
     bare = f"<div>{links}</div><p>{SENTENCE * 4}</p><p>{SENTENCE * 5}</p><div>{links}</div>"
+    bare += "<div>All rights reserved.</div>"
     result = html_text.extract_main_text(pages(spark, [(1, "", marked), (2, "", bare)]), tree)
     assert [row[2].split("\n") for row in sorted(tuples(result))] == [
         ["Title", "Short.", (SENTENCE * 3).strip(), "One", "Two"],

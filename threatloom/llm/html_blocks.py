@@ -74,17 +74,19 @@ class _Place(NamedTuple):
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         hints = {word.lower() for word in _WORD.findall(_MODIFIER.sub("", names))}
         hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", ""))
-        article = tag in ("article", "main") or attributes.get("role") in ("article", "main")
+        main, article = (name in (tag, attributes.get("role")) for name in ("main", "article"))
+        header = self.header or tag == "header" or "header" in hints
+        furniture = self.furniture or tag in FURNITURE_TAGS or not hints.isdisjoint(FURNITURE_WORDS)
         return _Place(
             tag,
             self.linked or (tag == "a" and "href" in attributes),
             self.unseen or tag in UNSEEN or bool(hidden),
             tag in HEADINGS or (self.heading and tag in INLINE),
-            self.article or article,
-            self.header or tag == "header" or "header" in hints,
-            self.furniture or tag in FURNITURE_TAGS or not hints.isdisjoint(FURNITURE_WORDS),
-            # Some frameworks wrap the whole page in a form.
-            tag == "form" or (self.form and not article),
+            self.article or article or main,
+            # The main element is content whatever it is wrapped in, and some wrap it in a form.
+            header and not main,
+            furniture and not main,
+            tag == "form" or (self.form and not (article or main)),
         )
 
 

@@ -39,6 +39,8 @@ _MARKED_SURROUNDINGS = (
     "<div>{-1-40}</div>",
 )
 _BARE_SURROUNDINGS = (_LINK_LIST, _LINK_ROW, f"{_LINK_ROW}<div>{{-1-10}}</div>{_LINK_ROW}")
+_BARE_TOPS = ("", f"<div>{{-1-5}}</div><div>{{-3-12}}</div>{_LINK_LIST}")
+_BARE_BOTTOMS = ("", f"{_LINK_ROW}<div>{{-2-14}}</div>")
 
 _SLOT = re.compile(r"\{([+-])(\d+)-(\d+)\}")
 _BLOCK_TAG = re.compile(r"</?(?!a\b)\w+[^>]*>")
@@ -59,7 +61,8 @@ def example_pages(count: int = 240, seed: int = 0) -> list[dict]:
     def bare_layout() -> str:
         body = draw.choice(_TITLES[::2]) + some(4 * _PROSE + _SHORT_CONTENT, 1, 7)
         surroundings = 3 * _BARE_SURROUNDINGS + _MARKED_SURROUNDINGS[:-1]
-        return some(surroundings, 0, 3) + body + some(surroundings, 0, 3)
+        middle = some(surroundings, 0, 3) + body + some(surroundings, 0, 3)
+        return draw.choice(_BARE_TOPS) + middle + draw.choice(_BARE_BOTTOMS)
 
     def fill(slot: re.Match) -> str:
         word = "main" if slot[1] == "+" else "other"
