@@ -92,6 +92,14 @@ def test_a_twentieth_is_contaminated_and_kept_rows_are_unchanged(spark):
     assert kept.columns == docs.columns and not runs_python(kept)
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, monkeypatch):
+    monkeypatch.setattr("threatloom.operators.joins._size_in_bytes", lambda _: 1 << 40)
+    draw = random.Random(3)
+    benchmark = [(n, prose(draw, 20)) for n in range(9)]
+    docs = [(n, f"{prose(draw, 40)} {benchmark[n % 3][1] * (n % 2)}") for n in range(30)]
+    assert sum(row["contaminated"] for row in assert_exact(spark, docs, benchmark)) == 15
+
+
 def test_either_table_may_be_empty(spark):
     assert assert_exact(spark, [], [(1, "a b")]) == []
     assert not assert_exact(spark, [(1, "a b")], [])[0]["contaminated"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from threatloom.functions.columns import evaluated_once
 from threatloom.llm.text import ALPHANUMERIC, document_key, sliding, word_count, words
-from threatloom.operators.joins import join_facts
+from threatloom.operators.joins import broadcast_if_small, join_facts
 from threatloom.scratch import checkpoint
 
 WINDOW_WORDS = 13
@@ -64,7 +64,7 @@ def drop_contaminated(
     """The rows, with all their columns, that `contamination_report` does not call contaminated."""
     tainted = _overlaps(documents, benchmark, window).where(_is_contaminated(percent))
     keyed = documents.select(document_key(), F.struct("*").alias("row"))
-    return join_facts(keyed, tainted.select("key"), ["key"], "key", "left_anti").select("row.*")
+    return keyed.join(broadcast_if_small(tainted.select("key")), "key", "left_anti").select("row.*")
 
 
 def _is_contaminated(percent: int) -> Column:

@@ -18,7 +18,7 @@ from threatloom.llm.batches import Batches, ranges, steps, whole_groups
 from threatloom.llm.pigeonhole import BITS, HISTOGRAM_BITS, SearchPlan
 from threatloom.llm.text import BLANK_SEPARATED, document_key, sliding, words
 from threatloom.operators.clusters import connected_components
-from threatloom.operators.joins import join_facts
+from threatloom.operators.joins import broadcast_if_small, join_facts
 from threatloom.scratch import checkpoint, spool
 
 SHINGLE_WORDS = 4
@@ -62,13 +62,12 @@ def drop_near_duplicates(
         .groupBy("key", (F.col("key") == F.col("group.first")).alias("stays"))
         .count()
     )
-    involved = checkpoint(involved.where(~F.col("stays") | (F.col("count") > 1)))
+    involved = broadcast_if_small(involved.where(~F.col("stays") | (F.col("count") > 1)))
     keyed = documents.select(document_key(), F.struct("*").alias("row"))
-    kept = join_facts(keyed, involved.select("key"), ["key"], "key", "left_anti")
+    kept = keyed.join(involved, "key", "left_anti")
     repeated = involved.where("stays").select("key")
     if not repeated.isEmpty():
-        copies = join_facts(keyed, repeated, ["key"], "key", "left_semi")
-        kept = kept.union(copies.dropDuplicates(["key"]))
+        kept = kept.union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
     return kept.select("row.*")
 
 
