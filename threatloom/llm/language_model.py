@@ -179,8 +179,10 @@ def fit_language_model(documents: DataFrame, settings: Settings = Settings()) ->
         .groupBy("token")
         .agg(F.sum("n").alias("n"))
     )
-    types, tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    lexicon, masses = _classes(vocabulary, tokens, types, settings)
+    listed, tokens, types = _most_frequent(
+        vocabulary, max(settings.lexicon_words, settings.word_classes)
+    )
+    lexicon, masses = _classes(vocabulary, listed, tokens, types, settings)
     network = LogBilinear.initial(
         masses / masses.sum(), settings.context, settings.dimensions, settings.seed
     )
@@ -203,16 +205,30 @@ def _count_tokens(batches: Batches) -> Batches:
         yield pa.record_batch(counts.flatten(), names=["token", "n"])
 
 
+def _most_frequent(vocabulary: DataFrame, wanted: int) -> tuple[pa.Table, int, int]:
+    """The `wanted` most frequent words in that order, and the numbers of all tokens and types.
+
+    A histogram of the counts says how frequent such a word must be. Without that filter, every
+    partition would send its own `wanted` words to the one task that ranks them.
+    """
+    listable = F.octet_length("token") <= _LEXICON_WORD_BYTES
+    bins = vocabulary.groupBy(F.floor(8 * F.log2("n"))).agg(
+        F.min("n"), F.count_if(listable), F.sum("n"), F.count("*")
+    )
+    floor = enough = tokens = types = 0
+    for _, least, words, bin_tokens, bin_types in sorted(bins.collect(), reverse=True):
+        if enough < wanted:
+            floor, enough = least, enough + words
+        tokens, types = tokens + bin_tokens, types + bin_types
+    frequent = vocabulary.where(listable & (F.col("n") >= floor))
+    listed = spool(frequent.orderBy(F.desc("n"), "token").limit(wanted)).toArrow()
+    return listed.sort_by([("n", "descending"), ("token", "ascending")]), tokens, types
+
+
 def _classes(
-    vocabulary: DataFrame, tokens: int, types: int, settings: Settings
+    vocabulary: DataFrame, listed: pa.Table, tokens: int, types: int, settings: Settings
 ) -> tuple[Lexicon, np.ndarray]:
     """The lexicon, and the smoothed count of each class: words, then endings, then all the rest."""
-    listed = (
-        vocabulary.where(F.octet_length("token") <= _LEXICON_WORD_BYTES)
-        .orderBy(F.desc("n"), "token")
-        .limit(max(settings.lexicon_words, settings.word_classes))
-    )
-    listed = spool(listed).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
     own = listed[: settings.word_classes]
     endings = (
         vocabulary.where(~F.col("token").isin(own["token"].to_pylist()))
@@ -252,6 +268,7 @@ def _warm_up(
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
     strips = (
         texts.where(draw < 2 * settings.warm_up_tokens / tokens)
+        .distinct()
         .mapInArrow(cut_into_strips, "strip array<int>")
         .orderBy(F.xxhash64("strip"))
         .limit(settings.warm_up_tokens // strip)
