@@ -83,8 +83,9 @@ def test_an_unclosed_quote_costs_no_record_and_is_reported(spark, tmp_path, capl
     assert damaged.endswith("/windows.csv")
 
 
-def test_a_large_multi_line_file_is_shared_between_tasks(spark, tmp_path):
-    texts = [*odd_texts(600), "a cell across splits\n" * 200, *map(str, range(2000))]
+def test_a_large_multi_line_file_is_shared_between_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("threatloom.sources.csv_records.MAX_RECORD_CHARACTERS", 3000)
+    texts = [*odd_texts(600), "a cell across splits\n" * 65, *map(str, range(3000))]
     with (tmp_path / "windows.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([("user", "domain"), *((text, text) for text in texts)])
     session = spark.newSession()
