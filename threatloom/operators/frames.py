@@ -58,6 +58,6 @@ def across_all_cores(rows: DataFrame, id_column: str) -> DataFrame:
     Any larger input is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > cores or 2 * len(rows.inputFiles()) > cores:
+    if 2 * len(rows.inputFiles()) > cores or rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores, id_column)
