@@ -46,6 +46,18 @@ def test_broadcast_and_salted_joins_equal_a_plain_one(spark, how):
     assert Counter(tuples(salted)) == expected
 
 
+@pytest.mark.parametrize("limits", [{}, {"broadcast_bytes": 0, "rows_per_salt": 50}])
+def test_an_inner_join_can_keep_chosen_rows_without_a_fact(spark, limits):
+    rows = spark.range(3000).select(F.expr("if(id % 3 = 0, NULL, id % 70)").alias("key"), "id")
+    facts = spark.range(0, 60, 2).selectExpr("id AS key", "nullif(id, 4) AS fact")
+    chosen = F.col("id") % 11 == 0
+    unmatched = rows.where(chosen).join(facts, "key", "left_anti").withColumn("fact", F.lit(None))
+    joined = join_facts(rows, facts, ["key"], "id", keep_unmatched=chosen, **limits)
+    assert Counter(tuples(joined)) == Counter(tuples(rows.join(facts, "key").union(unmatched)))
+    with pytest.raises(ValueError):
+        join_facts(rows, facts, ["key"], "id", "left_anti", keep_unmatched=chosen)
+
+
 def test_large_facts_are_not_broadcast_and_the_hot_key_is_split(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = spark.range(20_000).withColumn("key", F.expr("if(id % 10 = 0, id, 0)"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatloom.scratch import checkpoint
@@ -25,6 +25,7 @@ def join_facts(
     spread_by: str,
     how: str = "inner",
     *,
+    keep_unmatched: Column | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
@@ -34,13 +35,17 @@ def join_facts(
     shuffled. Otherwise each frequent key is split over as many tasks as its size calls for, by a
     hash of `spread_by`, a column that differs between the rows of a key. Where unmatched rows are
     not wanted, a bitmap of the keys drops most of them before that shuffle.
+
+    An inner join also keeps the rows for which `keep_unmatched` holds, with null facts.
     """
+    if keep_unmatched is not None and how != "inner":
+        raise ValueError("keep_unmatched is for inner joins")
     facts = checkpoint(facts)
     if _size_in_bytes(facts) <= broadcast_bytes:
-        return rows.join(F.broadcast(facts), list(keys), how)
+        return _join(rows, F.broadcast(facts), list(keys), how, keep_unmatched)
 
     if how in ("inner", "left_semi"):
-        rows = _possible_matches(rows, facts, keys)
+        rows = _possible_matches(rows, facts, keys, keep_unmatched)
     key_hash = F.xxhash64(*keys).alias("_key")
     salt_counts = checkpoint(
         rows.groupBy(key_hash)
@@ -56,8 +61,8 @@ def join_facts(
 
     one_salt = F.pmod(F.xxhash64(spread_by), "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    joined = salted(rows, one_salt).join(salted(facts, every_salt), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    rows, facts = salted(rows, one_salt), salted(facts, every_salt)
+    return _join(rows, facts, [*keys, "_salt"], how, keep_unmatched).drop("_salt")
 
 
 def broadcast_if_small(facts: DataFrame) -> DataFrame:
@@ -66,14 +71,25 @@ def broadcast_if_small(facts: DataFrame) -> DataFrame:
     return F.broadcast(facts) if _size_in_bytes(facts) <= BROADCAST_BYTES else facts
 
 
-def _possible_matches(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join(
+    rows: DataFrame, facts: DataFrame, on: Column | list[str], how: str, keep: Column | None
+) -> DataFrame:
+    if keep is None:
+        return rows.join(facts, on, how)
+    joined = rows.join(facts.withColumn("_found", F.lit(True)), on, "left")
+    return joined.where(F.isnotnull("_found") | keep).drop("_found")
+
+
+def _possible_matches(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], keep: Column | None
+) -> DataFrame:
     """The rows that have a fact, and a share of the others: 1% for each 670,000 facts."""
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     word, bit = F.pmod(hashed, F.lit(_BITMAP_WORDS)), F.shiftrightunsigned(hashed, 58).cast("int")
     flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = checkpoint(facts.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_bits")))
     is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _join(rows, F.broadcast(bitmap), is_set, "left_semi", keep).drop("_word", "_bits")
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
