@@ -6,6 +6,7 @@ import string
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
+from pyspark.accumulators import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +38,18 @@ def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return table(spark, "page_id long, url string, html string", rows)
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises by one whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def stored(data_dir: str, name: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]

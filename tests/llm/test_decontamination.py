@@ -4,8 +4,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.helpers import records, tuples
-from tests.llm.corpus import documents, plain_words, prose, runs_python, stored, table
+from tests.helpers import plan_of, records, tuples
+from tests.llm.corpus import documents, metered, plain_words, prose, runs_python, stored, table
 from threatloom.llm import queries
 from threatloom.llm.decontamination import contamination_report, drop_contaminated
 
@@ -97,9 +97,21 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, monkeypatch):
     draw = random.Random(3)
     benchmark = [(n, prose(draw, 20)) for n in range(9)]
     docs = [(n, f"{prose(draw, 40)} {benchmark[n % 3][1] * (n % 2)}") for n in range(30)]
+    docs += [(30, None), (31, "too short"), *[(None, "")] * 2]
     assert sum(row["contaminated"] for row in assert_exact(spark, docs, benchmark)) == 15
 
 
+def test_a_report_reads_each_text_once(spark):
+    docs, reads = metered(documents(spark, [(1, "a b"), (2, "c d"), (3, None)]))
+    assert len(tuples(contamination_report(docs, items(spark, [(1, "a b")])))) == reads.value == 3
+
+
+def test_winnowing_itself_runs_no_python(spark, monkeypatch):
+    monkeypatch.setattr("threatloom.llm.decontamination.spool", lambda rows: rows)
+    report = contamination_report(documents(spark, [(1, "a b")]), items(spark, [(1, "a b")]))
+    assert "regexp_extract_all" in plan_of(report) and not runs_python(report)
+
+
 def test_either_table_may_be_empty(spark):
     assert assert_exact(spark, [], [(1, "a b")]) == []
     assert not assert_exact(spark, [(1, "a b")], [])[0]["contaminated"]

@@ -5,6 +5,9 @@ Both sides hash their word k-grams and keep the smallest hash of every sliding w
 window has the same minimum at the same place on both sides, so none is missed, although only a
 quarter of the k-grams are looked up. Each hit is extended to the benchmark windows that it may
 belong to, and counts only if their words are equal.
+
+Besides the hits, one row of every document passes the lookup and carries its word count, so a
+report on all documents needs no second pass over their texts.
 """
 
 from collections.abc import Sequence
@@ -13,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatloom.functions.columns import evaluated_once
-from threatloom.llm.text import ALPHANUMERIC, document_key, sliding, word_count, words
+from threatloom.llm.text import ALPHANUMERIC, document_key, sliding, words
 from threatloom.operators.joins import broadcast_if_small, join_facts
-from threatloom.scratch import checkpoint
+from threatloom.scratch import checkpoint, spool
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
@@ -43,9 +46,10 @@ def contamination_report(
     Repeated documents and those with a null id get a row each. Repeated items count once, and an
     item with a null id hits words without being listed. Other columns are ignored.
     """
-    counted = documents.select(document_key(), word_count("text", ALPHANUMERIC).alias("n_words"))
-    overlaps = _overlaps(documents, benchmark, window).drop("n_words")
-    report = counted.join(overlaps, "key", "left").select(
+    windows = _benchmark_windows(benchmark, window)
+    hits = spool(_look_up(documents, windows, window, keep_unmatched=F.col("is_first")))
+    counted = hits.where("is_first").select("key", "n_words")
+    report = counted.join(_overlaps(hits, windows).drop("n_words"), "key", "left").select(
         "key.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -62,7 +66,9 @@ def drop_contaminated(
     percent: int = CONTAMINATED_PERCENT,
 ) -> DataFrame:
     """The rows, with all their columns, that `contamination_report` does not call contaminated."""
-    tainted = _overlaps(documents, benchmark, window).where(_is_contaminated(percent))
+    windows = _benchmark_windows(benchmark, window)
+    hits = spool(_look_up(documents, windows, window))
+    tainted = _overlaps(hits, windows).where(_is_contaminated(percent))
     keyed = documents.select(document_key(), F.struct("*").alias("row"))
     return keyed.join(broadcast_if_small(tainted.select("key")), "key", "left_anti").select("row.*")
 
@@ -71,20 +77,23 @@ def _is_contaminated(percent: int) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
 
 
-def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """One row per document in which a benchmark window occurs."""
-    if not 1 <= window <= _SEGMENT_WORDS // 2:
-        raise ValueError(f"a window has 1 to {_SEGMENT_WORDS // 2} words")
-    windows = checkpoint(_benchmark_windows(benchmark, window))
+def _look_up(
+    documents: DataFrame, windows: DataFrame, window: int, keep_unmatched: Column | None = None
+) -> DataFrame:
+    """The documents' fingerprints that the benchmark has too, with the `shapes` of its windows."""
     lengths = windows.agg(F.collect_set(F.size("words"))).first()[0]
     guarantees = _guarantees(lengths or [window])
-
-    hits = join_facts(
+    return join_facts(
         _document_fingerprints(documents, window, guarantees),
         _benchmark_fingerprints(windows, guarantees),
         ["fingerprint"],
         "key",
+        keep_unmatched=keep_unmatched,
     )
+
+
+def _overlaps(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """One row per document in which a benchmark window occurs."""
     passages = windows.groupBy(F.array_join("words", " ").alias("passage")).agg(
         F.collect_set("item_id").alias("item_ids")
     )
@@ -92,11 +101,13 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFr
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    if not 1 <= window <= _SEGMENT_WORDS // 2:
+        raise ValueError(f"a window has 1 to {_SEGMENT_WORDS // 2} words")
     items = benchmark.select(
         F.col("item_id").cast("string"), words("text", ALPHANUMERIC).alias("words")
     )
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    return (
+    return checkpoint(
         items.select("*", F.explode(starts).alias("start"))
         .select("item_id", F.slice("words", F.col("start"), window).alias("words"))
         .where(F.size("words") > 0)
@@ -149,7 +160,10 @@ def _benchmark_fingerprints(windows: DataFrame, guarantees: Sequence[int]) -> Da
 def _document_fingerprints(
     documents: DataFrame, window: int, guarantees: Sequence[int]
 ) -> DataFrame:
-    """Each selected k-gram with its `position` and a `context` that starts `before` it."""
+    """Each selected k-gram with its `position` and a `context` that starts `before` it.
+
+    One row of every document `is_first`, even if the document is too short for a fingerprint.
+    """
     split = documents.select(document_key(), words("text", ALPHANUMERIC).alias("words"))
     offsets = F.sequence(F.lit(0), F.size("words"), F.lit(_SEGMENT_WORDS - window + 1))
     segments = split.select("*", F.explode_outer(offsets).alias("offset")).select(
@@ -159,13 +173,14 @@ def _document_fingerprints(
         F.slice("words", F.col("offset") + 1, _SEGMENT_WORDS).alias("words"),
     )
     selected = _winnow(segments, guarantees).select(
-        *segments.columns, F.explode_outer(F.array_distinct("minima")).alias("gram")
+        *segments.columns, F.posexplode_outer(F.array_distinct("minima")).alias("number", "gram")
     )
     fingerprint, position = _hash_and_position(F.col("gram"))
     before = F.least(position, F.lit(window // 2))
     return selected.select(
         "key",
         "n_words",
+        (F.greatest("offset", "number") == 0).alias("is_first"),
         fingerprint.alias("fingerprint"),
         (F.col("offset") + position).alias("position"),
         before.alias("before"),
