@@ -23,6 +23,9 @@ from threatloom.operators.frames import literal_frame
 from threatloom.scratch import scratch_folder
 from threatloom.sources.datasets import dataset_path
 
+# A corpus in one file of up to this size has too few splits to keep a machine's cores busy.
+_SMALL_FILE_BYTES = 256 << 20
+
 # The URL policy that is applied unless the caller has another: verdict, host and path.
 URL_RULES = (
     ("allow", "org", "/"),
@@ -65,6 +68,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents. Those of a single small file are dealt over the cores; others stay put."""
+    documents = read_table(spark, data_dir, "documents")
+    in_small_file = documents.where(F.col("_metadata.file_size") <= _SMALL_FILE_BYTES)
+    if len(documents.inputFiles()) > 1 or in_small_file.isEmpty():
+        return documents
+    return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page and read it back: its payload's size and digest, and what it revisits."""
     chunks = warc.chunk_pages(read_table(spark, data_dir, "pages"))
@@ -84,7 +96,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both are learned from nine tenths of the documents; the rest is `held_out`.
     """
-    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 10)
+    documents, held_out = read_documents(spark, data_dir), in_fold(0, 10)
     model = fit_language_model(documents.where(~held_out))
     return model.score(documents).select(
         "doc_id",
@@ -99,13 +111,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
-    components = near_duplicates(read_table(spark, data_dir, "documents"))
+    components = near_duplicates(read_documents(spark, data_dir))
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, and whether it was `held_out` from learning."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     prediction = predict_language(fit_language_profiles(documents)).alias("prediction")
     predicted = documents.select("doc_id", _tests_languages().alias("held_out"), prediction)
     return predicted.select("doc_id", "held_out", "prediction.*")
@@ -125,7 +137,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(matches: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
 
-    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -151,7 +163,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words come from benchmark items, and from which."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     return contamination_report(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
