@@ -1,5 +1,6 @@
 import math
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -34,12 +35,14 @@ def test_held_out_documents_get_their_language(spark, data_dir):
 def test_a_bundle_is_the_sum_of_its_bound_trigrams():
     encoder = Encoder(dimensions=64)
     texts = {"Banana, BANANA! 42 ñu": " banana banana ñu ", "a": " a ", "-- 1 --": "", "": ""}
-    for bundle, spelled in zip(encoder.bundle(list(texts), np.arange(4)), texts.values()):
-        expected = np.zeros(64)
+    (bundles,), (sizes,) = encoder.bundle(list(texts), np.arange(4))
+    for bundle, size, spelled in zip(bundles, sizes, texts.values()):
+        expected, bundled = np.zeros(64), 0
         for gram, count in Counter(zip(spelled, spelled[1:], spelled[2:])).items():
             first, second, third = encoder.letter_vectors(gram)
             expected += math.ceil(count**0.5) * np.roll(first, 2) * np.roll(second, 1) * third
-        assert bundle.tolist() == expected.tolist()
+            bundled += math.ceil(count**0.5)
+        assert (bundle.tolist(), size) == (expected.tolist(), bundled)
 
 
 def test_odd_texts_and_any_script(spark):
@@ -71,9 +74,35 @@ def test_texts_in_a_script_that_was_not_learned_are_mostly_turned_away(spark):
     assert kept.count() < 20
 
 
+def test_the_expected_score_fits_short_and_long_texts(spark, data_dir):
+    result = records(queries.language_predictions(spark, data_dir))
+    by_length = sorted((row["expected_score"], row["score"]) for row in result)
+    for some in np.array_split(np.array(by_length), 10):
+        assert np.median(some[:, 1] - some[:, 0]) == pytest.approx(0, abs=0.05)
+
+
+def test_gibberish_in_a_learned_script_goes_while_short_and_mixed_prose_stays(spark, data_dir):
+    draw = random.Random(16)
+    texts = stored(data_dir, "documents", "lang", "text")
+    samples = {lang: text.split() for lang, text in texts if len(set(text.split())) > 500}
+    short = [" ".join(words[:n]) for words in samples.values() for n in (5, 20, 100, 500)]
+    mixed = " ".join(word for words in samples.values() for word in words[:300])
+    gibberish = [
+        "".join(draw.choices(alphabet, k=length))
+        for alphabet in (string.ascii_lowercase + " " * 5, string.hexdigits, "acgt")
+        for length in (300, 3_000, 30_000)
+    ]
+    docs = documents(spark, enumerate([*short, mixed, *gibberish, "ha " * 2_000]))
+    profiles = fit_profiles(queries.read_documents(spark, data_dir))
+    kept = tuples(keep_identified(docs, profiles).select("doc_id"))
+    assert sorted(doc_id for (doc_id,) in kept) == list(range(len(short) + 1))
+    assert keep_identified(docs, profiles, min_share=0).count() > len(kept)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "sv"), (2, "same words", "da")])
     for (verdict,) in tuples(docs.select(predict_language(fit_profiles(docs)))):
+        assert verdict.pop("expected_score") == pytest.approx(0.5**0.5, abs=0.02)
         assert verdict == {"lang_pred": "da", "score": pytest.approx(1)}
 
 

@@ -5,18 +5,24 @@ vector once per letter that follows it and multiplying them; a text is the bundl
 n-grams, and a language's prototype is the bundle of its texts (Joshi, Halseth and Kanerva,
 "Language geometry using random indexing", 2016). Bundles are sums of integers, so they merge
 exactly across tasks, and a prototype has the same size for any corpus and any alphabet.
+
+A cosine means little without the text's length: one word of a language reaches 0.15 and a page 0.9.
+If one n-gram of a language has the mean cosine c with its prototype, a bundle of n reaches about
+1 / sqrt(1 + 1 / (n c²)). A text that falls far short of that is gibberish or in another language.
 """
 
 import hashlib
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from threatloom.llm.batches import Batches, steps
 from threatloom.llm.text import valid_text
@@ -24,12 +30,33 @@ from threatloom.llm.text import valid_text
 UNDETERMINED = "und"
 # Prototypes are sent to every task, so labels that are not languages must not pass for them.
 MAX_LANGUAGES = 2_000
+# The share of its expected score that a text must reach. An even mix of four languages still does.
+MIN_SHARE = 0.5
 
+_VERDICT = pa.struct(
+    {"lang_pred": pa.string(), "score": pa.float64(), "expected_score": pa.float64()}
+)
 _STEP_CHARACTERS = 1 << 18
 _STEP_TEXTS = 128
 _STEP_GRAMS = 512
 
 
+def _damped(counts: np.ndarray) -> np.ndarray:
+    """The root of each frequency, rounded up, so that a repeated line cannot outvote the rest."""
+    return np.ceil(np.sqrt(counts, dtype=np.float32))
+
+
+def _plain(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.float32)
+
+
+class Bundles(NamedTuple):
+    """Sums of n-gram vectors by weighting and group, and how many went into each."""
+
+    vectors: np.ndarray
+    sizes: np.ndarray
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Turns texts into vectors. Case is ignored, and each run of non-letters is one blank."""
@@ -47,22 +74,26 @@ class Encoder:
         noise = np.frombuffer(b"".join(key.digest(self.dimensions) for key in keys), np.int8)
         return (1 - 2 * (noise & 1)).reshape(len(letters), self.dimensions)
 
-    def bundle(self, texts: Sequence[str], groups: np.ndarray) -> np.ndarray:
-        """One vector for each group of texts; `groups` numbers them from 0.
+    def bundle(
+        self, texts: Sequence[str], groups: np.ndarray, weightings: Sequence[Callable] = (_damped,)
+    ) -> Bundles:
+        """The vectors of each group of texts; `groups` numbers them from 0.
 
-        An n-gram counts by the root of its frequency in a text, rounded up, so that a repeated
-        line cannot outvote the rest. A very long text is taken in overlapping parts.
+        A weighting says what an n-gram counts for, given its frequency in a text. A very long text
+        is taken in overlapping parts.
         """
-        bundles = np.zeros((groups.max() + 1, self.dimensions))
+        membership = (np.arange(groups.max() + 1)[:, None] == groups).astype(np.float32)
+        sizes = np.zeros((len(weightings), len(membership)))
+        bundles = np.zeros((sizes.size, self.dimensions))
         reach = _STEP_CHARACTERS + self.gram_letters - 1
         padded = [f" {text} " if any(map(str.isalpha, text)) else " " for text in texts]
         for start in range(0, max(map(len, padded)), _STEP_CHARACTERS):
             letters, grams, counts = self._count([text[start : start + reach] for text in padded])
-            membership = np.arange(len(bundles))[:, None] == groups
-            weights = membership.astype(np.float32) @ np.ceil(np.sqrt(counts, dtype=np.float32))
+            weights = np.vstack([membership @ weighting(counts) for weighting in weightings])
+            sizes += weights.sum(axis=1).reshape(sizes.shape)
             for block, vectors in self._bind(letters, grams):
                 bundles += weights[:, block] @ vectors
-        return bundles
+        return Bundles(bundles.reshape(*sizes.shape, -1), sizes)
 
     def _count(self, texts: Sequence[str]) -> tuple[np.ndarray, tuple, np.ndarray]:
         """The alphabet, the distinct n-grams as places in it, and their counts in each text."""
@@ -101,20 +132,28 @@ class Encoder:
 
 @dataclass(frozen=True)
 class Profiles:
-    """The learned languages in alphabetical order, each with a prototype of length 1."""
+    """The learned languages in alphabetical order, each with a prototype of length 1.
+
+    `gram_cosines` has the mean cosine between a language's single n-grams and its prototype.
+    """
 
     encoder: Encoder
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    gram_cosines: np.ndarray
 
-    def nearest(self, texts: list[str]) -> Iterator[tuple[str, float]]:
-        """Each text's language and score."""
-        vectors = self.encoder.bundle(texts, np.arange(len(texts)))
-        for products, length in zip(vectors @ self.prototypes.T, np.linalg.norm(vectors, axis=1)):
+    def nearest(self, texts: list[str]) -> Iterator[tuple[str, float, float]]:
+        """Each text's language, its score, and the score expected of that much of the language."""
+        (vectors,), (sizes,) = self.encoder.bundle(texts, np.arange(len(texts)))
+        lengths = np.linalg.norm(vectors, axis=1)
+        for products, length, size in zip(vectors @ self.prototypes.T, lengths, sizes):
             if length and self.languages:
-                yield self.languages[products.argmax()], min(max(products.max() / length, 0), 1)
+                best = products.argmax()
+                score = min(max(products[best] / length, 0), 1)
+                signal = size * self.gram_cosines[best] ** 2
+                yield self.languages[best], score, (signal / (signal + 1)) ** 0.5
             else:
-                yield UNDETERMINED, 0.0
+                yield UNDETERMINED, 0.0, 0.0
 
 
 def fit_profiles(labelled: DataFrame, encoder: Encoder = Encoder()) -> Profiles:
@@ -123,14 +162,17 @@ def fit_profiles(labelled: DataFrame, encoder: Encoder = Encoder()) -> Profiles:
     Rows with a null label or without letters teach nothing, and repeated rows count each time.
     Other columns are ignored. Tasks send one vector per language and batch, whatever the skew.
     """
+    # That vector is the prototype's share, then the plain sum of the n-grams, then their number.
+    width = 2 * encoder.dimensions + 1
 
     def bundle_by_language(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             labels = batch["lang"].dictionary_encode()
-            sums = np.zeros((len(labels.dictionary), encoder.dimensions), np.int64)
+            sums = np.zeros((len(labels.dictionary), width), np.int64)
             for rows, texts in _text_steps(batch["text"]):
                 seen, groups = np.unique(labels.indices[rows].to_numpy(), return_inverse=True)
-                sums[seen] += encoder.bundle(texts, groups).astype(np.int64)
+                vectors, (_, sizes) = encoder.bundle(texts, groups, (_damped, _plain))
+                sums[seen] += np.column_stack([*vectors, sizes]).astype(np.int64)
             yield pa.record_batch({"lang": labels.dictionary, "vector": list(sums)})
 
     bundles = (
@@ -148,38 +190,51 @@ def fit_profiles(labelled: DataFrame, encoder: Encoder = Encoder()) -> Profiles:
     )
     if len(bundles) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    learned = {language: vector for language, vector in bundles if any(vector)}
-    sums = np.array(list(learned.values()), float).reshape(len(learned), encoder.dimensions)
-    return Profiles(encoder, tuple(learned), sums / np.linalg.norm(sums, axis=1, keepdims=True))
+    learned = {name: vector for name, vector in bundles if any(vector[: encoder.dimensions])}
+    cells = np.array(list(learned.values()), float).reshape(len(learned), width)
+    damped, plain = np.hsplit(cells[:, :-1], 2)
+    prototypes = damped / np.linalg.norm(damped, axis=1, keepdims=True)
+    gram_cosines = np.vecdot(plain, prototypes) / (cells[:, -1] * encoder.dimensions**0.5)
+    return Profiles(encoder, tuple(learned), prototypes, gram_cosines)
 
 
 def predict_language(profiles: Profiles, text: str = "text") -> Column:
     """A struct of `lang_pred`, the nearest prototype, and `score`, its cosine from 0 to 1.
 
+    `expected_score` is the cosine that ordinary text of this length has in that language.
+
     Texts of any length are read whole, and a tie goes to the first language. A text that is null
-    or has no letter is `und` with score 0, as is every text if nothing was learned.
+    or has no letter is `und` with both scores 0, as is every text if nothing was learned.
     """
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf(from_arrow_type(_VERDICT))
     def nearest_language(texts: pa.Array) -> pa.Array:
         verdicts = [verdict for _, step in _text_steps(texts) for verdict in profiles.nearest(step)]
-        return pa.array(verdicts, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
+        return pa.array(verdicts, _VERDICT)
 
     return nearest_language(valid_text(text))
 
 
 def keep_identified(
-    documents: DataFrame, profiles: Profiles, min_score: float | None = None
+    documents: DataFrame,
+    profiles: Profiles,
+    min_score: float | None = None,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
-    """The rows, with all their columns, whose `text` scores above `min_score` for some language.
+    """The rows, with all their columns, whose `text` is in one of the learned languages.
+
+    A text must score above `min_score`. The default is the noise, two standard deviations of the
+    cosine between unrelated vectors, which turns away most texts in scripts that were not learned.
+    Give or take that noise, it must also reach `min_share` of its expected score, which turns away
+    random letters, distant languages in a learned script, and a few words repeated at length.
 
-    The default is two standard deviations of the cosine between unrelated vectors, which turns
-    away most texts in scripts that were not learned. Undetermined texts score 0, so they go in any
-    case. Repeated rows are judged alike.
+    Undetermined texts score 0, so they go in any case. Repeated rows are judged alike.
     """
-    if min_score is None:
-        min_score = 2 / profiles.encoder.dimensions**0.5
-    return documents.where(predict_language(profiles)["score"] > max(min_score, 0))
+    noise = 2 / profiles.encoder.dimensions**0.5
+    floor = F.lit(noise if min_score is None else max(min_score, 0))
+    verdict = predict_language(profiles)
+    floor_for_length = min_share * verdict["expected_score"] - noise
+    return documents.where(verdict["score"] > F.greatest(floor, floor_for_length))
 
 
 def _fold(code_point: int) -> str:
