@@ -17,8 +17,9 @@ from threatloom.scratch import spool
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resemble one of the languages that `docs` has labels for.
 
-    A text that is null or has no letter goes, and so do all if no row has a `lang`. A null `lang`
-    or `doc_id` is no reason to go, and repeated rows share their fate.
+    A text goes if it is null, has no letter, or scores far below ordinary text of its length; all
+    go if no row has a `lang`. A null `lang` or `doc_id` is no reason to go, and repeated rows
+    share their fate.
     """
     return keep_identified(docs, fit_language_profiles(docs))
 
