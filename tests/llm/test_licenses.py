@@ -2,7 +2,7 @@ import random
 from collections import Counter
 
 from tests.helpers import records, tuples
-from tests.llm.corpus import documents, plain_words, prose, stored
+from tests.llm.corpus import documents, metered, plain_words, prose, stored
 from threatloom.llm import queries
 from threatloom.llm.license_templates import FAMILY_NAMES, NOTICES, Template
 from threatloom.llm.licenses import scan_licenses
@@ -61,6 +61,11 @@ def test_odd_rows(spark):
     assert_exact(spark, [(1, "cc by")], [])
 
 
+def test_each_text_is_read_once(spark):
+    docs, reads = metered(documents(spark, [(1, "MIT License"), (2, "none here"), (3, None)]))
+    assert len(tuples(scan_licenses(docs))) == reads.value == 3
+
+
 def test_an_edited_notice_is_one_span_and_fragments_are_none(spark):
     edited = [*MIT_NOTICE[:10], "and", "for", "ever", *MIT_NOTICE[10:25], *MIT_NOTICE[27:]]
     texts = [

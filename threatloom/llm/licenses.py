@@ -4,7 +4,9 @@ Every rolling word k-gram of a document is joined, by its hash, to the places wh
 it. A match votes for a diagonal: its position in the document minus that in the template. A true
 copy puts all its votes on one diagonal, and each inserted or deleted word moves the rest to the
 next, so neighbouring diagonals are merged into a band. The band's span is then verified by
-counting the words that it shares with the template in the same order. Only votes are shuffled.
+counting the words that it shares with the template in the same order.
+
+Texts are read once. Only the votes and each document's word count are shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from threatloom.functions.columns import evaluated_once
 from threatloom.llm.license_templates import TEMPLATES, Template
-from threatloom.llm.text import ALPHANUMERIC, document_key, sliding, word_count, words
+from threatloom.llm.text import ALPHANUMERIC, document_key, sliding, words
 from threatloom.operators.frames import literal_frame
 from threatloom.operators.joins import join_facts
+from threatloom.scratch import spool
 
 GRAM_WORDS = 4
 # The most words that may be inserted into a notice, or left out of it, at one place.
@@ -39,10 +42,11 @@ def scan_licenses(
     nothing. Other columns are ignored.
     """
     grams = _template_grams(documents.sparkSession, templates, gram_words)
-    spans = _verify(_bands(_votes(documents, grams, gram_words)))
+    hits = spool(_look_up(documents, grams, gram_words))
+    spans = _verify(_bands(_votes(hits)))
     match = F.struct("start", "end", "template", "label", "similarity")
     found = spans.groupBy("key").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    counted = documents.select(document_key(), word_count("text", ALPHANUMERIC).alias("n_words"))
+    counted = hits.where("is_first").select("key", "n_words")
     return counted.join(found, "key", "left").select(
         "key.doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches")
     )
@@ -68,22 +72,32 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], size: in
     )
 
 
-def _votes(documents: DataFrame, template_grams: DataFrame, size: int) -> DataFrame:
-    """A row for each k-gram at `position` in a document and at `offset` in a `template`."""
+def _look_up(documents: DataFrame, template_grams: DataFrame, size: int) -> DataFrame:
+    """The k-grams whose hashes have `places` in templates, and each document's first row.
+
+    That row `is_first` and carries `n_words`, even if the document is too short for a k-gram.
+    """
     sizes = template_grams.agg(F.collect_set("template.k")).first()[0] or [size]
     rolling = (sliding("words", k, lambda *run: F.concat_ws(" ", *run)) for k in sorted(sizes))
     grams = (
         documents.select(document_key(), words("text", ALPHANUMERIC).alias("words"))
-        .select("key", F.explode_outer(F.array(*rolling)).alias("grams"))
-        .select("key", F.posexplode_outer("grams").alias("position", "gram"))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .select("key", "n_words", F.posexplode_outer(F.array(*rolling)).alias("series", "grams"))
+        .select("key", "n_words", "series", F.posexplode_outer("grams").alias("position", "gram"))
+        .withColumn("is_first", F.greatest("series", "position") == 0)
         .withColumn("hash", F.xxhash64("gram"))
     )
     index = template_grams.groupBy(F.xxhash64("wording").alias("hash")).agg(
         F.collect_list(F.struct("template", "offset", "wording")).alias("places")
     )
+    hits = join_facts(grams, index, ["hash"], "key", keep_unmatched=F.col("is_first"))
+    return hits.drop("hash", "series")
+
+
+def _votes(hits: DataFrame) -> DataFrame:
+    """A row for each k-gram at `position` in a document and at `offset` in a `template`."""
     return (
-        join_facts(grams, index, ["hash"], "key")
-        .select("key", "position", "gram", F.inline("places"))
+        hits.select("key", "position", "gram", F.inline("places"))
         .where(F.col("gram") == F.col("wording"))
         .select("key", "template", "position", "offset")
     )

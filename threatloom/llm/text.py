@@ -26,10 +26,6 @@ def words(text: str, pattern: str) -> Column:
     return F.regexp_extract_all(lower_ascii(or_empty(F.col(text))), F.lit(pattern), 0)
 
 
-def word_count(text: str, pattern: str) -> Column:
-    return F.regexp_count(or_empty(F.col(text)), F.lit(pattern)).cast("long")
-
-
 def sliding(array: str, width: int, combine: Callable[..., Column]) -> Column:
     """`combine(*items)` for every run of `width` consecutive items of an array column.
 
