@@ -61,12 +61,13 @@ def run_load(
         # One sort serves both the export and the ids.
         numbered = store.number_events(unified_events(spark, inputs))
         folder = export_folder or f"{store.location}/export"
-        staged, draft = side_by_side(
+        staged = store.stage_events(numbered, batch)
+        # The export uses the cores that stand idle while the rules are analysed and planned.
+        (rules, events_hit), draft = side_by_side(
             spark,
-            lambda: store.stage_events(numbered, batch),
+            lambda: _check(store, staged.read()),
             lambda: stage_export(numbered.rows, folder) if export else None,
         )
-        rules, events_hit = _check(store, staged.read())
 
         staged.publish()
         counts.events_total, counts.anomalies_found = len(numbered.ids), events_hit
