@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. `sf_dir` is
 a folder with `documents.parquet` and `benchmark.parquet`. The three filters return the rows that
 they keep unchanged, with any further columns, and an empty table passes through every stage.
+
+The stages that use Python lower the session's Arrow batch size, and leave it so.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,13 @@ from threatloom.llm.queries import fit_language_profiles, packing_layout, read_t
 from threatloom.llm.simhash import drop_near_duplicates
 from threatloom.scratch import spool
 
+# Executors and their idle Python workers hold on to several times the largest batch they have seen.
+ARROW_BATCH_BYTES = 4 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resemble one of the languages that `docs` has labels for.
@@ -21,6 +30,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     go if no row has a `lang`. A null `lang` or `doc_id` is no reason to go, and repeated rows
     share their fate.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, fit_language_profiles(docs))
 
 
@@ -29,6 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts form one group. A null id stays only if its group has no other.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -42,6 +53,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay out the tokens of every row, repeated or not. A null or empty text is one end token."""
+    _use_small_batches(spark)
     return packing_layout(docs)
 
 
