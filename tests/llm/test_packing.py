@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import plan_of, records
 from tests.llm.corpus import documents, prose, stored
-from threatloom.llm import queries
+from threatloom.llm import queries, token_ids
 from threatloom.llm.packing import Settings, assemble_sequences, balance, pack_documents
 from threatloom.llm.token_ids import TextEncoder, Vocabulary
 
@@ -71,6 +71,13 @@ def test_reusing_the_ids_of_words_changes_none(encoder, ids_of, texts):
     assert encoder.encode(pa.array(texts)) == [ids_of(text).tobytes() for text in texts]
 
 
+def test_words_that_are_not_remembered_get_the_same_ids(vocabulary, ids_of, monkeypatch):
+    monkeypatch.setattr(token_ids, "_REMEMBERED_WORDS", 5)
+    forgetful, draw = TextEncoder(vocabulary), random.Random(3)
+    for text in [prose(draw, 200) for _ in range(3)] * 2:
+        assert forgetful.encode(pa.array([text])) == [ids_of(text).tobytes()]
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     text = "Two  blanks,\nand a line."
@@ -122,5 +129,19 @@ def test_odd_rows_survive_packing_and_assembly(spark, vocabulary, ids_of):
     assert {sequence["sequence_id"]: sequence["ids"] for sequence in sequences} == padded
 
 
+def test_pools_that_span_several_batches_lose_no_id(spark, vocabulary, ids_of):
+    text = prose(random.Random(4), 20_000)
+    ids = ids_of(text)
+    rows = [(doc_id, text) for doc_id in range(1_000_000 // len(ids))]
+    one_task = documents(spark, rows).coalesce(1)
+    pieces = records(pack_documents(one_task, vocabulary, Settings(pool_tokens=600_000)))
+
+    joined = defaultdict(bytes)
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        joined[piece["doc_id"]] += piece["ids"]
+    assert joined == {doc_id: ids.tobytes() for doc_id, _ in rows}
+    assert max(gapless_totals(pieces, "sequence_id", "offset").values()) <= 2048
+
+
 def test_an_empty_table(spark, vocabulary):
     assert assemble_sequences(pack_documents(documents(spark, []), vocabulary)).isEmpty()

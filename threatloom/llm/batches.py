@@ -25,6 +25,8 @@ def text_steps(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
     for batch in batches:
         for step in steps(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch[step]
+        # Arrow keeps freed buffers, and a Python worker outlives its task.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

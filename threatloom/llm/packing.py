@@ -12,19 +12,30 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from threatloom.llm.batches import Batches, text_steps
+from threatloom.llm.batches import Batches, steps, text_steps
 from threatloom.llm.text import valid_text
 from threatloom.llm.token_ids import ID_BYTES, TextEncoder, Vocabulary
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _SEQUENCES_PER_TASK = 1 << 32
-_STEP_BYTES = 4 << 20
+_STEP_BYTES = 1 << 20
+
+
+class _Tokenized(NamedTuple):
+    task: int
+    doc_id: int | None
+    ids: bytes
+
+    @property
+    def length(self) -> int:
+        return len(self.ids) // ID_BYTES
 
 
 class Piece(NamedTuple):
@@ -65,20 +76,9 @@ def pack_documents(
     def pack_pools(batches: Batches) -> Batches:
         sequences_so_far = 0
         for pool in _pools(batches, vocabulary, settings.pool_tokens):
-            tasks, doc_ids, ids = zip(*pool)
-            lengths = [len(tokens) // ID_BYTES for tokens in ids]
-            pieces = balance(lengths, settings)
-            first_id = tasks[0] * _SEQUENCES_PER_TASK + sequences_so_far
+            pieces = balance([document.length for document in pool], settings)
+            yield from _with_ids(pieces, pool, sequences_so_far)
             sequences_so_far += pieces[-1].sequence + 1
-            rows = (
-                (
-                    *(doc_ids[document], start, length, lengths[document]),
-                    *(first_id + sequence, offset),
-                    ids[document][start * ID_BYTES : (start + length) * ID_BYTES],
-                )
-                for sequence, offset, document, start, length in pieces
-            )
-            yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
     texts = documents.select(
         F.spark_partition_id().alias("task"), F.col("doc_id").cast("long"), valid_text("text")
@@ -140,17 +140,37 @@ def assemble_sequences(pieces: DataFrame, settings: Settings = Settings()) -> Da
     )
 
 
-def _pools(batches: Batches, vocabulary: Vocabulary, pool_tokens: int) -> Iterator[list[tuple]]:
-    """Consecutive (task, doc_id, ids) rows, in lists that have just reached `pool_tokens`."""
+def _pools(
+    batches: Batches, vocabulary: Vocabulary, pool_tokens: int
+) -> Iterator[list[_Tokenized]]:
+    """Consecutive documents that have just reached `pool_tokens`.
+
+    A pool is emptied when the next is asked for, so that a task never holds two.
+    """
     encoder, pool, tokens = None, [], 0
     for batch in text_steps(batches, _STEP_BYTES):
         encoder = encoder or TextEncoder(vocabulary)
         tasks, doc_ids = batch["task"].to_pylist(), batch["doc_id"].to_pylist()
-        for task, doc_id, ids in zip(tasks, doc_ids, encoder.encode(batch["text"])):
-            pool.append((task, doc_id, ids))
-            tokens += len(ids) // ID_BYTES
+        for document in map(_Tokenized, tasks, doc_ids, encoder.encode(batch["text"])):
+            pool.append(document)
+            tokens += document.length
             if tokens >= pool_tokens:
                 yield pool
-                pool, tokens = [], 0
+                pool.clear()
+                tokens = 0
     if pool:
         yield pool
+
+
+def _with_ids(pieces: list[Piece], pool: list[_Tokenized], sequences_before: int) -> Batches:
+    """The result rows of one pool, in batches of bounded size."""
+    first_id = pool[0].task * _SEQUENCES_PER_TASK + sequences_before
+
+    def row(piece: Piece) -> tuple:
+        sequence, offset, number, start, length = piece
+        document = pool[number]
+        ids = document.ids[start * ID_BYTES : (start + length) * ID_BYTES]
+        return document.doc_id, start, length, document.length, first_id + sequence, offset, ids
+
+    for step in steps(np.array([piece.length for piece in pieces]) * ID_BYTES, _STEP_BYTES):
+        yield pa.record_batch(list(zip(*map(row, pieces[step]))), schema=_PIECES)

@@ -19,7 +19,7 @@ DEFAULT_FILE = "word_bpe_49k.json"
 
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _WORD_ENDINGS = "!#$%&)*,.:;?"
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 200_000
 # Reusing the ids of words is tried on this text first, and not done if it changes them.
 _PROBE = f" One  word,\tanother\nWORD it's (2048) naïve 語 {_LATIN_LETTERS}{_WORD_ENDINGS} "
 
